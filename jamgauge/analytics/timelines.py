@@ -1,0 +1,262 @@
+"""What happens at each place from one reading to the next."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from jamgauge.functions import clock
+from jamgauge.functions.numbers import finite, is_finite
+from jamgauge.operators.readings import dated, level_timeline, measured, timeline
+from jamgauge.operators.series import Running, running, runs, sliced, with_previous
+from jamgauge.rules import HIGH, LEVELS, STALE_SECONDS
+from jamgauge.sources.scratch import materialize
+
+_SLOWDOWN_FROM_KMH = 20.0
+_SLOWED_SHARE = 0.5
+_RECOVERED_SHARE = 0.75
+# Any factor below 1 / _RECOVERED_SHARE will do; see `sudden_slowdowns`.
+_SPEED_BAND_FACTOR = 1.3
+
+
+def _steps(moments: DataFrame) -> DataFrame:
+    return with_previous(moments, ["location"], "event_ts")
+
+
+def _follows_within(seconds: int) -> Column:
+    return F.col("event_ts") - F.col("previous.event_ts") <= clock.interval(seconds)
+
+
+def time_in_level(readings: DataFrame) -> DataFrame:
+    """Seconds per place, day and level. A level holds until the next reading, or an hour."""
+    start, end, midnight = F.col("start"), F.col("end"), F.col("day").cast("timestamp_ntz")
+    spans = (
+        _steps(level_timeline(readings))
+        .where(F.col("previous").isNotNull())
+        .select("location", "previous.level", F.col("previous.event_ts").alias("start"), "event_ts")
+        .withColumn("end", F.least("event_ts", start + clock.interval(STALE_SECONDS)))
+        .withColumn("day", F.explode(F.array_distinct(F.array(*map(clock.day_of, (start, end))))))
+        .where(end > midnight)
+    )
+    held = F.least(end, midnight + clock.interval(clock.DAY)) - F.greatest(start, midnight)
+    return (
+        spans.withColumn("held", held)
+        .groupBy("location", "day")
+        .agg(
+            *[
+                F.coalesce(
+                    clock.in_seconds(F.sum(F.when(F.col("level") == level, F.col("held")))),
+                    F.lit(0.0),
+                ).alias(f"{level.lower()}_seconds")
+                for level in LEVELS
+            ]
+        )
+    )
+
+
+def level_transitions(readings: DataFrame) -> DataFrame:
+    """Each place's Markov chain of levels, over readings at most an hour apart."""
+    from_same_level = Window.partitionBy("location", "from_level")
+    return (
+        _steps(level_timeline(readings))
+        .where(_follows_within(STALE_SECONDS))
+        .groupBy(
+            "location",
+            F.col("previous.level").alias("from_level"),
+            F.col("level").alias("to_level"),
+        )
+        .agg(F.count("*").alias("n_transitions"))
+        .withColumn(
+            "probability", F.col("n_transitions") / F.sum("n_transitions").over(from_same_level)
+        )
+    )
+
+
+def onsets(readings: DataFrame) -> DataFrame:
+    """location and event_ts of each turn to HIGH from a reading at most an hour before."""
+    return (
+        _steps(level_timeline(readings))
+        .where((F.col("level") == HIGH) & (F.col("previous.level") != HIGH))
+        .where(_follows_within(STALE_SECONDS))
+        .select("location", "event_ts")
+    )
+
+
+def episodes(readings: DataFrame) -> DataFrame:
+    """Every jam: a run of HIGH readings. cleared_at is null if it ends in an outage or goes on."""
+    moments = level_timeline(
+        readings, min_speed=finite("current_speed"), peak_vehicles=F.col("vehicles")
+    ).withColumn("jammed", F.col("level") == HIGH)
+    soon = F.col("next_ts") - F.col("last_ts") <= clock.interval(STALE_SECONDS)
+    return (
+        runs(moments, "jammed", STALE_SECONDS, {"min_speed": F.min, "peak_vehicles": F.max})
+        .where("jammed")
+        .select(
+            "location",
+            "start_ts",
+            "last_ts",
+            F.when(soon, F.col("next_ts")).alias("cleared_at"),
+            "n_readings",
+            "min_speed",
+            "peak_vehicles",
+        )
+    )
+
+
+def freeflow_versions(readings: DataFrame) -> DataFrame:
+    """Each place's free-flow speeds as a slowly changing dimension with validity periods."""
+    freeflow = F.col("freeflow_speed")
+    usable = dated(readings).where(is_finite(freeflow) & (freeflow > 0))
+    spells = materialize(runs(timeline(usable, freeflow_speed=freeflow), "freeflow_speed"), "runs")
+    numbered = running(
+        spells.withColumn("one", F.lit(1)), ["location"], ["start_ts"], version=Running("sum", "one")
+    )
+    return numbered.select(
+        "location",
+        "version",
+        "freeflow_speed",
+        F.col("start_ts").alias("valid_from"),
+        F.col("next_ts").alias("valid_to"),
+        "n_readings",
+    )
+
+
+def resampled_speeds(readings: DataFrame, step_seconds: int = 10 * clock.MINUTE) -> DataFrame:
+    """Speeds on a regular grid, interpolated between readings at most an hour apart."""
+    now, before = F.col("event_ts"), F.col("previous.event_ts")
+    speed, speed_before = F.col("speed"), F.col("previous.speed")
+    first = F.when(_follows_within(STALE_SECONDS), clock.slot(before, step_seconds) + 1).otherwise(
+        clock.next_slot(now, step_seconds)
+    )
+    between = F.col("grid_ts") != now
+    progress = clock.seconds_between(before, "grid_ts") / clock.seconds_between(before, now)
+    return (
+        _steps(timeline(measured(readings), speed=F.col("current_speed")))
+        .withColumns({"first": first, "last": clock.slot(now, step_seconds)})
+        .withColumn(
+            "step", F.explode(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last")))
+        )
+        .withColumn("grid_ts", clock.slot_start("step", step_seconds))
+        .select(
+            "location",
+            "grid_ts",
+            F.when(between, speed_before + (speed - speed_before) * progress)
+            .otherwise(speed)
+            .alias("speed"),
+            between.alias("interpolated"),
+        )
+    )
+
+
+def rolling_speed(readings: DataFrame, seconds: int = clock.HOUR) -> DataFrame:
+    """At every reading, the number and mean of its place's speeds in the trailing window.
+
+    A sliding frame is summed anew for each row, which is quadratic at a busy place. But a window
+    is always the start of one clock period plus the rest of the period before, so two running sums
+    over the offset within the period give it, and nothing is ever subtracted.
+    """
+    usable = dated(readings)
+    speed = finite("current_speed")
+    moments = (
+        usable.groupBy("location", "event_ts")
+        .agg(F.count(speed).alias("n"), F.sum(speed).alias("speeds"))
+        .withColumn("period", clock.slot("event_ts", seconds))
+        .withColumn("offset", F.col("event_ts") - clock.slot_start("period", seconds))
+    )
+    earlier = F.col("earlier")
+    twice = moments.withColumn("earlier", F.explode(F.lit([False, True]))).select(
+        "location",
+        "event_ts",
+        "offset",
+        (F.col("period") + earlier.cast("int")).alias("period"),
+        (~earlier).alias("own"),
+        *[F.when(~earlier, F.col(name)).alias(f"own_{name}") for name in ("n", "speeds")],
+        *[F.when(earlier, F.col(name)).alias(f"earlier_{name}") for name in ("n", "speeds")],
+    )
+    keys = ["location", "period"]
+    sums = running(
+        sliced(twice, keys, F.col("offset").cast("bigint") / seconds),
+        keys,
+        ["offset", "own"],
+        head_n=Running("sum", "own_n", "through"),
+        head_speeds=Running("sum", "own_speeds", "through"),
+        tail_n=Running("sum", "earlier_n", "after"),
+        tail_speeds=Running("sum", "earlier_speeds", "after"),
+    )
+    n_window = F.col("head_n") + F.col("tail_n")
+    windows = (
+        sums.where("own")
+        .fillna(0, ["tail_n", "head_speeds", "tail_speeds"])
+        .select(
+            "location",
+            "event_ts",
+            n_window.alias("n_window"),
+            F.try_divide(F.col("head_speeds") + F.col("tail_speeds"), n_window).alias("avg_speed"),
+        )
+    )
+    return usable.join(windows, ["location", "event_ts"], "left").select(
+        "reading_id", "location", "event_ts", "n_window", "avg_speed"
+    )
+
+
+def sudden_slowdowns(readings: DataFrame, within_seconds: int = 30 * clock.MINUTE) -> DataFrame:
+    """Readings at which the speed halves, with the time it is back at three quarters.
+
+    The recovery may be any time later, yet needs no join of slowdowns with all later readings.
+    Target speeds are put in narrow bands. Before a place can slow down again within a band it must
+    have recovered, so a rise in speed has to be compared only with the latest slowdown in each of
+    the bands that it passes through.
+    """
+    speed, before = F.col("speed"), F.col("previous.speed")
+    lowest_target = _RECOVERED_SHARE * _SLOWDOWN_FROM_KMH
+
+    def band(value: Column) -> Column:
+        return F.floor(F.log(value) / math.log(_SPEED_BAND_FACTOR))
+
+    slows = (before >= _SLOWDOWN_FROM_KMH) & (speed <= _SLOWED_SHARE * before)
+    slows &= _follows_within(within_seconds)
+    rises = (speed > before) & (speed >= lowest_target)
+    bands = F.when(slows, F.array(band(_RECOVERED_SHARE * before))).when(
+        rises, F.sequence(band(F.greatest(before, F.lit(lowest_target))), band(speed))
+    )
+    slowdown = F.struct(
+        "event_ts",
+        "reading_id",
+        speed.alias("current_speed"),
+        F.col("previous.event_ts").alias("previous_ts"),
+        before.alias("previous_speed"),
+    )
+    moments = timeline(
+        measured(readings), speed=F.col("current_speed"), reading_id=F.col("reading_id")
+    )
+    changes = _steps(moments).select(
+        "location",
+        "slice",
+        "event_ts",
+        "speed",
+        F.when(slows, slowdown).alias("slowdown"),
+        F.explode(bands).alias("band"),
+    )
+    matched = running(
+        materialize(changes, "speed-changes"),
+        ["location", "band"],
+        ["event_ts"],
+        latest=Running("max", "slowdown"),
+    )
+    recovered = speed >= _RECOVERED_SHARE * F.col("latest.previous_speed")
+    return (
+        matched.where(F.col("latest").isNotNull())
+        .groupBy("location", "latest")
+        .agg(F.min(F.when(recovered, F.col("event_ts"))).alias("recovered_at"))
+        .select(
+            "latest.reading_id",
+            "location",
+            "latest.event_ts",
+            "latest.current_speed",
+            "latest.previous_ts",
+            "latest.previous_speed",
+            "recovered_at",
+        )
+    )
