@@ -22,11 +22,9 @@ _HLL_BITS = 14
 _MADS_PER_SIGMA = 1.4826
 
 
-def with_time_of_week(readings: DataFrame) -> DataFrame:
+def with_time_of_week(readings: DataFrame, time: str = "event_ts") -> DataFrame:
     """Add `weekend` and `hour_of_day`, by which a reading is compared with its place's others."""
-    return readings.withColumns(
-        {"weekend": clock.is_weekend("event_ts"), "hour_of_day": F.hour("event_ts")}
-    )
+    return readings.withColumns({"weekend": clock.is_weekend(time), "hour_of_day": F.hour(time)})
 
 
 def typical_speeds(readings: DataFrame, min_readings: int = 5) -> DataFrame:

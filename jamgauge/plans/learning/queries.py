@@ -1 +1,53 @@
 """Queries that fit a model and return its predictions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamgauge.models import calibration, day_types, imputation, incidents, jam_duration
+from jamgauge.models.next_hour import OnsetRisk, SpeedForecast
+from jamgauge.sources.inputs import load
+from jamgauge.sources.scratch import scratch_folder
+
+
+def forecast_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-ahead speed forecasts for the newest day, by a model fitted on the days before."""
+    model = SpeedForecast(spark, scratch_folder(spark, "speed-forecast"))
+    return model.fit_and_test(load(spark, data_dir, "readings"))
+
+
+def predict_congestion_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the newest day's hours that follow a clear one, the chance of a jam and the outcome."""
+    model = OnsetRisk(spark, scratch_folder(spark, "onset-risk"))
+    return model.fit_and_test(load(spark, data_dir, "readings"))
+
+
+def predict_jam_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and actual minutes until each of the newest day's jams cleared."""
+    readings = load(spark, data_dir, "readings")
+    return jam_duration.fit_and_test(readings, scratch_folder(spark, "jam-duration"))
+
+
+def cluster_location_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five types of places by the shape of their working day."""
+    readings = load(spark, data_dir, "readings")
+    return day_types.cluster_places(readings, scratch_folder(spark, "day-types"))
+
+
+def impute_hourly_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A speed for every place and hour, beside the observed one where there is one."""
+    return imputation.impute(load(spark, data_dir, "readings"), scratch_folder(spark, "imputation"))
+
+
+def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal spells at each place, told apart as accident, closure, rush hour or feed fault."""
+    return incidents.detect(
+        load(spark, data_dir, "readings"),
+        load(spark, data_dir, "locations"),
+        scratch_folder(spark, "incidents"),
+    )
+
+
+def calibrate_location_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Speed and ratio limits learnt for each place, and their effect on its share of HIGH."""
+    return calibration.calibrate(load(spark, data_dir, "readings"))

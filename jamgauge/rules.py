@@ -23,6 +23,9 @@ class Thresholds:
 
 THRESHOLDS = Thresholds()
 
+# A speed outside this range is a fault of the feed.
+PLAUSIBLE_KMH = (0.0, 200.0)
+
 # The precision of the published speed ratio.
 RATIO_DECIMALS = 3
 
