@@ -1,0 +1,302 @@
+"""The command line: one subcommand per job. `python -m jamgauge --help` lists them."""
+
+from __future__ import annotations
+
+import argparse
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jamgauge import schemas
+from jamgauge.analytics import feeds
+from jamgauge.functions import clock
+from jamgauge.jobs import dashboard as dashboard_job
+from jamgauge.jobs import derived, history
+from jamgauge.models import day_types, imputation, incidents, jam_duration, next_hour
+from jamgauge.operators.csv_records import split_files
+from jamgauge.operators.trend import Trend
+from jamgauge.plans import catalog
+from jamgauge.rules import THRESHOLDS, TICK_SECONDS, TREND_POINTS, Thresholds
+from jamgauge.session import build_session
+from jamgauge.sources import csv_folder, inputs
+from jamgauge.sources.table import Table
+from jamgauge.sources.topic import open_topic
+from jamgauge.streaming import alerts, csv_intake, ingest, latest, sessions, windows
+from jamgauge.streaming.base import await_all
+
+_SHOWN_ROWS = 50
+
+# Jobs on the message stream, with the static input that each needs besides.
+_MONITORS = {
+    "quarantine": (ingest.Quarantine, None),
+    "latest": (latest.LatestState, None),
+    "snapshot": (latest.StoredSnapshot, "readings"),
+    "dedupe": (latest.Deduplicator, None),
+    "window-levels": (windows.WindowLevels, None),
+    "area-speed": (windows.AreaSpeeds, "locations"),
+    "worst-locations": (windows.WorstLocations, None),
+    "neighbour-jams": (windows.NeighbourJams, "locations"),
+    "delivery-lag": (windows.DeliveryLag, None),
+    "jam-sessions": (sessions.JamSessions, None),
+    "silence-alerts": (sessions.SilenceAlerts, None),
+    "level-alerts": (alerts.LevelAlerts, None),
+    "baseline-alerts": (alerts.BaselineAlerts, "readings"),
+}
+_NEXT_HOUR_MODELS = {"speed": next_hour.SpeedForecast, "onset": next_hour.OnsetRisk}
+_OTHER_MODELS = {
+    "jam-duration": jam_duration.fit_and_test,
+    "day-types": day_types.cluster_places,
+    "imputation": imputation.impute,
+}
+
+_OPTIONS = {
+    "responses": dict(required=True, help="Parquet file or folder of landed service responses"),
+    "messages": dict(
+        required=True,
+        help="kafka://HOST:PORT/TOPIC, a capture named *.parquet, or a folder of JSON lines",
+    ),
+    "topic": dict(required=True, help="kafka://HOST:PORT/TOPIC, or a folder for JSON lines"),
+    "csv": dict(required=True, help="folder of CSV files"),
+    "readings": dict(required=True, help="the stored history: Parquet, or a table of these jobs"),
+    "locations": dict(required=True, help="location, lat and lon, as Parquet or a *.csv file"),
+    "data": dict(required=True, help="folder with the input tables, each called NAME.parquet"),
+    "model": dict(required=True, help="the output folder of a run of train"),
+    "output": dict(required=True, help="folder to write to"),
+    "checkpoint": dict(required=True, help="folder that lets the stream resume"),
+    "every": dict(help='keep running with a batch this often, such as "10 seconds"'),
+    "source-option": dict(
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="option of Spark's streaming source, such as startingOffsets=earliest",
+    ),
+    "days": dict(nargs="+", type=date.fromisoformat, default=[], help="replace only these days"),
+    "keep-hours": dict(type=int, default=48, help="how many hours of readings stay"),
+    "tick-seconds": dict(type=int, default=TICK_SECONDS, help="distance between trend points"),
+    "points": dict(type=int, default=TREND_POINTS, help="number of trend points"),
+    **{
+        name.replace("_", "-"): dict(type=float, default=limit, help=f"limit, by default {limit}")
+        for name, limit in asdict(THRESHOLDS).items()
+    },
+}
+_STREAM = ("every", "source-option")
+_TREND = ("tick-seconds", "points")
+_LIMITS = ("high-speed", "high-ratio", "medium-speed", "medium-ratio")
+
+
+class Run:
+    """The parsed arguments of one command, and the inputs that they name."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
+        self.spark = spark
+        self.args = args
+
+    def _source_options(self) -> dict[str, str]:
+        return dict(option.split("=", 1) for option in self.args.source_option)
+
+    def _path(self, option: str) -> str:
+        path = getattr(self.args, option)
+        if path is None:
+            raise SystemExit(f"{self.args.name} needs --{option}")
+        return path
+
+    def responses(self) -> DataFrame:
+        path, options = self.args.responses, self._source_options()
+        return inputs.stream_parquet(self.spark, path, schemas.FLOW_RESPONSES, **options)
+
+    def messages(self) -> DataFrame:
+        address, options = self.args.messages.rstrip("/"), self._source_options()
+        if address.endswith(".parquet"):
+            return inputs.stream_parquet(self.spark, address, schemas.TOPIC_MESSAGES, **options)
+        return open_topic(address).stream(self.spark, **options)
+
+    def csv_lines(self) -> DataFrame:
+        return csv_folder.read_lines(self.spark, self.args.csv)
+
+    def csv_stream(self) -> DataFrame:
+        return csv_folder.stream_lines(self.spark, self.args.csv, **self._source_options())
+
+    def readings(self) -> DataFrame:
+        path = self._path("readings")
+        table = Table(self.spark, path)
+        if table.exists():
+            return table.read()
+        return inputs.read_parquet(self.spark, path, schemas.READINGS)
+
+    def locations(self) -> DataFrame:
+        path = self._path("locations")
+        if path.endswith(".csv"):
+            return csv_folder.read_standard_csv(self.spark, path, schemas.LOCATIONS)
+        return inputs.read_parquet(self.spark, path, schemas.LOCATIONS)
+
+    def limits(self) -> Thresholds:
+        return Thresholds(**{name: getattr(self.args, name) for name in asdict(THRESHOLDS)})
+
+    def trend(self) -> Trend:
+        return Trend(self.args.tick_seconds, self.args.points)
+
+    def deliver(self, result: DataFrame) -> None:
+        """Write the result as a table if an output was named, or else print its first rows."""
+        if self.args.output:
+            Table(self.spark, self.args.output).replace(result)
+        else:
+            result.show(_SHOWN_ROWS, truncate=False)
+
+
+def produce(run: Run) -> None:
+    """Turn landed service responses into messages on a topic."""
+    topic = open_topic(run.args.topic)
+    job = ingest.Producer(run.spark, run.args.checkpoint, topic, run.args.every)
+    await_all(job.start(run.responses(), run.limits()))
+
+
+def analyze(run: Run) -> None:
+    """Validate and classify messages, and append them to a CSV folder."""
+    job = ingest.Analyzer(run.spark, run.args.checkpoint, run.args.output, run.args.every)
+    await_all(job.start(run.messages(), run.limits()))
+
+
+def dashboard(run: Run) -> None:
+    """Refresh the dashboard's tables once from a whole CSV folder."""
+    dashboard_job.refresh(run.csv_lines(), run.locations(), run.args.output, trend=run.trend())
+
+
+def live_dashboard(run: Run) -> None:
+    """Keep the dashboard's tables current, reading each CSV file once."""
+    locations = run.locations() if run.args.locations else None
+    job = csv_intake.LiveDashboard(run.spark, run.args.output, run.args.every)
+    await_all(job.start(run.csv_stream(), locations, run.trend()))
+
+
+def flow_to_map(run: Run) -> None:
+    """Run producer, analyzer and map one after the other."""
+    ingest.responses_to_map(run.responses(), run.locations(), run.args.output)
+
+
+def monitor(run: Run) -> None:
+    """Run one of the jobs on the message stream."""
+    job, needs = _MONITORS[run.args.name]
+    static = [getattr(run, needs)()] if needs else []
+    await_all(job(run.spark, run.args.output, run.args.every).start(run.messages(), *static))
+
+
+def compact(run: Run) -> None:
+    """Take new CSV files into a typed archive."""
+    job = csv_intake.CsvArchive(run.spark, run.args.output, run.args.every)
+    await_all(job.start(run.csv_stream()))
+
+
+def audit(run: Run) -> None:
+    """Report on every file of a CSV folder."""
+    run.deliver(feeds.csv_file_audit(split_files(run.csv_lines())))
+
+
+def merge(run: Run) -> None:
+    """Upsert a CSV folder into a keyed history, which the first run starts from the readings."""
+    table = history.KeyedHistory(run.spark, run.args.output)
+    table.load(run.readings())
+    table.merge(run.csv_lines())
+
+
+def reclassify(run: Run) -> None:
+    """Restate the history's levels under the given limits and log the changes."""
+    history.reclassify(run.readings(), run.args.output, run.limits())
+
+
+def expire(run: Run) -> None:
+    """Split the history into the readings that stay and an archive."""
+    history.expire(run.readings(), run.args.output, run.args.keep_hours * clock.HOUR)
+
+
+def rollup(run: Run) -> None:
+    """Write or update the hourly statistics."""
+    derived.roll_up_hours(run.readings(), run.args.output, run.args.days)
+
+
+def replay(run: Run) -> None:
+    """Publish the history as messages."""
+    derived.replay(run.readings(), open_topic(run.args.topic))
+
+
+def trend(run: Run) -> None:
+    """Compute the trend chart from the history."""
+    run.deliver(run.trend().of_history(run.readings()))
+
+
+def train(run: Run) -> None:
+    """Fit a model and save it together with its report and its table `predictions`."""
+    name, output = run.args.name, run.args.output
+    if name in _NEXT_HOUR_MODELS:
+        predictions = _NEXT_HOUR_MODELS[name](run.spark, output).fit_and_test(run.readings())
+    elif name in _OTHER_MODELS:
+        predictions = _OTHER_MODELS[name](run.readings(), output)
+    else:
+        predictions = incidents.detect(run.readings(), run.locations(), output)
+    Table(run.spark, f"{output}/predictions").replace(predictions)
+
+
+def predict(run: Run) -> None:
+    """Apply a saved model to recent readings, for the hour after each hour in them."""
+    run.deliver(_NEXT_HOUR_MODELS[run.args.name](run.spark, run.args.model).predict(run.readings()))
+
+
+def query(run: Run) -> None:
+    """Run a named query on a data folder."""
+    run.deliver(catalog.all_queries()[run.args.name](run.spark, run.args.data))
+
+
+def show(run: Run) -> None:
+    """Print the first rows of a table that one of the jobs wrote."""
+    Table(run.spark, run.args.table).read().show(_SHOWN_ROWS, truncate=False)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("jamgauge", description="Road-congestion analytics on Spark.")
+    parser.add_argument("--master", help="Spark master, unless spark-submit names it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(
+        action: Callable[[Run], None],
+        *options: str,
+        optional: Sequence[str] = (),
+        names: Sequence[str] = (),
+    ) -> argparse.ArgumentParser:
+        name = action.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
+        command.set_defaults(action=action)
+        if names:
+            command.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+        for option in optional:
+            command.add_argument(f"--{option}", **{**_OPTIONS[option], "required": False})
+        return command
+
+    models = [*_NEXT_HOUR_MODELS, *_OTHER_MODELS, "incidents"]
+    static = ["readings", "locations"]
+    add(produce, "responses", "topic", "checkpoint", *_STREAM, *_LIMITS)
+    add(analyze, "messages", "output", "checkpoint", *_STREAM, *_LIMITS)
+    add(dashboard, "csv", "locations", "output", *_TREND)
+    add(live_dashboard, "csv", "output", *_STREAM, *_TREND, optional=["locations"])
+    add(flow_to_map, "responses", "locations", "output", "source-option")
+    add(monitor, "messages", "output", *_STREAM, optional=static, names=list(_MONITORS))
+    add(compact, "csv", "output", *_STREAM)
+    add(audit, "csv", optional=["output"])
+    add(merge, "readings", "csv", "output")
+    add(reclassify, "readings", "output", *_LIMITS)
+    add(expire, "readings", "output", "keep-hours")
+    add(rollup, "readings", "output", "days")
+    add(replay, "readings", "topic")
+    add(trend, "readings", *_TREND, optional=["output"])
+    add(train, "readings", "output", optional=["locations"], names=models)
+    add(predict, "readings", "model", optional=["output"], names=list(_NEXT_HOUR_MODELS))
+    add(query, "data", optional=["output"], names=list(catalog.all_queries()))
+    add(show).add_argument("table", help="the table's folder")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = _parser().parse_args(argv)
+    args.action(Run(SparkSession.getActiveSession() or build_session(args.master), args))

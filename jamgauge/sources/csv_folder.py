@@ -30,10 +30,15 @@ def csv_writer(readings: DataFrame, folder: str) -> DataStreamWriter:
     return writer.options(path=folder, maxRecordsPerFile=_ROWS_PER_FILE, emptyValue="", **_DIALECT)
 
 
+def read_standard_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
+    """Well-formed CSV whose header names the columns of `schema`, in that order."""
+    reader = spark.read.schema(schema).options(multiLine="true", enforceSchema="false", **options)
+    return reader.options(**_DIALECT).csv(literal_path(path))
+
+
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the rows that `csv_writer` has committed to a folder."""
-    reader = spark.read.schema(schemas.MESSAGE).options(multiLine="true", lineSep="\n", **_DIALECT)
-    return reader.csv(literal_path(folder))
+    return read_standard_csv(spark, folder, schemas.MESSAGE, lineSep="\n")
 
 
 def _lines(text: DataFrame) -> DataFrame:

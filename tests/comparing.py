@@ -61,9 +61,10 @@ def stated_rows(data_dir: str, name: str) -> list[tuple]:
     return sql_rows(data_dir, catalog.statement(name))
 
 
-def assert_as_stated(df: DataFrame, data_dir: str, name: str) -> None:
-    """The frame has the names, types and rows of the named SQL statement."""
+def assert_as_stated(df: DataFrame, data_dir: str, name: str) -> int:
+    """The frame has the names, types and rows of the named SQL statement. Returns how many."""
     expected = _sql_table(data_dir, catalog.statement(name))
     assert df.columns == expected.column_names
     assert df.limit(0).toArrow().schema.types == expected.schema.types
     assert_rows(df, _tuples(expected))
+    return expected.num_rows
