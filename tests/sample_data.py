@@ -68,6 +68,14 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, csv_files: list[tuple]) -> str:
+    """Rows of the table csv_files as real files."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, _, content in csv_files:
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def reading(number: int, location: str | None, time: datetime | None, **values: object) -> tuple:
     """A stored reading of free-flowing traffic, unless `values` say otherwise."""
     usual = dict(vehicles=50, level="LOW", speed=50.0, freeflow=50.0, ratio=1.0, confidence=1.0)
