@@ -92,10 +92,10 @@ def speed_anomalies(
     usable = with_time_of_week(measured(readings))
     speeds = materialize(histogram(usable, TIME_OF_WEEK, F.col("current_speed")), "speeds")
     centres = materialize(medians(speeds, TIME_OF_WEEK, "median_speed", min_readings), "medians")
-    deviations = speeds.join(centres, TIME_OF_WEEK).withColumn(
-        "value", F.abs(F.col("value") - F.col("median_speed"))
-    )
-    usual = materialize(medians(deviations, [*TIME_OF_WEEK, "median_speed"], "mad"), "spreads")
+    centred = [*TIME_OF_WEEK, "median_speed"]
+    deviation = F.abs(F.col("value") - F.col("median_speed"))
+    deviations = histogram(speeds.join(centres, TIME_OF_WEEK), centred, deviation, n=F.sum("n"))
+    usual = materialize(medians(deviations, centred, "mad"), "spreads")
     spread = _MADS_PER_SIGMA * F.greatest("mad", F.lit(1.0))
     return (
         usable.join(usual, TIME_OF_WEEK)

@@ -9,7 +9,7 @@ from jamgauge.functions import clock
 from jamgauge.functions.congestion import congestion_level
 from jamgauge.operators import responses
 from jamgauge.operators.csv_records import CsvFiles
-from jamgauge.operators.series import with_previous
+from jamgauge.operators.series import steps
 from jamgauge.session import ROWS_PER_SLICE, tuning
 
 
@@ -61,17 +61,13 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
         .agg(F.min("arrived_at").alias("earliest"), F.max("arrived_at").alias("latest"))
         .withColumn("slice", F.floor(offset / offsets_per_slice))
     )
-    return (
-        with_previous(captured, ["topic_partition"], "topic_offset")
-        .where(offset - before > 1)
-        .select(
-            "topic_partition",
-            (before + 1).alias("first_missing"),
-            (offset - 1).alias("last_missing"),
-            (offset - before - 1).alias("n_missing"),
-            F.col("previous.latest").alias("lost_after"),
-            F.col("earliest").alias("resumed_at"),
-        )
+    return steps(captured, ["topic_partition"], "topic_offset", offset - before > 1).select(
+        "topic_partition",
+        (before + 1).alias("first_missing"),
+        (offset - 1).alias("last_missing"),
+        (offset - before - 1).alias("n_missing"),
+        F.col("previous.latest").alias("lost_after"),
+        F.col("earliest").alias("resumed_at"),
     )
 
 

@@ -41,7 +41,7 @@ def playback_frames(
     # From here on a place has one row per frame at most, however often it reports.
     fresh = (
         readings.where(F.col("event_ts").isNotNull() & F.col("congestion_level").isin(*LEVELS))
-        .groupBy("location", clock.next_slot("event_ts", frame_seconds).alias("frame"))
+        .groupBy(clock.next_slot("event_ts", frame_seconds).alias("frame"), "location")
         .agg(F.max(reading).alias("reading"))
     )
     replaced = F.lead("frame").over(Window.partitionBy("location").orderBy("frame"))

@@ -13,6 +13,7 @@ from jamgauge.operators.readings import dated, measured, named, timeline
 from jamgauge.operators.series import runs
 from jamgauge.rules import RATIO_DECIMALS, STALE_SECONDS
 from jamgauge.schemas import MEASURES
+from jamgauge.sources.scratch import materialize
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     on_its_own = F.when(keyed, None).otherwise(F.col("reading_id")).alias("on_its_own")
     measures = F.struct(*MEASURES)
     return (
-        readings.groupBy("location", "event_ts", on_its_own)
+        readings.groupBy("event_ts", "location", on_its_own)
         .agg(
             F.max("reading_id").alias("reading_id"),
             F.max_by(measures, "reading_id").alias("kept"),
@@ -90,13 +91,9 @@ def name_suggestions(readings: DataFrame, locations: DataFrame) -> DataFrame:
     Case and outer spaces are ignored. Of equally close names the first in order is suggested.
     """
     plain = F.lower(F.trim("location")).alias("text")
-    unmapped = (
-        named(readings)
-        .groupBy("location")
-        .agg(F.count("*").alias("n_readings"))
-        .join(locations, "location", "anti")
-        .select("*", plain)
-    )
+    reported = named(readings).groupBy("location").agg(F.count("*").alias("n_readings"))
+    unmapped = materialize(reported.join(locations, "location", "anti"), "unmapped")
+    unmapped = unmapped.select("*", plain)
     mapped = locations.groupBy(plain).agg(F.min("location").alias("suggestion"))
     best = (
         spelling.close_pairs(unmapped.select("text").distinct(), mapped.select("text"))
@@ -133,10 +130,8 @@ def frozen_feeds(
 ) -> DataFrame:
     """Long runs of exactly the same speed, a sign that the service repeats an old answer."""
     speeds = timeline(measured(readings), current_speed=F.col("current_speed"))
-    return (
-        runs(speeds, "current_speed")
-        .where(F.col("n_readings") >= min_readings)
-        .where(F.col("last_ts") - F.col("start_ts") >= clock.interval(min_seconds))
-        .select("location", "start_ts", "last_ts", "n_readings", "current_speed")
-        .withColumnRenamed("last_ts", "end_ts")
+    many = F.col("n_readings") >= min_readings
+    long = F.col("last_ts") - F.col("start_ts") >= clock.interval(min_seconds)
+    return runs(speeds, "current_speed", where=many & long).select(
+        "location", "start_ts", F.col("last_ts").alias("end_ts"), "n_readings", "current_speed"
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamgauge.analytics import timelines
+from jamgauge.analytics import levels
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp, is_finite
 from jamgauge.operators import block_solvers, graph
@@ -49,7 +49,7 @@ def followed_onsets(
     An as-of join: each onset is filed among its neighbours' onsets and looks up the next of those,
     so the work grows with the onsets and not with their pairs.
     """
-    onsets = materialize(timelines.onsets(readings), "onsets")
+    onsets = materialize(levels.onsets(readings), "onsets")
     places = onsets.groupBy("location").agg(F.count("*").alias("n_onsets"))
     places = places.join(locations, "location")
     links = (

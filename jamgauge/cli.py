@@ -104,12 +104,12 @@ class Run:
 
     def responses(self) -> DataFrame:
         path, options = self.args.responses, self._source_options()
-        return inputs.stream_parquet(self.spark, path, schemas.FLOW_RESPONSES, **options)
+        return inputs.stream_table(self.spark, path, "flow_responses", **options)
 
     def messages(self) -> DataFrame:
         address, options = self.args.messages.rstrip("/"), self._source_options()
         if address.endswith(".parquet"):
-            return inputs.stream_parquet(self.spark, address, schemas.TOPIC_MESSAGES, **options)
+            return inputs.stream_table(self.spark, address, "topic_messages", **options)
         return open_topic(address).stream(self.spark, **options)
 
     def csv_lines(self) -> DataFrame:
@@ -123,13 +123,13 @@ class Run:
         table = Table(self.spark, path)
         if table.exists():
             return table.read()
-        return inputs.read_parquet(self.spark, path, schemas.READINGS)
+        return inputs.read_table(self.spark, path, "readings")
 
     def locations(self) -> DataFrame:
         path = self._path("locations")
         if path.endswith(".csv"):
             return csv_folder.read_standard_csv(self.spark, path, schemas.LOCATIONS)
-        return inputs.read_parquet(self.spark, path, schemas.LOCATIONS)
+        return inputs.read_table(self.spark, path, "locations")
 
     def limits(self) -> Thresholds:
         return Thresholds(**{name: getattr(self.args, name) for name in asdict(THRESHOLDS)})

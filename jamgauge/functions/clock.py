@@ -16,6 +16,8 @@ DAY = 86_400
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d{1,6})?\z"
 # Before every valid time, so truncating a distance from it rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _column(value: Column | str) -> Column:
@@ -49,6 +51,16 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return in_seconds(_column(later) - _column(earlier))
 
 
+def at_most_apart(earlier: Column | str, later: Column | str, seconds: int) -> Column:
+    """Whether the later time follows the earlier one within so many seconds."""
+    return _column(later) - _column(earlier) <= interval(seconds)
+
+
+def microseconds(time: Column | str) -> Column:
+    """The time as a count of microseconds, which is never negative."""
+    return F.call_function("div", _column(time) - F.expr(_ORIGIN), F.expr(_MICROSECOND))
+
+
 def whole_seconds(time: Column | str) -> Column:
     """The time as a count of seconds, rounded down."""
     return (_column(time) - F.expr(_ORIGIN)).cast("bigint")
@@ -61,7 +73,7 @@ def slot(time: Column | str, seconds: int) -> Column:
 
 def next_slot(time: Column | str, seconds: int) -> Column:
     """The number of the first period that starts at or after the time."""
-    return slot(_column(time) - F.expr("INTERVAL '0.000001' SECOND"), seconds) + 1
+    return slot(_column(time) - F.expr(_MICROSECOND), seconds) + 1
 
 
 def slot_start(number: Column | str, seconds: int) -> Column:
@@ -79,6 +91,11 @@ def day_of(time: Column | str) -> Column:
     return _column(time).cast("date")
 
 
+def days_between(first: Column | str, last: Column | str) -> Column:
+    """The array of the dates from that of the first time to that of the last."""
+    return F.sequence(day_of(first), day_of(last))
+
+
 def day_label(time: Column | str) -> Column:
     """YYYY-MM-DD, or 'undated' for null: the name of the partition that stores the time."""
     return F.coalesce(day_of(time).cast("string"), F.lit("undated"))
@@ -91,11 +108,10 @@ def is_weekend(time: Column | str) -> Column:
 
 def as_instant(time: Column | str) -> Column:
     """The zoneless time read as UTC, because watermarks accept only instants."""
-    since_epoch = _column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    since_epoch = _column(time) - F.expr(_EPOCH)
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
 def as_zoneless(instant: Column | str) -> Column:
     """The inverse of `as_instant`."""
-    since_epoch = F.expr("INTERVAL '0.000001' SECOND") * F.unix_micros(instant)
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)

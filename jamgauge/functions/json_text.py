@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 
 def parse_object(text: Column, fields: str, allow_nan: bool) -> Column:
-    """Generator of the columns `doc`, a struct of `fields`, and `intact`, for use in `select`.
+    """Parse a JSON object with these `fields`; mistyped ones are null.
 
-    The text is exactly one JSON object if `intact` is true and `doc` isn't null; mistyped fields
-    are null inside `doc`. On its own `from_json` reports a mistyped field and a syntax error alike
-    and ignores trailing garbage, so the text is parsed inside an envelope whose last key is
-    reached only when the syntax is sound.
-
-    It is a generator because the optimizer would otherwise copy the parse into every filter on a
-    parsed field and read each document up to six times.
+    On its own `from_json` reports a mistyped field and a syntax error alike and ignores trailing
+    garbage. So the text is parsed inside an envelope, whose last key is reached only when the
+    syntax is sound.
     """
-    envelope = F.concat(F.lit('{"doc":'), text, F.lit(',"intact":true}'))
+    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"intact":true}'))
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    parsed = F.from_json(envelope, f"doc struct<{fields}>, intact boolean", options)
-    return F.inline(F.array(parsed))
+    return F.from_json(envelope, f"object struct<{fields}>, intact boolean", options)
+
+
+def is_object(parsed: Column) -> Column:
+    """Whether the text given to `parse_object` was exactly one JSON object; never null."""
+    return parsed["intact"].isNotNull() & parsed["object"].isNotNull()
+
+
+def field(parsed: Column, name: str) -> Column:
+    """One field of the result of `parse_object`. It means something only if `is_object`."""
+    return parsed["object"][name]

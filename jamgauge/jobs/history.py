@@ -10,7 +10,7 @@ from jamgauge.functions.congestion import congestion_level
 from jamgauge.functions.numbers import without_nan
 from jamgauge.operators import snapshot
 from jamgauge.operators.csv_records import split_files
-from jamgauge.operators.readings import dated, displayable
+from jamgauge.operators.readings import dated, with_event_time
 from jamgauge.rules import THRESHOLDS, Thresholds
 from jamgauge.schemas import DOUBLE_FIELDS, MEASURES
 from jamgauge.sources.scratch import materialize
@@ -25,7 +25,7 @@ def _with_day(readings: DataFrame) -> DataFrame:
 
 def _last_per_key(readings: DataFrame, *order: str) -> DataFrame:
     last = F.max_by(F.struct(*MEASURES), F.struct(*order)).alias("last")
-    return _with_day(readings.groupBy(*_KEY).agg(last).select(*_KEY, "last.*"))
+    return _with_day(readings.groupBy("event_ts", "location").agg(last).select(*_KEY, "last.*"))
 
 
 class KeyedHistory:
@@ -51,8 +51,7 @@ class KeyedHistory:
 
     def merge(self, csv_files: DataFrame) -> None:
         """Upsert the files' readings in one commit that rewrites only the days they touch."""
-        rows = split_files(csv_files).readings().withColumn("event_ts", clock.parse_iso("timestamp"))
-        rows = materialize(rows, "csv-readings")
+        rows = materialize(with_event_time(split_files(csv_files).readings()), "csv-readings")
         keyed = F.col("location").isNotNull() & F.col("event_ts").isNotNull()
         self.set_aside.replace(rows.where(~keyed))
 
@@ -67,7 +66,8 @@ class KeyedHistory:
     def with_actions(self) -> DataFrame:
         """The table, with what the latest merge did to each row: inserted, updated or kept."""
         actions = self.changes.read().select(*_KEY, "action")
-        return self.history.read().drop("day").join(actions, _KEY, "left").fillna("kept", ["action"])
+        stored = self.history.read().drop("day")
+        return stored.join(actions, _KEY, "left").fillna("kept", ["action"])
 
 
 def reclassify(readings: DataFrame, output: str, limits: Thresholds = THRESHOLDS) -> DataFrame:
@@ -102,15 +102,15 @@ def expire(readings: DataFrame, output: str, keep_seconds: int = 48 * clock.HOUR
     newest = readings.agg(F.max("event_ts").cast("string")).first()[0]
     cutoff = F.lit(newest).cast("timestamp_ntz") - clock.interval(keep_seconds)
     recent = F.col("event_ts") >= cutoff
-    old = readings.where(~recent | F.col("event_ts").isNull())
+    old = ~recent | F.col("event_ts").isNull()
+    needed = materialize(snapshot.suppliers(readings).where(old), "suppliers")
 
-    stamps = snapshot.newest(snapshot.stamp(displayable(readings), snapshot.STORED_ORDER, MEASURES))
-    ids = F.array_distinct(F.array(*[F.col(name)["reading_id"] for name in MEASURES]))
-    suppliers = materialize(stamps.select(F.explode(ids).alias("reading_id")).dropna(), "suppliers")
-
-    expired = _with_day(old.join(suppliers, "reading_id", "anti"))
+    # The archive comes first: a stop between the two writes then leaves rows in both tables, which
+    # the next run sorts out, instead of in neither.
+    expired = _with_day(readings.where(old).join(needed, "reading_id", "anti"))
     if archive.exists():
-        expired = expired.join(archive.read(archive.partitions_of(_with_day(old))), "reading_id", "anti")
+        archived = archive.read(archive.partitions_of(_with_day(readings.where(old))))
+        expired = expired.join(archived, "reading_id", "anti")
     archive.append(expired)
-    kept.replace(readings.where(recent).unionByName(old.join(suppliers, "reading_id", "semi")))
+    kept.replace(readings.where(recent).unionByName(needed))
     return kept.read().withColumn("reason", F.when(recent, "recent").otherwise("snapshot"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamgauge.operators.quantiles import ranked
+from jamgauge.operators.quantiles import histogram, ranked
 
 
 def absolute_errors(tested: DataFrame, actual: str, predicted: str, baseline: str) -> DataFrame:
@@ -20,9 +20,7 @@ def absolute_errors(tested: DataFrame, actual: str, predicted: str, baseline: st
 def ranking_quality(tested: DataFrame, outcome: str, probability: str) -> DataFrame:
     """The exact area under the ROC curve, with ties counting half, and the Brier score."""
     n, yes, value = F.col("n"), F.col("yes"), F.col("value")
-    counts = tested.groupBy(F.col(probability).alias("value")).agg(
-        F.count("*").alias("n"), F.count_if(outcome).cast("double").alias("yes")
-    )
+    counts = histogram(tested, [], F.col(probability), yes=F.count_if(outcome).cast("double"))
     positives, negatives = F.sum(yes), F.sum(n - yes)
     wins = F.sum(yes * (F.col("below") + n / 2)) - positives * positives / 2
     return ranked(counts, []).agg(

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamgauge.analytics import timelines
+from jamgauge.analytics import levels
 from jamgauge.analytics.distributions import TIME_OF_WEEK, with_time_of_week
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp
@@ -36,7 +36,7 @@ def fit_and_test(readings: DataFrame, output: str) -> DataFrame:
     spark = readings.sparkSession
     minutes = F.col("actual_minutes")
     jams = (
-        timelines.episodes(readings)
+        levels.episodes(readings)
         .where(F.col("cleared_at").isNotNull())
         .select("location", "start_ts", "cleared_at")
         .withColumn("actual_minutes", clock.seconds_between("start_ts", "cleared_at") / clock.MINUTE)

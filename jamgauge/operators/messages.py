@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamgauge import schemas
-from jamgauge.functions import clock
+from jamgauge.functions import clock, json_text
 from jamgauge.functions.congestion import congestion_level
-from jamgauge.functions.json_text import parse_object
 from jamgauge.functions.numbers import finite
+from jamgauge.operators.barrier import evaluated_once
+from jamgauge.operators.readings import with_event_time
 from jamgauge.rules import ON_TIME_SECONDS, THRESHOLDS, Thresholds
 
 # The sender's own level isn't trusted, so it is never taken from a message.
@@ -30,7 +31,7 @@ def encode(readings: DataFrame) -> DataFrame:
     return readings.withColumn("value", F.to_json(F.struct(*fields)))
 
 
-def _json_text(value: Column) -> Column:
+def _decoded(value: Column) -> Column:
     text = value.cast("string")
     suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
     return (
@@ -41,20 +42,24 @@ def _json_text(value: Column) -> Column:
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """Add the typed reading fields and `reason`, the first rule that the message breaks, if any."""
-    readable = F.col("intact").isNotNull() & F.col("doc").isNotNull()
+    """Add the typed reading fields and `reason`, the first rule that the message breaks, if any.
+
+    A field that is absent or of the wrong type is null while the others survive. If `value` isn't
+    one whole JSON object in UTF-8, all are null.
+    """
+    document = json_text.parse_object(_decoded(F.col("value")), schemas.MESSAGE, allow_nan=True)
+    readable = json_text.is_object(F.col("document"))
+    fields = {name: json_text.field(F.col("document"), name) for name in PARSED_FIELDS}
     reason = (
         F.when(~readable, "unreadable")
-        .when(F.coalesce("doc.location", F.lit("")) == "", "no_location")
-        .when(F.col("doc.vehicles").isNull(), "no_vehicles")
-        .when(F.col("doc.vehicles") <= 0, "vehicles_not_positive")
-        .when(F.col("doc.ratio").isNull(), "no_ratio")
+        .when(F.coalesce(fields["location"], F.lit("")) == "", "no_location")
+        .when(fields["vehicles"].isNull(), "no_vehicles")
+        .when(fields["vehicles"] <= 0, "vehicles_not_positive")
+        .when(fields["ratio"].isNull(), "no_ratio")
     )
-    return messages.select(
-        "*", parse_object(_json_text(F.col("value")), schemas.MESSAGE, allow_nan=True)
-    ).select(
+    return evaluated_once(messages, document=document).select(
         *messages.columns,
-        *[F.when(readable, F.col("doc")[name]).alias(name) for name in PARSED_FIELDS],
+        *[F.when(readable, field).alias(name) for name, field in fields.items()],
         reason.alias("reason"),
     )
 
@@ -71,20 +76,21 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def classify(readings: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
-    """Add congestion_level, and event_ts where the timestamp text is a real time."""
-    return readings.withColumns(
-        {
-            "congestion_level": congestion_level(F.col("current_speed"), F.col("ratio"), limits),
-            "event_ts": clock.parse_iso("timestamp"),
-        }
-    )
+    """Add congestion_level, from the reading's speed and its ratio as published."""
+    level = congestion_level(F.col("current_speed"), F.col("ratio"), limits)
+    return readings.withColumn("congestion_level", level)
 
 
-def analyze(messages: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
-    """Raw messages to classified readings, in one stage without a shuffle."""
+def classified(messages: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
+    """Raw messages to valid, classified readings, in one stage without a shuffle."""
     return classify(valid(parse(messages)), limits)
 
 
+def analyze(messages: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
+    """The `classified` readings with their event time."""
+    return with_event_time(classified(messages, limits))
+
+
 def timing_fault() -> Column:
     """'undated', 'ahead' or 'late' for a reading that didn't arrive on time, otherwise null."""
     event_ts, arrived_at = F.col("event_ts"), F.col("arrived_at")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamgauge.functions.geo import cartesian, distance_metres
-from jamgauge.operators.skew import with_pieces
+from jamgauge.operators.skew import group_sizes, with_sizes
 from jamgauge.rules import NEIGHBOUR_METRES
 from jamgauge.session import ROWS_PER_BUCKET, tuning
 from jamgauge.sources.scratch import materialize
@@ -36,11 +36,13 @@ def pairs_within(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
 
     bucket = tuning(left.sparkSession, ROWS_PER_BUCKET)
-    salted_homes = with_pieces(homes, _CUBE, homes, bucket).select(
-        "b", *_CUBE, F.pmod(F.xxhash64("b"), F.col("pieces")).alias("salt")
+    crowded = group_sizes(homes, _CUBE).where(F.col("group_rows") > bucket)
+    salts = F.coalesce(F.ceil(F.col("group_rows") / bucket), F.lit(1))
+    salted_homes = with_sizes(homes, _CUBE, crowded).select(
+        "b", *_CUBE, F.pmod(F.xxhash64("b"), salts).alias("salt")
     )
-    salted_probes = with_pieces(probes, _CUBE, homes, bucket).select(
-        "a", *_CUBE, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("salt")
+    salted_probes = with_sizes(probes, _CUBE, crowded).select(
+        "a", *_CUBE, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     )
     distance = distance_metres(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
     return (

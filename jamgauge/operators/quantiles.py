@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size.
 
 Spark's `percentile` keeps all distinct values of a group in one task's memory. Here equal values
-are counted first, and the counts are ranked slice by slice.
+are counted first, and the counts are ranked by a window, slice by slice where a group is large.
 """
 
 from __future__ import annotations
@@ -17,16 +17,24 @@ from jamgauge.operators.series import Running, running, sliced
 _LOG_UNIT = 6.0
 
 
-def histogram(df: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """`n`, the number of rows, for each group and distinct `value`."""
-    return df.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("n"))
+def histogram(df: DataFrame, keys: Sequence[str], value: Column, **figures: Column) -> DataFrame:
+    """Aggregates for each group and distinct `value`; by default just `n`, the number of rows.
+
+    Whether a group needs slicing is judged by its first key alone, which is far cheaper to count.
+    """
+    position = F.signum("value") * F.log1p(F.least(F.abs("value"), F.lit(1e300))) / _LOG_UNIT
+    figures = {"n": F.count("*"), **figures}
+    return (
+        sliced(df.withColumn("value", value), keys[:1], position)
+        .groupBy(*keys, "slice", "value")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    )
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram `below`, the group's rows with a smaller value, and their `total`."""
-    position = F.signum("value") * F.log1p(F.least(F.abs("value"), F.lit(1e300))) / _LOG_UNIT
     return running(
-        sliced(counts, keys, position),
+        counts,
         keys,
         ["value"],
         below=Running("sum", "n", "through"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
-from jamgauge.functions.congestion import level_code, level_name
 from jamgauge.functions.numbers import is_finite
+from jamgauge.operators.barrier import evaluated_once
 from jamgauge.operators.series import sliced
 from jamgauge.rules import LEVELS
 
@@ -42,6 +42,11 @@ def displayable(readings: DataFrame) -> DataFrame:
     return named(readings).where(F.col("vehicles").isNotNull())
 
 
+def with_event_time(readings: DataFrame) -> DataFrame:
+    """Add event_ts: the `timestamp` text as a time, or null if it isn't a real one."""
+    return evaluated_once(readings, event_ts=clock.parse_iso("timestamp"))
+
+
 def timeline(readings: DataFrame, **values: Column) -> DataFrame:
     """One row per location and event time, sliced for the operators in `series`.
 
@@ -49,11 +54,8 @@ def timeline(readings: DataFrame, **values: Column) -> DataFrame:
     shuffle, so it doesn't matter how many there are.
     """
     newest = [F.max_by(value, "reading_id").alias(name) for name, value in values.items()]
-    moments = readings.groupBy("location", "event_ts").agg(*newest)
-    return sliced(moments, ["location"], clock.day_position("event_ts"), sized_by=readings)
-
-
-def level_timeline(readings: DataFrame, **values: Column) -> DataFrame:
-    """The `timeline` of graded readings, with their level in the column `level`."""
-    moments = timeline(graded(readings), level=level_code(), **values)
-    return moments.withColumn("level", level_name(F.col("level")))
+    return (
+        sliced(readings, ["location"], clock.day_position("event_ts"))
+        .groupBy("location", "slice", "event_ts")
+        .agg(*newest)
+    )

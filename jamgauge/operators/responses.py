@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamgauge.functions import json_text
 from jamgauge.functions.congestion import congestion_level, estimated_vehicles, speed_ratio
-from jamgauge.functions.json_text import parse_object
 from jamgauge.functions.numbers import round_exact
+from jamgauge.operators.barrier import evaluated_once
 from jamgauge.rules import RATIO_DECIMALS, THRESHOLDS, Thresholds
 
 # Confidence is read as a variant, the one type that tells a null value from an absent key.
@@ -22,26 +23,27 @@ def _confidence(given: Column) -> Column:
 
 def parse(responses: DataFrame) -> DataFrame:
     """Replace `body` by an `outcome` and, where that is 'ok', both speeds and the confidence."""
-    kept = [name for name in responses.columns if name != "body"]
-    segment = F.col("doc.flowSegmentData")
+    segment = json_text.field(F.col("body"), "flowSegmentData")
     outcome = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(F.col("intact").isNull() | F.col("doc").isNull(), "bad_body")
+        .when(~json_text.is_object(F.col("body")), "bad_body")
         .when(segment["currentSpeed"].isNull() | segment["freeFlowSpeed"].isNull(), "no_speeds")
         .otherwise("ok")
     )
     ok = F.col("outcome") == "ok"
+    body = json_text.parse_object(F.col("body"), _BODY, allow_nan=False)
     return (
-        responses.select(*kept, parse_object(F.col("body"), _BODY, allow_nan=False))
+        evaluated_once(responses, body=body)
         .withColumn("outcome", outcome)
-        .select(
-            *kept,
-            "outcome",
-            F.when(ok, segment["currentSpeed"]).alias("current_speed"),
-            F.when(ok, segment["freeFlowSpeed"]).alias("freeflow_speed"),
-            F.when(ok, _confidence(segment["confidence"])).alias("confidence"),
+        .withColumns(
+            {
+                "current_speed": F.when(ok, segment["currentSpeed"]),
+                "freeflow_speed": F.when(ok, segment["freeFlowSpeed"]),
+                "confidence": F.when(ok, _confidence(segment["confidence"])),
+            }
         )
+        .drop("body")
     )
 
 
@@ -59,14 +61,12 @@ def derive(parsed: DataFrame, limits: Thresholds = THRESHOLDS) -> DataFrame:
     Level and vehicles come from the unrounded ratio; only the published ratio is rounded.
     """
     speed, raw_ratio = F.col("current_speed"), F.col("raw_ratio")
-    return (
-        parsed.where(F.col("outcome") == "ok")
-        .withColumn("raw_ratio", speed_ratio(speed, F.col("freeflow_speed")))
-        .withColumns(
-            {
-                "ratio": round_exact(raw_ratio, RATIO_DECIMALS),
-                "vehicles": estimated_vehicles(raw_ratio),
-                "congestion_level": congestion_level(speed, raw_ratio, limits),
-            }
-        )
+    usable = parsed.where(F.col("outcome") == "ok")
+    usable = evaluated_once(usable, raw_ratio=speed_ratio(speed, F.col("freeflow_speed")))
+    return usable.withColumns(
+        {
+            "ratio": round_exact(raw_ratio, RATIO_DECIMALS),
+            "vehicles": estimated_vehicles(raw_ratio),
+            "congestion_level": congestion_level(speed, raw_ratio, limits),
+        }
     )

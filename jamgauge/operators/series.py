@@ -1,8 +1,13 @@
-"""Ordered computations that don't put all of a key's rows into one task.
+"""Ordered computations that don't put all of a busy key's rows into one task.
 
 A window partitioned by place sorts that place's whole history in one task, and one place may hold
-a third of the data. So a series is cut into consecutive slices of limited size. Windows run within
-slices, and a second step over one or two rows per slice carries results across the cuts.
+a third of the data. So the operators here take a series with a column `slice`:
+
+* It is null for an ordinary key, whose rows go through a plain window.
+* For a busy key it numbers consecutive stretches of limited size. Windows run within slices, and a
+  second step over one or two rows per slice carries the results across the cuts.
+
+`sliced` adds the column. How a series is sliced never changes a result.
 """
 
 from __future__ import annotations
@@ -14,45 +19,51 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
-from jamgauge.operators.skew import with_pieces
+from jamgauge.operators.skew import group_sizes, with_sizes
 from jamgauge.session import ROWS_PER_SLICE, tuning
 
 
-def sliced(
-    df: DataFrame, keys: Sequence[str], position: Column, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Add `slice`, which never falls as `position` rises within a key.
+def slices_for(rows: Column, rows_per_slice: int) -> Column:
+    """How many slices this many rows need.
+
+    Never more than their square root, so the step that joins the slices is no larger than they are.
+    """
+    return F.ceil(F.least(rows / rows_per_slice, F.sqrt(rows)))
+
+
+def sliced(df: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
+    """Add `slice`, which for a busy key never falls as `position` rises.
 
-    A slice is one whole unit of `position`, such as a day, or an even share of it where the key is
-    busy. Rows are counted in `sized_by`, if there is a frame that is cheaper to scan than `df`.
+    Every whole unit of `position`, such as a day, is cut into as many even parts as the key's
+    busiest unit needs. Counting takes a pass over `df`, so slice before aggregating, not after.
     """
-    unit, pieces = F.floor(position), F.col("pieces")
-    counted = df if sized_by is None else sized_by
+    limit = tuning(df.sparkSession, ROWS_PER_SLICE)
+    busy = group_sizes(df, keys, F.floor(position)).where(F.col("group_rows") > limit)
     return (
-        with_pieces(df, [*keys, unit], counted, tuning(df.sparkSession, ROWS_PER_SLICE))
-        .withColumn("slice", unit + F.floor((position - unit) * pieces) / pieces)
-        .drop("pieces")
+        with_sizes(df, keys, busy)
+        .withColumn("slice", F.floor(position * slices_for(F.col("peak_rows"), limit)))
+        .drop("group_rows", "peak_rows")
     )
 
 
-def with_previous(series: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add `previous`, the key's preceding row as a struct, or null. `order` is unique per key."""
-    payload = [name for name in series.columns if name not in (*keys, "slice")]
-    # Packed, the rows look the same to both branches below, which then share one shuffle.
-    rows = series.select(*keys, "slice", F.struct(*payload).alias("row"))
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(F.col("row")[order])
-    rows = rows.withColumns(
-        {"previous": F.lag("row").over(in_slice), "last": F.lead("row").over(in_slice).isNull()}
-    )
-    first = F.col("previous").isNull()
-    across = Window.partitionBy(*keys).orderBy(F.col("row")[order])
-    firsts = (
-        rows.where(first | F.col("last"))
-        .withColumn("before_cut", F.lag("row").over(across))
-        .where(first)
-        .select(*keys, "slice", "row.*", F.col("before_cut").alias("previous"))
+def steps(series: DataFrame, keys: Sequence[str], order: str, where: Column) -> DataFrame:
+    """The rows that meet a condition on themselves and `previous`, the key's preceding row.
+
+    `previous` is a struct, or null for a key's first row. `order` must be unique within a key.
+    """
+    row = F.struct(*[name for name in series.columns if name not in (*keys, "slice")])
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(order)
+    at_cut = F.col("slice").isNotNull() & (F.col("previous").isNull() | F.col("ends_slice"))
+    # The first and last rows of all slices meet in one partition; the others stay apart.
+    across_cuts = Window.partitionBy(*keys, F.when(~at_cut, F.col("slice"))).orderBy(order)
+    return (
+        series.withColumn("previous", F.lag(row).over(in_slice))
+        .withColumn("ends_slice", F.lead(order).over(in_slice).isNull())
+        .where(at_cut | where)
+        .withColumn("previous", F.coalesce("previous", F.lag(row).over(across_cuts)))
+        .where(where)
+        .drop("ends_slice")
     )
-    return rows.where(~first).select(*keys, "slice", "row.*", "previous").unionByName(firsts)
 
 
 def runs(
@@ -60,15 +71,19 @@ def runs(
     value: str,
     max_gap_seconds: int | None = None,
     summaries: Mapping[str, Callable[[str], Column]] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Each location's maximal runs of consecutive readings with an equal `value`.
 
-    A run has start_ts, last_ts, n_readings, next_ts (the time of the reading after it) and the
-    slice in which it starts. `summaries` maps further columns to `F.min`, `F.max` or `F.sum`.
+    A run has start_ts, last_ts, n_readings, the slice in which it starts, and next_ts and
+    next_value of the reading after it. `summaries` maps further columns to `F.min`, `F.max` or
+    `F.sum`. Runs that don't meet `where` are dropped as soon as they are known to be complete.
     """
     summaries = summaries or {}
+    where = F.lit(True) if where is None else where
 
     def joined(parts: DataFrame, scope: Column, may_continue: Column) -> DataFrame:
+        """Join the neighbouring parts of a run that lie in the same `scope`."""
         order = Window.partitionBy("location", "scope").orderBy("start_ts")
         last_before = F.lag("last_ts").over(order)
         continues = may_continue & (F.lag(value).over(order) == F.col(value))
@@ -77,8 +92,9 @@ def runs(
         marked = parts.withColumn("scope", scope).withColumns(
             {
                 "starts": F.when(continues, 0).otherwise(1),
-                "opens": last_before.isNull(),
+                "opens_scope": last_before.isNull(),
                 "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(order)),
+                "next_value": F.coalesce("next_value", F.lead(value).over(order)),
             }
         )
         so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -90,25 +106,28 @@ def runs(
                 F.min("start_ts").alias("start_ts"),
                 F.max("last_ts").alias("last_ts"),
                 F.max_by("next_ts", "start_ts").alias("next_ts"),
+                F.max_by("next_value", "start_ts").alias("next_value"),
                 F.sum("n_readings").alias("n_readings"),
-                F.bool_or("opens").alias("opens"),
+                F.bool_or("opens_scope").alias("opens_scope"),
                 *[summary(name).alias(name) for name, summary in summaries.items()],
             )
         )
 
-    singles = timeline.withColumns(
+    single_readings = timeline.withColumns(
         {
             "start_ts": F.col("event_ts"),
             "last_ts": F.col("event_ts"),
-            "next_ts": F.lit(None).cast("timestamp_ntz"),
+            "next_ts": F.lit(None),
+            "next_value": F.lit(None),
             "n_readings": F.lit(1),
         }
     )
-    fragments = joined(singles, F.col("slice"), F.lit(True))
+    fragments = joined(single_readings, F.col("slice"), F.lit(True))
     # Only the first and last fragment of a slice can be part of a longer run, so only they meet.
-    inner = ~F.col("opens") & F.col("next_ts").isNotNull()
-    whole = joined(fragments, F.when(inner, F.col("slice")), F.col("opens"))
-    return whole.drop("scope", "run", "opens")
+    opens_slice = F.col("slice").isNotNull() & F.col("opens_scope")
+    at_cut = opens_slice | (F.col("slice").isNotNull() & F.col("next_ts").isNull())
+    whole = joined(fragments.where(at_cut | where), F.when(~at_cut, F.col("slice")), opens_slice)
+    return whole.where(where).drop("scope", "run", "opens_scope")
 
 
 class Running(NamedTuple):
@@ -123,6 +142,7 @@ def _add(a: Column, b: Column) -> Column:
     return F.coalesce(a + b, a, b)
 
 
+# How to aggregate rows, and how to combine two partial results of which either may be null.
 _AGGREGATES = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
 
 
@@ -137,21 +157,28 @@ def _frame(keys: Sequence[str], order: Sequence[str], rows: str) -> WindowSpec:
 def running(
     series: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Running
 ) -> DataFrame:
-    """Add running aggregates over each key's whole series; null where they cover no value."""
-    totals, carried, local, combined = [], [], {}, {}
+    """Add running aggregates over each key's whole series; null where they cover no value.
+
+    Each is computed within the row's slice and combined with what the other slices carry over.
+    """
+    totals, carried, within, combined = [], [], {}, {}
     for name, (kind, column, rows) in wanted.items():
         aggregate, combine = _AGGREGATES[kind]
         other_slices = _frame(keys, ["slice"], "before" if rows == "through" else rows)
         totals.append(aggregate(column).alias(name))
         carried.append(aggregate(name).over(other_slices).alias(name))
-        combined[name] = F.col("carried")[name]
-        if rows != "all":
-            local[name] = aggregate(column).over(_frame([*keys, "slice"], order, rows))
-            combined[name] = combine(combined[name], F.col(name))
-    per_slice = series.groupBy(*keys, "slice").agg(*totals)
-    carry = per_slice.select(*keys, "slice", F.struct(*carried).alias("carried"))
+        within[name] = aggregate(column).over(_frame([*keys, "slice"], order, rows))
+        # What is carried for 'all' already includes the row's own slice.
+        combine = F.coalesce if rows == "all" else combine
+        combined[name] = combine(F.col("carried")[name], F.col(name))
+    carry = (
+        series.where(F.col("slice").isNotNull())
+        .groupBy(*keys, "slice")
+        .agg(*totals)
+        .select(*keys, "slice", F.struct(*carried).alias("carried"))
+    )
     return (
-        series.withColumns(local)
+        series.withColumns(within)
         .join(carry, [*keys, "slice"], "left")
         .withColumns(combined)
         .drop("carried")

@@ -1,4 +1,8 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task.
+
+Groups are identified by a hash of their key. Two groups that share one merely count as larger than
+they are, which changes how work is divided but never a result.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast below at 160 kB. Any other group holds less than 1/10,000 of the rows.
+# Bounds the broadcast in `with_sizes` at a few hundred kilobytes. Every group that isn't among
+# these holds less than 1/10,000 of the rows and is processed like any small one.
 _LARGEST_GROUPS = 10_000
 
 
-def with_pieces(
-    df: DataFrame, group: Sequence[Column | str], counted: DataFrame, rows_per_piece: int
-) -> DataFrame:
-    """Add `pieces`: into how many parts the row's group must be split, by its size in `counted`."""
-    group_hash = F.xxhash64(*group).alias("group_hash")
-    largest = (
-        counted.groupBy(group_hash)
-        .count()
-        .where(F.col("count") > rows_per_piece)
-        .orderBy(F.desc("count"), "group_hash")
-        .limit(_LARGEST_GROUPS)
-        .select("group_hash", F.ceil(F.col("count") / rows_per_piece).alias("pieces"))
-    )
+def _group_hash(keys: Sequence[str]) -> Column:
+    return (F.xxhash64(*keys) if keys else F.lit(0)).alias("group_hash")
+
+
+def group_sizes(df: DataFrame, keys: Sequence[str], period: Column | None = None) -> DataFrame:
+    """`group_rows` per group and, given a `period`, the `peak_rows` of its busiest period."""
+    if period is None:
+        return df.groupBy(_group_hash(keys)).agg(F.count("*").alias("group_rows"))
     return (
-        df.select("*", group_hash)
-        .join(F.broadcast(largest), "group_hash", "left")
-        .withColumn("pieces", F.coalesce("pieces", F.lit(1)))
-        .drop("group_hash")
+        df.groupBy(_group_hash(keys), period)
+        .count()
+        .groupBy("group_hash")
+        .agg(F.sum("count").alias("group_rows"), F.max("count").alias("peak_rows"))
     )
+
+
+def with_sizes(df: DataFrame, keys: Sequence[str], large_groups: DataFrame) -> DataFrame:
+    """Add the sizes of some `group_sizes` to their rows, and null to all others. No shuffle."""
+    largest = large_groups.orderBy(F.desc("group_rows"), "group_hash").limit(_LARGEST_GROUPS)
+    hashed = df.select("*", _group_hash(keys))
+    return hashed.join(F.broadcast(largest), "group_hash", "left").drop("group_hash")

@@ -2,21 +2,20 @@
 
 Each column separately takes its newest value that isn't null or NaN, so a place keeps its last
 speed when its newest reading has none. Values are stamped with their place in the order, which
-makes "newest" a plain `max`: it is combined before the shuffle, works on streams, and can be merged
-with stored state in any order and any number of times.
+makes "newest" a plain `max`. That is combined before the shuffle, works on streams, and can be
+merged with stored state in any order and any number of times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jamgauge.functions import clock
-from jamgauge.functions.numbers import without_nan
-from jamgauge.operators.readings import displayable
+from jamgauge.operators.ranking import top_per_group
+from jamgauge.operators.readings import displayable, with_event_time
 from jamgauge.schemas import FIELDS, MEASURES
 
 STORED_ORDER = ("event_ts", "reading_id")
@@ -24,16 +23,34 @@ CSV_ORDER = ("event_ts", "file_name", "record_no")
 STATE_COLUMNS = (*MEASURES, "event_ts")
 
 
+def _presence(readings: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """For each column, whether a row has a value in it."""
+    doubles = {name for name, kind in readings.dtypes if kind == "double"}
+    present = {name: F.col(name).isNotNull() for name in columns}
+    return present | {name: present[name] & ~F.isnan(name) for name in doubles & set(columns)}
+
+
+def candidates(readings: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The few rows of each place that its snapshot can take a value from. For batches only.
+
+    Of the rows that lack the same columns only the newest can matter. Picking it costs one
+    comparison per row, where stamping costs one per value.
+    """
+    present = _presence(readings, columns).values()
+    pattern = sum(has_value.cast("int") * 2**bit for bit, has_value in enumerate(present))
+    patterned = readings.withColumn("pattern", pattern)
+    newest_rows = top_per_group(patterned, ["location", "pattern"], [*map(F.desc, order)], 1)
+    return newest_rows.drop("pattern", "rank")
+
+
 def stamp(
     readings: DataFrame, order: Sequence[str], columns: Sequence[str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """location, `keep`, and each column as a struct of `order` and `value`; null if missing."""
-    types = dict(readings.dtypes)
-    stamps = []
-    for name in columns:
-        value = without_nan(name) if types[name] == "double" else F.col(name)
-        stamped = F.struct(*order, F.col(name).alias("value"))
-        stamps.append(F.when(value.isNotNull(), stamped).alias(name))
+    stamps = [
+        F.when(present, F.struct(*order, F.col(name).alias("value"))).alias(name)
+        for name, present in _presence(readings, columns).items()
+    ]
     return readings.select("location", *keep, *stamps)
 
 
@@ -52,17 +69,31 @@ def values(stamped: DataFrame) -> DataFrame:
     return stamped.withColumns({name: F.col(name)["value"] for name in _stamped_columns(stamped)})
 
 
+def _of_batch(readings: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return values(newest(stamp(candidates(readings, order, columns), order, columns)))
+
+
 def of_history(readings: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
     """The snapshot of stored readings, ordered by event time (undated first) and then id."""
-    return values(newest(stamp(displayable(readings), STORED_ORDER, columns)))
+    return _of_batch(displayable(readings), STORED_ORDER, columns)
+
+
+def suppliers(readings: DataFrame) -> DataFrame:
+    """The stored readings from which the snapshot takes at least one measure, whole."""
+    newest_first = Window.partitionBy("location").orderBy(*map(F.desc, STORED_ORDER))
+    supplies = [
+        present & (F.count_if(present).over(newest_first) == 1)
+        for present in _presence(readings, MEASURES).values()
+    ]
+    rows = candidates(displayable(readings), STORED_ORDER, MEASURES)
+    return rows.withColumn("supplies", F.greatest(*supplies)).where("supplies").drop("supplies")
 
 
 def placed_csv_readings(csv_readings: DataFrame) -> DataFrame:
     """Loaded CSV readings that have a location, with their event time."""
-    placed = csv_readings.where(F.col("location").isNotNull())
-    return placed.withColumn("event_ts", clock.parse_iso("timestamp"))
+    return with_event_time(csv_readings.where(F.col("location").isNotNull()))
 
 
 def of_csv(csv_readings: DataFrame) -> DataFrame:
     """The snapshot of loaded CSV readings, ordered by event time, file name and line."""
-    return values(newest(stamp(placed_csv_readings(csv_readings), CSV_ORDER, FIELDS[1:])))
+    return _of_batch(placed_csv_readings(csv_readings), CSV_ORDER, FIELDS[1:])

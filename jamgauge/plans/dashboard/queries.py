@@ -19,13 +19,14 @@ def latest_per_location(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many places are at each level now, and their mean speed."""
-    return dashboard.key_figures(latest_per_location(spark, data_dir))
+    readings = load(spark, data_dir, "readings")
+    return dashboard.key_figures(snapshot.of_history(readings, dashboard.KEY_FIGURE_INPUTS))
 
 
 def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dot for every mapped place, coloured and sized by its current level."""
-    locations = load(spark, data_dir, "locations")
-    return dashboard.map_layer(latest_per_location(spark, data_dir), locations)
+    places = snapshot.of_history(load(spark, data_dir, "readings"), dashboard.MAP_INPUTS)
+    return dashboard.map_layer(places, load(spark, data_dir, "locations"))
 
 
 def display_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamgauge.analytics import quality, timelines
+from jamgauge.analytics import quality, speeds
 from jamgauge.jobs import history
 from jamgauge.sources.inputs import load, stream
 from jamgauge.sources.scratch import scratch_folder
@@ -52,5 +52,5 @@ def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def freeflow_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each place's free-flow speeds with their periods of validity."""
-    versions = timelines.freeflow_versions(load(spark, data_dir, "readings"))
+    versions = speeds.freeflow_versions(load(spark, data_dir, "readings"))
     return Table(spark, scratch_folder(spark, "freeflow")).replace(versions).read()

@@ -4,35 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamgauge.analytics import timelines
+from jamgauge.analytics import levels, speeds
 from jamgauge.sources.inputs import load
 
 
 def time_in_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each place spent at each level per day, however often it is polled."""
-    return timelines.time_in_level(load(spark, data_dir, "readings"))
+    return levels.time_in_level(load(spark, data_dir, "readings"))
 
 
 def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and how likely, each place goes from one level to another."""
-    return timelines.level_transitions(load(spark, data_dir, "readings"))
+    return levels.transitions(load(spark, data_dir, "readings"))
 
 
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every jam, with its start, its end and how bad it got."""
-    return timelines.episodes(load(spark, data_dir, "readings"))
+    return levels.episodes(load(spark, data_dir, "readings"))
 
 
 def rolling_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean speed of the past hour at every reading."""
-    return timelines.rolling_speed(load(spark, data_dir, "readings"))
+    return speeds.rolling_mean(load(spark, data_dir, "readings"))
 
 
 def sudden_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments at which a speed halved, and when it recovered."""
-    return timelines.sudden_slowdowns(load(spark, data_dir, "readings"))
+    return speeds.sudden_slowdowns(load(spark, data_dir, "readings"))
 
 
 def resample_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's speed every ten minutes, with outages left open."""
-    return timelines.resampled_speeds(load(spark, data_dir, "readings"))
+    return speeds.resampled(load(spark, data_dir, "readings"))

@@ -12,7 +12,7 @@ EDGES_PER_BLOCK = "spark.jamgauge.edgesPerBlock"
 
 # These only decide how work is divided among tasks. They never change a result.
 _TUNING_DEFAULTS = {
-    ROWS_PER_SLICE: 100_000,
+    ROWS_PER_SLICE: 10_000,
     ROWS_PER_BUCKET: 200,
     EDGES_PER_BLOCK: 500_000,
 }

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jamgauge import schemas
 from jamgauge.sources.filesystem import Folder, literal_path
+from jamgauge.sources.inputs import ANY_FILE_AGE
 
 _LINES = "file_name string, modified_at timestamp_ntz, block bigint, line string"
 
@@ -20,8 +21,6 @@ _DIALECT = {
 }
 # A file that may hold line breaks inside quotes is read by one task, so files stay moderate.
 _ROWS_PER_FILE = 1_000_000
-# By default Spark ignores a file that is a week older than the newest one it has seen.
-_ANY_FILE_AGE = "36500d"
 
 
 def csv_writer(readings: DataFrame, folder: str) -> DataStreamWriter:
@@ -61,6 +60,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """As `read_lines`, for each file once, when it appears."""
-    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE).options(**options)
+    """As `read_lines`, for each file once, when it appears. A missing folder is created."""
+    Folder(spark, folder).create()
+    reader = spark.readStream.options(**ANY_FILE_AGE | options)
     return _lines(reader.text(literal_path(folder)))

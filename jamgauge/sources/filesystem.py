@@ -12,20 +12,37 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at this path; None for a folder or if nothing is there."""
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = file.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(file).getLen() if system.isFile(file) else None
+
+
 class Folder:
     """A folder that may not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str = ""):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def exists(self) -> bool:
         return self._fs.isDirectory(self._at())
 
+    def create(self) -> None:
+        self._fs.mkdirs(self._at())
+
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        if self._fs.exists(self._at()):
+            raise FileExistsError(self.path)
+        self.create()
+        self._fs.deleteOnExit(self._at())
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark doesn't treat as hidden; none if the folder is missing."""
         if not self._fs.exists(self._at(subfolder)):

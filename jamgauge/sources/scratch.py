@@ -1,4 +1,8 @@
-"""Intermediate results in the cluster's shared checkpoint folder."""
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+Each application makes one folder of its own under `spark.checkpoint.dir`. That folder, and nothing
+else, is removed when the application ends.
+"""
 
 from __future__ import annotations
 
@@ -9,22 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamgauge.sources.filesystem import Folder, literal_path
 
+# The folder that this process has made, by the checkpoint folder in which it lies.
+_own_folders: dict[str, str] = {}
+
 
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="jamgauge-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path, grouped with this application's others so they can expire together."""
-    application = spark.sparkContext.applicationId
-    return f"{_checkpoint_root(spark)}/jamgauge-{application}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage, for data that lives as long as the application."""
+    root = _checkpoint_root(spark)
+    if root not in _own_folders:
+        folder = Folder(spark, f"{root}/jamgauge-{uuid.uuid4().hex}")
+        folder.create_temporary()
+        _own_folders[root] = folder.path
+    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

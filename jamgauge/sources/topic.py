@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jamgauge.sources.filesystem import literal_path
+from jamgauge.sources.filesystem import Folder, literal_path
+from jamgauge.sources.inputs import ANY_FILE_AGE
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
@@ -79,7 +80,9 @@ class FolderTopic:
         return self._messages(spark.read.text(literal_path(self.path)))
 
     def stream(self, spark: SparkSession, **options: object) -> DataFrame:
-        return self._messages(spark.readStream.options(**options).text(literal_path(self.path)))
+        Folder(spark, self.path).create()
+        reader = spark.readStream.options(**ANY_FILE_AGE | options)
+        return self._messages(reader.text(literal_path(self.path)))
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select("value").writeStream.format("text").option("path", self.path)

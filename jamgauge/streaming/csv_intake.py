@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from jamgauge.functions import clock
 from jamgauge.operators import dashboard, snapshot
 from jamgauge.operators.csv_records import split_files
+from jamgauge.operators.readings import with_event_time
 from jamgauge.operators.trend import Trend
 from jamgauge.schemas import FIELDS
 from jamgauge.sources.table import Table
@@ -37,10 +38,10 @@ class LiveDashboard(StreamJob):
     ) -> None:
         state = self.table("state")
         readings = snapshot.placed_csv_readings(split_files(batch).readings())
-        ticked = readings.withColumn("tick", trend.tick_of("event_ts"))
-        stamped = snapshot.stamp(ticked, snapshot.CSV_ORDER, FIELDS[1:], keep=["tick"])
-        with cached(state.plus(stamped)) as known:
-            last_tick = known.agg(F.max("tick")).first()[0]
+        with cached(readings.withColumn("tick", trend.tick_of("event_ts"))) as ticked:
+            stamped = snapshot.stamp(ticked, snapshot.CSV_ORDER, FIELDS[1:], keep=["tick"])
+            last_tick = state.plus(stamped).agg(F.max("tick")).first()[0]
+            known = state.plus(trend.fold(stamped, last_tick))
             folded = state.replace(trend.fold(known, last_tick), batch_id).read()
         places = snapshot.values(snapshot.newest(folded))
         places = self.table("snapshot").replace(places, batch_id).read()
@@ -68,7 +69,7 @@ class CsvArchive(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         csv = split_files(batch)
-        rows = csv.readings().withColumn("event_ts", clock.parse_iso("timestamp"))
+        rows = with_event_time(csv.readings())
         self.readings.append(rows.withColumn("day", clock.day_label("event_ts")), batch_id)
         self.table("files").append(csv.files.select("file_name", "modified_at", "status"), batch_id)
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamgauge.functions import clock
 from jamgauge.operators import dashboard, messages, responses
+from jamgauge.operators.readings import with_event_time
 from jamgauge.rules import THRESHOLDS, Thresholds
 from jamgauge.schemas import FIELDS, MESSAGE
 from jamgauge.sources import csv_folder
@@ -47,7 +48,7 @@ class Analyzer(StreamJob):
         self.csv_path = csv_path
 
     def start(self, raw: DataFrame, limits: Thresholds = THRESHOLDS) -> list[StreamingQuery]:
-        readings = messages.analyze(raw.select("value"), limits)
+        readings = messages.classified(raw.select("value"), limits)
         return [self._start(csv_folder.csv_writer(readings, self.csv_path), "analyzer")]
 
     def result(self) -> DataFrame:
@@ -64,7 +65,7 @@ class Quarantine(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            readings = messages.classify(messages.valid(batch))
+            readings = with_event_time(messages.classify(messages.valid(batch)))
             valid = readings.select("message_id", "arrived_at", *FIELDS, "event_ts")
             self.table("valid").append(valid, batch_id)
             self.table("quarantine").append(messages.rejected(batch), batch_id)

@@ -29,7 +29,8 @@ class LatestState(StreamJob):
 
     def result(self) -> DataFrame:
         last = F.max_by(F.struct(*snapshot.STATE_COLUMNS), "batch_id").alias("last")
-        return self.table("changes").read().groupBy("location").agg(last).select("location", "last.*")
+        changes = self.table("changes").read()
+        return changes.groupBy("location").agg(last).select("location", "last.*")
 
 
 def _stamped(readings: DataFrame, id_column: str, live: bool) -> DataFrame:
@@ -46,7 +47,9 @@ class StoredSnapshot(StreamJob):
 
     def start(self, raw: DataFrame, readings: DataFrame) -> list[StreamingQuery]:
         if not self.table("snapshot").exists():
-            history = _stamped(displayable(readings), "reading_id", live=False)
+            stored = displayable(readings)
+            stored = snapshot.candidates(stored, snapshot.STORED_ORDER, snapshot.STATE_COLUMNS)
+            history = _stamped(stored, "reading_id", live=False)
             self.table("snapshot").replace(snapshot.newest(history))
         updates = _stamped(messages.analyze(raw), "message_id", live=True)
         return [self._each_batch(updates, self._apply)]
@@ -68,8 +71,9 @@ class Deduplicator(StreamJob):
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
         # The state compares bytes, and adding zero turns -0.0 into 0.0.
-        readings = messages.analyze(raw).withColumns({n: F.col(n) + 0.0 for n in DOUBLE_FIELDS})
-        return [self._append_files(readings.select(*FIELDS).dropDuplicates(), "readings")]
+        comparable = {name: F.col(name) + 0.0 for name in DOUBLE_FIELDS}
+        readings = messages.classified(raw).select(*FIELDS).withColumns(comparable)
+        return [self._append_files(readings.dropDuplicates(), "readings")]
 
     def result(self) -> DataFrame:
         return self._read_files("readings")
