@@ -55,7 +55,7 @@ def resampled(readings: DataFrame, step_seconds: int = 10 * clock.MINUTE) -> Dat
     # Of the readings at one time the one loaded last counts, at either end of a step.
     ends = (
         measured(readings)
-        .groupBy(clock.slot("event_ts", step_seconds).alias("step"), "location")
+        .groupBy("location", clock.slot("event_ts", step_seconds).alias("step"))
         .agg(
             F.min(F.struct("event_ts", F.bitwise_not("reading_id"), speed)).alias("after"),
             F.max(F.struct("event_ts", "reading_id", speed)).alias("last"),
