@@ -8,12 +8,18 @@ from pyspark.sql import functions as F
 from jamgauge.functions import clock
 from jamgauge.functions.congestion import is_high
 from jamgauge.functions.numbers import is_finite
-from jamgauge.operators.quantiles import histogram, medians, quantile, ranked, top_mean
-from jamgauge.operators.readings import dated, measured, named
+from jamgauge.operators.quantiles import (
+    histogram,
+    medians,
+    medians_and_deviations,
+    quantile,
+    ranked,
+    top_mean,
+)
+from jamgauge.operators.readings import TIME_OF_WEEK, dated, measured, named, with_time_of_week
+from jamgauge.operators.skew import salted_join
 from jamgauge.sources.scratch import materialize
 
-TIME_OF_WEEK = ["location", "weekend", "hour_of_day"]
-
 # A rank error of at most 0.1 percent.
 SKETCH_ACCURACY = 1000
 # At most 16 kB per sketch, for a standard error of 0.8 percent.
@@ -22,11 +28,6 @@ _HLL_BITS = 14
 _MADS_PER_SIGMA = 1.4826
 
 
-def with_time_of_week(readings: DataFrame, time: str = "event_ts") -> DataFrame:
-    """Add `weekend` and `hour_of_day`, by which a reading is compared with its place's others."""
-    return readings.withColumns({"weekend": clock.is_weekend(time), "hour_of_day": F.hour(time)})
-
-
 def typical_speeds(readings: DataFrame, min_readings: int = 5) -> DataFrame:
     """typical_speed, the median per place and time of week, where there are enough readings."""
     speeds = histogram(with_time_of_week(measured(readings)), TIME_OF_WEEK, F.col("current_speed"))
@@ -90,15 +91,12 @@ def speed_anomalies(
     The spread counts as at least 1 km/h, or every change at a steady place would stand out.
     """
     usable = with_time_of_week(measured(readings))
-    speeds = materialize(histogram(usable, TIME_OF_WEEK, F.col("current_speed")), "speeds")
-    centres = materialize(medians(speeds, TIME_OF_WEEK, "median_speed", min_readings), "medians")
-    centred = [*TIME_OF_WEEK, "median_speed"]
-    deviation = F.abs(F.col("value") - F.col("median_speed"))
-    deviations = histogram(speeds.join(centres, TIME_OF_WEEK), centred, deviation, n=F.sum("n"))
-    usual = materialize(medians(deviations, centred, "mad"), "spreads")
+    speeds = histogram(usable, TIME_OF_WEEK, F.col("current_speed"))
+    usual = materialize(medians_and_deviations(speeds, TIME_OF_WEEK, min_readings), "spreads")
     spread = _MADS_PER_SIGMA * F.greatest("mad", F.lit(1.0))
     return (
-        usable.join(usual, TIME_OF_WEEK)
+        salted_join(usable, usual, TIME_OF_WEEK, spread_by="reading_id")
+        .withColumnRenamed("median", "median_speed")
         .select("reading_id", "location", "event_ts", "current_speed", "median_speed", "mad")
         .withColumn("score", (F.col("current_speed") - F.col("median_speed")) / spread)
         .where(F.abs("score") > max_score)

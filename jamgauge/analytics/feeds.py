@@ -1,4 +1,4 @@
-"""Health of the three feeds: the polled service, the topic and the CSV folder."""
+"""What is lost or changed on the way through the topic and the CSV folder."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
 from jamgauge.functions.congestion import congestion_level
-from jamgauge.operators import responses
+from jamgauge.functions.numbers import finite
+from jamgauge.operators import messages, responses
 from jamgauge.operators.csv_records import CsvFiles
 from jamgauge.operators.series import steps
+from jamgauge.rules import LEVELS
 from jamgauge.session import ROWS_PER_SLICE, tuning
 
 
@@ -33,31 +35,34 @@ def level_disagreements(flow_responses: DataFrame) -> DataFrame:
     )
 
 
-def sweep_health(flow_responses: DataFrame) -> DataFrame:
-    """Per polling sweep: how many places answered, how the others failed, how long it took."""
-    outcome = F.col("outcome")
-    duration = clock.seconds_between(F.min("fetched_at"), F.max("fetched_at"))
+def sender_level_drift(raw: DataFrame) -> DataFrame:
+    """Per hour of arrival, the levels that senders claim against those that the analyzer finds.
+
+    Both are meant to share their limits. Where they differ, the range of the speeds and ratios
+    concerned shows which limit a sender has wrong. An unknown or absent claim counts as 'other'.
+    """
+    claim = F.when(F.col("sent_level").isin(*LEVELS), F.col("sent_level")).otherwise("other")
+    hour_start = clock.slot_start(clock.slot("arrived_at", clock.HOUR), clock.HOUR)
+    level = F.col("congestion_level").alias("level")
     return (
-        responses.parse_distinct(flow_responses)
-        .groupBy("timestamp")
+        messages.classified(raw)
+        .groupBy(hour_start.alias("hour_start"), claim.alias("sent_level"), level)
         .agg(
-            F.count("*").alias("n_polls"),
-            F.count_distinct("location").alias("n_locations"),
-            F.count_if(outcome == "ok").alias("n_usable"),
-            F.count_if(outcome == "no_response").alias("n_timeouts"),
-            F.count_if(outcome == "http_error").alias("n_http_errors"),
-            F.count_if(outcome.isin("bad_body", "no_speeds")).alias("n_bad_bodies"),
-            duration.alias("duration_seconds"),
+            F.count("*").alias("n_messages"),
+            F.min(finite("current_speed")).alias("min_speed"),
+            F.max(finite("current_speed")).alias("max_speed"),
+            F.min(finite("ratio")).alias("min_ratio"),
+            F.max(finite("ratio")).alias("max_ratio"),
         )
     )
 
 
-def offset_gaps(messages: DataFrame) -> DataFrame:
+def offset_gaps(raw: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the captured messages of each partition."""
-    offsets_per_slice = tuning(messages.sparkSession, ROWS_PER_SLICE)
+    offsets_per_slice = tuning(raw.sparkSession, ROWS_PER_SLICE)
     offset, before = F.col("topic_offset"), F.col("previous.topic_offset")
     captured = (
-        messages.groupBy("topic_partition", "topic_offset")
+        raw.groupBy("topic_partition", "topic_offset")
         .agg(F.min("arrived_at").alias("earliest"), F.max("arrived_at").alias("latest"))
         .withColumn("slice", F.floor(offset / offsets_per_slice))
     )

@@ -73,12 +73,32 @@ def transitions(readings: DataFrame) -> DataFrame:
     )
 
 
+def flicker(readings: DataFrame) -> DataFrame:
+    """Per place that changes level: how many of its changes the very next reading takes back.
+
+    Where that share is high the speed hovers at a limit, and alerts on changes are mostly noise.
+    """
+    changes = clock.at_most_apart("previous.last_ts", "start_ts", STALE_SECONDS)
+    taken_back = (
+        (F.col("n_readings") == 1)
+        & _followed_soon()
+        & (F.col("next_level") == F.col("previous.level"))
+    )
+    return (
+        steps(_level_runs(readings), ["location"], "start_ts", changes)
+        .groupBy("location")
+        .agg(F.count("*").alias("n_changes"), F.count_if(taken_back).alias("n_taken_back"))
+        .withColumn("flicker_share", F.col("n_taken_back") / F.col("n_changes"))
+    )
+
+
 def onsets(readings: DataFrame) -> DataFrame:
     """location and event_ts of each HIGH reading that follows a MEDIUM or LOW one."""
     turns_high = F.col("jammed") & ~F.col("previous.jammed")
     soon = clock.at_most_apart("previous.event_ts", "event_ts", STALE_SECONDS)
     moments = timeline(graded(readings), jammed=is_high())
-    return steps(moments, ["location"], "event_ts", turns_high & soon).select("location", "event_ts")
+    turns = steps(moments, ["location"], "event_ts", turns_high & soon)
+    return turns.select("location", "event_ts")
 
 
 def episodes(readings: DataFrame) -> DataFrame:

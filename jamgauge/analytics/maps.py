@@ -45,9 +45,9 @@ def playback_frames(
         .agg(F.max(reading).alias("reading"))
     )
     replaced = F.lead("frame").over(Window.partitionBy("location").orderBy("frame"))
-    stale = clock.next_slot(F.col("reading.event_ts") + clock.interval(STALE_SECONDS), frame_seconds)
+    stale_at = F.col("reading.event_ts") + clock.interval(STALE_SECONDS)
     return (
-        fresh.withColumn("until", F.least(replaced, stale))
+        fresh.withColumn("until", F.least(replaced, clock.next_slot(stale_at, frame_seconds)))
         .where(F.col("frame") < F.col("until"))
         .join(locations, "location")
         .withColumn("frame", F.explode(F.sequence("frame", F.col("until") - 1)))
@@ -126,8 +126,8 @@ def nearest_clear(
     places = materialize(
         mapped_snapshot(readings, locations, ["congestion_level", "current_speed"]), "places"
     )
-    jammed = places.where(is_high())
-    clear = top_per_group(places.where(F.col("congestion_level") == LOW), POINT, ["location"], count)
+    jammed, flowing = places.where(is_high()), places.where(F.col("congestion_level") == LOW)
+    clear = top_per_group(flowing, POINT, ["location"], count)
     candidates = pairs_within(jammed.select(*POINT).distinct(), clear, metres).select(
         "a.lat",
         "a.lon",

@@ -1,4 +1,4 @@
-"""Faults in the stored history: resends, wrong figures, unknown names, outages, stuck values."""
+"""Faults in the stored history: bad values, wrong figures, silent places and stuck feeds."""
 
 from __future__ import annotations
 
@@ -7,32 +7,57 @@ from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
 from jamgauge.functions.congestion import estimated_vehicles, speed_ratio
-from jamgauge.functions.numbers import is_finite, round_exact
-from jamgauge.operators import spelling
+from jamgauge.functions.numbers import is_finite, round_exact, without_nan
 from jamgauge.operators.readings import dated, measured, named, timeline
 from jamgauge.operators.series import runs
-from jamgauge.rules import RATIO_DECIMALS, STALE_SECONDS
-from jamgauge.schemas import MEASURES
-from jamgauge.sources.scratch import materialize
-
-
-def deduplicate(readings: DataFrame) -> DataFrame:
-    """The last-loaded reading per place and time, with n_copies and whether the copies conflict.
-
-    A reading without a place or a time can't be recognized as a copy and stays.
+from jamgauge.rules import (
+    FEWEST_VEHICLES,
+    LEVELS,
+    MOST_VEHICLES,
+    PLAUSIBLE_KMH,
+    RATIO_DECIMALS,
+    STALE_SECONDS,
+)
+
+
+def _column_checks() -> dict[str, tuple[Column, Column]]:
+    """For each column, its value with blanks as null, and what a sound value looks like."""
+    location, level = F.col("location"), F.col("congestion_level")
+    vehicles, freeflow = F.col("vehicles"), F.col("freeflow_speed")
+    doubles = {
+        "current_speed": F.col("current_speed").between(*PLAUSIBLE_KMH),
+        "freeflow_speed": freeflow.between(*PLAUSIBLE_KMH) & (freeflow > 0),
+        "ratio": F.col("ratio").between(0, 1),
+        "confidence": F.col("confidence").between(0, 1),
+    }
+    return {
+        "location": (F.when(location != "", location), location == F.trim(location)),
+        "vehicles": (vehicles, vehicles.between(FEWEST_VEHICLES, MOST_VEHICLES)),
+        "congestion_level": (level, level.isin(*LEVELS)),
+        **{name: (without_nan(name), sound) for name, sound in doubles.items()},
+    }
+
+
+def column_health(readings: DataFrame) -> DataFrame:
+    """Per day and column, how many values are missing and how many can't be right, in one pass.
+
+    Undated readings are counted under a null day.
     """
-    keyed = (F.col("location") != "") & F.col("event_ts").isNotNull()
-    on_its_own = F.when(keyed, None).otherwise(F.col("reading_id")).alias("on_its_own")
-    measures = F.struct(*MEASURES)
-    return (
-        readings.groupBy("location", "event_ts", on_its_own)
-        .agg(
-            F.max("reading_id").alias("reading_id"),
-            F.max_by(measures, "reading_id").alias("kept"),
-            F.count("*").alias("n_copies"),
-            (F.min(measures) != F.max(measures)).alias("conflicting"),
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_readings"),
+            F.count_if(value.isNull()).alias("n_missing"),
+            F.count_if(value.isNotNull() & ~sound).alias("n_invalid"),
         )
-        .select("reading_id", "location", "kept.*", "event_ts", "n_copies", "conflicting")
+        for name, (value, sound) in _column_checks().items()
+    ]
+    faulty = F.col("n_missing") + F.col("n_invalid")
+    return (
+        readings.groupBy(clock.day_of("event_ts").alias("day"))
+        .agg(F.array(*counts).alias("columns"))
+        .select("day", F.inline("columns"))
+        .withColumn("faulty_share", faulty / F.col("n_readings"))
     )
 
 
@@ -85,27 +110,6 @@ def coverage(readings: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def name_suggestions(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """For each reported name that isn't mapped, the closest mapped name within two edits.
-
-    Case and outer spaces are ignored. Of equally close names the first in order is suggested.
-    """
-    plain = F.lower(F.trim("location")).alias("text")
-    reported = named(readings).groupBy("location").agg(F.count("*").alias("n_readings"))
-    unmapped = materialize(reported.join(locations, "location", "anti"), "unmapped")
-    unmapped = unmapped.select("*", plain)
-    mapped = locations.groupBy(plain).agg(F.min("location").alias("suggestion"))
-    best = (
-        spelling.close_pairs(unmapped.select("text").distinct(), mapped.select("text"))
-        .join(mapped.withColumnRenamed("text", "known"), "known")
-        .groupBy(F.col("unknown").alias("text"))
-        .agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-    )
-    return unmapped.join(best, "text", "left").select(
-        "location", "n_readings", "best.suggestion", "best.distance"
-    )
-
-
 def reporting_gaps(readings: DataFrame, longer_than: int = STALE_SECONDS) -> DataFrame:
     """The spells between consecutive readings of a place that last longer than so many seconds.
 

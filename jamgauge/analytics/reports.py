@@ -207,7 +207,8 @@ def peak_hours(readings: DataFrame) -> DataFrame:
         .where(F.col("n_readings") >= 2)
         .withColumn("avg_vehicles", F.col("vehicles") / F.col("n_readings"))
     )
-    peaks = top_per_group(candidates, ["location", "half_day"], [F.desc("avg_vehicles"), "start"], 1)
+    busiest_first = [F.desc("avg_vehicles"), "start"]
+    peaks = top_per_group(candidates, ["location", "half_day"], busiest_first, 1)
     peak_start = clock.slot_start("start", _QUARTER)
     return peaks.select(
         "location",

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import finite, is_finite
-from jamgauge.operators.barrier import evaluated_once
 from jamgauge.operators.readings import dated, measured, timeline
-from jamgauge.operators.series import Running, running, runs, slices_for, steps
-from jamgauge.operators.skew import group_sizes, with_sizes
+from jamgauge.operators.series import Running, is_sliced, running, runs, steps
+from jamgauge.operators.trailing import trailing_sums
 from jamgauge.rules import STALE_SECONDS
-from jamgauge.session import ROWS_PER_BUCKET, ROWS_PER_SLICE, tuning
 from jamgauge.sources.scratch import materialize
 
 # A slowdown starts from at least this speed, falls to at most this share of it, and is over when
@@ -33,7 +31,9 @@ def freeflow_versions(readings: DataFrame) -> DataFrame:
     """
     freeflow = F.col("freeflow_speed")
     usable = dated(readings).where(is_finite(freeflow) & (freeflow > 0))
-    spells = materialize(runs(timeline(usable, freeflow_speed=freeflow), "freeflow_speed"), "runs")
+    spells = runs(timeline(usable, freeflow_speed=freeflow), "freeflow_speed")
+    if is_sliced(spells):
+        spells = materialize(spells, "runs")
     counted = spells.withColumn("one", F.lit(1))
     return running(counted, ["location"], ["start_ts"], version=Running("sum", "one")).select(
         "location",
@@ -82,60 +82,17 @@ def resampled(readings: DataFrame, step_seconds: int = 10 * clock.MINUTE) -> Dat
     )
 
 
-def _trailing_by_frame(readings: DataFrame, seconds: int) -> DataFrame:
-    """Add n_window and speeds, their sum, with a frame that Spark sums anew for every row."""
-    by_time = Window.partitionBy("location").orderBy(clock.microseconds("event_ts"))
-    trailing = by_time.rangeBetween(1 - seconds * 1_000_000, 0)
-    return readings.withColumns(
-        {"n_window": F.count("speed").over(trailing), "speeds": F.sum("speed").over(trailing)}
-    )
-
-
-def _trailing_by_periods(readings: DataFrame, seconds: int) -> DataFrame:
-    """The same in linear time, and with a place's readings shared among tasks.
-
-    A window is always the head of one clock period plus the tail of the period before. So every
-    moment is also filed under the next period, and two running sums over the offset within the
-    period give both parts. Nothing is subtracted, so an absurd speed can't spoil later windows.
-    """
-    figures = {"n_window": F.count("speed"), "speeds": F.coalesce(F.sum("speed"), F.lit(0.0))}
-    moments = readings.groupBy("location", "peak_rows", "event_ts").agg(
-        *[figure.alias(name) for name, figure in figures.items()]
-    )
-    offset = clock.microseconds("event_ts") % (seconds * 1_000_000)
-    slices = slices_for(F.col("peak_rows"), tuning(readings.sparkSession, ROWS_PER_SLICE))
-    own = F.col("own")
-    filed = (
-        evaluated_once(moments, offset=offset, slice=F.floor(offset / 1e6 / seconds * slices))
-        .withColumn("own", F.explode(F.lit([True, False])))
-        .withColumn("period", clock.slot("event_ts", seconds) + (~own).cast("int"))
-    )
-    parts = {}
-    for name in figures:
-        filed = filed.withColumn(f"own_{name}", F.when(own, F.col(name)))
-        filed = filed.withColumn(f"earlier_{name}", F.when(~own, F.col(name)))
-        parts[f"head_{name}"] = Running("sum", f"own_{name}", "through")
-        parts[f"tail_{name}"] = Running("sum", f"earlier_{name}", "after")
-    sums = running(filed, ["location", "period"], ["offset", "own"], **parts).where(own)
-    whole = [(F.col(f"head_{name}") + F.zeroifnull(f"tail_{name}")).alias(name) for name in figures]
-    return readings.join(sums.select("location", "event_ts", *whole), ["location", "event_ts"])
-
-
 def rolling_mean(readings: DataFrame, seconds: int = clock.HOUR) -> DataFrame:
-    """At every reading, the number and mean of its place's speeds in the trailing window.
-
-    A sliding frame needs a single shuffle, but its cost is quadratic in the readings per window.
-    So the places that report most densely take another way.
-    """
-    usable = dated(readings).withColumn("speed", finite("current_speed"))
-    sizes = group_sizes(usable, ["location"], clock.slot("event_ts", seconds))
-    dense_places = sizes.where(F.col("peak_rows") > tuning(readings.sparkSession, ROWS_PER_BUCKET))
-    usable, dense = with_sizes(usable, ["location"], dense_places), F.col("peak_rows").isNotNull()
-    return (
-        _trailing_by_frame(usable.where(~dense), seconds)
-        .unionByName(_trailing_by_periods(usable.where(dense), seconds))
-        .withColumn("avg_speed", F.try_divide("speeds", "n_window"))
-        .select("reading_id", "location", "event_ts", "n_window", "avg_speed")
+    """At every reading, the number and mean of its place's speeds in the trailing window."""
+    speeds = dated(readings).select(
+        "reading_id", "location", "event_ts", finite("current_speed").alias("value")
+    )
+    return trailing_sums(speeds, seconds).select(
+        "reading_id",
+        "location",
+        "event_ts",
+        F.col("count").alias("n_window"),
+        F.try_divide("sum", "count").alias("avg_speed"),
     )
 
 
@@ -169,20 +126,15 @@ def sudden_slowdowns(readings: DataFrame, within_seconds: int = 30 * clock.MINUT
     moments = timeline(
         measured(readings), speed=F.col("current_speed"), reading_id=F.col("reading_id")
     )
-    changes = steps(moments, ["location"], "event_ts", slows | rises).select(
-        "location",
-        "slice",
-        "event_ts",
-        "speed",
-        F.when(slows, slowdown).alias("slowdown"),
-        F.explode(bands).alias("band"),
-    )
-    matched = running(
-        materialize(changes, "speed-changes"),
-        ["location", "band"],
-        ["event_ts"],
-        latest=Running("max", "slowdown"),
+    changes = (
+        steps(moments, ["location"], "event_ts", slows | rises)
+        .select("*", F.when(slows, slowdown).alias("slowdown"), F.explode(bands).alias("band"))
+        .drop("previous", "reading_id")
     )
+    if is_sliced(changes):
+        changes = materialize(changes, "speed-changes")
+    latest = Running("max", "slowdown")
+    matched = running(changes, ["location", "band"], ["event_ts"], latest=latest)
     recovered = speed >= _RECOVERED_SHARE * F.col("latest.previous_speed")
     return (
         matched.where(F.col("latest").isNotNull())

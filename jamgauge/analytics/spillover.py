@@ -54,7 +54,8 @@ def followed_onsets(
     places = places.join(locations, "location")
     links = (
         pairs_within(places, locations, NEIGHBOUR_METRES)
-        .select(F.col("a.location").alias("source"), "a.n_onsets", F.col("b.location").alias("target"))
+        .select("a.location", "a.n_onsets", "b.location")
+        .toDF("source", "n_onsets", "target")
         .where(F.col("source") != F.col("target"))
     )
     questions = onsets.withColumnRenamed("location", "source").join(links, "source")
@@ -72,7 +73,10 @@ def followed_onsets(
     return (
         answered.where(asks & (lag <= clock.interval(within_seconds)))
         .groupBy("source", "target", "n_onsets")
-        .agg(F.count("*").alias("n_followed"), F.avg(clock.in_seconds(lag)).alias("avg_lag_seconds"))
+        .agg(
+            F.count("*").alias("n_followed"),
+            F.avg(clock.in_seconds(lag)).alias("avg_lag_seconds"),
+        )
     )
 
 
@@ -94,11 +98,11 @@ def source_ranks(followed: DataFrame, locations: DataFrame, damping: float = 0.8
     share = F.col("n_followed") / F.sum("n_followed").over(Window.partitionBy("target"))
     blame = (
         pairs.withColumn("weight", damping * share)
-        .join(nodes.select(F.col("location").alias("target"), F.col("node").alias("peer")), "target")
+        .join(nodes.select("location", "node").toDF("target", "peer"), "target")
         .join(nodes.withColumnRenamed("location", "source"), "source")
         .select("node", "lat", "lon", "peer", "weight")
     )
-    loops = nodes.select("node", "lat", "lon", F.col("node").alias("peer"), F.lit(0.0).alias("weight"))
+    loops = nodes.select("node", "lat", "lon", "node", F.lit(0.0)).toDF(*blame.columns)
     edges = blame.unionByName(loops).withColumns({"base": F.lit(1.0), "scale": F.lit(1.0)})
     scores = graph.settle(edges, block_solvers.damped_sums, start=1.0)
     total = scores.agg(F.sum("value")).scalar()

@@ -8,20 +8,21 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamgauge.analytics import distributions, reports
+from jamgauge.analytics import distributions, reports, speeds
 from jamgauge.functions import clock
 from jamgauge.operators import messages
 from jamgauge.sources.table import Table
 from jamgauge.sources.topic import Topic
 
 
-def _on_days(readings: DataFrame, days: Collection[date]) -> DataFrame:
-    """The range reaches the Parquet scan; the list of days can't."""
+def on_days(readings: DataFrame, days: Collection[date]) -> DataFrame:
+    """The readings of some days. Their range reaches the Parquet scan, which a list can't."""
     start, end = (
         F.lit(day).cast("timestamp_ntz") for day in (min(days), max(days) + timedelta(days=1))
     )
     event_ts = F.col("event_ts")
-    return readings.where((event_ts >= start) & (event_ts < end) & clock.day_of(event_ts).isin(*days))
+    in_range = (event_ts >= start) & (event_ts < end)
+    return readings.where(in_range & clock.day_of(event_ts).isin(*days))
 
 
 def roll_up_hours(readings: DataFrame, output: str, days: Collection[date] = ()) -> DataFrame:
@@ -29,20 +30,29 @@ def roll_up_hours(readings: DataFrame, output: str, days: Collection[date] = ())
 
     The given days are replaced, or else the days that the readings cover. All others stay.
     """
-    stats = reports.hourly_stats(_on_days(readings, days) if days else readings)
+    stats = reports.hourly_stats(on_days(readings, days) if days else readings)
     table = Table(readings.sparkSession, output, partition_by="day")
     table.replace_partitions(stats.withColumn("day", clock.day_of("hour_start")), also=days)
     return table.read().drop("day")
 
 
 def count_distinct_places(readings: DataFrame, output: str) -> DataFrame:
-    """Write hourly sketches and return the hourly and daily estimates made from them."""
-    table = Table(readings.sparkSession, output)
-    sketches = table.replace(distributions.hourly_place_sketches(readings)).read()
+    """Write hourly sketches and return the hourly and daily estimates made from all stored ones.
+
+    The days that the readings cover are replaced, so a daily run needs only that day's readings.
+    """
+    table = Table(readings.sparkSession, output, partition_by="day")
+    fresh = distributions.hourly_place_sketches(readings)
+    sketches = table.replace_partitions(fresh.withColumn("day", clock.day_of("hour_start"))).read()
     hours = distributions.distinct_places(sketches, "hour", clock.HOUR)
     return hours.unionByName(distributions.distinct_places(sketches, "day", clock.DAY))
 
 
+def version_freeflow_speeds(readings: DataFrame, output: str) -> DataFrame:
+    """Write and return each place's free-flow speeds with their periods of validity."""
+    return Table(readings.sparkSession, output).replace(speeds.freeflow_versions(readings)).read()
+
+
 def replay(readings: DataFrame, topic: Topic) -> DataFrame:
     """Publish stored readings as messages and return reading_id, timestamp and value."""
     encoded = messages.encode(readings.withColumn("timestamp", clock.iso_text("event_ts")))

@@ -1,10 +1,11 @@
-"""Upkeep of the stored history: merging, restating and expiring readings."""
+"""Upkeep of the stored history: merging, cleaning, restating and expiring readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jamgauge.analytics import cleaning
 from jamgauge.functions import clock
 from jamgauge.functions.congestion import congestion_level
 from jamgauge.functions.numbers import without_nan
@@ -36,7 +37,7 @@ class KeyedHistory:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.history = Table(spark, f"{folder}/history", partition_by="day")
-        self.changes = Table(spark, f"{folder}/changes")
+        self.changes = Table(spark, f"{folder}/changes", partition_by="day")
         self.set_aside = Table(spark, f"{folder}/set_aside")
 
     def load(self, readings: DataFrame) -> None:
@@ -66,8 +67,22 @@ class KeyedHistory:
     def with_actions(self) -> DataFrame:
         """The table, with what the latest merge did to each row: inserted, updated or kept."""
         actions = self.changes.read().select(*_KEY, "action")
-        stored = self.history.read().drop("day")
-        return stored.join(actions, _KEY, "left").fillna("kept", ["action"])
+        touched = self.changes.partitions()
+        untouched = self.history.read(set(self.history.partitions()) - set(touched))
+        merged = self.history.read(touched).join(actions, _KEY, "left")
+        whole = merged.unionByName(untouched, allowMissingColumns=True)
+        return whole.drop("day").fillna("kept", ["action"])
+
+
+def deduplicate(readings: DataFrame, output: str) -> DataFrame:
+    """Write and return the history with one reading per place and time."""
+    return Table(readings.sparkSession, output).replace(cleaning.deduplicate(readings)).read()
+
+
+def repair(readings: DataFrame, locations: DataFrame, output: str) -> DataFrame:
+    """Write and return the history with names, speeds and derived figures mended."""
+    mended = cleaning.repaired(readings, locations)
+    return Table(readings.sparkSession, output).replace(mended).read()
 
 
 def reclassify(readings: DataFrame, output: str, limits: Thresholds = THRESHOLDS) -> DataFrame:

@@ -1,7 +1,7 @@
 """Congestion limits that fit each place.
 
-Fixed limits flag a lane that never exceeds 11 km/h all day, and miss a motorway at two thirds of its
-speed. So limits are set as shares of the speed and ratio that the place shows when it flows.
+Fixed limits flag a lane that never exceeds 11 km/h all day, and miss a motorway at two thirds of
+its speed. So limits are set as shares of the speed and ratio that the place shows when it flows.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from jamgauge.analytics.distributions import SKETCH_ACCURACY
 from jamgauge.functions.numbers import clamp
 from jamgauge.operators.readings import named
+from jamgauge.operators.skew import salted_join
 from jamgauge.rules import PLAUSIBLE_KMH, THRESHOLDS
 from jamgauge.sources.scratch import materialize
 
@@ -30,7 +31,7 @@ def _regime_splits(usable: DataFrame, flowing: DataFrame) -> DataFrame:
     """The share of the flowing speed that best divides a place's readings, by Otsu's method."""
     share = F.least(F.col("current_speed") / F.col("flowing_speed"), F.lit(1.0))
     bins = (
-        usable.join(flowing, "location")
+        salted_join(usable, flowing, ["location"], spread_by="reading_id")
         .groupBy("location", (F.rint(share * _BINS) / _BINS).alias("share"))
         .agg(F.count("*").cast("double").alias("n"))
     )
@@ -58,7 +59,8 @@ def calibrate(readings: DataFrame, min_readings: int = 30) -> DataFrame:
     the evidence goes; MEDIUM lies halfway to flowing. Places with few readings keep the defaults.
     """
     speed, ratio, n = F.col("current_speed"), F.col("ratio"), F.col("n_readings")
-    usable = named(readings).where(speed.between(*PLAUSIBLE_KMH) & (speed > 0) & ratio.between(0, 1))
+    moving = speed.between(*PLAUSIBLE_KMH) & (speed > 0)
+    usable = named(readings).where(moving & ratio.between(0, 1))
     flowing = usable.groupBy("location").agg(
         F.count("*").alias("n_readings"),
         F.percentile_approx(speed, _FLOWING_QUANTILE, SKETCH_ACCURACY).alias("flowing_speed"),
@@ -87,7 +89,7 @@ def calibrate(readings: DataFrame, min_readings: int = 30) -> DataFrame:
         return F.avg(((speed < speed_limit) | (ratio < ratio_limit)).cast("int"))
 
     effects = (
-        usable.join(places, "location")
+        salted_join(usable, places, ["location"], spread_by="reading_id")
         .groupBy("location")
         .agg(
             high_share(THRESHOLDS.high_speed, THRESHOLDS.high_ratio).alias("high_share_before"),

@@ -41,10 +41,10 @@ def _clustered(profiles: DataFrame, types: int) -> DataFrame:
     if not variation:
         return profiles.withColumn("cluster", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=types, maxIter=_MAX_ITERATIONS, predictionCol="cluster", tol=0)
     fits = []
     for seed in range(_STARTS):
-        k_means = KMeans(k=types, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster", tol=0)
-        model = k_means.fit(vectors)
+        model = k_means.setSeed(seed).fit(vectors)
         unused = model.summary.clusterSizes.count(0)
         fits.append((unused, model.summary.trainingCost, seed, model))
         all_used = not unused or len(model.clusterCenters()) < types

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamgauge.analytics.distributions import with_time_of_week
 from jamgauge.functions import clock
+from jamgauge.operators.readings import with_time_of_week
 
 _RECENCY_MINUTES = 8
 
@@ -42,13 +42,6 @@ def with_group_mean(
     )
 
 
-def hourly(readings: DataFrame, *figures: Column) -> DataFrame:
-    """Figures per location and hour_start, with that hour's time of week."""
-    hours = readings.groupBy("location", clock.slot("event_ts", clock.HOUR).alias("hour_start"))
-    cells = hours.agg(*figures).withColumn("hour_start", clock.slot_start("hour_start", clock.HOUR))
-    return with_time_of_week(cells, "hour_start")
-
-
 def closing_mean(value: Column) -> Column:
     """Aggregate over an hour's readings: a mean that mostly reflects the last minutes."""
     weight = F.when(value.isNotNull(), F.exp((F.minute("event_ts") - 60) / _RECENCY_MINUTES))

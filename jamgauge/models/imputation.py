@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamgauge.analytics.distributions import with_time_of_week
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp
-from jamgauge.models import evaluation, features
+from jamgauge.models import evaluation
 from jamgauge.models.linear import fit_regression
-from jamgauge.operators.readings import measured
+from jamgauge.operators.readings import hourly, measured, with_time_of_week
 from jamgauge.sources.scratch import materialize
 from jamgauge.sources.table import Table
 
@@ -26,7 +25,10 @@ def _expected_grid(cells: DataFrame) -> DataFrame:
     rhythm = (
         cells.join(places, "location")
         .groupBy("hour_start")
-        .agg(F.sum(known).alias("seen"), F.sum(F.when(known.isNotNull(), F.col("place_mean"))).alias("usual"))
+        .agg(
+            F.sum(known).alias("seen"),
+            F.sum(F.when(known.isNotNull(), F.col("place_mean"))).alias("usual"),
+        )
     )
     factor = F.coalesce(clamp(F.try_divide("seen", "usual"), 0.0, 3.0), F.lit(1.0)).alias("factor")
     # One entry per hour of the history: its size doesn't depend on places or readings.
@@ -63,7 +65,7 @@ def impute(readings: DataFrame, output: str) -> DataFrame:
     """
     spark = readings.sparkSession
     draw = F.length("location") + F.dayofmonth("hour_start") + F.hour("hour_start")
-    cells = features.hourly(measured(readings), F.avg("current_speed").alias("observed_speed"))
+    cells = hourly(measured(readings), F.avg("current_speed").alias("observed_speed"))
     cells = cells.select(
         "location", "hour_start", "observed_speed", (draw % _HELD_OUT_ONE_IN == 0).alias("held_out")
     )
@@ -96,4 +98,6 @@ def impute(readings: DataFrame, output: str) -> DataFrame:
             estimated.where("held_out"), "observed_speed", "estimated_speed", "place_mean"
         )
     )
-    return estimated.select("location", "hour_start", "observed_speed", "held_out", "estimated_speed")
+    return estimated.select(
+        "location", "hour_start", "observed_speed", "held_out", "estimated_speed"
+    )

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamgauge.analytics.distributions import TIME_OF_WEEK, typical_speeds, with_time_of_week
+from jamgauge.analytics.distributions import typical_speeds
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp, finite
 from jamgauge.models.linear import fit_logistic
 from jamgauge.operators.proximity import POINT, pairs_within
-from jamgauge.operators.readings import measured
+from jamgauge.operators.readings import TIME_OF_WEEK, measured, with_time_of_week
 from jamgauge.rules import NEIGHBOUR_METRES, PLAUSIBLE_KMH, STALE_SECONDS, THRESHOLDS
 from jamgauge.sources.scratch import materialize
 
@@ -28,13 +28,14 @@ _SMALLEST_DROP_KMH = 5.0
 # The mean loss of speed among the neighbours that backs up a place's own report.
 _SUPPORTING_LOSS = 0.15
 _STUCK_STEPS = 6
-_AT_START = ("loss", "standstill", "confidence", "neighbour_loss")
+_AT_START = ("loss", "confidence", "neighbour_loss")
 
 
 def _judged_steps(readings: DataFrame) -> DataFrame:
     """Per place and quarter hour: the speed, its `loss` against the typical one, and a `state`."""
     plausible = F.col("current_speed").between(*PLAUSIBLE_KMH)
     typical = materialize(typical_speeds(readings.where(plausible), min_readings=3), "typical")
+    confidence = F.avg(clamp(finite("confidence"), 0.0, 1.0))
     steps = (
         measured(readings)
         .groupBy("location", clock.slot("event_ts", _STEP_SECONDS).alias("step"))
@@ -44,7 +45,7 @@ def _judged_steps(readings: DataFrame) -> DataFrame:
             F.count("*").alias("n_readings"),
             F.avg(F.when(plausible, F.col("current_speed"))).alias("speed"),
             F.avg(finite("ratio")).alias("ratio"),
-            F.coalesce(F.avg(clamp(finite("confidence"), 0.0, 1.0)), F.lit(1.0)).alias("confidence"),
+            F.coalesce(confidence, F.lit(1.0)).alias("confidence"),
         )
     )
     speed, usual = F.col("speed"), F.col("typical_speed")
@@ -56,7 +57,7 @@ def _judged_steps(readings: DataFrame) -> DataFrame:
     )
     return (
         with_time_of_week(steps)
-        .join(typical, TIME_OF_WEEK, "left")
+        .join(typical.drop("n_readings"), TIME_OF_WEEK, "left")
         .withColumns({"state": state, "loss": clamp(1 - F.try_divide(speed, usual), 0.0, 1.0)})
     )
 
@@ -105,7 +106,7 @@ def _spells(steps: DataFrame) -> DataFrame:
             F.avg("typical_speed").alias("typical_speed"),
             (F.min("speed") == F.max("speed")).alias("constant"),
             F.avg("neighbour_loss").alias("support"),
-            *[F.min_by(name, "step").alias(name) for name in ("loss", "confidence", "neighbour_loss")],
+            *[F.min_by(name, "step").alias(name) for name in _AT_START],
         )
         .withColumn("standstill", (F.col("loss") == 1).cast("double"))
     )
@@ -125,7 +126,7 @@ def detect(readings: DataFrame, locations: DataFrame, output: str) -> DataFrame:
         & (F.col("n_steps") >= _STUCK_STEPS)
         & (F.col("support") < _SUPPORTING_LOSS)
     )
-    model = fit_logistic(spells.where(drop), _AT_START, lasted & ~stuck)
+    model = fit_logistic(spells.where(drop), [*_AT_START, "standstill"], lasted & ~stuck)
     model.save(readings.sparkSession, f"{output}/weights")
 
     real = drop & ~stuck & (lasted | (F.col("probability") >= 0.5))

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamgauge.analytics import levels
-from jamgauge.analytics.distributions import TIME_OF_WEEK, with_time_of_week
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp
 from jamgauge.models import evaluation, features
 from jamgauge.models.linear import fit_regression
 from jamgauge.operators.quantiles import histogram, medians
+from jamgauge.operators.readings import TIME_OF_WEEK, with_time_of_week
 from jamgauge.sources.scratch import materialize
 from jamgauge.sources.table import Table
 
@@ -34,12 +34,12 @@ def fit_and_test(readings: DataFrame, output: str) -> DataFrame:
     `report` against always predicting the median are written under `output`.
     """
     spark = readings.sparkSession
-    minutes = F.col("actual_minutes")
+    minutes, seconds = F.col("actual_minutes"), clock.seconds_between("start_ts", "cleared_at")
     jams = (
         levels.episodes(readings)
         .where(F.col("cleared_at").isNotNull())
         .select("location", "start_ts", "cleared_at")
-        .withColumn("actual_minutes", clock.seconds_between("start_ts", "cleared_at") / clock.MINUTE)
+        .withColumn("actual_minutes", seconds / clock.MINUTE)
     )
     jams = with_time_of_week(materialize(jams, "jams"), "start_ts")
     test_day = features.start_of_last_day(readings, "event_ts")

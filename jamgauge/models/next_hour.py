@@ -10,12 +10,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamgauge.analytics.distributions import TIME_OF_WEEK
 from jamgauge.functions.congestion import is_high
 from jamgauge.functions.numbers import clamp, finite
 from jamgauge.models import evaluation, features
 from jamgauge.models.linear import LinearModel, fit_logistic, fit_regression
-from jamgauge.operators.readings import graded, measured
+from jamgauge.operators.readings import TIME_OF_WEEK, graded, hourly, measured
 from jamgauge.rules import MEDIUM, THRESHOLDS
 from jamgauge.sources.scratch import materialize
 from jamgauge.sources.table import Table
@@ -83,7 +82,7 @@ class SpeedForecast(NextHourModel):
 
     def _cells(self, readings: DataFrame) -> DataFrame:
         speed = F.col("current_speed")
-        return features.hourly(
+        return hourly(
             measured(readings),
             F.avg(speed).alias("outcome"),
             features.closing_mean(speed).alias("closing"),
@@ -127,7 +126,7 @@ class OnsetRisk(NextHourModel):
             F.lit(1 / THRESHOLDS.high_ratio),
         )
         medium = (F.col("congestion_level") == MEDIUM).cast("double")
-        return features.hourly(
+        return hourly(
             graded(readings),
             F.max(is_high().cast("double")).alias("outcome"),
             features.closing_mean(F.greatest(headroom, F.lit(1.0))).alias("headroom"),

@@ -76,16 +76,19 @@ def components(edges: DataFrame) -> DataFrame:
     passes is logarithmic even if blocks are tiny.
     """
     blocks = _by_area(edges, 0)
+    both_ways = F.stack(F.lit(2), "label", "component", "component", "label")
     levels = []
     for attempt in itertools.count():
         label = partial(block_solvers.label_blocks, rows=_block_rows(edges, attempt), seed=attempt)
         parts = materialize(blocks.mapInPandas(label, "node bigint, label bigint"), "parts")
-        chosen = parts.groupBy("node").agg(F.min("label").alias("component"), F.count("*").alias("n"))
+        chosen = parts.groupBy("node").agg(
+            F.min("label").alias("component"), F.count("*").alias("n")
+        )
         levels.append(chosen.drop("n"))
         links = (
             parts.join(chosen.where(F.col("n") > 1), "node")
             .where(F.col("label") != F.col("component"))
-            .select(F.stack(F.lit(2), "label", "component", "component", "label").alias("node", "peer"))
+            .select(both_ways.alias("node", "peer"))
         )
         links = materialize(links.distinct(), "links")
         if links.isEmpty():

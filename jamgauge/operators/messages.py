@@ -13,7 +13,7 @@ from jamgauge.operators.barrier import evaluated_once
 from jamgauge.operators.readings import with_event_time
 from jamgauge.rules import ON_TIME_SECONDS, THRESHOLDS, Thresholds
 
-# The sender's own level isn't trusted, so it is never taken from a message.
+# The sender's own level isn't trusted, so it is kept apart from these, as `sent_level`.
 PARSED_FIELDS = tuple(name for name in schemas.FIELDS if name != "congestion_level")
 
 # Spark reads these quoted words as numbers, unlike every other quoted value.
@@ -50,6 +50,7 @@ def parse(messages: DataFrame) -> DataFrame:
     document = json_text.parse_object(_decoded(F.col("value")), schemas.MESSAGE, allow_nan=True)
     readable = json_text.is_object(F.col("document"))
     fields = {name: json_text.field(F.col("document"), name) for name in PARSED_FIELDS}
+    claimed = json_text.field(F.col("document"), "congestion_level")
     reason = (
         F.when(~readable, "unreadable")
         .when(F.coalesce(fields["location"], F.lit("")) == "", "no_location")
@@ -60,6 +61,7 @@ def parse(messages: DataFrame) -> DataFrame:
     return evaluated_once(messages, document=document).select(
         *messages.columns,
         *[F.when(readable, field).alias(name) for name, field in fields.items()],
+        F.when(readable, claimed).alias("sent_level"),
         reason.alias("reason"),
     )
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamgauge.functions.geo import cartesian, distance_metres
-from jamgauge.operators.skew import group_sizes, with_sizes
+from jamgauge.operators.skew import crowded_keys, with_every_salt, with_one_salt, with_sizes
 from jamgauge.rules import NEIGHBOUR_METRES
-from jamgauge.session import ROWS_PER_BUCKET, tuning
+from jamgauge.session import PARALLEL_TASKS, ROWS_PER_BUCKET, tuning
 from jamgauge.sources.scratch import materialize
 
 POINT = ["lat", "lon"]
@@ -20,12 +20,25 @@ def _in_space(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.struct(*df.columns).alias(name), *cartesian(F.col("lat"), F.col("lon")))
 
 
+def _meeting_in_cubes(probes: DataFrame, homes: DataFrame) -> DataFrame:
+    """Join on the cube. Crowded cubes are salted and shared among tasks."""
+    crowded = crowded_keys(homes, _CUBE)
+    if not crowded:
+        return probes.join(homes, _CUBE)
+    spark, key = homes.sparkSession, [*_CUBE, "salt"]
+    salts = F.ceil(F.col("key_size") / tuning(spark, ROWS_PER_BUCKET))
+    homes = with_one_salt(with_sizes(homes, _CUBE, crowded), salts, spread_by="b")
+    probes = with_every_salt(with_sizes(probes, _CUBE, crowded), salts)
+    # Few rows make many pairs here, so Spark must not merge the tasks by the size of their input.
+    spread = probes.repartition(tuning(spark, PARALLEL_TASKS), *key)
+    return spread.join(homes.hint("shuffle_hash"), key)
+
+
 def pairs_within(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
     """Every row `a` of `left` and `b` of `right` at most this far apart, with distance_m.
 
     Space is cut into cubes twice as wide as the distance, so a row looks into eight at most. A
-    straight line is never longer than the great circle, so no pair is missed. Crowded cubes are
-    salted and shared among tasks.
+    straight line is never longer than the great circle, so no pair is missed.
     """
     reach = metres + _ROUNDING_MARGIN_METRES
     side = 2 * reach
@@ -34,19 +47,9 @@ def pairs_within(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
     for axis in _CUBE:
         low, high = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
-
-    bucket = tuning(left.sparkSession, ROWS_PER_BUCKET)
-    crowded = group_sizes(homes, _CUBE).where(F.col("group_rows") > bucket)
-    salts = F.coalesce(F.ceil(F.col("group_rows") / bucket), F.lit(1))
-    salted_homes = with_sizes(homes, _CUBE, crowded).select(
-        "b", *_CUBE, F.pmod(F.xxhash64("b"), salts).alias("salt")
-    )
-    salted_probes = with_sizes(probes, _CUBE, crowded).select(
-        "a", *_CUBE, F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    )
     distance = distance_metres(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
     return (
-        salted_probes.join(salted_homes.hint("shuffle_hash"), [*_CUBE, "salt"])
+        _meeting_in_cubes(probes, homes)
         .select("a", "b", distance.alias("distance_m"))
         .where(F.col("distance_m") <= metres)
     )

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jamgauge.operators.series import Running, running, sliced
+from jamgauge.operators.series import Running, is_sliced, running, slice_keys, sliced
+from jamgauge.operators.skew import salted_join
+from jamgauge.sources.scratch import materialize
 
 # On the logarithmic axis along which values are sliced, one unit reaches from 0 to about 400.
 _LOG_UNIT = 6.0
+# The relative error of the distinct counts that decide whether to slice.
+_ROUGHLY = 0.2
 
 
 def histogram(df: DataFrame, keys: Sequence[str], value: Column, **figures: Column) -> DataFrame:
@@ -23,12 +27,12 @@ def histogram(df: DataFrame, keys: Sequence[str], value: Column, **figures: Colu
     Whether a group needs slicing is judged by its first key alone, which is far cheaper to count.
     """
     position = F.signum("value") * F.log1p(F.least(F.abs("value"), F.lit(1e300))) / _LOG_UNIT
-    figures = {"n": F.count("*"), **figures}
-    return (
-        sliced(df.withColumn("value", value), keys[:1], position)
-        .groupBy(*keys, "slice", "value")
-        .agg(*[figure.alias(name) for name, figure in figures.items()])
+    distinct_values = F.approx_count_distinct("value", _ROUGHLY)
+    values = sliced(df.withColumn("value", value), keys[:1], position, distinct_values)
+    counts = values.groupBy(*slice_keys(values, keys), "value").agg(
+        *[figure.alias(name) for name, figure in {"n": F.count("*"), **figures}.items()]
     )
+    return materialize(counts, "histogram") if is_sliced(counts) else counts
 
 
 def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -42,12 +46,16 @@ def ranked(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).withColumn("below", F.col("below") - F.col("n"))
 
 
-def quantile(q: float) -> Column:
+def quantile(q: float, over: WindowSpec | None = None) -> Column:
     """Aggregate over a `ranked` group: the value at position q * (total - 1), interpolated."""
+
+    def greatest(column: Column) -> Column:
+        return F.max(column) if over is None else F.max(column).over(over)
+
     position = q * (F.col("total") - 1)
-    lower = F.max(F.when(F.col("below") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("below") <= F.ceil(position), F.col("value")))
-    share = F.max(position - F.floor(position))
+    lower = greatest(F.when(F.col("below") <= F.floor(position), F.col("value")))
+    upper = greatest(F.when(F.col("below") <= F.ceil(position), F.col("value")))
+    share = greatest(position - F.floor(position))
     return F.when(lower == upper, lower).otherwise((1 - share) * lower + share * upper)
 
 
@@ -59,6 +67,25 @@ def top_mean(one_in: int) -> Column:
 
 
 def medians(counts: DataFrame, keys: Sequence[str], name: str, min_rows: int = 1) -> DataFrame:
-    """The median of each group of a histogram that has at least `min_rows` rows."""
+    """The median and the n_readings of each group of a histogram that has at least `min_rows`."""
     large_enough = ranked(counts, keys).where(F.col("total") >= min_rows)
-    return large_enough.groupBy(*keys).agg(quantile(0.5).alias(name))
+    return large_enough.groupBy(*keys).agg(
+        quantile(0.5).alias(name), F.sum("n").alias("n_readings")
+    )
+
+
+def medians_and_deviations(counts: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """As `medians`, with the `median` and `mad`, the median absolute deviation from it."""
+    deviation, centred = F.abs(F.col("value") - F.col("median")), [*keys, "median"]
+    if is_sliced(counts):
+        centres = materialize(medians(counts, keys, "median", min_rows), "medians")
+        joined = salted_join(counts.drop("slice"), centres, keys, spread_by="value")
+        deviations = histogram(joined, centred, deviation, n=F.sum("n"))
+    else:
+        deviations = (
+            ranked(counts, keys)
+            .where(F.col("total") >= min_rows)
+            .withColumn("median", quantile(0.5, Window.partitionBy(*keys)))
+            .select(*centred, deviation.alias("value"), "n")
+        )
+    return medians(deviations, centred, "mad")

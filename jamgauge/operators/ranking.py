@@ -1,4 +1,4 @@
-"""Top-k lists."""
+"""Top-k lists and row numbers, without sorting a large group in one task."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jamgauge.operators.series import Running, running
+from jamgauge.session import ROWS_PER_SLICE, tuning
+from jamgauge.sources.scratch import materialize
+
 
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -18,3 +22,17 @@ def top_per_group(
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return df.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def numbered(df: DataFrame, order: str, name: str) -> DataFrame:
+    """Put first a column that numbers all rows from 1 by a unique column.
+
+    More rows than fit one slice are numbered within ranges. The ranges come from a sample and are
+    written down, so that counting and numbering see the same ones.
+    """
+    rows = df
+    if df.count() > tuning(df.sparkSession, ROWS_PER_SLICE):
+        ranges = df.repartitionByRange(order).withColumn("slice", F.spark_partition_id())
+        rows = materialize(ranges, "ranges")
+    counted = running(rows.withColumn("one", F.lit(1)), [], [order], number=Running("sum", "one"))
+    return counted.select(F.col("number").alias(name), *df.columns)

@@ -1,15 +1,17 @@
-"""The selections of stored readings that the analyses start from."""
+"""The selections and shapes of stored readings that the analyses start from."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import is_finite
 from jamgauge.operators.barrier import evaluated_once
-from jamgauge.operators.series import sliced
-from jamgauge.rules import LEVELS
+from jamgauge.operators.series import reduced_where_busy, slice_keys, sliced
+from jamgauge.rules import LEVELS, PLAUSIBLE_KMH
+
+TIME_OF_WEEK = ["location", "weekend", "hour_of_day"]
 
 
 def named(readings: DataFrame) -> DataFrame:
@@ -32,6 +34,13 @@ def measured(readings: DataFrame) -> DataFrame:
     return dated(readings).where(is_finite("current_speed"))
 
 
+def plausible(readings: DataFrame) -> DataFrame:
+    """Dated readings with a speed and a positive free-flow speed that a road can have."""
+    speed, freeflow = F.col("current_speed"), F.col("freeflow_speed")
+    possible = speed.between(*PLAUSIBLE_KMH) & freeflow.between(*PLAUSIBLE_KMH)
+    return dated(readings).where(possible & (freeflow > 0))
+
+
 def classifiable(readings: DataFrame) -> DataFrame:
     """Readings that the analyzer would accept."""
     return named(readings).where((F.col("vehicles") > 0) & F.col("ratio").isNotNull())
@@ -47,15 +56,40 @@ def with_event_time(readings: DataFrame) -> DataFrame:
     return evaluated_once(readings, event_ts=clock.parse_iso("timestamp"))
 
 
+def with_time_of_week(readings: DataFrame, time: str = "event_ts") -> DataFrame:
+    """Add `weekend` and `hour_of_day`, by which a reading is compared with its place's others."""
+    return readings.withColumns({"weekend": clock.is_weekend(time), "hour_of_day": F.hour(time)})
+
+
+def hourly(readings: DataFrame, *figures: Column) -> DataFrame:
+    """Figures per location and hour_start, with that hour's time of week.
+
+    A place has 24 such rows a day however often it reports, so plain windows over them are safe.
+    """
+    hours = readings.groupBy("location", clock.slot("event_ts", clock.HOUR).alias("hour_start"))
+    cells = hours.agg(*figures).withColumn("hour_start", clock.slot_start("hour_start", clock.HOUR))
+    return with_time_of_week(cells, "hour_start")
+
+
 def timeline(readings: DataFrame, **values: Column) -> DataFrame:
-    """One row per location and event time, sliced for the operators in `series`.
+    """One row per location and event time, ready for the operators in `series`.
 
-    The values are those of the reading that was loaded last. Copies are combined before the
-    shuffle, so it doesn't matter how many there are.
+    The values are those of the reading that was loaded last. Copies are dropped in the sort that
+    those operators need anyway. A busy place's copies, which no slicing by time can divide, are
+    combined before they are shuffled.
     """
-    newest = [F.max_by(value, "reading_id").alias(name) for name, value in values.items()]
+
+    def last_loaded(busy: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "loaded").alias(name) for name in ("loaded", *values)]
+        return busy.groupBy("location", "slice", "event_ts").agg(*newest)
+
+    rows = readings.withColumns({"loaded": F.col("reading_id"), **values})
+    rows = rows.select("location", "event_ts", "loaded", *values)
+    series = sliced(rows, ["location"], clock.day_position("event_ts"))
+    in_order = Window.partitionBy(*slice_keys(series, ["location"])).orderBy("event_ts", "loaded")
     return (
-        sliced(readings, ["location"], clock.day_position("event_ts"))
-        .groupBy("location", "slice", "event_ts")
-        .agg(*newest)
+        reduced_where_busy(series, last_loaded)
+        .withColumn("resent", F.lead("event_ts").over(in_order).eqNullSafe(F.col("event_ts")))
+        .where(~F.col("resent"))
+        .drop("loaded", "resent")
     )

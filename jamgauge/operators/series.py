@@ -1,13 +1,14 @@
 """Ordered computations that don't put all of a busy key's rows into one task.
 
 A window partitioned by place sorts that place's whole history in one task, and one place may hold
-a third of the data. So the operators here take a series with a column `slice`:
+a third of the data. So `sliced` looks for such keys first. If there are none, the operators here
+are plain windows. Otherwise the series gets a column `slice`:
 
-* It is null for an ordinary key, whose rows go through a plain window.
+* It is null for an ordinary key.
 * For a busy key it numbers consecutive stretches of limited size. Windows run within slices, and a
   second step over one or two rows per slice carries the results across the cuts.
 
-`sliced` adds the column. How a series is sliced never changes a result.
+How a series is sliced never changes a result.
 """
 
 from __future__ import annotations
@@ -19,31 +20,44 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
-from jamgauge.operators.skew import group_sizes, with_sizes
+from jamgauge.operators.skew import busy_keys, slices_for, with_sizes
 from jamgauge.session import ROWS_PER_SLICE, tuning
 
+Summaries = Mapping[str, Callable[[str], Column]]
 
-def slices_for(rows: Column, rows_per_slice: int) -> Column:
-    """How many slices this many rows need.
 
-    Never more than their square root, so the step that joins the slices is no larger than they are.
+def sliced(
+    df: DataFrame, keys: Sequence[str], position: Column, size: Column | None = None
+) -> DataFrame:
+    """If some key is busy, add `slice`, which for that key never falls as `position` rises.
+
+    Every whole unit of `position`, such as a day, is cut into as many even parts as the key's
+    fullest unit needs. This takes a pass over `df` right away, to count its rows or else the
+    aggregate `size`, so slice before aggregating and not after.
     """
-    return F.ceil(F.least(rows / rows_per_slice, F.sqrt(rows)))
+    peaks = busy_keys(df, keys, F.floor(position), F.count("*") if size is None else size)
+    if not peaks:
+        return df
+    parts = slices_for(F.col("key_size"), tuning(df.sparkSession, ROWS_PER_SLICE))
+    sized = with_sizes(df, keys, peaks)
+    return sized.withColumn("slice", F.floor(position * parts)).drop("key_size")
 
 
-def sliced(df: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-    """Add `slice`, which for a busy key never falls as `position` rises.
+def is_sliced(series: DataFrame) -> bool:
+    return "slice" in series.columns
+
+
+def slice_keys(series: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns by which to partition a window over the series."""
+    return [*keys, "slice"] if is_sliced(series) else list(keys)
 
-    Every whole unit of `position`, such as a day, is cut into as many even parts as the key's
-    busiest unit needs. Counting takes a pass over `df`, so slice before aggregating, not after.
-    """
-    limit = tuning(df.sparkSession, ROWS_PER_SLICE)
-    busy = group_sizes(df, keys, F.floor(position)).where(F.col("group_rows") > limit)
-    return (
-        with_sizes(df, keys, busy)
-        .withColumn("slice", F.floor(position * slices_for(F.col("peak_rows"), limit)))
-        .drop("group_rows", "peak_rows")
-    )
+
+def reduced_where_busy(series: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Thin out the rows of busy keys. The others aren't worth the extra shuffle."""
+    if not is_sliced(series):
+        return series
+    busy = F.col("slice").isNotNull()
+    return series.where(~busy).unionByName(reduce(series.where(busy)))
 
 
 def steps(series: DataFrame, keys: Sequence[str], order: str, where: Column) -> DataFrame:
@@ -51,14 +65,16 @@ def steps(series: DataFrame, keys: Sequence[str], order: str, where: Column) ->
 
     `previous` is a struct, or null for a key's first row. `order` must be unique within a key.
     """
-    row = F.struct(*[name for name in series.columns if name not in (*keys, "slice")])
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(order)
+    row = F.struct(*[name for name in series.columns if name not in slice_keys(series, keys)])
+    in_slice = Window.partitionBy(*slice_keys(series, keys)).orderBy(order)
+    linked = series.withColumn("previous", F.lag(row).over(in_slice))
+    if not is_sliced(series):
+        return linked.where(where)
     at_cut = F.col("slice").isNotNull() & (F.col("previous").isNull() | F.col("ends_slice"))
     # The first and last rows of all slices meet in one partition; the others stay apart.
     across_cuts = Window.partitionBy(*keys, F.when(~at_cut, F.col("slice"))).orderBy(order)
     return (
-        series.withColumn("previous", F.lag(row).over(in_slice))
-        .withColumn("ends_slice", F.lead(order).over(in_slice).isNull())
+        linked.withColumn("ends_slice", F.lead(order).over(in_slice).isNull())
         .where(at_cut | where)
         .withColumn("previous", F.coalesce("previous", F.lag(row).over(across_cuts)))
         .where(where)
@@ -66,53 +82,58 @@ def steps(series: DataFrame, keys: Sequence[str], order: str, where: Column) ->
     )
 
 
+def _joined_runs(
+    parts: DataFrame,
+    scope: Sequence[str],
+    value: str,
+    max_gap_seconds: int | None,
+    summaries: Summaries,
+) -> DataFrame:
+    """Join the neighbouring parts of runs within a scope. Only an `open` part can continue one."""
+    order = Window.partitionBy(*scope).orderBy("start_ts")
+    last_before = F.lag("last_ts").over(order)
+    continues = F.col("open") & (F.lag(value).over(order) == F.col(value))
+    if max_gap_seconds is not None:
+        continues &= clock.at_most_apart(last_before, "start_ts", max_gap_seconds)
+    marked = parts.withColumns(
+        {
+            "starts": F.when(continues, 0).otherwise(1),
+            "open": last_before.isNull(),
+            "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(order)),
+            "next_value": F.coalesce("next_value", F.lead(value).over(order)),
+        }
+    )
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        marked.withColumn("run", F.sum("starts").over(so_far))
+        .groupBy(*scope, "run", value)
+        .agg(
+            F.min("start_ts").alias("start_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.max_by("next_ts", "start_ts").alias("next_ts"),
+            F.max_by("next_value", "start_ts").alias("next_value"),
+            F.sum("n_readings").alias("n_readings"),
+            F.bool_or("open").alias("open"),
+            *[summary(name).alias(name) for name, summary in summaries.items()],
+        )
+    )
+
+
 def runs(
     timeline: DataFrame,
     value: str,
     max_gap_seconds: int | None = None,
-    summaries: Mapping[str, Callable[[str], Column]] | None = None,
+    summaries: Summaries | None = None,
     where: Column | None = None,
 ) -> DataFrame:
     """Each location's maximal runs of consecutive readings with an equal `value`.
 
-    A run has start_ts, last_ts, n_readings, the slice in which it starts, and next_ts and
+    A run has start_ts, last_ts, n_readings, any slice in which it starts, and next_ts and
     next_value of the reading after it. `summaries` maps further columns to `F.min`, `F.max` or
     `F.sum`. Runs that don't meet `where` are dropped as soon as they are known to be complete.
     """
     summaries = summaries or {}
     where = F.lit(True) if where is None else where
-
-    def joined(parts: DataFrame, scope: Column, may_continue: Column) -> DataFrame:
-        """Join the neighbouring parts of a run that lie in the same `scope`."""
-        order = Window.partitionBy("location", "scope").orderBy("start_ts")
-        last_before = F.lag("last_ts").over(order)
-        continues = may_continue & (F.lag(value).over(order) == F.col(value))
-        if max_gap_seconds is not None:
-            continues &= F.col("start_ts") - last_before <= clock.interval(max_gap_seconds)
-        marked = parts.withColumn("scope", scope).withColumns(
-            {
-                "starts": F.when(continues, 0).otherwise(1),
-                "opens_scope": last_before.isNull(),
-                "next_ts": F.coalesce("next_ts", F.lead("start_ts").over(order)),
-                "next_value": F.coalesce("next_value", F.lead(value).over(order)),
-            }
-        )
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            marked.withColumn("run", F.sum("starts").over(so_far))
-            .groupBy("location", "scope", "run", value)
-            .agg(
-                F.min("slice").alias("slice"),
-                F.min("start_ts").alias("start_ts"),
-                F.max("last_ts").alias("last_ts"),
-                F.max_by("next_ts", "start_ts").alias("next_ts"),
-                F.max_by("next_value", "start_ts").alias("next_value"),
-                F.sum("n_readings").alias("n_readings"),
-                F.bool_or("opens_scope").alias("opens_scope"),
-                *[summary(name).alias(name) for name, summary in summaries.items()],
-            )
-        )
-
     single_readings = timeline.withColumns(
         {
             "start_ts": F.col("event_ts"),
@@ -120,14 +141,19 @@ def runs(
             "next_ts": F.lit(None),
             "next_value": F.lit(None),
             "n_readings": F.lit(1),
+            "open": F.lit(True),
         }
     )
-    fragments = joined(single_readings, F.col("slice"), F.lit(True))
-    # Only the first and last fragment of a slice can be part of a longer run, so only they meet.
-    opens_slice = F.col("slice").isNotNull() & F.col("opens_scope")
-    at_cut = opens_slice | (F.col("slice").isNotNull() & F.col("next_ts").isNull())
-    whole = joined(fragments.where(at_cut | where), F.when(~at_cut, F.col("slice")), opens_slice)
-    return whole.where(where).drop("scope", "run", "opens_scope")
+    scope = slice_keys(timeline, ["location"])
+    found = _joined_runs(single_readings, scope, value, max_gap_seconds, summaries)
+    if is_sliced(timeline):
+        # Only the first and last run of a slice can be part of a longer one, so only they meet.
+        busy = F.col("slice").isNotNull()
+        at_cut = busy & (F.col("open") | F.col("next_ts").isNull())
+        parts = found.where(at_cut | where).withColumn("apart", F.when(~at_cut, F.col("slice")))
+        summaries = {**summaries, "slice": F.min}
+        found = _joined_runs(parts, ["location", "apart"], value, max_gap_seconds, summaries)
+    return found.where(where).drop("apart", "run", "open")
 
 
 class Running(NamedTuple):
@@ -154,32 +180,41 @@ def _frame(keys: Sequence[str], order: Sequence[str], rows: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
+def _carried(series: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
+    """Per slice, the struct `carried` with what the key's other slices add to each aggregate."""
+    totals, carried = [], []
+    for name, (kind, column, rows) in wanted.items():
+        aggregate, _ = _AGGREGATES[kind]
+        other_slices = _frame(keys, ["slice"], "before" if rows == "through" else rows)
+        totals.append(aggregate(column).alias(name))
+        carried.append(aggregate(name).over(other_slices).alias(name))
+    return (
+        series.where(F.col("slice").isNotNull())
+        .groupBy(*keys, "slice")
+        .agg(*totals)
+        .select(*keys, "slice", F.struct(*carried).alias("carried"))
+    )
+
+
 def running(
     series: DataFrame, keys: Sequence[str], order: Sequence[str], **wanted: Running
 ) -> DataFrame:
     """Add running aggregates over each key's whole series; null where they cover no value.
 
-    Each is computed within the row's slice and combined with what the other slices carry over.
+    A sliced series is read twice, so materialize it first if it is costly to compute.
     """
-    totals, carried, within, combined = [], [], {}, {}
+    within, combined = {}, {}
     for name, (kind, column, rows) in wanted.items():
         aggregate, combine = _AGGREGATES[kind]
-        other_slices = _frame(keys, ["slice"], "before" if rows == "through" else rows)
-        totals.append(aggregate(column).alias(name))
-        carried.append(aggregate(name).over(other_slices).alias(name))
-        within[name] = aggregate(column).over(_frame([*keys, "slice"], order, rows))
+        within[name] = aggregate(column).over(_frame(slice_keys(series, keys), order, rows))
         # What is carried for 'all' already includes the row's own slice.
         combine = F.coalesce if rows == "all" else combine
         combined[name] = combine(F.col("carried")[name], F.col(name))
-    carry = (
-        series.where(F.col("slice").isNotNull())
-        .groupBy(*keys, "slice")
-        .agg(*totals)
-        .select(*keys, "slice", F.struct(*carried).alias("carried"))
-    )
+    if not is_sliced(series):
+        return series.withColumns(within)
     return (
         series.withColumns(within)
-        .join(carry, [*keys, "slice"], "left")
+        .join(_carried(series, keys, wanted), [*keys, "slice"], "left")
         .withColumns(combined)
         .drop("carried")
     )

@@ -1,39 +1,102 @@
-"""Finding the groups that are too large for one task.
+"""Keys that hold too many rows for one task: finding them, and joining on them.
 
-Groups are identified by a hash of their key. Two groups that share one merely count as larger than
-they are, which changes how work is divided but never a result.
+Such keys are listed by a hash, so a list has a known size whatever the keys are. Two keys that
+share a hash are treated alike, which changes how work is divided but never a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the broadcast in `with_sizes` at a few hundred kilobytes. Every group that isn't among
-# these holds less than 1/10,000 of the rows and is processed like any small one.
-_LARGEST_GROUPS = 10_000
+from jamgauge.session import PARALLEL_TASKS, ROWS_PER_BUCKET, ROWS_PER_SLICE, tuning
+from jamgauge.sources.scratch import materialize
 
+# The longest list of keys that is collected and broadcast: 160 kB. A key that isn't among these
+# holds less than 1/10,000 of the rows and is processed like any small one.
+_MOST_KEYS = 10_000
 
-def _group_hash(keys: Sequence[str]) -> Column:
-    return (F.xxhash64(*keys) if keys else F.lit(0)).alias("group_hash")
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    return (F.xxhash64(*keys) if keys else F.lit(0)).alias("key_hash")
 
-def group_sizes(df: DataFrame, keys: Sequence[str], period: Column | None = None) -> DataFrame:
-    """`group_rows` per group and, given a `period`, the `peak_rows` of its busiest period."""
-    if period is None:
-        return df.groupBy(_group_hash(keys)).agg(F.count("*").alias("group_rows"))
+
+def _largest(sizes: DataFrame, above: int) -> list:
+    return sizes.where(F.col("size") > above).orderBy(F.desc("size")).limit(_MOST_KEYS).collect()
+
+
+def busy_keys(df: DataFrame, keys: Sequence[str], period: Column, size: Column) -> dict[int, int]:
+    """The keys that exceed a task's even share, each with the size of its fullest period.
+
+    `size` is an aggregate, such as a count of rows. There are fewer such keys than tasks.
+    """
+    spark = df.sparkSession
+    totals = (
+        df.groupBy(_key_hash(keys), period)
+        .agg(size.alias("in_period"))
+        .rollup("key_hash")
+        .agg(F.sum("in_period").alias("size"), F.max("in_period").alias("peak"))
+    )
+    largest = _largest(totals, tuning(spark, ROWS_PER_SLICE))
+    # The roll-up's grand total has no key and is the largest of all.
+    even_share = largest[0].size / tuning(spark, PARALLEL_TASKS) if largest else 0
+    return {key: peak for key, total, peak in largest if key is not None and total > even_share}
+
+
+def crowded_keys(df: DataFrame, keys: Sequence[str], *period: Column) -> dict[int, int]:
+    """The keys with too many rows, at least in one period, for work that is quadratic in them."""
+    sizes = df.groupBy(_key_hash(keys), *period).agg(F.count("*").alias("size"))
+    peaks = sizes.groupBy("key_hash").agg(F.max("size").alias("size"))
+    return dict(_largest(peaks, tuning(df.sparkSession, ROWS_PER_BUCKET)))
+
+
+def with_sizes(df: DataFrame, keys: Sequence[str], sizes: Mapping[int, int]) -> DataFrame:
+    """Add `key_size` to the rows of the listed keys, and null to all others. No shuffle."""
+    listed = pa.table({"key_hash": list(sizes), "key_size": list(sizes.values())})
     return (
-        df.groupBy(_group_hash(keys), period)
-        .count()
-        .groupBy("group_hash")
-        .agg(F.sum("count").alias("group_rows"), F.max("count").alias("peak_rows"))
+        df.select("*", _key_hash(keys))
+        .join(F.broadcast(df.sparkSession.createDataFrame(listed)), "key_hash", "left")
+        .drop("key_hash")
     )
 
 
-def with_sizes(df: DataFrame, keys: Sequence[str], large_groups: DataFrame) -> DataFrame:
-    """Add the sizes of some `group_sizes` to their rows, and null to all others. No shuffle."""
-    largest = large_groups.orderBy(F.desc("group_rows"), "group_hash").limit(_LARGEST_GROUPS)
-    hashed = df.select("*", _group_hash(keys))
-    return hashed.join(F.broadcast(largest), "group_hash", "left").drop("group_hash")
+def slices_for(rows: Column, rows_per_slice: int) -> Column:
+    """Into how many parts this many rows are divided.
+
+    Never more than their square root, so a step over one row per part is no larger than a part.
+    """
+    return F.ceil(F.least(rows / rows_per_slice, F.sqrt(rows)))
+
+
+def with_one_salt(df: DataFrame, salts: Column, spread_by: str) -> DataFrame:
+    """Replace `key_size` by one of so many salts, chosen by a column that tells rows apart."""
+    salt = F.pmod(F.xxhash64(spread_by), F.coalesce(salts, F.lit(1)))
+    return df.withColumn("salt", salt).drop("key_size")
+
+
+def with_every_salt(df: DataFrame, salts: Column) -> DataFrame:
+    """Replace `key_size` by a `salt`, with a copy of the row for each."""
+    salt = F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1))
+    return df.withColumn("salt", salt).drop("key_size")
+
+
+def salted_join(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows, or a stream of them, to a stored table with one row per key.
+
+    The table's column `n_readings` says how many rows to expect for a key and isn't passed on.
+    Spark broadcasts the table if it is small. If not, a large group's rows go to many tasks.
+    """
+    limit = tuning(rows.sparkSession, ROWS_PER_SLICE)
+    sizes = dict(_largest(groups.select(_key_hash(keys), F.col("n_readings").alias("size")), limit))
+    groups = groups.drop("n_readings")
+    if not sizes:
+        return rows.join(groups, list(keys), how)
+    salts = slices_for(F.col("key_size"), limit)
+    copies = materialize(with_every_salt(with_sizes(groups, keys, sizes), salts), "salted")
+    salted = with_one_salt(with_sizes(rows, keys, sizes), salts, spread_by)
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jamgauge.functions import clock
 from jamgauge.operators.ranking import top_per_group
 from jamgauge.operators.readings import displayable, with_event_time
 from jamgauge.schemas import FIELDS, MEASURES
@@ -30,7 +31,12 @@ def _presence(readings: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     return present | {name: present[name] & ~F.isnan(name) for name in doubles & set(columns)}
 
 
-def candidates(readings: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def candidates(
+    readings: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    keys: Sequence[str] = ("location",),
+) -> DataFrame:
     """The few rows of each place that its snapshot can take a value from. For batches only.
 
     Of the rows that lack the same columns only the newest can matter. Picking it costs one
@@ -39,7 +45,7 @@ def candidates(readings: DataFrame, order: Sequence[str], columns: Sequence[str]
     present = _presence(readings, columns).values()
     pattern = sum(has_value.cast("int") * 2**bit for bit, has_value in enumerate(present))
     patterned = readings.withColumn("pattern", pattern)
-    newest_rows = top_per_group(patterned, ["location", "pattern"], [*map(F.desc, order)], 1)
+    newest_rows = top_per_group(patterned, [*keys, "pattern"], [*map(F.desc, order)], 1)
     return newest_rows.drop("pattern", "rank")
 
 
@@ -78,6 +84,27 @@ def of_history(readings: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> D
     return _of_batch(displayable(readings), STORED_ORDER, columns)
 
 
+def provenance(readings: DataFrame) -> DataFrame:
+    """Per place and measure with a value in the snapshot: the stored reading that it comes from.
+
+    behind_seconds is by how much that is older than the place's newest reading, so anything above
+    0 marks a row of the dashboard that mixes readings. It is null for an undated reading.
+    """
+    rows = candidates(displayable(readings), STORED_ORDER, MEASURES)
+    sources = [
+        F.struct(F.lit(name).alias("measure"), f"{name}.reading_id", f"{name}.event_ts")
+        for name in MEASURES
+    ]
+    return (
+        newest(stamp(rows, STORED_ORDER, MEASURES))
+        .withColumn("newest_ts", F.col("vehicles.event_ts"))
+        .select("location", "newest_ts", F.inline(F.array(*sources)))
+        .where(F.col("reading_id").isNotNull())
+        .withColumn("behind_seconds", clock.seconds_between("event_ts", "newest_ts"))
+        .drop("newest_ts")
+    )
+
+
 def suppliers(readings: DataFrame) -> DataFrame:
     """The stored readings from which the snapshot takes at least one measure, whole."""
     newest_first = Window.partitionBy("location").orderBy(*map(F.desc, STORED_ORDER))

@@ -1,8 +1,8 @@
 """All pairs of texts within two edits of each other, without comparing every text with every other.
 
-A known text is cut into eight segments. Two edits touch at most two of them, so the other six appear
-unchanged in the misspelling, and they serve as a join key. Where many known texts share such a key,
-it is refined by what remains of the two open segments after deleting up to two characters.
+A known text is cut into eight segments. Two edits touch at most two of them, so the other six
+appear unchanged in the misspelling, and they serve as a join key. Where many known texts share such
+a key, it is refined by what remains of the two open segments after deleting up to two characters.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@ WITH states AS (
         time_bucket(INTERVAL 10 SECOND, event_ts + INTERVAL 9999999 MICROSECOND) AS since,
         last_value(vehicles) OVER so_far AS vehicles,
         last_value(congestion_level IGNORE NULLS) OVER so_far AS level,
-        last_value(CASE WHEN isfinite(current_speed) THEN current_speed END IGNORE NULLS) OVER so_far
+        last_value(CASE WHEN isfinite(current_speed) THEN current_speed END IGNORE NULLS)
+            OVER so_far
             AS speed,
         coalesce(lead(event_ts) OVER so_far, 'infinity') AS replaced_at
     FROM {{displayable_readings}}

@@ -3,11 +3,13 @@ WITH usable AS (
 ), ticks AS (
     SELECT last_tick - INTERVAL 10 SECOND * unnest(range(30)) AS tick
     FROM (
-        SELECT time_bucket(INTERVAL 10 SECOND, max(event_ts) + INTERVAL 9999999 MICROSECOND) AS last_tick
+        SELECT time_bucket(INTERVAL 10 SECOND, max(event_ts) + INTERVAL 9999999 MICROSECOND)
+            AS last_tick
         FROM usable
     )
 ), snapshots AS (
-    SELECT tick, arg_max(vehicles, age_order) AS vehicles, arg_max(current_speed, age_order) AS speed
+    SELECT tick, arg_max(vehicles, age_order) AS vehicles, arg_max(current_speed, age_order)
+        AS speed
     FROM ticks JOIN usable ON coalesce(event_ts, '-infinity') <= tick
     GROUP BY tick, location
 )

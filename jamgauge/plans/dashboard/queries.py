@@ -8,7 +8,7 @@ from jamgauge.jobs.dashboard import refresh
 from jamgauge.operators import dashboard, snapshot
 from jamgauge.operators.trend import Trend, key_figure_history
 from jamgauge.sources.inputs import load, stream
-from jamgauge.sources.scratch import scratch_folder
+from jamgauge.sources.scratch import materialize, scratch_folder
 from jamgauge.streaming.csv_intake import LiveDashboard
 
 
@@ -31,7 +31,12 @@ def map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def display_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history's snapshot as the dashboard lists it: numbered by name, the ratio as text."""
-    return dashboard.display_table(latest_per_location(spark, data_dir))
+    return dashboard.display_table(materialize(latest_per_location(spark, data_dir), "snapshot"))
+
+
+def snapshot_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading behind each value of the snapshot, and how outdated that value is."""
+    return snapshot.provenance(load(spark, data_dir, "readings"))
 
 
 def trend(spark: SparkSession, data_dir: str) -> DataFrame:

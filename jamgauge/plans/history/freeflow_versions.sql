@@ -1,6 +1,7 @@
 WITH usable AS (
     SELECT * FROM readings
-    WHERE location <> '' AND event_ts IS NOT NULL AND isfinite(freeflow_speed) AND freeflow_speed > 0
+    WHERE location <> '' AND event_ts IS NOT NULL AND isfinite(freeflow_speed)
+        AND freeflow_speed > 0
     QUALIFY row_number() OVER (PARTITION BY location, event_ts ORDER BY reading_id DESC) = 1
 ), marked AS (
     SELECT *, freeflow_speed IS DISTINCT FROM lag(freeflow_speed) OVER in_time AS changes

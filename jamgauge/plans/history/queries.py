@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamgauge.analytics import quality, speeds
-from jamgauge.jobs import history
+from jamgauge.jobs import derived, history
 from jamgauge.sources.inputs import load, stream
 from jamgauge.sources.scratch import scratch_folder
-from jamgauge.sources.table import Table
 from jamgauge.streaming.csv_intake import CsvArchive
 from jamgauge.streaming.latest import StoredSnapshot
 
@@ -46,11 +44,20 @@ def expire_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the history with one reading per place and sweep."""
-    cleaned = quality.deduplicate(load(spark, data_dir, "readings"))
-    return Table(spark, scratch_folder(spark, "cleaned")).replace(cleaned).read()
+    readings = load(spark, data_dir, "readings")
+    return history.deduplicate(readings, scratch_folder(spark, "cleaned"))
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the history with misspelt names and impossible figures mended."""
+    return history.repair(
+        load(spark, data_dir, "readings"),
+        load(spark, data_dir, "locations"),
+        scratch_folder(spark, "repaired"),
+    )
 
 
 def freeflow_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each place's free-flow speeds with their periods of validity."""
-    versions = speeds.freeflow_versions(load(spark, data_dir, "readings"))
-    return Table(spark, scratch_folder(spark, "freeflow")).replace(versions).read()
+    readings = load(spark, data_dir, "readings")
+    return derived.version_freeflow_speeds(readings, scratch_folder(spark, "freeflow"))

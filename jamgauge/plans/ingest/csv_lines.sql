@@ -3,7 +3,8 @@ WITH lines AS (
     SELECT file_name, unnest(kept) AS line, generate_subscripts(kept, 1) AS line_no
     FROM (
         SELECT file_name,
-            list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: trim(l, e' \t\r') <> '') AS kept
+            list_filter(regexp_split_to_array(content, '\r?\n'), lambda l: trim(l, e' \t\r') <> '')
+                AS kept
         FROM csv_files
     )
 )

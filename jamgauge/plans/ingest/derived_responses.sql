@@ -1,6 +1,7 @@
 -- Every usable response with the figures that producer and analyzer derive from it.
 SELECT *,
-    CASE WHEN freeflow_speed > 0 THEN greatest(0, least(1, current_speed / freeflow_speed)) ELSE 1 END
+    CASE WHEN freeflow_speed > 0
+        THEN greatest(0, least(1, current_speed / freeflow_speed)) ELSE 1 END
         AS raw_ratio,
     printf('%.3f', raw_ratio)::DOUBLE AS ratio,
     trunc(50 + (1 - raw_ratio) * 450)::INT AS vehicles,

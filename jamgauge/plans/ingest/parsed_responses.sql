@@ -8,7 +8,8 @@ WITH documents AS (
             WHEN http_status >= 400 THEN 'http_error'
             WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'bad_body'
             WHEN json_type(doc, '$.flowSegmentData.currentSpeed') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
-                AND json_type(doc, '$.flowSegmentData.freeFlowSpeed') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                AND json_type(doc, '$.flowSegmentData.freeFlowSpeed')
+                    IN ('UBIGINT', 'BIGINT', 'DOUBLE')
                 THEN 'ok'
             ELSE 'no_speeds'
         END AS outcome,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamgauge.sources.inputs import load, stream
 from jamgauge.sources.scratch import scratch_folder
-from jamgauge.streaming import alerts, latest, sessions, windows
+from jamgauge.streaming import alerts, delivery, latest, sessions, windows
 
 
 def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,13 @@ def stream_neighbour_jams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute by minute, how old readings were on reaching the topic."""
-    job = windows.DeliveryLag(spark, scratch_folder(spark, "delivery-lag"))
+    job = delivery.DeliveryLag(spark, scratch_folder(spark, "delivery-lag"))
+    return job.run(stream(spark, data_dir, "topic_messages"))
+
+
+def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute by minute, how many messages were on time, mistimed or rejected, and why."""
+    job = delivery.TopicHealth(spark, scratch_folder(spark, "topic-health"))
     return job.run(stream(spark, data_dir, "topic_messages"))
 
 

@@ -6,5 +6,8 @@ WITH jams AS (
 )
 SELECT location, min(event_ts) AS start_ts, max(event_ts) AS last_ts, count(*) AS n_readings,
     min(current_speed) FILTER (isfinite(current_speed)) AS min_speed, max(vehicles) AS peak_vehicles
-FROM (SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY location ORDER BY event_ts) AS spell FROM jams)
+FROM (
+    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY location ORDER BY event_ts) AS spell
+    FROM jams
+)
 GROUP BY location, spell

@@ -8,7 +8,8 @@ SELECT reading_id, location, vehicles, trunc(50 + (1 - raw_ratio) * 450)::INT AS
     END AS fault
 FROM (
     SELECT *,
-        CASE WHEN freeflow_speed > 0 THEN greatest(0, least(1, current_speed / freeflow_speed)) ELSE 1 END
+        CASE WHEN freeflow_speed > 0
+            THEN greatest(0, least(1, current_speed / freeflow_speed)) ELSE 1 END
             AS raw_ratio
     FROM readings
     WHERE isfinite(current_speed) AND isfinite(freeflow_speed)

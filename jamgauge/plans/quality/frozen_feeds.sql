@@ -2,7 +2,8 @@ SELECT location, min(event_ts) AS start_ts, max(event_ts) AS end_ts,
     count(*) AS n_readings, current_speed
 FROM (
     SELECT *,
-        count(*) FILTER (current_speed <> previous_speed) OVER (PARTITION BY location ORDER BY event_ts)
+        count(*) FILTER (current_speed <> previous_speed)
+            OVER (PARTITION BY location ORDER BY event_ts)
             AS run
     FROM {{speed_steps}}
 )

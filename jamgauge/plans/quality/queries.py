@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamgauge.analytics import feeds, quality
+from jamgauge.analytics import cleaning, feeds, polling, quality
 from jamgauge.operators.csv_records import split_files
 from jamgauge.sources.inputs import load
 
@@ -16,7 +16,22 @@ def level_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sweep_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes and duration of every polling sweep."""
-    return feeds.sweep_health(load(spark, data_dir, "flow_responses"))
+    return polling.sweep_health(load(spark, data_dir, "flow_responses"))
+
+
+def location_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes of each place's polls, and for how long they have been failing."""
+    return polling.place_health(load(spark, data_dir, "flow_responses"))
+
+
+def polling_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to poll each place, with the same requests moved to where traffic changes."""
+    return polling.polling_plan(load(spark, data_dir, "readings"))
+
+
+def sender_level_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels that senders claim against the analyzer's, which exposes outdated limits."""
+    return feeds.sender_level_drift(load(spark, data_dir, "topic_messages"))
 
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +44,11 @@ def audit_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.csv_file_audit(split_files(load(spark, data_dir, "csv_files")))
 
 
+def history_column_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and impossible values of the history, per day and column."""
+    return quality.column_health(load(spark, data_dir, "readings"))
+
+
 def derived_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored readings whose ratio or vehicles don't fit their speeds."""
     return quality.derived_field_faults(load(spark, data_dir, "readings"))
@@ -43,7 +63,7 @@ def location_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_unmapped_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mapped place that each unknown name most likely means."""
     locations = load(spark, data_dir, "locations")
-    return quality.name_suggestions(load(spark, data_dir, "readings"), locations)
+    return cleaning.name_suggestions(load(spark, data_dir, "readings"), locations)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

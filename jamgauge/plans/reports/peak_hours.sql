@@ -10,4 +10,6 @@ FROM memberships
 WHERE hour(peak_start) % 12 < 11 OR minute(peak_start) = 0
 GROUP BY location, peak_start
 HAVING n_readings >= 2
-QUALIFY row_number() OVER (PARTITION BY location, day, period ORDER BY avg_vehicles DESC, peak_start) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY location, day, period ORDER BY avg_vehicles DESC, peak_start
+) = 1

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamgauge.analytics import distributions, reports
+from jamgauge.analytics import delay, distributions, reports
 from jamgauge.jobs import derived
 from jamgauge.sources.inputs import load
 from jamgauge.sources.scratch import scratch_folder
@@ -40,6 +40,21 @@ def travel_time_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.travel_time_reliability(load(spark, data_dir, "readings"))
 
 
+def vehicle_hours_lost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that congestion cost at each place per day, in vehicle-hours."""
+    return delay.lost_hours(load(spark, data_dir, "readings"))
+
+
+def network_congestion_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole network's extra travel time per hour, beside what is usual at that hour."""
+    return delay.congestion_index(load(spark, data_dir, "readings"))
+
+
+def road_works_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of lowered free-flow speed, and how much slower traffic was during them."""
+    return delay.road_works(load(spark, data_dir, "readings"))
+
+
 def congestion_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether speed, ratio or both put each place at its levels."""
     return reports.congestion_causes(load(spark, data_dir, "readings"))

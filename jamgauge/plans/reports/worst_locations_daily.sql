@@ -1,5 +1,6 @@
 SELECT day,
-    row_number() OVER (PARTITION BY day ORDER BY high_share DESC, n_readings DESC, location)::INT AS rank,
+    row_number() OVER (PARTITION BY day ORDER BY high_share DESC, n_readings DESC, location)::INT
+        AS rank,
     * EXCLUDE (day)
 FROM (
     SELECT event_ts::DATE AS day, location, count(*) AS n_readings,

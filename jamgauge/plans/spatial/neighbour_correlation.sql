@@ -5,7 +5,8 @@ WITH hourly AS (
     GROUP BY location, hour_start
 )
 SELECT location_a, location_b, count(*) AS n_hours,
-    CASE WHEN least(stddev_pop(a.ratio), stddev_pop(b.ratio)) >= 1e-9 THEN corr(a.ratio, b.ratio) END
+    CASE WHEN least(stddev_pop(a.ratio), stddev_pop(b.ratio)) >= 1e-9
+        THEN corr(a.ratio, b.ratio) END
         AS correlation
 FROM {{neighbour_pairs}}
 JOIN hourly AS a ON a.location = location_a

@@ -18,6 +18,11 @@ def level_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.transitions(load(spark, data_dir, "readings"))
 
 
+def level_flicker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each place's changes of level the very next reading takes back."""
+    return levels.flicker(load(spark, data_dir, "readings"))
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every jam, with its start, its end and how bad it got."""
     return levels.episodes(load(spark, data_dir, "readings"))

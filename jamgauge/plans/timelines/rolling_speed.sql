@@ -4,5 +4,6 @@ SELECT reading_id, location, event_ts,
 FROM readings
 WHERE location <> '' AND event_ts IS NOT NULL
 WINDOW past_hour AS (
-    PARTITION BY location ORDER BY epoch_us(event_ts) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW
+    PARTITION BY location ORDER BY epoch_us(event_ts)
+        RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW
 )

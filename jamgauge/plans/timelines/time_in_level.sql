@@ -4,7 +4,8 @@ WITH spans AS (
     FROM {{level_steps}}
     WHERE next_ts IS NOT NULL
 ), parts AS (
-    SELECT *, epoch_us(least(until, day + INTERVAL 1 DAY)) - epoch_us(greatest(event_ts, day::TIMESTAMP))
+    SELECT *, epoch_us(least(until, day + INTERVAL 1 DAY))
+        - epoch_us(greatest(event_ts, day::TIMESTAMP))
         AS held
     FROM spans
 )

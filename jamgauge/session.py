@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# These only decide how work is divided among tasks. They never change a result.
+PARALLEL_TASKS = "spark.jamgauge.parallelTasks"
 ROWS_PER_SLICE = "spark.jamgauge.rowsPerSlice"
 ROWS_PER_BUCKET = "spark.jamgauge.rowsPerBucket"
 EDGES_PER_BLOCK = "spark.jamgauge.edgesPerBlock"
 
-# These only decide how work is divided among tasks. They never change a result.
 _TUNING_DEFAULTS = {
     ROWS_PER_SLICE: 10_000,
     ROWS_PER_BUCKET: 200,
@@ -22,6 +25,7 @@ _SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +41,22 @@ def build_session(
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def _shuffle_partitions(spark: SparkSession) -> str:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return initial or spark.conf.get("spark.sql.shuffle.partitions")
+
+
 def tuning(spark: SparkSession, setting: str) -> int:
-    """The session's value for one of the library's tuning settings."""
-    return int(spark.conf.get(setting, str(_TUNING_DEFAULTS[setting])))
+    """The session's value for a tuning setting. PARALLEL_TASKS follows the shuffle partitions."""
+    given = spark.conf.get(setting, None)
+    return int(given or _TUNING_DEFAULTS.get(setting) or _shuffle_partitions(spark))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that small ones don't queue up.
+
+    All have ended when this returns their results or raises the first error.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]

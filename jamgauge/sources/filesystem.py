@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +21,16 @@ def file_size(spark: SparkSession, path: str) -> int | None:
 
 
 class Folder:
-    """A folder that may not exist yet. Names are relative to it."""
+    """A folder that may not exist yet. Names are relative to it.
+
+    The object remembers which entries it brought into being, and can remove no others.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def _at(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -36,12 +41,18 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._at())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._fs.exists(self._at()):
-            raise FileExistsError(self.path)
-        self.create()
-        self._fs.deleteOnExit(self._at())
+    def new_name(self, prefix: str) -> str:
+        """A name that nothing has had before, for the caller to write to."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def temporary_subfolder(self, prefix: str) -> str:
+        """The path of a new subfolder that is removed when the application ends."""
+        name = self.new_name(prefix)
+        self._fs.mkdirs(self._at(name))
+        self._fs.deleteOnExit(self._at(name))
+        return f"{self.path}/{name}"
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries that Spark doesn't treat as hidden; none if the folder is missing."""
@@ -50,6 +61,11 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The file name of the last entry in order that matches a glob pattern."""
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -57,16 +73,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str, draft: str) -> None:
-        """Create a new file that appears whole or not at all, by way of a draft file."""
-        stream = self._fs.create(self._at(draft), False)
+    def create_text(self, name: str, text: str) -> None:
+        """Create a new file that appears whole or not at all, by way of a hidden draft."""
+        target, draft = self._at(name), self._at(f"_draft{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(self._at(name)) or not self._fs.rename(self._at(draft), self._at(name)):
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self._own.add(name)
 
-    def remove(self, name: str) -> None:
-        """Remove an entry. Callers pass only names that they created in this run."""
-        self._fs.delete(self._at(name), True)
+    def remove_if_own(self, name: str) -> None:
+        """Remove an entry that this object named or created, or that lies in one."""
+        if name in self._own or name.rpartition("/")[0] in self._own:
+            self._fs.delete(self._at(name), True)
+            self._own.discard(name)

@@ -32,9 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage, for data that lives as long as the application."""
     root = _checkpoint_root(spark)
     if root not in _own_folders:
-        folder = Folder(spark, f"{root}/jamgauge-{uuid.uuid4().hex}")
-        folder.create_temporary()
-        _own_folders[root] = folder.path
+        _own_folders[root] = Folder(spark, root).temporary_subfolder("jamgauge-")
     return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -57,11 +55,11 @@ class Generations:
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._folder = Folder(spark, scratch_folder(spark, purpose))
-        self._count = 0
+        self._newest: str | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
-        self._count += 1
-        written = _written(df, f"{self._folder.path}/{self._count}")
-        if self._count > 1:
-            self._folder.remove(str(self._count - 1))
+        previous, self._newest = self._newest, self._folder.new_name("pass-")
+        written = _written(df, f"{self._folder.path}/{self._newest}")
+        if previous:
+            self._folder.remove_if_own(previous)
         return written

@@ -8,7 +8,6 @@ then lists the subfolders that make up the table. A table has one writer at a ti
 from __future__ import annotations
 
 import json
-import uuid
 from collections import deque
 from collections.abc import Callable, Iterable
 
@@ -20,6 +19,8 @@ from jamgauge.sources.filesystem import Folder, literal_path
 # How many of its own versions a long-running writer leaves for readers that are still at work.
 VERSIONS_KEPT = 60
 
+_WRITE_PREFIX = "write=w"
+
 
 def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
@@ -35,14 +36,13 @@ class Table:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
-        self._own_folders: set[str] = set()
         self._own_versions: deque[dict] = deque()
 
     def _current(self) -> dict:
-        names = self._folder.names("_versions")
-        if not names:
+        name = self._folder.last_match("_versions/[0-9]*.json")
+        if name is None:
             return {"number": 0, "batch_id": None, "schema": None, "folders": []}
-        return json.loads(self._folder.read_text(f"_versions/{names[-1]}"))
+        return json.loads(self._folder.read_text(f"_versions/{name}"))
 
     def exists(self) -> bool:
         return self._current()["number"] > 0
@@ -70,6 +70,23 @@ class Table:
         reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).select(*schema.names)
 
+    def unused_paths(self) -> list[str]:
+        """Data folders that the current version doesn't need, left by earlier or failed runs.
+
+        They may be deleted while nothing writes the table or reads an older version of it.
+        """
+        used = set(self._current()["folders"])
+        used_writes = {folder.partition("/")[0] for folder in used}
+        unused = [
+            name
+            for name in self._folder.names()
+            if name.startswith(_WRITE_PREFIX) and name not in used_writes
+        ]
+        for write in sorted(used_writes - used):
+            parts = {f"{write}/{partition}" for partition in self._folder.names(write)}
+            unused += sorted(parts - used)
+        return [f"{self._folder.path}/{name}" for name in unused]
+
     def plus(self, df: DataFrame, partitions: Iterable[object] | None = None) -> DataFrame:
         """The given rows together with the stored ones, if there are any."""
         return df.unionByName(self.read(partitions)) if self.exists() else df
@@ -105,16 +122,14 @@ class Table:
             "schema": df.schema.jsonValue(),
             "folders": survivors(current["folders"], written) + written,
         }
-        draft = f"_versions/_{uuid.uuid4().hex}"
-        self._folder.create_text(self._file_of(version), json.dumps(version), draft)
-        self._own_folders.update(written)
+        self._folder.create_text(self._file_of(version), json.dumps(version))
         self._own_versions.append(version)
         if len(self._own_versions) > VERSIONS_KEPT:
             self._retire(self._own_versions.popleft())
         return self
 
     def _write(self, df: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+        name = self._folder.new_name(_WRITE_PREFIX)
         if not self._partition_by:
             df.write.parquet(f"{self._folder.path}/{name}")
             return [name]
@@ -129,11 +144,9 @@ class Table:
 
     def _retire(self, version: dict) -> None:
         """Remove what only this version needed, as far as this very object wrote it."""
-        self._folder.remove(self._file_of(version))
-        superseded = set(version["folders"]) - set(self._own_versions[0]["folders"])
-        for folder in superseded & self._own_folders:
-            self._own_folders.remove(folder)
-            self._folder.remove(folder)
+        self._folder.remove_if_own(self._file_of(version))
+        for folder in set(version["folders"]) - set(self._own_versions[0]["folders"]):
+            self._folder.remove_if_own(folder)
             write = folder.partition("/")[0]
             if not self._folder.names(write):
-                self._folder.remove(write)
+                self._folder.remove_if_own(write)

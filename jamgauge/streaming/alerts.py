@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamgauge.analytics.distributions import TIME_OF_WEEK, typical_speeds, with_time_of_week
+from jamgauge.analytics.distributions import typical_speeds
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import is_finite
 from jamgauge.operators import messages
+from jamgauge.operators.readings import TIME_OF_WEEK, with_time_of_week
 from jamgauge.operators.series import Running, running, sliced
+from jamgauge.operators.skew import salted_join
 from jamgauge.rules import HIGH
 from jamgauge.streaming.base import StreamJob, cached
 
@@ -31,8 +33,9 @@ class LevelAlerts(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         accepted = self.table("accepted")
-        firsts = accepted.plus(batch).groupBy("location", "event_ts").agg(F.min("arrival").alias("a"))
-        with cached(firsts.select("location", "event_ts", "a.*")) as arrivals:
+        first_arrival = F.min("arrival").alias("first")
+        firsts = accepted.plus(batch).groupBy("location", "event_ts").agg(first_arrival)
+        with cached(firsts.select("location", "event_ts", "first.*")) as arrivals:
             readings = arrivals.withColumn("reading", F.struct("event_ts", "level"))
             # Remembered readings have no arrival time, which puts them first.
             position = F.coalesce(clock.day_position("arrived_at"), F.lit(-1.0))
@@ -81,11 +84,10 @@ class BaselineAlerts(StreamJob):
         if not baselines.exists():
             baselines.replace(typical_speeds(readings))
         speed = F.col("current_speed")
-        alerts = (
-            with_time_of_week(messages.analyze(raw).where(is_finite(speed)))
-            .join(baselines.read(), TIME_OF_WEEK)
-            .where(speed < share * F.col("typical_speed"))
-            .select("message_id", "location", "event_ts", "congestion_level", speed, "typical_speed")
+        live = with_time_of_week(messages.analyze(raw).where(is_finite(speed)))
+        compared = salted_join(live, baselines.read(), TIME_OF_WEEK, spread_by="message_id")
+        alerts = compared.where(speed < share * F.col("typical_speed")).select(
+            "message_id", "location", "event_ts", "congestion_level", speed, "typical_speed"
         )
         return [self._append_files(alerts, "alerts")]
 

@@ -17,6 +17,7 @@ from jamgauge.operators.csv_records import split_files
 from jamgauge.operators.readings import with_event_time
 from jamgauge.operators.trend import Trend
 from jamgauge.schemas import FIELDS
+from jamgauge.session import side_by_side
 from jamgauge.sources.table import Table
 from jamgauge.streaming.base import StreamJob, cached
 
@@ -39,16 +40,22 @@ class LiveDashboard(StreamJob):
         state = self.table("state")
         readings = snapshot.placed_csv_readings(split_files(batch).readings())
         with cached(readings.withColumn("tick", trend.tick_of("event_ts"))) as ticked:
-            stamped = snapshot.stamp(ticked, snapshot.CSV_ORDER, FIELDS[1:], keep=["tick"])
-            last_tick = state.plus(stamped).agg(F.max("tick")).first()[0]
-            known = state.plus(trend.fold(stamped, last_tick))
+            ticks = ticked.select("tick")
+            if state.exists():
+                ticks = ticks.union(state.read().select("tick"))
+            last_tick = ticks.agg(F.max("tick")).first()[0]
+            known = state.plus(trend.stamp(ticked, snapshot.CSV_ORDER, FIELDS[1:], last_tick))
             folded = state.replace(trend.fold(known, last_tick), batch_id).read()
         places = snapshot.values(snapshot.newest(folded))
         places = self.table("snapshot").replace(places, batch_id).read()
-        self.table("key_figures").replace(dashboard.key_figures(places), batch_id)
-        self.table("trend").replace(trend.chart(folded, last_tick), batch_id)
+        views = {
+            "key_figures": dashboard.key_figures(places),
+            "trend": trend.chart(folded, last_tick),
+        }
         if locations is not None:
-            self.table("map_layer").replace(dashboard.map_layer(places, locations), batch_id)
+            views["map_layer"] = dashboard.map_layer(places, locations)
+        writes = [partial(self.table(name).replace, view, batch_id) for name, view in views.items()]
+        side_by_side(self.spark, *writes)
 
     def result(self) -> DataFrame:
         return self.table("trend").read()

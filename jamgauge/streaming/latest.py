@@ -2,35 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamgauge.operators import messages, snapshot
+from jamgauge.operators.ranking import top_per_group
 from jamgauge.operators.readings import displayable
 from jamgauge.schemas import DOUBLE_FIELDS, FIELDS
 from jamgauge.streaming.base import StreamJob
 
 
+def _last_changes(changes: DataFrame) -> DataFrame:
+    return top_per_group(changes, ["location"], [F.desc("batch_id")], 1).drop("rank")
+
+
 class LatestState(StreamJob):
     """Appends the places of each batch, with their updated state, to the table `changes`.
 
-    The state is one row per place and must outlive any silence, so there is no watermark.
+    The state is one row per place and must outlive any silence, so there is no watermark. Every so
+    many batches the table is compacted to each place's last change, so it doesn't grow for ever and
+    a reader that has fallen behind still misses no place.
     """
 
-    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+    def start(self, raw: DataFrame, compact_every: int = 100) -> list[StreamingQuery]:
         order = ("event_ts", "message_id")
         stamped = snapshot.stamp(messages.analyze(raw), order, snapshot.STATE_COLUMNS)
-        return [self._each_batch(snapshot.values(snapshot.newest(stamped)), self._apply)]
+        state = snapshot.values(snapshot.newest(stamped))
+        return [self._each_batch(state, partial(self._apply, compact_every))]
 
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
+    def _apply(self, compact_every: int, changed: DataFrame, batch_id: int) -> None:
+        changes = self.table("changes")
         numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.table("changes").append(numbered, batch_id)
+        if (batch_id + 1) % compact_every:
+            changes.append(numbered, batch_id)
+        else:
+            changes.replace(_last_changes(changes.plus(numbered)), batch_id)
 
     def result(self) -> DataFrame:
-        last = F.max_by(F.struct(*snapshot.STATE_COLUMNS), "batch_id").alias("last")
-        changes = self.table("changes").read()
-        return changes.groupBy("location").agg(last).select("location", "last.*")
+        return _last_changes(self.table("changes").read()).drop("batch_id")
 
 
 def _stamped(readings: DataFrame, id_column: str, live: bool) -> DataFrame:
@@ -62,6 +76,21 @@ class StoredSnapshot(StreamJob):
         return snapshot.values(self.table("snapshot").read())
 
 
+def _thinned(stream: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, within each task.
+
+    A streaming `dropDuplicates` shuffles every row first, so a sender stuck in a retry loop would
+    otherwise load its whole flood onto one task.
+    """
+
+    def distinct_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema.toNullable())
+
+
 class Deduplicator(StreamJob):
     """Appends each distinct reading once to the Parquet folder `readings`.
 
@@ -73,7 +102,7 @@ class Deduplicator(StreamJob):
         # The state compares bytes, and adding zero turns -0.0 into 0.0.
         comparable = {name: F.col(name) + 0.0 for name in DOUBLE_FIELDS}
         readings = messages.classified(raw).select(*FIELDS).withColumns(comparable)
-        return [self._append_files(readings.dropDuplicates(), "readings")]
+        return [self._append_files(_thinned(readings).dropDuplicates(), "readings")]
 
     def result(self) -> DataFrame:
         return self._read_files("readings")

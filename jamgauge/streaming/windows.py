@@ -5,14 +5,12 @@ Output tables are split by window, so a batch rewrites only the few windows that
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamgauge.analytics.distributions import SKETCH_ACCURACY
 from jamgauge.functions import clock, geo
 from jamgauge.functions.congestion import is_high, level_counts
 from jamgauge.functions.numbers import finite, is_finite
@@ -22,11 +20,10 @@ from jamgauge.operators.ranking import top_per_group
 from jamgauge.rules import ON_TIME_SECONDS
 from jamgauge.sources.scratch import materialize
 from jamgauge.sources.table import Table
-from jamgauge.streaming.base import StreamJob, cached
+from jamgauge.streaming.base import MAX_DISORDER_SECONDS, StreamJob
+from jamgauge.streaming.merging import accumulate, upsert
 
 WINDOW_SECONDS = 5 * clock.MINUTE
-# How far a source may deliver messages out of arrival order, as when one partition lags behind.
-MAX_DISORDER_SECONDS = 6 * clock.HOUR
 
 
 def _windowed(raw: DataFrame) -> DataFrame:
@@ -39,29 +36,11 @@ def _window_start() -> Column:
     return clock.slot_start("window", WINDOW_SECONDS).alias("window_start")
 
 
-def _upsert(table: Table, key: Sequence[str], changed: DataFrame, batch_id: int) -> None:
-    with cached(changed):
-        if table.exists():
-            stored = table.read(table.partitions_of(changed))
-            table.replace_partitions(stored.join(changed, key, "anti").unionByName(changed), batch_id)
-        else:
-            table.replace_partitions(changed, batch_id)
-
-
-def _accumulate(
-    table: Table, parts: DataFrame, batch_id: int, **combine: Callable[[str], Column]
-) -> DataFrame:
-    """Merge partial figures into the table and return the whole of the windows that changed."""
-    key = [name for name in parts.columns if name not in combine]
-    figures = [aggregate(name).alias(name) for name, aggregate in combine.items()]
-    with cached(parts):
-        windows = table.partitions_of(parts)
-        table.replace_partitions(table.plus(parts, windows).groupBy(*key).agg(*figures), batch_id)
-    return table.read(windows)
-
-
 class WindowLevels(StreamJob):
-    """Levels and means per place and five minutes in `windows`; mistimed readings in `set_aside`."""
+    """Levels and means per place and five minutes, in `windows`.
+
+    Late, ahead-stamped and undated readings go to the Parquet folder `set_aside`.
+    """
 
     @property
     def windows(self) -> Table:
@@ -86,7 +65,7 @@ class WindowLevels(StreamJob):
         )
         mistimed = readings.withColumn("reason", messages.timing_fault()).dropna(subset="reason")
         return [
-            self._each_batch(figures, partial(_upsert, self.windows, ["location", "window"])),
+            self._each_batch(figures, partial(upsert, self.windows, ["location", "window"])),
             self._append_files(mistimed, "set_aside"),
         ]
 
@@ -99,50 +78,6 @@ class WindowLevels(StreamJob):
         return self._read_files("set_aside")
 
 
-class DeliveryLag(StreamJob):
-    """Per minute of arrival, how old readings are when they reach the topic, in `minutes`."""
-
-    @property
-    def minutes(self) -> Table:
-        return self.table("minutes", partition_by="day")
-
-    def start(
-        self, raw: DataFrame, max_disorder: int = MAX_DISORDER_SECONDS
-    ) -> list[StreamingQuery]:
-        lag = F.col("lag")
-        figures = (
-            messages.analyze(raw)
-            .where(F.col("event_ts").isNotNull())
-            .select(
-                clock.as_instant("arrived_at").alias("time"),
-                clock.seconds_between("event_ts", "arrived_at").alias("lag"),
-            )
-            .withWatermark("time", f"{max_disorder} seconds")
-            .groupBy(F.window("time", "1 minute"))
-            .agg(
-                F.count("*").alias("n_readings"),
-                F.count_if(lag > ON_TIME_SECONDS).alias("n_late"),
-                F.count_if(lag < 0).alias("n_ahead"),
-                F.max(lag).alias("max_lag"),
-                F.percentile_approx(lag, [0.5, 0.95], SKETCH_ACCURACY).alias("lags"),
-            )
-            .select(
-                clock.as_zoneless("window.start").alias("minute_start"),
-                "n_readings",
-                "n_late",
-                "n_ahead",
-                "max_lag",
-                F.col("lags")[0].alias("p50_lag"),
-                F.col("lags")[1].alias("p95_lag"),
-            )
-            .withColumn("day", clock.day_of("minute_start"))
-        )
-        return [self._each_batch(figures, partial(_upsert, self.minutes, ["minute_start"]))]
-
-    def result(self) -> DataFrame:
-        return self.minutes.read().drop("day")
-
-
 class AreaSpeeds(StreamJob):
     """Speeds per map area over a quarter hour that slides by five minutes, in `areas`.
 
@@ -175,7 +110,7 @@ class AreaSpeeds(StreamJob):
             .join(locations, "location")
             .select(*geo.area_cell(), F.explode(covering).alias("window"), *figures)
         )
-        _accumulate(self.areas, parts, batch_id, **figures)
+        accumulate(self.areas, parts, batch_id, **figures)
 
     def result(self) -> DataFrame:
         return self.areas.read().select(
@@ -208,7 +143,7 @@ class WorstLocations(StreamJob):
             F.count("*").alias("n_readings"), F.sum("vehicles").alias("vehicles")
         )
         table = self.table("loads", partition_by="window")
-        loads = _accumulate(table, parts, batch_id, n_readings=F.sum, vehicles=F.sum)
+        loads = accumulate(table, parts, batch_id, n_readings=F.sum, vehicles=F.sum)
         loads = loads.withColumn("avg_vehicles", F.col("vehicles") / F.col("n_readings"))
         order = [F.desc("avg_vehicles"), F.desc("n_readings"), "location"]
         self.lists.replace_partitions(top_per_group(loads, ["window"], order, places), batch_id)
@@ -236,7 +171,7 @@ class NeighbourJams(StreamJob):
     def _apply(self, neighbours: DataFrame, batch: DataFrame, batch_id: int) -> None:
         parts = batch.groupBy("window", "location").agg(F.min("event_ts").alias("first"))
         table = self.table("jammed", partition_by="window")
-        jammed = _accumulate(table, parts, batch_id, first=F.min)
+        jammed = accumulate(table, parts, batch_id, first=F.min)
         pairs = neighbours.join(jammed.toDF("window", "location_a", "first_a"), "location_a").join(
             jammed.toDF("window", "location_b", "first_b"), ["window", "location_b"]
         )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -18,8 +20,12 @@ def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    return _tuples(df.toArrow())
+def _computed(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+    return _tuples(_computed(result))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -35,8 +41,10 @@ def _same(a: object, b: object, tolerance: float) -> bool:
     return a == b
 
 
-def assert_rows(df: DataFrame, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
-    got, wanted = sorted(rows_of(df), key=_sort_key), sorted(expected, key=_sort_key)
+def assert_rows(
+    result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
+    got, wanted = sorted(rows_of(result), key=_sort_key), sorted(expected, key=_sort_key)
     for a, b in zip(got, wanted):
         assert all(_same(x, y, tolerance) for x, y in zip(a, b, strict=True)), f"{a} != {b}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
@@ -61,10 +69,17 @@ def stated_rows(data_dir: str, name: str) -> list[tuple]:
     return sql_rows(data_dir, catalog.statement(name))
 
 
-def assert_as_stated(df: DataFrame, data_dir: str, name: str) -> int:
-    """The frame has the names, types and rows of the named SQL statement. Returns how many."""
-    expected = _sql_table(data_dir, catalog.statement(name))
-    assert df.columns == expected.column_names
-    assert df.limit(0).toArrow().schema.types == expected.schema.types
-    assert_rows(df, _tuples(expected))
+def assert_as_stated(result: DataFrame | pa.Table, data_dir: str, name: str) -> int:
+    """The result has the names, types and rows of the named SQL statement. Returns how many."""
+    got, expected = _computed(result), _sql_table(data_dir, catalog.statement(name))
+    assert got.column_names == expected.column_names
+    assert got.schema.types == expected.schema.types
+    assert_rows(got, _tuples(expected))
     return expected.num_rows
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan with the details of each operator."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()

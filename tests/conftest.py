@@ -9,6 +9,21 @@ from pyspark.sql import SparkSession
 from jamgauge import session
 from tests import sample_data
 
+# Tests run many small plans once each, which the optimizing compiler would only slow down.
+_SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=500m -XX:+UseParallelGC -Xmn1g"
+
+# Makes small data take the paths of large data, in a time zone with daylight saving.
+_FINELY_DIVIDED = {
+    session.PARALLEL_TASKS: 35,
+    session.ROWS_PER_SLICE: 3,
+    session.ROWS_PER_BUCKET: 2,
+    session.EDGES_PER_BLOCK: 60,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -16,6 +31,7 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_RUN_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
@@ -45,18 +61,16 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def finely_divided(configure: Callable[[dict], None]) -> None:
-    """Makes small data take the paths of large data, in a time zone with daylight saving."""
-    configure(
-        {
-            session.ROWS_PER_SLICE: 3,
-            session.ROWS_PER_BUCKET: 2,
-            session.EDGES_PER_BLOCK: 60,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.shuffle.partitions": 3,
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    configure(_FINELY_DIVIDED)
+
+
+@pytest.fixture(scope="session")
+def divided_spark(spark: SparkSession) -> SparkSession:
+    """A second session that always divides its work finely."""
+    divided = spark.newSession()
+    for key, value in _FINELY_DIVIDED.items():
+        divided.conf.set(key, str(value))
+    return divided
 
 
 @pytest.fixture(scope="session")

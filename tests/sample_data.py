@@ -121,6 +121,9 @@ def _readings(rng: random.Random) -> list[tuple]:
     for step in range(30):
         noon = MONDAY + timedelta(hours=9, minutes=15 * step)
         rows.append(("Brücke", 60 + step % 3, "HIGH", 7.0, 50.0, 0.14, 1.0, noon))
+    for hour, freeflow in enumerate([60, 60, 40, 40, 54, 40, 60, 30, 53.9, 30]):
+        time = MONDAY + timedelta(hours=8 * hour)
+        rows.append(("Works", 90, "LOW", 20.0 + hour, float(freeflow), 0.9, 1.0, time))
     rows.append(("Undated", *_measures(rng), None))
     rows.append(("Hub", 70, "HIGH", 5.0, 50.0, 0.1, 1.0, datetime(1969, 12, 31, 23, 59, 59, 5)))
     rows += rng.sample(rows, 100)
@@ -139,7 +142,8 @@ def _messages(rng: random.Random) -> list[tuple]:
         if rng.random() < 0.06:
             values["timestamp"] = rng.choice(stamps)
         if rng.random() < 0.06:
-            values[rng.choice(["vehicles", "ratio", "current_speed"])] = rng.choice(["60", 6.5, [1]])
+            mistyped = rng.choice(["60", 6.5, [1]])
+            values[rng.choice(["vehicles", "ratio", "current_speed"])] = mistyped
         value = message(rng.choice([*_REPORTING, 7]), arrived_at - lag, **values)
         rows.append((arrived_at, rng.choice(broken) if rng.random() < 0.04 else value))
     rows += [(time + timedelta(minutes=rng.randrange(3)), v) for time, v in rng.sample(rows, 80)]

@@ -49,7 +49,8 @@ def damaged(text, count):
     variants = [text[:end] for end in range(len(text) + 1)]
     for _ in range(count):
         at = rng.randrange(len(text) + 1)
-        variants.append(text[:at] + rng.choice(["", *'{}[]",: 0x']) + text[at + rng.randrange(2) :])
+        inserted = rng.choice(["", *'{}[]",: 0x'])
+        variants.append(text[:at] + inserted + text[at + rng.randrange(2) :])
     return variants
 
 

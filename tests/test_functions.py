@@ -115,5 +115,6 @@ def test_clock_ignores_the_session_time_zone(spark, configure):
 
 def test_a_time_on_a_tick_belongs_to_that_tick(spark):
     times = [datetime(2025, 3, 9, 2, 0, 10), datetime(2025, 3, 9, 2, 0, 10, 1)]
-    ticks = evaluate(spark, "t timestamp_ntz", times, clock.slot_start(clock.next_slot("t", 10), 10))
+    tick_time = clock.slot_start(clock.next_slot("t", 10), 10)
+    ticks = evaluate(spark, "t timestamp_ntz", times, tick_time)
     assert [tick.second for tick in ticks] == [10, 20]

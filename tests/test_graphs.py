@@ -14,6 +14,7 @@ from jamgauge.analytics import network
 from jamgauge.operators import graph
 from jamgauge.plans.spatial import queries
 from tests.comparing import assert_as_stated, assert_rows, rows_of, sql_rows, stated_rows
+from tests.pooling import started_for_each_test
 from tests.sample_data import MONDAY, reading, write_tables
 
 HALF_HOUR = timedelta(minutes=30)
@@ -24,7 +25,8 @@ def road_data(tmp_path_factory):
     """A long road with one clear end, and beside it a town that is hardly observed."""
     rng = random.Random(5)
     road = [(f"Road {n}", 10 + n * 0.006, 20.0) for n in range(60)]
-    town = [(f"Town {x} {y}", 10 + y * 0.008, 20.008 + x * 0.008) for x in range(6) for y in range(6)]
+    corners = itertools.product(range(6), repeat=2)
+    town = [(f"Town {x} {y}", 10 + y * 0.008, 20.008 + x * 0.008) for x, y in corners]
     rows = []
     for name, _, _ in road + town[::9]:
         for step in range(24):
@@ -36,11 +38,9 @@ def road_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("road"), readings=rows, locations=road + town)
 
 
-@pytest.fixture(params=["medium_data", "awkward_data", "road_data"])
-def data(request):
-    if request.param != "medium_data":
-        request.getfixturevalue("finely_divided")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def folders(medium_data, awkward_data, road_data):
+    return {"medium": medium_data, "awkward": awkward_data, "road": road_data}
 
 
 def neighbours_in(data):
@@ -90,7 +90,7 @@ def test_components_need_no_locality(spark, finely_divided):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, chains))
 
 
-def test_jam_events(spark, data):
+def events_by_flooding(data):
     near = neighbours_in(data)
     cells = sql_rows(
         data,
@@ -101,7 +101,8 @@ def test_jam_events(spark, data):
 
     def linked(cell):
         time, place = cell
-        return [(time - HALF_HOUR, place), (time + HALF_HOUR, place), *((time, p) for p in near[place])]
+        around = [(time, other) for other in near[place]]
+        return [(time - HALF_HOUR, place), (time + HALF_HOUR, place), *around]
 
     expected = []
     for event in connected_sets(cells, linked):
@@ -110,10 +111,10 @@ def test_jam_events(spark, data):
         expected.append(
             (origin, start, max(sizes) + HALF_HOUR, len(event), len(places), max(sizes.values()))
         )
-    assert_rows(queries.jam_events(spark, data), expected)
+    return expected
 
 
-def test_source_rank_is_the_pagerank_fixed_point(spark, data):
+def ranks_by_elimination(data):
     pairs = stated_rows(data, "congestion_spillover")
     names = sorted({name for pair in pairs for name in pair[:2]})
     blame = np.zeros((len(names), len(names)))
@@ -123,10 +124,10 @@ def test_source_rank_is_the_pagerank_fixed_point(spark, data):
     blame[:, blame.sum(axis=0) == 0] = 1
     system = np.eye(len(names)) - 0.85 * blame / blame.sum(axis=0)
     scores = np.linalg.solve(system, np.full(len(names), 0.15 / len(names))).tolist()
-    assert_rows(queries.congestion_source_rank(spark, data), zip(names, scores, n_targets))
+    return zip(names, scores, n_targets)
 
 
-def test_filled_ratios_are_the_mean_of_their_neighbours(spark, data):
+def ratios_by_elimination(data):
     near = neighbours_in(data)
     places = {name for (name,) in sql_rows(data, "SELECT location FROM locations")}
     observed = {
@@ -143,10 +144,10 @@ def test_filled_ratios_are_the_mean_of_their_neighbours(spark, data):
         known = [sum(observed.get(other, 0.0) for other in near[name]) for name in blanks]
         ratios = np.linalg.solve(system, known).tolist()
         expected += [(name, "estimated", ratio) for name, ratio in zip(blanks, ratios)]
-    assert_rows(queries.fill_unobserved_locations(spark, data), expected)
+    return expected
 
 
-def test_time_to_clear_road_is_the_shortest(spark, data):
+def times_by_relaxation(data):
     near = neighbours_in(data)
     places = {
         row[0]: (row[3], row[5])
@@ -158,8 +159,30 @@ def test_time_to_clear_road_is_the_shortest(spark, data):
         for there in near[here].keys() & seconds.keys():
             crossing = 1.8 * near[here][there] * (1 / places[here][1] + 1 / places[there][1])
             seconds[here] = min(seconds.get(here, math.inf), seconds[there] + crossing)
-    expected = [(name, level, seconds.get(name)) for name, (level, _) in places.items()]
-    assert_rows(queries.time_to_clear_road(spark, data), expected)
+    return [(name, level, seconds.get(name)) for name, (level, _) in places.items()]
+
+
+BRUTE_FORCE = {
+    "jam_events": events_by_flooding,
+    "congestion_source_rank": ranks_by_elimination,
+    "fill_unobserved_locations": ratios_by_elimination,
+    "time_to_clear_road": times_by_relaxation,
+}
+
+
+@pytest.fixture(scope="module")
+def solved(request, spark, divided_spark, folders):
+    def run(name, source):
+        session = spark if source == "medium" else divided_spark
+        return getattr(queries, name)(session, folders[source]).toArrow()
+
+    yield from started_for_each_test(request, run)
+
+
+@pytest.mark.parametrize("name", BRUTE_FORCE)
+@pytest.mark.parametrize("source", ["road", "awkward", "medium"])
+def test_graph_queries_match_brute_force(solved, folders, name, source):
+    assert_rows(solved(name, source), BRUTE_FORCE[name](folders[source]))
 
 
 def test_many_places_on_one_point_form_no_pairs(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamgauge import schemas
-from jamgauge.analytics import quality
+from jamgauge.analytics import cleaning
 from jamgauge.jobs import dashboard, derived, history
 from jamgauge.operators import snapshot
 from jamgauge.operators.trend import Trend
@@ -67,7 +67,8 @@ def test_dashboard_writes_all_its_tables(refresh, written):
     ]
     assert_rows(written("key_figures"), [(2, 1, 0, 1, 32.5)])
     assert_rows(written("map_layer"), [("A", 1.0, 2.0, "HIGH", 90, 44.0, 220, 50, 50, 550)])
-    assert_rows(written("trend").drop("refreshed_at"), [(MONDAY + timedelta(seconds=10), 50.4, 32.5)])
+    tick = MONDAY + timedelta(seconds=10)
+    assert_rows(written("trend").drop("refreshed_at"), [(tick, 50.4, 32.5)])
     assert_rows(written("skipped_files"), [("bad.csv",)])
 
 
@@ -91,7 +92,8 @@ def test_trend_takes_tick_length_and_points(spark):
         reading(1, "A", MONDAY + 2 * minute, vehicles=100, speed=30.0),
         reading(2, "A", MONDAY + 3.5 * minute, vehicles=200, speed=None),
     ]
-    chart = Trend(tick_seconds=60, points=5).of_history(spark.createDataFrame(rows, schemas.READINGS))
+    stored = spark.createDataFrame(rows, schemas.READINGS)
+    chart = Trend(tick_seconds=60, points=5).of_history(stored)
     assert rows_of(chart) == [
         (MONDAY + 2 * minute, 100.0, 30.0),
         (MONDAY + 3 * minute, 100.0, 30.0),
@@ -103,7 +105,8 @@ def test_merge_survives_a_stop_and_a_repeat(spark, readings, awkward_data, tmp_p
     table = history.KeyedHistory(spark, str(tmp_path))
     files = load(spark, awkward_data, "csv_files")
     table.load(readings)
-    loaded, untouched = rows_of(table.history.read()), table.history.read(["2025-03-04"]).inputFiles()
+    loaded = rows_of(table.history.read())
+    untouched = table.history.read(["2025-03-04"]).inputFiles()
     with failing_once(monkeypatch, "replace_partitions"):
         table.merge(files)
     assert_rows(table.history.read(), loaded)
@@ -155,6 +158,22 @@ def test_rollup_replaces_only_the_given_days(readings, tmp_path):
 
 
 def test_deduplicating_twice_removes_nothing(readings):
-    once = quality.deduplicate(readings)
+    once = cleaning.deduplicate(readings)
     assert once.agg(F.sum("n_copies")).first()[0] == readings.count()
-    assert quality.deduplicate(once).count() == once.count()
+    assert cleaning.deduplicate(once).count() == once.count()
+
+
+def test_repairing_twice_changes_nothing(spark, readings, awkward_data, tmp_path):
+    locations = load(spark, awkward_data, "locations")
+    once = history.repair(readings, locations, str(tmp_path))
+    assert not once.where(F.col("repairs").contains("location")).isEmpty()
+    twice = history.repair(once, locations, str(tmp_path))
+    assert_rows(twice, rows_of(once.withColumn("repairs", F.lit(""))))
+
+
+def test_sketches_of_separate_runs_add_up(readings, tmp_path):
+    at_once = rows_of(derived.count_distinct_places(readings, str(tmp_path / "at once")))
+    early = F.col("event_ts") < "2025-03-06"
+    derived.count_distinct_places(readings.where(early), str(tmp_path / "in turn"))
+    in_turn = derived.count_distinct_places(readings.where(~early), str(tmp_path / "in turn"))
+    assert_rows(in_turn, at_once)

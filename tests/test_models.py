@@ -15,18 +15,39 @@ from jamgauge.plans import catalog
 from jamgauge.sources.inputs import load
 from jamgauge.sources.table import Table
 from tests.comparing import assert_rows, rows_of, sql_rows
-from tests.sample_data import MONDAY, reading
+from tests.pooling import started_for_each_test
+from tests.sample_data import MONDAY, reading, write_tables
 
 HOURLY_SPEEDS = f"""
     SELECT location, date_trunc('hour', event_ts) AS hour, avg(current_speed) AS outcome
     FROM ({catalog.statement("measured_readings")}) GROUP BY ALL"""
 HOURLY_JAMS = f"""
-    SELECT location, date_trunc('hour', event_ts) AS hour, bool_or(congestion_level = 'HIGH') AS outcome
+    SELECT location, date_trunc('hour', event_ts) AS hour,
+        bool_or(congestion_level = 'HIGH') AS outcome
     FROM ({catalog.statement("graded_readings")}) GROUP BY ALL"""
 TEST_DAY_STEPS = """
     FROM hours AS now JOIN hours AS before
         ON before.location = now.location AND before.hour = now.hour - INTERVAL 1 HOUR
     WHERE now.hour >= (SELECT max(hour)::DATE FROM hours)"""
+# The cases that each query must predict, with their known outcomes.
+CASES = {
+    "forecast_speed": f"""
+        WITH hours AS ({HOURLY_SPEEDS})
+        SELECT now.location, now.hour, before.outcome, now.outcome {TEST_DAY_STEPS}""",
+    "predict_congestion_onset": f"""
+        WITH hours AS ({HOURLY_JAMS})
+        SELECT now.location, now.hour, now.outcome {TEST_DAY_STEPS} AND NOT before.outcome""",
+    "predict_jam_duration": f"""
+        SELECT location, start_ts, (epoch_us(cleared_at) - epoch_us(start_ts)) / 6e7
+        FROM ({catalog.statement("congestion_episodes")})
+        WHERE cleared_at IS NOT NULL AND start_ts >= (SELECT max(event_ts)::DATE FROM readings)""",
+    "impute_hourly_speeds": f"""
+        WITH hours AS ({HOURLY_SPEEDS})
+        SELECT location, hour, outcome,
+            outcome IS NOT NULL AND (length(location) + day(hour) + hour(hour)) % 10 = 0
+        FROM (SELECT DISTINCT location FROM hours) JOIN (SELECT DISTINCT hour FROM hours) ON true
+        LEFT JOIN hours USING (location, hour)""",
+}
 
 
 @pytest.fixture
@@ -37,7 +58,8 @@ def readings(spark, medium_data):
 @pytest.fixture
 def noon(readings):
     """Noon of the test day."""
-    return readings.agg(F.max("event_ts")).first()[0].replace(hour=12, minute=0, second=0, microsecond=0)
+    newest = readings.agg(F.max("event_ts")).first()[0]
+    return newest.replace(hour=12, minute=0, second=0, microsecond=0)
 
 
 def report(spark, folder):
@@ -53,59 +75,44 @@ def distorted(readings, condition):
     )
 
 
-@pytest.mark.parametrize("source", ["medium_data", "awkward_data"])
-@pytest.mark.parametrize(
-    "name, sql",
-    [
-        (
-            "forecast_speed",
-            f"""WITH hours AS ({HOURLY_SPEEDS})
-            SELECT now.location, now.hour, before.outcome, now.outcome {TEST_DAY_STEPS}""",
-        ),
-        (
-            "predict_congestion_onset",
-            f"""WITH hours AS ({HOURLY_JAMS})
-            SELECT now.location, now.hour, now.outcome {TEST_DAY_STEPS} AND NOT before.outcome""",
-        ),
-        (
-            "predict_jam_duration",
-            f"""SELECT location, start_ts, (epoch_us(cleared_at) - epoch_us(start_ts)) / 6e7
-            FROM ({catalog.statement("congestion_episodes")})
-            WHERE cleared_at IS NOT NULL AND start_ts >= (SELECT max(event_ts)::DATE FROM readings)""",
-        ),
-        (
-            "impute_hourly_speeds",
-            f"""WITH hours AS ({HOURLY_SPEEDS})
-            SELECT location, hour, outcome,
-                outcome IS NOT NULL AND (length(location) + day(hour) + hour(hour)) % 10 = 0
-            FROM (SELECT DISTINCT location FROM hours) JOIN (SELECT DISTINCT hour FROM hours) ON true
-            LEFT JOIN hours USING (location, hour)""",
-        ),
-    ],
-    ids=["speed", "onset", "duration", "imputation"],
-)
-def test_every_case_gets_a_finite_prediction(spark, request, source, name, sql):
-    data = request.getfixturevalue(source)
-    result = catalog.all_queries()[name](spark, data)
-    assert_rows(result.select(result.columns[:-1]), sql_rows(data, sql))
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory, medium_data, awkward_data):
+    """Data folders by name. In the dull ones a single place changes its level every hour."""
+    named = {"medium": medium_data, "awkward": awkward_data}
+    for name, days in (("dull_day", 1), ("dull_days", 2)):
+        times = [MONDAY + timedelta(hours=hour) for hour in range(24 * days)]
+        rows = [reading(n, "A", time, level=("HIGH", "LOW")[n % 2]) for n, time in enumerate(times)]
+        named[name] = write_tables(tmp_path_factory.mktemp(name), readings=rows, locations=[])
+    return named
+
+
+@pytest.fixture(scope="module")
+def learnt(request, spark, folders):
+    yield from started_for_each_test(
+        request, lambda name, source: catalog.all_queries()[name](spark, folders[source]).toArrow()
+    )
+
+
+@pytest.mark.parametrize("source", ["medium", "awkward"])
+@pytest.mark.parametrize("name", CASES)
+def test_every_case_gets_a_finite_prediction(learnt, folders, name, source):
+    result = learnt(name, source)
+    assert_rows(result.select(result.column_names[:-1]), sql_rows(folders[source], CASES[name]))
     assert np.isfinite([row[-1] for row in rows_of(result)]).all()
 
 
 @pytest.mark.parametrize("name", catalog.queries_of("learning"))
-@pytest.mark.parametrize("days", [1, 2])
-def test_models_cope_with_a_history_that_teaches_nothing(spark, tmp_path, name, days):
-    times = [MONDAY + timedelta(hours=hour) for hour in range(24 * days)]
-    rows = [reading(n, "A", time, level=("HIGH", "LOW")[n % 2]) for n, time in enumerate(times)]
-    spark.createDataFrame(rows, schemas.READINGS).write.parquet(str(tmp_path / "readings.parquet"))
-    spark.createDataFrame([], schemas.LOCATIONS).write.parquet(str(tmp_path / "locations.parquet"))
-    result = rows_of(catalog.all_queries()[name](spark, str(tmp_path)))
+@pytest.mark.parametrize("source", ["dull_day", "dull_days"])
+def test_models_cope_with_a_history_that_teaches_nothing(learnt, name, source):
+    result = rows_of(learnt(name, source))
     assert bool(result) == (name != "detect_incidents")
     assert np.isfinite([row[-1] for row in result]).all()
 
 
 def test_forecast_beats_the_previous_hour(spark, readings, tmp_path):
     tested = SpeedForecast(spark, str(tmp_path)).fit_and_test(readings).toPandas()
-    errors = [(tested[c] - tested.actual_speed).abs().mean() for c in ("predicted_speed", "previous_speed")]
+    guesses = (tested.predicted_speed, tested.previous_speed)
+    errors = [(guess - tested.actual_speed).abs().mean() for guess in guesses]
     assert errors[0] < 0.85 * errors[1]
     assert report(spark, tmp_path) == pytest.approx((len(tested), *errors))
 
@@ -122,7 +129,8 @@ def test_onset_risk_ranks_jams_first(spark, readings, tmp_path):
 @pytest.mark.parametrize("model", [SpeedForecast, OnsetRisk])
 def test_a_saved_model_needs_nothing_from_the_future(spark, readings, noon, tmp_path, model):
     def at_noon(predictions):
-        return predictions.where(f"hour_start = '{noon}'").select("location", predictions.columns[-1])
+        predicted = predictions.columns[-1]
+        return predictions.where(f"hour_start = '{noon}'").select("location", predicted)
 
     expected = dict(rows_of(at_noon(model(spark, str(tmp_path / "a")).fit_and_test(readings))))
     other_test_day = distorted(readings, f"event_ts >= '{noon.date()}'")
@@ -140,7 +148,8 @@ def test_jam_duration_beats_the_median_without_foresight(spark, readings, noon,
     expected = morning(jam_duration.fit_and_test(readings, str(tmp_path)))
     errors = report(spark, tmp_path)
     assert errors.model_error < 0.85 * errors.baseline_error
-    changed = morning(jam_duration.fit_and_test(distorted(readings, f"event_ts >= '{noon}'"), str(tmp_path)))
+    other_afternoon = distorted(readings, f"event_ts >= '{noon}'")
+    changed = morning(jam_duration.fit_and_test(other_afternoon, str(tmp_path)))
     both = expected.keys() & changed.keys()
     assert len(both) > 50 and all(changed[jam] == pytest.approx(expected[jam]) for jam in both)
 
@@ -166,7 +175,8 @@ def test_day_types_are_tight_and_their_centres_are_written(spark, readings, medi
     )
     result = day_types.cluster_places(readings, str(tmp_path)).toPandas()
     assert sorted(result.location) == sorted(profiles)
-    points, labels = np.array([profiles[name] for name in result.location]), result.cluster.to_numpy()
+    points = np.array([profiles[name] for name in result.location])
+    labels = result.cluster.to_numpy()
     centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
     distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert (distances.argmin(axis=1) == labels).all()

@@ -1,25 +1,73 @@
 """Every query against its SQL statement, on usual, awkward and empty tables."""
 
+import re
+from typing import NamedTuple
+
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from jamgauge.plans import catalog
-from tests.comparing import assert_as_stated
+from tests.comparing import assert_as_stated, plan_of
+from tests.pooling import started_for_each_test
 
 QUERIES = catalog.all_queries()
 STATED = [name for name in QUERIES if catalog.statement(name)]
 
 
+class Result(NamedTuple):
+    frame: DataFrame
+    rows: pa.Table
+
+
+def results(request, spark, data_dir):
+    def run(name):
+        frame = QUERIES[name](spark, data_dir)
+        return Result(frame, frame.toArrow())
+
+    return started_for_each_test(request, run)
+
+
+@pytest.fixture(scope="module")
+def on_usual(request, spark, small_data):
+    yield from results(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def on_awkward(request, spark, awkward_data):
+    yield from results(request, spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def in_many_pieces(request, divided_spark, awkward_data):
+    yield from results(request, divided_spark, awkward_data)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_data):
+    yield from results(request, spark, empty_data)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_matches_sql_on_usual_data(on_usual, small_data, name):
+    assert_as_stated(on_usual(name).rows, small_data, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_plan_has_no_cross_join_and_no_python_per_row(on_usual, name):
+    assert not re.findall("Cartesian|NestedLoop|BatchEvalPython", plan_of(on_usual(name).frame))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_usual_data(spark, small_data, name):
-    assert_as_stated(QUERIES[name](spark, small_data), small_data, name)
+def test_matches_sql_on_awkward_data(on_awkward, awkward_data, name):
+    assert assert_as_stated(on_awkward(name).rows, awkward_data, name) > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_matches_sql_on_awkward_data_in_many_pieces(spark, finely_divided, awkward_data, name):
-    assert assert_as_stated(QUERIES[name](spark, awkward_data), awkward_data, name) > 0
+def test_matches_sql_on_awkward_data_in_many_pieces(in_many_pieces, awkward_data, name):
+    assert assert_as_stated(in_many_pieces(name).rows, awkward_data, name) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    expected = 25 if name == "threshold_sensitivity" else 0
-    assert len(QUERIES[name](spark, empty_data).collect()) == expected
+def test_empty_tables_give_no_rows(on_empty, name):
+    assert on_empty(name).rows.num_rows == (25 if name == "threshold_sensitivity" else 0)

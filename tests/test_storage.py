@@ -1,5 +1,6 @@
 """Output tables, scratch space and topic addresses."""
 
+import shutil
 from datetime import datetime, timezone
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jamgauge.sources import scratch, table
+from jamgauge.sources.filesystem import Folder
 from jamgauge.sources.table import Table
 from jamgauge.sources.topic import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.comparing import assert_rows
@@ -70,6 +72,26 @@ def test_a_writer_clears_away_only_its_own_old_versions(spark, frame, tmp_path,
     assert len(list(tmp_path.glob("write=*"))) == 4
 
 
+def test_a_table_can_do_without_its_unused_paths(spark, frame, tmp_path):
+    stored = Table(spark, str(tmp_path), "part").replace(frame(("a", 0)))
+    stored.replace(frame(("a", 1), ("b", 1))).replace_partitions(frame(("a", 2)))
+    assert len(stored.unused_paths()) == 2
+    for path in stored.unused_paths():
+        shutil.rmtree(path)
+    assert_rows(stored.read(), [("a", 2), ("b", 1)])
+
+
+def test_a_folder_removes_only_what_it_made(spark, tmp_path):
+    (tmp_path / "theirs").write_text("kept")
+    folder = Folder(spark, str(tmp_path))
+    folder.create_text("ours", "gone")
+    for name in ("", "theirs", "ours"):
+        folder.remove_if_own(name)
+    assert folder.names() == ["theirs"]
+    with pytest.raises(FileExistsError):
+        folder.create_text("theirs", "overwritten")
+
+
 def test_scratch_lies_in_the_checkpoint_folder(spark):
     (file, *_) = scratch.materialize(spark.range(3), "numbers").inputFiles()
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

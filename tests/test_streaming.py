@@ -12,8 +12,9 @@ from jamgauge.sources import csv_folder
 from jamgauge.sources.filesystem import Folder
 from jamgauge.sources.inputs import load, stream
 from jamgauge.sources.topic import FolderTopic
-from jamgauge.streaming import alerts, csv_intake, ingest, latest, sessions, windows
+from jamgauge.streaming import alerts, csv_intake, delivery, ingest, latest, sessions, windows
 from tests.comparing import assert_as_stated, assert_rows, rows_of, stated_rows
+from tests.pooling import started_for_each_test
 from tests.sample_data import HEADER, MONDAY, awkward, captured, message, write_files, write_rows
 
 # Each job by the name of its SQL statement, with its static input.
@@ -26,6 +27,7 @@ JOBS = {
     "stream_area_speed": (windows.AreaSpeeds, "locations"),
     "stream_worst_locations": (windows.WorstLocations, None),
     "stream_neighbour_jams": (windows.NeighbourJams, "locations"),
+    "stream_topic_health": (delivery.TopicHealth, None),
     "stream_jam_sessions": (sessions.JamSessions, None),
     "stream_silence_alerts": (sessions.SilenceAlerts, None),
     "stream_level_alerts": (alerts.LevelAlerts, None),
@@ -85,15 +87,27 @@ def run_with_restarts(run, feed, batches, output):
     return run(feed.stream())
 
 
+@pytest.fixture(scope="module")
+def restarted(request, divided_spark, tmp_path_factory, awkward_data):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def run(name):
+        (job, needs), output = JOBS[name], root / name / "output"
+        static = [load(divided_spark, awkward_data, needs)] if needs else []
+        rows = in_arrival_order() if name in DEFINED_BY_ARRIVAL else awkward()["topic_messages"]
+        return run_with_restarts(
+            lambda raw: job(divided_spark, str(output)).run(raw, *static),
+            Feed(divided_spark, root / name, "topic_messages"),
+            thirds(rows),
+            output,
+        )
+
+    yield from started_for_each_test(request, run)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_batches_restarts_and_replays_change_nothing(spark, topic, output, awkward_data, name):
-    job, needs = JOBS[name]
-    static = [load(spark, awkward_data, needs)] if needs else []
-    rows = in_arrival_order() if name in DEFINED_BY_ARRIVAL else awkward()["topic_messages"]
-    result = run_with_restarts(
-        lambda raw: job(spark, str(output)).run(raw, *static), topic, thirds(rows), output
-    )
-    assert_as_stated(result, awkward_data, name)
+def test_batches_restarts_and_replays_change_nothing(restarted, awkward_data, name):
+    assert_as_stated(restarted(name), awkward_data, name)
 
 
 @pytest.mark.parametrize(
@@ -118,7 +132,7 @@ def test_a_crash_between_two_tables_heals(spark, topic, output, awkward_data, mo
 
 def test_delivery_lag_over_restarts(spark, topic, output, awkward_data):
     result = run_with_restarts(
-        windows.DeliveryLag(spark, str(output)).run, topic, thirds(in_arrival_order()), output
+        delivery.DeliveryLag(spark, str(output)).run, topic, thirds(in_arrival_order()), output
     )
     assert_rows(result, rows_of(approx_delivery_lag(spark, awkward_data)))
 
@@ -146,6 +160,13 @@ def test_only_changed_places_are_emitted(spark, topic, output):
     assert_rows(changes, [(0, "A", 50), (0, "B", 50), (1, "B", 9)])
 
 
+def test_the_change_log_is_compacted(spark, topic, output):
+    job = latest.LatestState(spark, str(output))
+    for n, name in enumerate("ABB"):
+        job.run(topic.add([captured(n, MONDAY, message(name, MONDAY))]), compact_every=3)
+    assert_rows(job.table("changes").read().select("batch_id", "location"), [(0, "A"), (2, "B")])
+
+
 def test_a_silence_is_raised_while_it_lasts_and_closed_when_it_ends(spark, topic, output):
     def heard(name, seconds):
         time = MONDAY + timedelta(seconds=seconds)
@@ -208,7 +229,10 @@ def test_the_whole_chain_over_restarts(spark, tmp_path, output, awkward_data):
 
 @pytest.mark.parametrize(
     "job, name",
-    [(csv_intake.LiveDashboard, "live_dashboard_stream"), (csv_intake.CsvArchive, "compact_csv_archive")],
+    [
+        (csv_intake.LiveDashboard, "live_dashboard_stream"),
+        (csv_intake.CsvArchive, "compact_csv_archive"),
+    ],
 )
 def test_csv_jobs_read_each_real_file_once(spark, tmp_path, output, awkward_data, job, name):
     for files in thirds(awkward()["csv_files"]):
