@@ -10,7 +10,7 @@ from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp, is_finite
 from jamgauge.operators import block_solvers, graph
 from jamgauge.operators.proximity import neighbour_pairs, pairs_within
-from jamgauge.operators.readings import dated
+from jamgauge.operators.readings import dated, hourly
 from jamgauge.operators.series import Running, running, sliced
 from jamgauge.rules import NEIGHBOUR_METRES
 from jamgauge.sources.scratch import materialize
@@ -20,21 +20,19 @@ _NO_VARIATION = 1e-9
 
 def correlations(readings: DataFrame, locations: DataFrame, min_hours: int = 24) -> DataFrame:
     """Pearson correlation of neighbours' hourly mean ratios; null if either never varies."""
-    hourly = (
-        dated(readings)
-        .where(is_finite("ratio"))
-        .groupBy("location", clock.slot("event_ts", clock.HOUR).alias("hour"))
-        .agg(F.avg("ratio").alias("ratio"))
-    )
+    ratios = hourly(dated(readings).where(is_finite("ratio")), F.avg("ratio").alias("ratio"))
+    ratios = materialize(ratios.select("location", "hour_start", "ratio"), "hourly-ratios")
+    seen_enough = ratios.groupBy("location").count().where(F.col("count") >= min_hours)
+    places = materialize(locations.join(seen_enough, "location", "semi"), "places")
     spread_a, spread_b = F.stddev_pop("a"), F.stddev_pop("b")
     correlation = F.when(
         F.least(spread_a, spread_b) >= _NO_VARIATION,
         clamp(F.try_divide(F.covar_pop("a", "b"), spread_a * spread_b), -1.0, 1.0),
     )
     return (
-        neighbour_pairs(locations)
-        .join(hourly.toDF("location_a", "hour", "a"), "location_a")
-        .join(hourly.toDF("location_b", "hour", "b"), ["location_b", "hour"])
+        materialize(neighbour_pairs(places), "neighbours")
+        .join(ratios.toDF("location_a", "hour", "a"), "location_a")
+        .join(ratios.toDF("location_b", "hour", "b"), ["location_b", "hour"])
         .groupBy("location_a", "location_b")
         .agg(F.count("*").alias("n_hours"), correlation.alias("correlation"))
         .where(F.col("n_hours") >= min_hours)
@@ -51,9 +49,9 @@ def followed_onsets(
     """
     onsets = materialize(levels.onsets(readings), "onsets")
     places = onsets.groupBy("location").agg(F.count("*").alias("n_onsets"))
-    places = places.join(locations, "location")
+    places = materialize(places.join(locations, "location"), "places")
     links = (
-        pairs_within(places, locations, NEIGHBOUR_METRES)
+        pairs_within(places, places, NEIGHBOUR_METRES)
         .select("a.location", "a.n_onsets", "b.location")
         .toDF("source", "n_onsets", "target")
         .where(F.col("source") != F.col("target"))

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jamgauge import schemas
+from jamgauge.jobs.history import as_readings
 from jamgauge.operators.trend import Trend
 from jamgauge.rules import THRESHOLDS, TICK_SECONDS, TREND_POINTS, Thresholds
 from jamgauge.sources import csv_folder, inputs
@@ -98,7 +99,7 @@ class Run:
         path = self._path("readings")
         table = Table(self.spark, path)
         if table.exists():
-            return table.read()
+            return as_readings(table.read())
         return inputs.read_table(self.spark, path, "readings")
 
     def locations(self) -> DataFrame:

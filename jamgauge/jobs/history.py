@@ -29,6 +29,24 @@ def _last_per_key(readings: DataFrame, *order: str) -> DataFrame:
     return _with_day(readings.groupBy(*_KEY).agg(last).select(*_KEY, "last.*"))
 
 
+def _without(readings: DataFrame, others: DataFrame) -> DataFrame:
+    """The readings that aren't among the others."""
+    same = [F.col(f"a.{name}").eqNullSafe(F.col(f"b.{name}")) for name in ("reading_id", *_KEY)]
+    return readings.alias("a").join(others.alias("b"), same, "anti")
+
+
+def as_readings(history: DataFrame) -> DataFrame:
+    """A written history in the form that the analyses take.
+
+    A keyed history has no ids. They only order the readings of one place and time, so a hash of
+    the row will do.
+    """
+    if "reading_id" not in history.columns:
+        history = history.withColumn("reading_id", F.xxhash64(*history.columns))
+    typed = history.withColumn("vehicles", F.col("vehicles").try_cast("int"))
+    return typed.select("reading_id", "location", *MEASURES, "event_ts")
+
+
 class KeyedHistory:
     """A history with one row per place and time, split by day, into which CSV files are merged.
 
@@ -122,10 +140,10 @@ def expire(readings: DataFrame, output: str, keep_seconds: int = 48 * clock.HOUR
 
     # The archive comes first: a stop between the two writes then leaves rows in both tables, which
     # the next run sorts out, instead of in neither.
-    expired = _with_day(readings.where(old).join(needed, "reading_id", "anti"))
+    expired = _with_day(_without(readings.where(old), needed))
     if archive.exists():
         archived = archive.read(archive.partitions_of(_with_day(readings.where(old))))
-        expired = expired.join(archived, "reading_id", "anti")
+        expired = _without(expired, archived)
     archive.append(expired)
     kept.replace(readings.where(recent).unionByName(needed))
     return kept.read().withColumn("reason", F.when(recent, "recent").otherwise("snapshot"))

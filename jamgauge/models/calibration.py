@@ -11,15 +11,11 @@ from dataclasses import asdict
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamgauge.analytics.distributions import SKETCH_ACCURACY
 from jamgauge.functions.numbers import clamp
 from jamgauge.operators.readings import named
-from jamgauge.operators.skew import salted_join
 from jamgauge.rules import PLAUSIBLE_KMH, THRESHOLDS
-from jamgauge.sources.scratch import materialize
 
 _FLOWING_QUANTILE = 0.85
-_BINS = 50
 # How far apart, as a share of the flowing speed, two regimes must be to be more than noise.
 _DISTINCT_REGIMES = 0.2
 _HIGH_SHARES = (0.45, 0.8)
@@ -27,48 +23,51 @@ _HIGH_SHARES = (0.45, 0.8)
 _PRIOR_READINGS = 100
 
 
-def _regime_splits(usable: DataFrame, flowing: DataFrame) -> DataFrame:
-    """The share of the flowing speed that best divides a place's readings, by Otsu's method."""
-    share = F.least(F.col("current_speed") / F.col("flowing_speed"), F.lit(1.0))
-    bins = (
-        salted_join(usable, flowing, ["location"], spread_by="reading_id")
-        .groupBy("location", (F.rint(share * _BINS) / _BINS).alias("share"))
-        .agg(F.count("*").cast("double").alias("n"))
-    )
-    whole = Window.partitionBy("location")
-    up_to = whole.orderBy("share")
-    mass = F.col("n") * F.col("share")
-    slow, slow_mass = F.sum("n").over(up_to), F.sum(mass).over(up_to)
-    fast, fast_mass = F.sum("n").over(whole) - slow, F.sum(mass).over(whole) - slow_mass
-    cuts = bins.select(
-        "location",
-        (slow * fast).alias("balance"),
-        (slow_mass / slow).alias("slow_mean"),
-        F.try_divide(fast_mass, fast).alias("fast_mean"),
+def _counted(readings: DataFrame) -> DataFrame:
+    """`n` readings of moving traffic per place, speed to 0.1 km/h and ratio to three decimals.
+
+    That bounds a place's rows however long its history is, so all the rest are plain windows.
+    """
+    speed, ratio = F.rint(F.col("current_speed") * 10) / 10, F.rint(F.col("ratio") * 1000) / 1000
+    return (
+        named(readings)
+        .where(speed.between(*PLAUSIBLE_KMH) & (speed > 0) & ratio.between(0, 1))
+        .groupBy("location", speed.alias("speed"), ratio.alias("ratio"))
+        .agg(F.count("*").alias("n"))
     )
-    gap = F.col("fast_mean") - F.col("slow_mean")
-    middle = F.when(gap >= _DISTINCT_REGIMES, F.col("slow_mean") + gap / 2).alias("split")
-    best = F.max(F.struct(F.col("balance") * gap**2, middle))["split"]
-    return cuts.groupBy("location").agg(best.alias("split"))
 
 
-def calibrate(readings: DataFrame, min_readings: int = 30) -> DataFrame:
-    """Four limits per place, with its share of HIGH readings under the old and the new ones.
+def _with_flowing(counts: DataFrame, signal: str) -> DataFrame:
+    """Add flowing_speed or flowing_ratio: a high quantile of the place's values."""
+    place = Window.partitionBy("location")
+    reached = F.sum("n").over(place.orderBy(signal)) >= _FLOWING_QUANTILE * F.col("n_readings")
+    name = f"flowing_{signal}"
+    high_values = counts.withColumn(name, F.when(reached, F.col(signal)))
+    return high_values.withColumn(name, F.min(name).over(place))
 
-    The HIGH limit moves towards the divide between a place's jammed and flowing speeds as far as
-    the evidence goes; MEDIUM lies halfway to flowing. Places with few readings keep the defaults.
-    """
-    speed, ratio, n = F.col("current_speed"), F.col("ratio"), F.col("n_readings")
-    moving = speed.between(*PLAUSIBLE_KMH) & (speed > 0)
-    usable = named(readings).where(moving & ratio.between(0, 1))
-    flowing = usable.groupBy("location").agg(
-        F.count("*").alias("n_readings"),
-        F.percentile_approx(speed, _FLOWING_QUANTILE, SKETCH_ACCURACY).alias("flowing_speed"),
-        F.percentile_approx(ratio, _FLOWING_QUANTILE, SKETCH_ACCURACY).alias("flowing_ratio"),
+
+def _with_split(counts: DataFrame) -> DataFrame:
+    """Add the share of the flowing speed that best divides a place's readings, by Otsu's method."""
+    place = Window.partitionBy("location")
+    up_to = place.orderBy("speed")
+    mass = F.col("n") * F.least(F.col("speed") / F.col("flowing_speed"), F.lit(1.0))
+    slow, slow_mass = F.sum("n").over(up_to).cast("double"), F.sum(mass).over(up_to)
+    fast, fast_mass = F.col("n_readings") - slow, F.sum(mass).over(place) - slow_mass
+    cuts = counts.withColumns(
+        {
+            "balance": slow * fast,
+            "slow_mean": slow_mass / slow,
+            "fast_mean": F.try_divide(fast_mass, fast),
+        }
     )
-    flowing = materialize(flowing, "flowing")
+    gap = F.col("fast_mean") - F.col("slow_mean")
+    middle = F.when(gap >= _DISTINCT_REGIMES, F.col("slow_mean") + gap / 2).alias("split")
+    best = F.max(F.struct(F.col("balance") * gap**2, middle)).over(place)
+    return cuts.withColumn("split", best["split"])
 
-    default = THRESHOLDS.high_ratio
+
+def _limits() -> dict[str, Column]:
+    default, n = THRESHOLDS.high_ratio, F.col("n_readings")
     learnt = F.coalesce(clamp(F.col("split"), *_HIGH_SHARES), F.lit(default))
     high = default + (learnt - default) * n / (n + _PRIOR_READINGS)
     shares = {"high": high, "medium": (1 + high) / 2}
@@ -77,23 +76,33 @@ def calibrate(readings: DataFrame, min_readings: int = 30) -> DataFrame:
         level, signal = name.split("_")
         own = shares[level] * F.col(f"flowing_{signal}")
         limits[name] = F.when(F.col("calibrated"), own).otherwise(fixed)
-    places = (
-        flowing.join(_regime_splits(usable, flowing), "location")
-        .withColumn("calibrated", n >= min_readings)
-        .withColumns(limits)
-        .drop("split")
-    )
-    places = materialize(places, "limits")
+    return limits
+
+
+def _high_share(speed_limit: Column | float, ratio_limit: Column | float) -> Column:
+    high = (F.col("speed") < speed_limit) | (F.col("ratio") < ratio_limit)
+    return F.sum(F.col("n") * high.cast("int")) / F.sum("n")
+
 
-    def high_share(speed_limit: Column | float, ratio_limit: Column | float) -> Column:
-        return F.avg(((speed < speed_limit) | (ratio < ratio_limit)).cast("int"))
+def calibrate(readings: DataFrame, min_readings: int = 30) -> DataFrame:
+    """Four limits per place, with its share of HIGH readings under the old and the new ones.
 
-    effects = (
-        salted_join(usable, places, ["location"], spread_by="reading_id")
-        .groupBy("location")
+    The HIGH limit moves towards the divide between a place's jammed and flowing speeds as far as
+    the evidence goes; MEDIUM lies halfway to flowing. Places with few readings keep the defaults.
+    """
+    n_readings = F.sum("n").over(Window.partitionBy("location"))
+    limits = _limits()
+    return (
+        _counted(readings)
+        .withColumn("n_readings", n_readings)
+        .transform(_with_flowing, "ratio")
+        .transform(_with_flowing, "speed")
+        .transform(_with_split)
+        .withColumn("calibrated", F.col("n_readings") >= min_readings)
+        .withColumns(limits)
+        .groupBy("location", "n_readings", "flowing_speed", "flowing_ratio", "calibrated", *limits)
         .agg(
-            high_share(THRESHOLDS.high_speed, THRESHOLDS.high_ratio).alias("high_share_before"),
-            high_share(F.col("high_speed"), F.col("high_ratio")).alias("high_share_after"),
+            _high_share(THRESHOLDS.high_speed, THRESHOLDS.high_ratio).alias("high_share_before"),
+            _high_share(F.col("high_speed"), F.col("high_ratio")).alias("high_share_after"),
         )
     )
-    return places.join(effects, "location")

@@ -15,7 +15,7 @@ from jamgauge.analytics.distributions import typical_speeds
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp, finite
 from jamgauge.models.linear import fit_logistic
-from jamgauge.operators.proximity import POINT, pairs_within
+from jamgauge.operators.proximity import POINT, numbered_points, pairs_within
 from jamgauge.operators.readings import TIME_OF_WEEK, measured, with_time_of_week
 from jamgauge.rules import NEIGHBOUR_METRES, PLAUSIBLE_KMH, STALE_SECONDS, THRESHOLDS
 from jamgauge.sources.scratch import materialize
@@ -59,44 +59,53 @@ def _judged_steps(readings: DataFrame) -> DataFrame:
         with_time_of_week(steps)
         .join(typical.drop("n_readings"), TIME_OF_WEEK, "left")
         .withColumns({"state": state, "loss": clamp(1 - F.try_divide(speed, usual), 0.0, 1.0)})
+        .drop("weekend", "hour_of_day", "ratio")
     )
 
 
-def _with_neighbour_loss(steps: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add to each drop the mean loss of the other places nearby, summed up point by point."""
-    located = steps.where(F.col("loss").isNotNull()).join(locations, "location")
-    per_point = located.groupBy(F.struct(*POINT).alias("b"), "step").agg(
-        F.sum("loss").alias("losses"), F.count("*").alias("places")
-    )
-    points = locations.select(*POINT).distinct()
-    drops = located.where(F.col("state") == "drop").select(
-        "location", "step", F.struct(*POINT).alias("a")
+def _with_spell(steps: DataFrame) -> DataFrame:
+    """Number the runs of a place's quarter hours in the same state."""
+    order = Window.partitionBy("location").orderBy("step")
+    soon = F.col("step") - F.lag("step").over(order) <= STALE_SECONDS // _STEP_SECONDS
+    continues = soon & (F.lag("state").over(order) == F.col("state"))
+    marked = steps.withColumn("spell", ~continues.eqNullSafe(True))
+    return marked.withColumn("spell", F.count_if("spell").over(order))
+
+
+def _abnormal_steps(steps: DataFrame, locations: DataFrame) -> DataFrame:
+    """With each drop, the mean `neighbour_loss` of the other places nearby.
+
+    Losses are summed up point by point first, so places that share one form no pairs.
+    """
+    points = numbered_points(locations, F.count("*").alias("size"))
+    nodes = materialize(locations.join(points, POINT).select("location", "node"), "nodes")
+    near = pairs_within(points, points, NEIGHBOUR_METRES).select("a.node", "b.node")
+    per_point = (
+        steps.where(F.col("loss").isNotNull())
+        .join(nodes, "location")
+        .groupBy(F.col("node").alias("peer"), "step")
+        .agg(F.sum("loss").alias("losses"), F.count("*").alias("places"))
     )
+    abnormal = steps.where(F.col("state") != "normal").join(nodes, "location", "left")
+    drop = F.col("state") == "drop"
     around = (
-        drops.drop("location")
+        abnormal.where(drop)
+        .select("node", "step")
         .distinct()
-        .join(pairs_within(points, points, NEIGHBOUR_METRES), "a")
-        .join(per_point, ["b", "step"])
-        .groupBy("a", "step")
+        .join(near.toDF("node", "peer"), "node")
+        .join(per_point, ["peer", "step"])
+        .groupBy("node", "step")
         .agg(F.sum("losses").alias("losses"), F.sum("places").alias("places"))
     )
-    others = F.try_divide(F.col("losses") - F.col("loss"), F.col("places") - 1)
-    return steps.join(drops.join(around, ["a", "step"]), ["location", "step"], "left").withColumn(
-        "neighbour_loss", F.coalesce(others, F.lit(0.0))
+    others = F.when(drop, F.try_divide(F.col("losses") - F.col("loss"), F.col("places") - 1))
+    return abnormal.join(around, ["node", "step"], "left").withColumn(
+        "neighbour_loss", F.zeroifnull(others)
     )
 
 
-def _spells(steps: DataFrame) -> DataFrame:
-    """Runs of a place's quarter hours in the same abnormal state."""
-    order = Window.partitionBy("location").orderBy("step")
-    continues = (F.lag("state").over(order) == F.col("state")) & (
-        F.col("step") - F.lag("step").over(order) <= STALE_SECONDS // _STEP_SECONDS
-    )
+def _spells(abnormal: DataFrame) -> DataFrame:
     return (
-        steps.withColumn("starts", ~continues.eqNullSafe(True))
-        .withColumn("spell", F.count_if("starts").over(order))
-        .where(F.col("state") != "normal")
-        .groupBy("location", "spell", "state")
+        abnormal.groupBy("location", "spell", "state")
         .agg(
             F.min("event_ts").alias("start_ts"),
             F.max("last_ts").alias("last_ts"),
@@ -118,8 +127,8 @@ def detect(readings: DataFrame, locations: DataFrame, output: str) -> DataFrame:
     Drops also have the `probability` that they are real and their neighbours' mean loss of speed.
     The model is written to `weights` under `output`.
     """
-    steps = materialize(_judged_steps(readings), "steps")
-    spells = materialize(_spells(_with_neighbour_loss(steps, locations)), "spells")
+    steps = materialize(_with_spell(_judged_steps(readings)), "steps")
+    spells = materialize(_spells(_abnormal_steps(steps, locations)), "spells")
     drop, lasted = F.col("state") == "drop", F.col("n_steps") > 1
     stuck = (
         F.col("constant")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +56,7 @@ def fit_regression(examples: DataFrame, features: Sequence[str], label: Column)
     """Ridge regression by the normal equations, which take one pass over the examples."""
     if examples.isEmpty():
         return LinearModel({})
-    return _fitted(LinearRegression(solver="normal", regParam=_RIDGE), examples, features, label)
+    return _fitted(GeneralizedLinearRegression(regParam=_RIDGE), examples, features, label)
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) -> LinearModel:
@@ -64,4 +64,5 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], label: Column) ->
     yes, no = examples.agg(F.count_if(label), F.count_if(~label)).first()
     if not yes or not no:
         return LinearModel({}, math.log((yes + 1) / (no + 1)))
-    return _fitted(LogisticRegression(regParam=_RIDGE, maxIter=50), examples, features, label)
+    estimator = LogisticRegression(regParam=_RIDGE, maxIter=50, tol=1e-4)
+    return _fitted(estimator, examples, features, label)

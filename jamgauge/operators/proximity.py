@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,40 +18,43 @@ _CUBE = ["x", "y", "z"]
 _ROUNDING_MARGIN_METRES = 0.001
 
 
-def _in_space(df: DataFrame, name: str) -> DataFrame:
-    return df.select(F.struct(*df.columns).alias(name), *cartesian(F.col("lat"), F.col("lon")))
+def _in_space(df: DataFrame, name: str, on: Sequence[str]) -> DataFrame:
+    return df.select(F.struct(*df.columns).alias(name), *on, *cartesian(F.col("lat"), F.col("lon")))
 
 
-def _meeting_in_cubes(probes: DataFrame, homes: DataFrame) -> DataFrame:
+def _meeting_in_cubes(probes: DataFrame, homes: DataFrame, cube: list[str]) -> DataFrame:
     """Join on the cube. Crowded cubes are salted and shared among tasks."""
-    crowded = crowded_keys(homes, _CUBE)
+    crowded = crowded_keys(homes, cube)
     if not crowded:
-        return probes.join(homes, _CUBE)
-    spark, key = homes.sparkSession, [*_CUBE, "salt"]
+        return probes.join(homes, cube)
+    spark, key = homes.sparkSession, [*cube, "salt"]
     salts = F.ceil(F.col("key_size") / tuning(spark, ROWS_PER_BUCKET))
-    homes = with_one_salt(with_sizes(homes, _CUBE, crowded), salts, spread_by="b")
-    probes = with_every_salt(with_sizes(probes, _CUBE, crowded), salts)
+    homes = with_one_salt(with_sizes(homes, cube, crowded), salts, spread_by="b")
+    probes = with_every_salt(with_sizes(probes, cube, crowded), salts)
     # Few rows make many pairs here, so Spark must not merge the tasks by the size of their input.
     spread = probes.repartition(tuning(spark, PARALLEL_TASKS), *key)
     return spread.join(homes.hint("shuffle_hash"), key)
 
 
-def pairs_within(left: DataFrame, right: DataFrame, metres: float) -> DataFrame:
+def pairs_within(
+    left: DataFrame, right: DataFrame, metres: float, on: Sequence[str] = ()
+) -> DataFrame:
     """Every row `a` of `left` and `b` of `right` at most this far apart, with distance_m.
 
     Space is cut into cubes twice as wide as the distance, so a row looks into eight at most. A
-    straight line is never longer than the great circle, so no pair is missed.
+    straight line is never longer than the great circle, so no pair is missed. Rows must also be
+    equal in the columns `on`.
     """
     reach = metres + _ROUNDING_MARGIN_METRES
     side = 2 * reach
-    homes = _in_space(right, "b").withColumns({axis: F.floor(F.col(axis) / side) for axis in _CUBE})
-    probes = _in_space(left, "a")
+    probes, homes = _in_space(left, "a", on), _in_space(right, "b", on)
     for axis in _CUBE:
+        homes = homes.withColumn(axis, F.floor(F.col(axis) / side))
         low, high = F.floor((F.col(axis) - reach) / side), F.floor((F.col(axis) + reach) / side)
         probes = probes.withColumn(axis, F.explode(F.sequence(low, high)))
     distance = distance_metres(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
     return (
-        _meeting_in_cubes(probes, homes)
+        _meeting_in_cubes(probes, homes, [*on, *_CUBE])
         .select("a", "b", distance.alias("distance_m"))
         .where(F.col("distance_m") <= metres)
     )

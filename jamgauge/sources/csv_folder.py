@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -40,9 +41,13 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_standard_csv(spark, folder, schemas.MESSAGE, lineSep="\n")
 
 
+def _file_name(escaped: Column) -> Column:
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _lines(text: DataFrame) -> DataFrame:
     return text.select(
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        _file_name(F.col("_metadata.file_name")),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
@@ -53,10 +58,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in a folder; none if the folder is missing.
 
     Large files are read in blocks by several tasks; `block` is the block's position in its file.
+    So that empty files are seen too, each file also has a null line in block -1.
     """
     if not Folder(spark, folder).exists():
         return spark.createDataFrame([], _LINES).limit(0)
-    return _lines(spark.read.text(literal_path(folder)))
+    text = spark.read.text(literal_path(folder))
+    listing = pa.table({"uri": pa.array(text.inputFiles(), pa.string())})
+    name = _file_name(F.substring_index("uri", "/", -1))
+    files = spark.createDataFrame(listing).select(name, F.lit(-1).alias("block"))
+    return _lines(text).unionByName(files, allowMissingColumns=True)
 
 
 def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:

@@ -17,7 +17,7 @@ def upsert(table: Table, key: Sequence[str], changed: DataFrame, batch_id: int)
         return
     with cached(changed):
         unchanged = table.read(table.partitions_of(changed)).join(changed, list(key), "anti")
-        table.replace_partitions(changed.unionByName(unchanged), batch_id)
+        table.replace_partitions(unchanged.unionByName(changed), batch_id)
 
 
 def accumulate(

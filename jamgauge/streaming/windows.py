@@ -15,12 +15,11 @@ from jamgauge.functions import clock, geo
 from jamgauge.functions.congestion import is_high, level_counts
 from jamgauge.functions.numbers import finite, is_finite
 from jamgauge.operators import messages
-from jamgauge.operators.proximity import neighbour_pairs
+from jamgauge.operators.proximity import pairs_within
 from jamgauge.operators.ranking import top_per_group
-from jamgauge.rules import ON_TIME_SECONDS
-from jamgauge.sources.scratch import materialize
+from jamgauge.rules import NEIGHBOUR_METRES, ON_TIME_SECONDS
 from jamgauge.sources.table import Table
-from jamgauge.streaming.base import MAX_DISORDER_SECONDS, StreamJob
+from jamgauge.streaming.base import MAX_DISORDER_SECONDS, StreamJob, cached
 from jamgauge.streaming.merging import accumulate, upsert
 
 WINDOW_SECONDS = 5 * clock.MINUTE
@@ -156,7 +155,8 @@ class WorstLocations(StreamJob):
 class NeighbourJams(StreamJob):
     """Pairs of neighbours that are both HIGH within the same five minutes, once each, in `pairs`.
 
-    Only a place's first HIGH per window is kept, in `jammed`, so repeats never multiply the join.
+    Only a place's first HIGH per window is kept, in `jammed`, and only those are paired, so the
+    work follows the jams and not the repeats or the size of the map.
     """
 
     @property
@@ -164,18 +164,21 @@ class NeighbourJams(StreamJob):
         return self.table("pairs", partition_by="window")
 
     def start(self, raw: DataFrame, locations: DataFrame) -> list[StreamingQuery]:
-        neighbours = materialize(neighbour_pairs(locations).drop("distance_m"), "neighbours")
         readings = _windowed(raw).where(is_high()).select("window", "location", "event_ts")
-        return [self._each_batch(readings, partial(self._apply, neighbours))]
+        return [self._each_batch(readings, partial(self._apply, locations))]
 
-    def _apply(self, neighbours: DataFrame, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, locations: DataFrame, batch: DataFrame, batch_id: int) -> None:
         parts = batch.groupBy("window", "location").agg(F.min("event_ts").alias("first"))
         table = self.table("jammed", partition_by="window")
         jammed = accumulate(table, parts, batch_id, first=F.min)
-        pairs = neighbours.join(jammed.toDF("window", "location_a", "first_a"), "location_a").join(
-            jammed.toDF("window", "location_b", "first_b"), ["window", "location_b"]
-        )
-        self.pairs.replace_partitions(pairs, batch_id)
+        with cached(jammed.join(locations, "location")) as located:
+            pairs = (
+                pairs_within(located, located, NEIGHBOUR_METRES, on=["window"])
+                .where(F.col("a.location") < F.col("b.location"))
+                .select("a.window", "a.location", "b.location", "a.first", "b.first")
+                .toDF("window", "location_a", "location_b", "first_a", "first_b")
+            )
+            self.pairs.replace_partitions(pairs, batch_id)
 
     def result(self) -> DataFrame:
         pairs = self.pairs.read()

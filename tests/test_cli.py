@@ -75,7 +75,8 @@ def test_producer_analyzer_and_dashboard_work_hand_in_hand(spark, run, awkward_d
     dots = Table(spark, f"{tmp_path}/board/map_layer").read()
     assert_rows(dots.select("location", "level"), [("Hub", "HIGH")])
     archived = Table(spark, f"{tmp_path}/archive/readings").read()
-    assert archived.count() == len(stated_rows(awkward_data, "publish_flow_messages"))
+    published = stated_rows(awkward_data, "publish_flow_messages")
+    assert archived.count() == sum(location != "" for location, *_ in published)
 
 
 @pytest.mark.parametrize(
