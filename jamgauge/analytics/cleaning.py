@@ -35,14 +35,21 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     )
 
 
+def _name_counts(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("location").agg(F.count("*").alias("n_readings"))
+
+
 def name_suggestions(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """For each reported name that isn't mapped, the closest mapped name within two edits.
 
     Case and outer spaces are ignored. Of equally close names the first in order is suggested.
     """
+    return _suggestions(_name_counts(readings), locations)
+
+
+def _suggestions(reported: DataFrame, locations: DataFrame) -> DataFrame:
     plain = F.lower(F.trim("location")).alias("text")
-    reported = named(readings).groupBy("location").agg(F.count("*").alias("n_readings"))
-    unmapped = materialize(reported.join(locations, "location", "anti"), "unmapped")
+    unmapped = materialize(named(reported).join(locations, "location", "anti"), "unmapped")
     unmapped = unmapped.select("*", plain)
     mapped = locations.groupBy(plain).agg(F.min("location").alias("suggestion"))
     best = (
@@ -63,8 +70,11 @@ def repaired(readings: DataFrame, locations: DataFrame, max_edits: int = 1) -> D
     aside. Impossible speeds become null. Ratio and vehicles are derived anew where both speeds are
     left, and the level wherever there is a ratio. Repairing the result again changes nothing.
     """
-    renames = name_suggestions(readings, locations).where(F.col("distance") <= max_edits)
-    renames = materialize(renames.drop("distance"), "renames")
+    reported = materialize(_name_counts(readings), "names")
+    close = _suggestions(reported, locations).where(F.col("distance") <= max_edits)
+    # Names that stay are listed too, so that the join knows the busy ones.
+    renames = reported.join(close.select("location", "suggestion"), "location", "left")
+    renames = materialize(renames, "renames")
 
     speed, freeflow = F.col("current_speed"), F.col("freeflow_speed")
     speed = F.when(speed.between(*PLAUSIBLE_KMH), speed)

@@ -1,4 +1,4 @@
-"""Strict, single-pass parsing of JSON objects."""
+"""Strict parsing of JSON objects, in a single pass for every sound document."""
 
 from __future__ import annotations
 
@@ -7,22 +7,24 @@ from pyspark.sql import functions as F
 
 
 def parse_object(text: Column, fields: str, allow_nan: bool) -> Column:
-    """Parse a JSON object with these `fields`; mistyped ones are null.
+    """A struct of these `fields`, mistyped ones null; null unless the text is one JSON object.
 
-    On its own `from_json` reports a mistyped field and a syntax error alike and ignores trailing
-    garbage. So the text is parsed inside an envelope, whose last key is reached only when the
-    syntax is sound.
+    On its own `from_json` ignores trailing garbage, so the text is parsed inside an envelope whose
+    last key must be reached. It also treats a syntax error within a field like a wrong type, so the
+    few documents with a fault are gone over again, for their syntax alone.
     """
-    envelope = F.concat(F.lit('{"object":'), text, F.lit(',"intact":true}'))
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(allow_nan).lower()}
-    return F.from_json(envelope, f"object struct<{fields}>, intact boolean", options)
-
-
-def is_object(parsed: Column) -> Column:
-    """Whether the text given to `parse_object` was exactly one JSON object; never null."""
-    return parsed["intact"].isNotNull() & parsed["object"].isNotNull()
-
-
-def field(parsed: Column, name: str) -> Column:
-    """One field of the result of `parse_object`. It means something only if `is_object`."""
-    return parsed["object"][name]
+    options = {
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": str(allow_nan).lower(),
+        "columnNameOfCorruptRecord": "faulty",
+    }
+
+    def if_sound(parsed: Column) -> Column:
+        syntax = F.from_json(parsed["faulty"], "intact boolean", options)
+        intact = F.when(parsed["faulty"].isNull(), parsed["intact"]).otherwise(syntax["intact"])
+        return F.when(intact & (F.size(parsed["objects"]) == 1), F.get(parsed["objects"], 0))
+
+    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"intact":true}'))
+    schema = f"objects array<struct<{fields}>>, intact boolean, faulty string"
+    # Mapping over an array of one lets `if_sound` look at the result without parsing it again.
+    return F.transform(F.array(F.from_json(envelope, schema, options)), if_sound)[0]

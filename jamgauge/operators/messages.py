@@ -48,20 +48,17 @@ def parse(messages: DataFrame) -> DataFrame:
     one whole JSON object in UTF-8, all are null.
     """
     document = json_text.parse_object(_decoded(F.col("value")), schemas.MESSAGE, allow_nan=True)
-    readable = json_text.is_object(F.col("document"))
-    fields = {name: json_text.field(F.col("document"), name) for name in PARSED_FIELDS}
-    claimed = json_text.field(F.col("document"), "congestion_level")
     reason = (
-        F.when(~readable, "unreadable")
-        .when(F.coalesce(fields["location"], F.lit("")) == "", "no_location")
-        .when(fields["vehicles"].isNull(), "no_vehicles")
-        .when(fields["vehicles"] <= 0, "vehicles_not_positive")
-        .when(fields["ratio"].isNull(), "no_ratio")
+        F.when(F.col("document").isNull(), "unreadable")
+        .when(F.coalesce("document.location", F.lit("")) == "", "no_location")
+        .when(F.col("document.vehicles").isNull(), "no_vehicles")
+        .when(F.col("document.vehicles") <= 0, "vehicles_not_positive")
+        .when(F.col("document.ratio").isNull(), "no_ratio")
     )
     return evaluated_once(messages, document=document).select(
         *messages.columns,
-        *[F.when(readable, field).alias(name) for name, field in fields.items()],
-        F.when(readable, claimed).alias("sent_level"),
+        *[f"document.{name}" for name in PARSED_FIELDS],
+        F.col("document.congestion_level").alias("sent_level"),
         reason.alias("reason"),
     )
 

@@ -23,11 +23,11 @@ def _confidence(given: Column) -> Column:
 
 def parse(responses: DataFrame) -> DataFrame:
     """Replace `body` by an `outcome` and, where that is 'ok', both speeds and the confidence."""
-    segment = json_text.field(F.col("body"), "flowSegmentData")
+    segment = F.col("body.flowSegmentData")
     outcome = (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(~json_text.is_object(F.col("body")), "bad_body")
+        .when(F.col("body").isNull(), "bad_body")
         .when(segment["currentSpeed"].isNull() | segment["freeFlowSpeed"].isNull(), "no_speeds")
         .otherwise("ok")
     )

@@ -47,6 +47,10 @@ class Table:
     def exists(self) -> bool:
         return self._current()["number"] > 0
 
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether this streaming batch is already applied, so that writing it would do nothing."""
+        return self._current()["batch_id"] == batch_id
+
     def partitions(self) -> list[str]:
         """The values of the partition column, as text."""
         return sorted({_partition_of(folder) for folder in self._current()["folders"]})

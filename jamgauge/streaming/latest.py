@@ -38,7 +38,10 @@ class LatestState(StreamJob):
     def _apply(self, compact_every: int, changed: DataFrame, batch_id: int) -> None:
         changes = self.table("changes")
         numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if (batch_id + 1) % compact_every:
+        if changes.has_batch(batch_id):
+            # Spark commits the state of a replayed batch only if all of its rows are computed.
+            changed.write.format("noop").mode("append").save()
+        elif (batch_id + 1) % compact_every:
             changes.append(numbered, batch_id)
         else:
             changes.replace(_last_changes(changes.plus(numbered)), batch_id)

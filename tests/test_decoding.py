@@ -63,6 +63,7 @@ def test_messages_parse_as_with_a_strict_json_parser(spark):
     values = [message("A", MONDAY, **{name: v}) for name in schemas.MEASURES for v in odd]
     values += [message(name, MONDAY) for name in (7, False, [1, "a"], "NaN", '"ratio":"NaN"', "橋")]
     values += [b"{'location': 'A'}", b'{"Location": "A"}', b'{"location": "A"} {}', b"null"]
+    values += [b'{"ratio": 1}, {}', b'{"ratio": 1}, "b": 2', b'{"location": "A\t, "ratio": 1}']
     nested = message("A", MONDAY, ratio=math.nan, debug={"location": "B", "tries": [{"ratio": 2}]})
     values += [text.encode() for text in damaged(nested.decode(), 3000)]
     assert_rows(

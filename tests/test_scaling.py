@@ -30,7 +30,9 @@ def operators(plan_text, name):
 
 @pytest.mark.parametrize("name", ["parse_messages", "classified_readings", "level_disagreement"])
 def test_documents_are_parsed_once(spark, small_data, name):
-    assert plan(spark, small_data, name).count("from_json") == 1
+    """Apart from that, only a document with a fault is read again, for its syntax."""
+    first_fields = re.findall(r"from_json\(StructField\((\w+)", plan(spark, small_data, name))
+    assert first_fields == ["objects", "intact"]
 
 
 @pytest.mark.parametrize(

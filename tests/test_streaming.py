@@ -224,7 +224,8 @@ def test_the_whole_chain_over_restarts(spark, tmp_path, output, awkward_data):
     )
     assert_as_stated(result, awkward_data, "flow_to_map")
     rows = csv_folder.read_written_csv(spark, str(output / "csv")).collect()
-    assert len(rows) == len(stated_rows(awkward_data, "publish_flow_messages"))
+    published = stated_rows(awkward_data, "publish_flow_messages")
+    assert len(rows) == sum(location != "" for location, *_ in published)
 
 
 @pytest.mark.parametrize(
