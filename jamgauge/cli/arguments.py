@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 from dataclasses import asdict
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamgauge import schemas
 from jamgauge.jobs.history import as_readings
@@ -49,6 +50,7 @@ OPTIONS = {
         metavar="KEY=VALUE",
         help="option of Spark's streaming source, such as startingOffsets=earliest",
     ),
+    "since": dict(type=datetime.fromisoformat, help="use only readings from this day or time on"),
     "days": dict(nargs="+", type=date.fromisoformat, default=[], help="replace only these days"),
     "keep-hours": dict(type=int, default=48, help="how many hours of readings stay"),
     "tick-seconds": dict(type=int, default=TICK_SECONDS, help="distance between trend points"),
@@ -89,18 +91,21 @@ class Run:
             return inputs.stream_table(self.spark, address, "topic_messages", **options)
         return open_topic(address).stream(self.spark, **options)
 
-    def csv_lines(self) -> DataFrame:
-        return csv_folder.read_lines(self.spark, self.args.csv)
+    def csv_files(self, with_empty: bool = False) -> DataFrame:
+        return csv_folder.read_files(self.spark, self.args.csv, with_empty)
 
     def csv_stream(self) -> DataFrame:
-        return csv_folder.stream_lines(self.spark, self.args.csv, **self._source_options())
+        return csv_folder.stream_files(self.spark, self.args.csv, **self._source_options())
 
     def readings(self) -> DataFrame:
         path = self._path("readings")
         table = Table(self.spark, path)
         if table.exists():
-            return as_readings(table.read())
-        return inputs.read_table(self.spark, path, "readings")
+            readings = as_readings(table.read())
+        else:
+            readings = inputs.read_table(self.spark, path, "readings")
+        since = getattr(self.args, "since", None)
+        return readings.where(F.col("event_ts") >= since.isoformat()) if since else readings
 
     def locations(self) -> DataFrame:
         path = self._path("locations")

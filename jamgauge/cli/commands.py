@@ -86,7 +86,7 @@ def analyze(run: Run) -> None:
 @command("csv", "locations", "output", *TREND)
 def dashboard(run: Run) -> None:
     """Refresh the dashboard's tables once from a whole CSV folder."""
-    dashboard_job.refresh(run.csv_lines(), run.locations(), run.args.output, trend=run.trend())
+    dashboard_job.refresh(run.csv_files(), run.locations(), run.args.output, trend=run.trend())
 
 
 @command("csv", "output", *STREAM, *TREND, optional=["locations"])
@@ -121,7 +121,7 @@ def compact(run: Run) -> None:
 @command("csv", optional=["output"])
 def audit(run: Run) -> None:
     """Report on every file of a CSV folder."""
-    run.deliver(feeds.csv_file_audit(split_files(run.csv_lines())))
+    run.deliver(feeds.csv_file_audit(split_files(run.csv_files(with_empty=True))))
 
 
 @command("readings", "csv", "output")
@@ -129,7 +129,7 @@ def merge(run: Run) -> None:
     """Upsert a CSV folder into a keyed history, which the first run starts from the readings."""
     table = history.KeyedHistory(run.spark, run.args.output)
     table.load(run.readings())
-    table.merge(run.csv_lines())
+    table.merge(run.csv_files())
 
 
 @command("readings", "output")
@@ -174,7 +174,7 @@ def freeflow(run: Run) -> None:
     derived.version_freeflow_speeds(run.readings(), run.args.output)
 
 
-@command("readings", "topic")
+@command("readings", "topic", "since")
 def replay(run: Run) -> None:
     """Publish the history as messages."""
     derived.replay(run.readings(), open_topic(run.args.topic))
@@ -186,7 +186,7 @@ def trend(run: Run) -> None:
     run.deliver(run.trend().of_history(run.readings()))
 
 
-@command("readings", "output", optional=["locations"], names=_ALL_MODELS)
+@command("readings", "output", "since", optional=["locations"], names=_ALL_MODELS)
 def train(run: Run) -> None:
     """Fit a model and save it together with its report and its table `predictions`."""
     name, output = run.args.name, run.args.output
@@ -199,13 +199,13 @@ def train(run: Run) -> None:
     Table(run.spark, f"{output}/predictions").replace(predictions)
 
 
-@command("readings", "model", optional=["output"], names=_NEXT_HOUR_MODELS)
+@command("readings", "model", "since", optional=["output"], names=_NEXT_HOUR_MODELS)
 def predict(run: Run) -> None:
     """Apply a saved model to recent readings, for the hour after each hour in them."""
     run.deliver(_NEXT_HOUR_MODELS[run.args.name](run.spark, run.args.model).predict(run.readings()))
 
 
-@command("readings", optional=["output"])
+@command("readings", "since", optional=["output"])
 def calibrate(run: Run) -> None:
     """Learn speed and ratio limits for each place."""
     run.deliver(calibration.calibrate(run.readings()))

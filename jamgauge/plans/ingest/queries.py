@@ -71,7 +71,7 @@ def stream_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "analyzer")
     analyzer = Analyzer(spark, folder, f"{folder}/csv")
     await_all(analyzer.start(stream(spark, data_dir, "topic_messages")))
-    return split_files(csv_folder.read_lines(spark, analyzer.csv_path)).readings().select(*FIELDS)
+    return split_files(csv_folder.read_files(spark, analyzer.csv_path)).readings().select(*FIELDS)
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:

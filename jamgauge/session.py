@@ -13,11 +13,13 @@ PARALLEL_TASKS = "spark.jamgauge.parallelTasks"
 ROWS_PER_SLICE = "spark.jamgauge.rowsPerSlice"
 ROWS_PER_BUCKET = "spark.jamgauge.rowsPerBucket"
 EDGES_PER_BLOCK = "spark.jamgauge.edgesPerBlock"
+WHOLE_FILE_BYTES = "spark.jamgauge.wholeFileBytes"
 
 _TUNING_DEFAULTS = {
     ROWS_PER_SLICE: 10_000,
     ROWS_PER_BUCKET: 200,
     EDGES_PER_BLOCK: 500_000,
+    WHOLE_FILE_BYTES: 8 * 2**20,
 }
 
 _SESSION_DEFAULTS = {

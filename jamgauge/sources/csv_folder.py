@@ -1,17 +1,22 @@
-"""Folders of CSV readings: the analyzer's sink, and any folder as lines for the tolerant loader."""
+"""Folders of CSV readings: the analyzer's sink, and any folder as text for the tolerant loader."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from jamgauge import schemas
+from jamgauge.session import WHOLE_FILE_BYTES, tuning
 from jamgauge.sources.filesystem import Folder, literal_path
 from jamgauge.sources.inputs import ANY_FILE_AGE
 
-_LINES = "file_name string, modified_at timestamp_ntz, block bigint, line string"
+_TEXTS = "file_name string, modified_at timestamp_ntz, content string, block bigint"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # Standard CSV. Spark's defaults would escape quotes with a backslash and trim the text.
 _DIALECT = {
@@ -41,36 +46,40 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_standard_csv(spark, folder, schemas.MESSAGE, lineSep="\n")
 
 
-def _file_name(escaped: Column) -> Column:
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B"))).alias("file_name")
-
-
-def _lines(text: DataFrame) -> DataFrame:
-    return text.select(
-        _file_name(F.col("_metadata.file_name")),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+def _texts(spark: SparkSession, read_text: Callable[..., DataFrame]) -> DataFrame:
+    """Spark checks the sizes against its listing, so each scan opens only its own files."""
+    small = F.col("_metadata.file_size") <= tuning(spark, WHOLE_FILE_BYTES)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    # Spark drops a byte order mark only when it reads by lines.
+    unmarked = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    files, lines = read_text(wholetext=True).where(small), read_text(wholetext=False).where(~small)
+    return (
+        files.select(name, modified_at, unmarked, F.lit(None))
+        .union(lines.select(name, modified_at, "value", "_metadata.file_block_start"))
+        .toDF("file_name", "modified_at", "content", "block")
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in a folder; none if the folder is missing.
+def read_files(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
+    """The text of every file in a folder; none if the folder is missing.
 
-    Large files are read in blocks by several tasks; `block` is the block's position in its file.
-    So that empty files are seen too, each file also has a null line in block -1.
+    A small file is one row with its whole `content`. A large one is read by several tasks and has a
+    row per line, with the position of the line's `block` in the file. Spark skips files of zero
+    bytes; asking for them takes a second listing.
     """
     if not Folder(spark, folder).exists():
-        return spark.createDataFrame([], _LINES).limit(0)
-    text = spark.read.text(literal_path(folder))
-    listing = pa.table({"uri": pa.array(text.inputFiles(), pa.string())})
-    name = _file_name(F.substring_index("uri", "/", -1))
-    files = spark.createDataFrame(listing).select(name, F.lit(-1).alias("block"))
-    return _lines(text).unionByName(files, allowMissingColumns=True)
+        return spark.createDataFrame([], _TEXTS).limit(0)
+    texts = _texts(spark, partial(spark.read.text, literal_path(folder)))
+    names = Folder(spark, folder).empty_files() if with_empty else []
+    if not names:
+        return texts
+    empty = spark.createDataFrame(pa.table({"file_name": names})).withColumn("content", F.lit(""))
+    return texts.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """As `read_lines`, for each file once, when it appears. A missing folder is created."""
+def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
+    """As `read_files`, for each file once, when it appears. A missing folder is created."""
     Folder(spark, folder).create()
     reader = spark.readStream.options(**ANY_FILE_AGE | options)
-    return _lines(reader.text(literal_path(folder)))
+    return _texts(spark, partial(reader.text, literal_path(folder)))

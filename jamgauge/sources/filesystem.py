@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,11 @@ def file_size(spark: SparkSession, path: str) -> int | None:
     return system.getFileStatus(file).getLen() if system.isFile(file) else None
 
 
+def _visible_names(statuses: Iterable) -> list[str]:
+    names = (status.getPath().getName() for status in statuses)
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 class Folder:
     """A folder that may not exist yet. Names are relative to it.
 
@@ -58,8 +64,12 @@ class Folder:
         """The sorted entries that Spark doesn't treat as hidden; none if the folder is missing."""
         if not self._fs.exists(self._at(subfolder)):
             return []
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._at(subfolder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return _visible_names(self._fs.listStatus(self._at(subfolder)))
+
+    def empty_files(self) -> list[str]:
+        """The names of the files of zero bytes that aren't hidden."""
+        empty = (s for s in self._fs.listStatus(self._at()) if s.getLen() == 0 and s.isFile())
+        return _visible_names(empty)
 
     def last_match(self, pattern: str) -> str | None:
         """The file name of the last entry in order that matches a glob pattern."""

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,7 @@ from jamgauge.sources.filesystem import Folder, literal_path
 
 # The folder that this process has made, by the checkpoint folder in which it lies.
 _own_folders: dict[str, str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -28,12 +32,30 @@ def _checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage, for data that lives as long as the application."""
+def _application_folder(spark: SparkSession) -> str:
     root = _checkpoint_root(spark)
     if root not in _own_folders:
         _own_folders[root] = Folder(spark, root).temporary_subfolder("jamgauge-")
-    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
+    return _own_folders[root]
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path on shared storage, for data that lives at most as long as the application."""
+    parent = _short_lived_folder.get() or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """What this thread puts in scratch folders within the block is removed at its end."""
+    folder = Folder(spark, _application_folder(spark))
+    name = folder.new_name("batch-")
+    token = _short_lived_folder.set(f"{folder.path}/{name}")
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove_if_own(name)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

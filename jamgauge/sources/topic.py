@@ -88,6 +88,8 @@ class FolderTopic:
         return messages.select("value").writeStream.format("text").option("path", self.path)
 
     def publish(self, messages: DataFrame) -> None:
+        if Folder(messages.sparkSession, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"{self.path} belongs to a stream, whose readers ignore other files")
         messages.select("value").write.mode("append").text(self.path)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,9 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jamgauge.functions import clock
 from jamgauge.sources.filesystem import literal_path
+from jamgauge.sources.scratch import short_lived_scratch
 from jamgauge.sources.table import Table
 
 _log = logging.getLogger(__name__)
+_starting = threading.Lock()
 
 # How far a source may deliver messages out of arrival order, as when one partition lags behind.
 MAX_DISORDER_SECONDS = 6 * clock.HOUR
@@ -101,14 +104,19 @@ class StreamJob(ABC):
     def _start(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with _stream_defaults(self.spark):
+        with _starting, _stream_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def _each_batch(
         self, stream: DataFrame, apply: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `apply`, which must tolerate a replay."""
-        return self._start(stream.writeStream.outputMode("update").foreachBatch(apply))
+
+        def apply_tidily(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                apply(batch, batch_id)
+
+        return self._start(stream.writeStream.outputMode("update").foreachBatch(apply_tidily))
 
     def _append_files(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append to a Parquet folder through Spark's exactly-once file sink."""

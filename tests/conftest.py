@@ -18,6 +18,7 @@ _FINELY_DIVIDED = {
     session.ROWS_PER_SLICE: 3,
     session.ROWS_PER_BUCKET: 2,
     session.EDGES_PER_BLOCK: 60,
+    session.WHOLE_FILE_BYTES: 400,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.shuffle.partitions": 3,

@@ -2,6 +2,7 @@
 
 import re
 import shlex
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -89,6 +90,13 @@ def test_a_written_history_can_be_read_by_other_commands(spark, run, tmp_path, l
     assert not Table(spark, f"{tmp_path}/clean").read().isEmpty()
 
 
+def test_a_replay_can_start_at_a_time(run, tmp_path):
+    run("replay --readings {readings} --topic {out} --since 2025-03-09T23:00", tmp_path)
+    times = [row[-1] for row in awkward()["readings"] if row[-1]]
+    published = sum(file.read_bytes().count(b"\n") for file in tmp_path.glob("part-*"))
+    assert published == sum(time >= datetime(2025, 3, 9, 23) for time in times)
+
+
 def test_a_trained_model_predicts(run, tmp_path, capsys):
     run("train speed --readings {readings} --output {out}", tmp_path)
     run("show --table {out}/report", tmp_path)

@@ -2,23 +2,25 @@
 
 import pytest
 
-from jamgauge import schemas
+from jamgauge import schemas, session
 from jamgauge.analytics.feeds import csv_file_audit
 from jamgauge.operators.csv_records import split_files
 from jamgauge.sources import csv_folder
-from tests.comparing import assert_as_stated, assert_rows
+from tests.comparing import assert_as_stated, assert_rows, plan_of
 from tests.sample_data import HEADER, INF, MONDAY, awkward, write_files
 
 
-@pytest.fixture(params=["table", "folder"])
-def files(request, spark, tmp_path):
-    """Loads {name: content} in both forms that the loader takes."""
+@pytest.fixture(params=["table", "folder", "table in blocks", "folder in blocks"])
+def files(request, spark, tmp_path, configure):
+    """Loads {name: content} in both forms that the loader takes, as small and as large files."""
+    if request.param.endswith("blocks"):
+        configure({session.WHOLE_FILE_BYTES: 1, session.ROWS_PER_SLICE: 2})
 
     def load(contents):
         rows = [(name, MONDAY, content) for name, content in contents.items()]
-        if request.param == "table":
+        if request.param.startswith("table"):
             return split_files(spark.createDataFrame(rows, schemas.CSV_FILES))
-        return split_files(csv_folder.read_lines(spark, write_files(tmp_path, rows)))
+        return split_files(csv_folder.read_files(spark, write_files(tmp_path, rows)))
 
     return load
 
@@ -72,15 +74,26 @@ def test_fields_are_unquoted_and_typed(files):
 
 def test_a_missing_or_empty_folder_is_no_data(spark, tmp_path):
     for folder in (tmp_path, tmp_path / "missing"):
-        readings = split_files(csv_folder.read_lines(spark, str(folder))).readings()
+        readings = split_files(csv_folder.read_files(spark, str(folder))).readings()
         assert readings.collect() == []
         assert readings.columns[3:] == list(schemas.FIELDS)
 
 
 def test_files_read_in_many_blocks_load_the_same(spark, configure, awkward_data, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0})
-    lines = csv_folder.read_lines(spark, write_files(tmp_path, awkward()["csv_files"]))
+    configure({session.WHOLE_FILE_BYTES: 10})
+    folder = write_files(tmp_path, awkward()["csv_files"])
+    lines = csv_folder.read_files(spark, folder, with_empty=True)
     assert lines.where("block > 0").count() > 0
     csv = split_files(lines)
     assert_as_stated(csv.readings().drop("modified_at"), awkward_data, "load_csv_folder")
     assert_as_stated(csv_file_audit(csv), awkward_data, "audit_csv_files")
+
+
+@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
+def test_a_folder_is_loaded_without_shuffling_lines(spark, configure, tmp_path, whole_file_bytes):
+    configure({session.WHOLE_FILE_BYTES: whole_file_bytes})
+    (tmp_path / "marked.csv").write_text("location,vehicles\nA,1\n", encoding="utf-8-sig")
+    readings = split_files(csv_folder.read_files(spark, str(tmp_path))).readings()
+    assert "hashpartitioning" not in plan_of(readings)
+    assert_rows(readings.select("record_no", "location", "vehicles"), [(1, "A", 1.0)])

@@ -35,7 +35,7 @@ def refresh(spark, tmp_path):
     def run(files, **options):
         if files:
             write_files(tmp_path / "csv", [(name, None, text) for name, text in files.items()])
-        lines = csv_folder.read_lines(spark, str(tmp_path / "csv"))
+        lines = csv_folder.read_files(spark, str(tmp_path / "csv"))
         return dashboard.refresh(lines, locations, str(tmp_path), **options)
 
     return run

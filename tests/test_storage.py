@@ -98,6 +98,20 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in file
 
 
+def test_short_lived_scratch_is_gone_after_its_block(spark):
+    lasting = scratch.materialize(spark.range(3), "lasting")
+    with scratch.short_lived_scratch(spark):
+        folder = Folder(spark, scratch.scratch_folder(spark, "passing"))
+        folder.create()
+    assert not folder.exists() and lasting.count() == 3
+
+
+def test_a_batch_is_not_published_where_readers_would_miss_it(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        FolderTopic(str(tmp_path)).publish(spark.sql("SELECT '{}' AS value"))
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

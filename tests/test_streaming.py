@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jamgauge import session
 from jamgauge.plans.live.queries import approx_delivery_lag
 from jamgauge.sources import csv_folder
 from jamgauge.sources.filesystem import Folder
@@ -235,12 +236,15 @@ def test_the_whole_chain_over_restarts(spark, tmp_path, output, awkward_data):
         (csv_intake.CsvArchive, "compact_csv_archive"),
     ],
 )
-def test_csv_jobs_read_each_real_file_once(spark, tmp_path, output, awkward_data, job, name):
+def test_csv_jobs_read_each_real_file_once(
+    spark, configure, tmp_path, output, awkward_data, job, name
+):
+    configure({session.WHOLE_FILE_BYTES: 400})
     for files in thirds(awkward()["csv_files"]):
         folder = write_files(tmp_path / "csv", files)
-        job(spark, str(output)).run(csv_folder.stream_lines(spark, folder))
+        job(spark, str(output)).run(csv_folder.stream_files(spark, folder))
         forget_last_commit(output)
-        result = job(spark, str(output)).run(csv_folder.stream_lines(spark, folder))
+        result = job(spark, str(output)).run(csv_folder.stream_files(spark, folder))
         assert all((tmp_path / "csv" / n).read_bytes() == text.encode() for n, _, text in files)
         write_files(tmp_path / "csv", [(n, time, "Read again,1") for n, time, _ in files])
     assert_as_stated(result, awkward_data, name)
