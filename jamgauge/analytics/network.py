@@ -6,6 +6,8 @@ answers from it, so they never multiply the edges.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ _HALF_HOUR = 30 * clock.MINUTE
 _KMH_PER_METRE_PER_SECOND = 3.6
 
 
-def _links(points: DataFrame) -> DataFrame:
+def _links(points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
     """Each pair of neighbouring points once, as node, peer and the node's position."""
     return (
-        pairs_within(points, points, NEIGHBOUR_METRES)
+        pairs_within(points, points, NEIGHBOUR_METRES, on)
         .select("a.node", F.col("b.node").alias("peer"), "a.lat", "a.lon")
         .where(F.col("node") < F.col("peer"))
     )
@@ -59,52 +61,33 @@ def congested_areas(readings: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def jam_events(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Jams traced through space and time, from cells: half hours in which a place was HIGH.
-
-    Cells are linked to those of neighbours at the same time and to the same place's next one.
-    """
-    half_hours = (
+def _jammed_cells(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each half hour `time` in which a mapped place was HIGH, and whether the next one was too."""
+    following = F.lead("time").over(Window.partitionBy("location").orderBy("time"))
+    return (
         readings.where(is_high() & F.col("event_ts").isNotNull())
         .select("location", clock.slot("event_ts", _HALF_HOUR).alias("time"))
         .distinct()
+        .withColumn("goes_on", following.eqNullSafe(F.col("time") + 1))
+        .join(locations, "location")
     )
-    following = F.lead("time").over(Window.partitionBy("location").orderBy("time"))
-    cells = materialize(
-        half_hours.withColumn("goes_on", following.eqNullSafe(F.col("time") + 1)).join(
-            locations, "location"
-        ),
-        "cells",
-    )
-    at = [*POINT, "time"]
-    nodes = cells.groupBy(*at).agg(F.bool_or("goes_on").alias("goes_on"))
-    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-
-    points = locations.select(*POINT).distinct()
-    near = (
-        pairs_within(points, points, NEIGHBOUR_METRES)
-        .where(F.col("a") < F.col("b"))
-        .select("a.lat", "a.lon", F.col("b.lat").alias("to_lat"), F.col("b.lon").alias("to_lon"))
-    )
-    onward = nodes.where("goes_on").withColumns(
-        {"to_lat": F.col("lat"), "to_lon": F.col("lon"), "time": F.col("time") + 1}
-    )
-    peers = nodes.select(*at, "node").toDF("to_lat", "to_lon", "time", "peer")
-    edges = (
-        nodes.join(near, POINT)
-        .unionByName(onward)
-        .join(peers, ["to_lat", "to_lon", "time"])
-        .select("node", "peer", *POINT)
-    )
-    traced = cells.join(_with_component(nodes, edges), at).select("component", "time", "location")
-    traced = materialize(traced, "traced-cells")
 
-    extents = traced.groupBy("component").agg(
+
+def _links_in_space_and_time(nodes: DataFrame) -> DataFrame:
+    """From a point's half hour to that of its neighbours, and to its next if a jam goes on."""
+    before = nodes.select(*POINT, F.col("time") - 1, "node").toDF(*POINT, "time", "peer")
+    onward = nodes.where("goes_on").join(before, [*POINT, "time"])
+    return _links(nodes, on=["time"]).unionByName(onward.select("node", "peer", *POINT))
+
+
+def _events(cells: DataFrame) -> DataFrame:
+    """Sum up the cells of each `component`."""
+    extents = cells.groupBy("component").agg(
         F.min(F.struct("time", "location"))["location"].alias("origin"),
         F.count_distinct("location").alias("n_locations"),
     )
     courses = (
-        traced.groupBy("component", "time")
+        cells.groupBy("component", "time")
         .count()
         .groupBy("component")
         .agg(
@@ -119,6 +102,18 @@ def jam_events(readings: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def jam_events(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Jams traced through space and time, from cells: half hours in which a place was HIGH.
+
+    Cells are linked to those of neighbours at the same time and to the same place's next one.
+    """
+    cells, at = materialize(_jammed_cells(readings, locations), "cells"), [*POINT, "time"]
+    nodes = numbered_points(cells, F.bool_or("goes_on").alias("goes_on"), per=["time"])
+    members = _with_component(nodes, _links_in_space_and_time(nodes))
+    traced = cells.join(members, at).select("component", "time", "location")
+    return _events(materialize(traced, "traced-cells"))
+
+
 def filled_ratios(readings: DataFrame, locations: DataFrame) -> DataFrame:
     """A ratio for every mapped place: observed, or else the mean of its neighbours' ratios.
 

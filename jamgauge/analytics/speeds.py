@@ -96,25 +96,19 @@ def rolling_mean(readings: DataFrame, seconds: int = clock.HOUR) -> DataFrame:
     )
 
 
-def sudden_slowdowns(readings: DataFrame, within_seconds: int = 30 * clock.MINUTE) -> DataFrame:
-    """Readings at which the speed halves, with the time it is back at three quarters.
+def _band(speed: Column) -> Column:
+    return F.floor(F.log(speed) / math.log(_SPEED_BAND_FACTOR))
 
-    The recovery may be any time later, yet needs no join of slowdowns with all later readings.
-    Target speeds are put in narrow bands. Before a place can slow down again within a band it must
-    have recovered, so a rise in speed has to be compared only with the latest slowdown in each of
-    the bands that it passes through.
-    """
+
+def _banded_changes(readings: DataFrame, within_seconds: int) -> DataFrame:
+    """Each `slowdown` in the band of its target speed, and each rise in all bands it touches."""
     speed, before = F.col("speed"), F.col("previous.speed")
     lowest_target = _RECOVERED_SHARE * _SLOWDOWN_FROM_KMH
-
-    def band(value: Column) -> Column:
-        return F.floor(F.log(value) / math.log(_SPEED_BAND_FACTOR))
-
     slows = (before >= _SLOWDOWN_FROM_KMH) & (speed <= _SLOWED_SHARE * before)
     slows &= clock.at_most_apart("previous.event_ts", "event_ts", within_seconds)
     rises = (speed > before) & (speed >= lowest_target)
-    bands = F.when(slows, F.array(band(_RECOVERED_SHARE * before))).when(
-        rises, F.sequence(band(F.greatest(before, F.lit(lowest_target))), band(speed))
+    bands = F.when(slows, F.array(_band(_RECOVERED_SHARE * before))).when(
+        rises, F.sequence(_band(F.greatest(before, F.lit(lowest_target))), _band(speed))
     )
     slowdown = F.struct(
         "event_ts",
@@ -131,11 +125,20 @@ def sudden_slowdowns(readings: DataFrame, within_seconds: int = 30 * clock.MINUT
         .select("*", F.when(slows, slowdown).alias("slowdown"), F.explode(bands).alias("band"))
         .drop("previous", "reading_id")
     )
-    if is_sliced(changes):
-        changes = materialize(changes, "speed-changes")
-    latest = Running("max", "slowdown")
+    return materialize(changes, "speed-changes") if is_sliced(changes) else changes
+
+
+def sudden_slowdowns(readings: DataFrame, within_seconds: int = 30 * clock.MINUTE) -> DataFrame:
+    """Readings at which the speed halves, with the time it is back at three quarters.
+
+    The recovery may be any time later, yet needs no join of slowdowns with all later readings.
+    Target speeds are put in narrow bands. Before a place can slow down again within a band it must
+    have recovered, so a rise in speed has to be compared only with the latest slowdown in each of
+    the bands that it passes through.
+    """
+    changes, latest = _banded_changes(readings, within_seconds), Running("max", "slowdown")
     matched = running(changes, ["location", "band"], ["event_ts"], latest=latest)
-    recovered = speed >= _RECOVERED_SHARE * F.col("latest.previous_speed")
+    recovered = F.col("speed") >= _RECOVERED_SHARE * F.col("latest.previous_speed")
     return (
         matched.where(F.col("latest").isNotNull())
         .groupBy("location", "latest")

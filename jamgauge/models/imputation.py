@@ -56,6 +56,24 @@ def _at_offset(value: Column, hours: int) -> Column:
     return F.coalesce(F.max(value).over(by_time.rangeBetween(seconds, seconds)), F.lit(0.0))
 
 
+def _featured_grid(cells: DataFrame) -> DataFrame:
+    """The expected grid with each `known` cell's `deviation`, and what other cells say about it."""
+    deviation = F.col("deviation")
+    surprise = deviation - F.col("same_kind_of_day")
+    return (
+        with_time_of_week(_expected_grid(cells), "hour_start")
+        .join(cells, ["location", "hour_start"], "left")
+        .fillna(False, ["held_out"])
+        .withColumn(
+            "deviation",
+            clamp(F.col("known") - F.col("expected"), -_LARGEST_DEVIATION, _LARGEST_DEVIATION),
+        )
+        .withColumn("same_kind_of_day", _mean_of_others(deviation, "hour_of_day", "weekend"))
+        .withColumn("any_day", _mean_of_others(deviation, "hour_of_day"))
+        .withColumns({"before": _at_offset(surprise, -1), "after": _at_offset(surprise, 1)})
+    )
+
+
 def impute(readings: DataFrame, output: str) -> DataFrame:
     """An estimate for every place and hour, tested on a fixed tenth of the observed cells.
 
@@ -73,21 +91,7 @@ def impute(readings: DataFrame, output: str) -> DataFrame:
         "known", F.when(~F.col("held_out"), F.col("observed_speed"))
     )
 
-    deviation = F.col("deviation")
-    surprise = deviation - F.col("same_kind_of_day")
-    grid = (
-        with_time_of_week(_expected_grid(cells), "hour_start")
-        .join(cells, ["location", "hour_start"], "left")
-        .fillna(False, ["held_out"])
-        .withColumn(
-            "deviation",
-            clamp(F.col("known") - F.col("expected"), -_LARGEST_DEVIATION, _LARGEST_DEVIATION),
-        )
-        .withColumn("same_kind_of_day", _mean_of_others(deviation, "hour_of_day", "weekend"))
-        .withColumn("any_day", _mean_of_others(deviation, "hour_of_day"))
-        .withColumns({"before": _at_offset(surprise, -1), "after": _at_offset(surprise, 1)})
-    )
-    grid = materialize(grid, "grid")
+    grid, deviation = materialize(_featured_grid(cells), "grid"), F.col("deviation")
     inputs = ["same_kind_of_day", "any_day", "before", "after"]
     model = fit_regression(grid.where(deviation.isNotNull()), inputs, deviation)
     model.save(spark, f"{output}/weights")

@@ -8,7 +8,7 @@ the neighbours are doing. That probability decides the drops that were seen only
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamgauge.analytics.distributions import typical_speeds
@@ -31,10 +31,30 @@ _STUCK_STEPS = 6
 _AT_START = ("loss", "confidence", "neighbour_loss")
 
 
+def _typical(readings: DataFrame) -> DataFrame:
+    """typical_speed per place and time of week, and the lowest of that and the adjoining hours."""
+    around = Window.partitionBy("location", "weekend").orderBy("hour_of_day").rangeBetween(-1, 1)
+    speeds = typical_speeds(readings, min_readings=3).drop("n_readings")
+    return materialize(speeds.withColumn("lowest", F.min("typical_speed").over(around)), "typical")
+
+
+def _state() -> Column:
+    """A step is a 'drop' if it is far slower than usual, or jammed far from any rush hour."""
+    speed, usual = F.col("speed"), F.col("typical_speed")
+    jammed = F.col("ratio") < THRESHOLDS.high_ratio
+    off_peak = F.col("lowest") >= THRESHOLDS.medium_ratio * F.col("freeflow")
+    unusual = (speed <= _DROP_SHARE * usual) | (jammed & off_peak)
+    return (
+        F.when(speed.isNull(), "impossible")
+        .when(unusual & (usual - speed >= _SMALLEST_DROP_KMH), "drop")
+        .when(usual.isNotNull() & jammed & ~off_peak.eqNullSafe(True), "usual_jam")
+        .otherwise("normal")
+    )
+
+
 def _judged_steps(readings: DataFrame) -> DataFrame:
     """Per place and quarter hour: the speed, its `loss` against the typical one, and a `state`."""
     plausible = F.col("current_speed").between(*PLAUSIBLE_KMH)
-    typical = materialize(typical_speeds(readings.where(plausible), min_readings=3), "typical")
     confidence = F.avg(clamp(finite("confidence"), 0.0, 1.0))
     steps = (
         measured(readings)
@@ -45,21 +65,16 @@ def _judged_steps(readings: DataFrame) -> DataFrame:
             F.count("*").alias("n_readings"),
             F.avg(F.when(plausible, F.col("current_speed"))).alias("speed"),
             F.avg(finite("ratio")).alias("ratio"),
+            F.avg(finite("freeflow_speed")).alias("freeflow"),
             F.coalesce(confidence, F.lit(1.0)).alias("confidence"),
         )
     )
-    speed, usual = F.col("speed"), F.col("typical_speed")
-    state = (
-        F.when(speed.isNull(), "impossible")
-        .when((speed <= _DROP_SHARE * usual) & (usual - speed >= _SMALLEST_DROP_KMH), "drop")
-        .when(usual.isNotNull() & (F.col("ratio") < THRESHOLDS.high_ratio), "usual_jam")
-        .otherwise("normal")
-    )
+    loss = clamp(1 - F.try_divide("speed", "typical_speed"), 0.0, 1.0)
     return (
         with_time_of_week(steps)
-        .join(typical.drop("n_readings"), TIME_OF_WEEK, "left")
-        .withColumns({"state": state, "loss": clamp(1 - F.try_divide(speed, usual), 0.0, 1.0)})
-        .drop("weekend", "hour_of_day", "ratio")
+        .join(_typical(readings.where(plausible)), TIME_OF_WEEK, "left")
+        .withColumns({"state": _state(), "loss": loss})
+        .drop("weekend", "hour_of_day", "ratio", "freeflow", "lowest")
     )
 
 

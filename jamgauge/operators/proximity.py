@@ -73,10 +73,10 @@ def neighbour_pairs(locations: DataFrame, metres: float = NEIGHBOUR_METRES) -> D
     )
 
 
-def numbered_points(places: DataFrame, *summaries: Column) -> DataFrame:
-    """One row per distinct point, with a unique `node` number and summaries of its places.
+def numbered_points(places: DataFrame, *summaries: Column, per: Sequence[str] = ()) -> DataFrame:
+    """One row per point and value of `per`, with a unique `node` and summaries of its places.
 
     Graph jobs link points instead of places, so that many places on one point don't form a clique.
     """
-    points = places.groupBy(*POINT).agg(*summaries)
+    points = places.groupBy(*POINT, *per).agg(*summaries)
     return materialize(points.withColumn("node", F.monotonically_increasing_id()), "points")

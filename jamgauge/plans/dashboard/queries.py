@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jamgauge.analytics.figure_history import key_figure_history
 from jamgauge.jobs.dashboard import refresh
 from jamgauge.operators import dashboard, snapshot
-from jamgauge.operators.trend import Trend, key_figure_history
+from jamgauge.operators.trend import Trend
 from jamgauge.sources.inputs import load, stream
 from jamgauge.sources.scratch import materialize, scratch_folder
 from jamgauge.streaming.csv_intake import LiveDashboard

@@ -1,5 +1,7 @@
 """Held-out accuracy of the models, and that no prediction sees what it must not."""
 
+import itertools
+import math
 import random
 from collections import defaultdict
 from datetime import timedelta
@@ -16,7 +18,7 @@ from jamgauge.sources.inputs import load
 from jamgauge.sources.table import Table
 from tests.comparing import assert_rows, rows_of, sql_rows
 from tests.pooling import started_for_each_test
-from tests.sample_data import MONDAY, reading, write_tables
+from tests.sample_data import INF, MONDAY, NAN, awkward, reading, write_tables
 
 HOURLY_SPEEDS = f"""
     SELECT location, date_trunc('hour', event_ts) AS hour, avg(current_speed) AS outcome
@@ -25,6 +27,14 @@ HOURLY_JAMS = f"""
     SELECT location, date_trunc('hour', event_ts) AS hour,
         bool_or(congestion_level = 'HIGH') AS outcome
     FROM ({catalog.statement("graded_readings")}) GROUP BY ALL"""
+# Rows that every model must pass over.
+UNUSABLE = [
+    reading(-1, None, MONDAY, speed=1.0, ratio=0.0),
+    reading(-2, "", MONDAY, speed=1.0, ratio=0.0),
+    reading(-3, "Road 1", None, speed=1.0, ratio=0.0),
+    reading(-4, "Road 1", MONDAY, speed=NAN, ratio=NAN),
+    reading(-5, "Road 1", MONDAY, speed=INF, ratio=None),
+]
 TEST_DAY_STEPS = """
     FROM hours AS now JOIN hours AS before
         ON before.location = now.location AND before.hour = now.hour - INTERVAL 1 HOUR
@@ -187,6 +197,21 @@ def test_day_types_are_tight_and_their_centres_are_written(spark, readings, medi
     assert np.allclose([row.centre for row in written], centres)
 
 
+def test_planted_day_types_are_found(spark, tmp_path):
+    rng = random.Random(11)
+    peaks = (None, 3, 8, 13, 17)
+    rows = [reading(0, "Seen once", MONDAY), reading(0, "Road 1", MONDAY - timedelta(1), ratio=0.0)]
+    for place, hour in itertools.product(range(30), range(24)):
+        ratio = (0.2 if hour == peaks[place % 5] else 0.95) + rng.uniform(0, 0.02)
+        rows.append(reading(0, f"Road {place}", MONDAY + timedelta(hours=hour), ratio=ratio))
+    stored = spark.createDataFrame(rows + UNUSABLE, schemas.READINGS)
+    members = defaultdict(set)
+    for location, _, cluster, distance in rows_of(day_types.cluster_places(stored, str(tmp_path))):
+        assert distance < 0.1
+        members[cluster].add(int(location.removeprefix("Road ")))
+    assert sorted(members.values(), key=min) == [set(range(first, 30, 5)) for first in range(5)]
+
+
 def test_planted_incidents_are_told_from_rush_hours_and_faults(spark, tmp_path):
     rng = random.Random(9)
     places, days, steps_per_day = range(30), range(5), 96
@@ -210,7 +235,7 @@ def test_planted_incidents_are_told_from_rush_hours_and_faults(spark, tmp_path):
             rows.append(reading(len(rows), f"Road {place}", time, speed=speed, ratio=speed / 50))
     locations = [(f"Road {place}", place * 0.007, 0.0) for place in places]
     found = incidents.detect(
-        spark.createDataFrame(rows, schemas.READINGS),
+        spark.createDataFrame(rows + rows[::7] + UNUSABLE, schemas.READINGS),
         spark.createDataFrame(locations, schemas.LOCATIONS),
         str(tmp_path),
     ).collect()
@@ -233,3 +258,30 @@ def test_calibration_frees_slow_lanes_and_catches_fast_roads(spark):
         [("Lane", True, 1.0, 0.2), ("Motorway", True, 0.0, 0.2), ("New", False, 0.2, 0.2)],
     )
     assert limits.where("high_speed >= medium_speed OR high_ratio >= medium_ratio").isEmpty()
+
+
+def limits_by_trying_every_cut(speeds, ratios):
+    n = len(speeds)
+    flowing = [sorted(values)[math.ceil(0.85 * n) - 1] for values in (speeds, ratios)]
+    shares = np.minimum(np.array(speeds) / flowing[0], 1)
+    cuts = [(shares[shares <= cut], shares[shares > cut]) for cut in np.unique(shares)[:-1]]
+    split = 0.6
+    if cuts:
+        slow, fast = max(cuts, key=lambda cut: -sum(part.var() * len(part) for part in cut))
+        if fast.mean() - slow.mean() >= 0.2:
+            split = float(np.clip((slow.mean() + fast.mean()) / 2, 0.45, 0.8))
+    high = (split * n + 0.6 * 100) / (n + 100)
+    own = [share * value for share in (high, (1 + high) / 2) for value in flowing]
+    return (n, *flowing, n >= 30, *(own if n >= 30 else [12.0, 0.6, 20.0, 0.8]))
+
+
+def test_calibration_matches_brute_force(spark, awkward_data):
+    usable = defaultdict(list)
+    for _, location, _, _, speed, _, ratio, _, _ in awkward()["readings"]:
+        if location and None not in (speed, ratio) and 0 < speed <= 200 and 0 <= ratio <= 1:
+            usable[location].append((speed, ratio))
+    limits = calibration.calibrate(load(spark, awkward_data, "readings"))
+    assert_rows(
+        limits.drop("high_share_before", "high_share_after"),
+        [(name, *limits_by_trying_every_cut(*zip(*pairs))) for name, pairs in usable.items()],
+    )
