@@ -34,7 +34,7 @@ def _links(points: DataFrame, on: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    joined = nodes.join(graph.components(edges), "node", "left")
+    joined = nodes.join(graph.components(materialize(edges, "edges")), "node", "left")
     return joined.withColumn("component", F.coalesce("component", "node"))
 
 

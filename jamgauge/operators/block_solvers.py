@@ -82,8 +82,8 @@ def balanced_means(block: Block) -> np.ndarray:
     return solution
 
 
-def _blocks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
-    """Regroup batches sorted by `node` into blocks of about `rows` that divide no node."""
+def _blocks(batches: Iterable[pd.DataFrame], rows: int, unit: str) -> Iterator[pd.DataFrame]:
+    """Regroup batches sorted by a column into blocks of about `rows` that divide no such unit."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
@@ -91,9 +91,9 @@ def _blocks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
         if size <= rows:
             continue
         edges = pd.concat(pending, ignore_index=True)
-        while len(edges) > rows and edges["node"].iat[rows - 1] != edges["node"].iat[-1]:
-            nodes = edges["node"].to_numpy()
-            cut = rows + int(np.argmax(nodes[rows:] != nodes[rows - 1]))
+        while len(edges) > rows and edges[unit].iat[rows - 1] != edges[unit].iat[-1]:
+            units = edges[unit].to_numpy()
+            cut = rows + int(np.argmax(units[rows:] != units[rows - 1]))
             yield edges.iloc[:cut]
             edges = edges.iloc[cut:]
         pending, size = [edges], len(edges)
@@ -102,10 +102,14 @@ def _blocks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame
 
 
 def solve_blocks(
-    batches: Iterable[pd.DataFrame], solver: Callable[[Block], np.ndarray], rows: int, slack: float
+    batches: Iterable[pd.DataFrame],
+    solver: Callable[[Block], np.ndarray],
+    rows: int,
+    unit: str,
+    slack: float,
 ) -> Iterator[pd.DataFrame]:
     """Each node's new value, and whether it moved in a block that depends on other blocks."""
-    for edges in _blocks(batches, rows):
+    for edges in _blocks(batches, rows, unit):
         codes, ids = pd.factorize(np.concatenate([edges["node"], edges["peer"]]))
         node, peer = np.split(codes, 2)
         values = np.zeros(len(ids))
@@ -128,7 +132,7 @@ def label_blocks(batches: Iterable[pd.DataFrame], rows: int, seed: int) -> Itera
 
     The choice is pseudo-random but the same in all blocks, so overlapping parts tend to agree.
     """
-    for edges in _blocks(batches, rows):
+    for edges in _blocks(batches, rows, "node"):
         ends = np.concatenate([edges["node"], edges["peer"]])
         _, first, codes = np.unique(
             pd.util.hash_array(ends + seed), return_index=True, return_inverse=True

@@ -1,14 +1,17 @@
 """Fixed points on road graphs, in few passes over the data.
 
 Passing messages one hop per Spark job takes as many jobs as the longest road has places. Road
-graphs are local, so here Spark sorts the edges into compact areas, each task settles blocks of a
-bounded size on their own, and passes only carry results across the borders between blocks. There is
-no limit on the number of passes, and each is written to the shared checkpoint folder.
+graphs are local, so here Spark divides the edges into blocks of a bounded size that tasks settle on
+their own. A town that fits a block is done in one pass. Larger ones are cut into compact areas, and
+passes carry results across the borders. There is no limit on the number of passes, and each is
+written to the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -23,63 +26,91 @@ from jamgauge.sources.scratch import Generations, materialize
 
 cloudpickle.register_pickle_by_value(block_solvers)
 
+Solver = Callable[[block_solvers.Block], np.ndarray]
+
+_log = logging.getLogger(__name__)
+
 _BAND_DEGREES = 0.5
 _GOLDEN_RATIO = 0.6180339887498949
 _SETTLED = 1e-11
 
 
-def _by_area(edges: DataFrame, attempt: int) -> DataFrame:
-    """Sort edges along bands of the map that turn and shift, so that borders keep moving."""
-    across, along = ("lon", "lat") if attempt % 2 else ("lat", "lon")
-    band = F.floor(F.col(across) / _BAND_DEGREES + attempt * _GOLDEN_RATIO)
-    order = [band, along, across, "node"]
-    return edges.repartitionByRange(*order).sortWithinPartitions(*order).drop("lat", "lon")
+def _block_rows(edges: DataFrame) -> int:
+    return tuning(edges.sparkSession, EDGES_PER_BLOCK)
 
 
-def _block_rows(edges: DataFrame, attempt: int) -> int:
-    """Between half and all of the block size, so that borders also move along a straight road."""
-    most = tuning(edges.sparkSession, EDGES_PER_BLOCK)
-    return max(1, round(most * (1 - attempt * _GOLDEN_RATIO % 1 / 2)))
+def _by_area(edges: DataFrame, n_edges: int, attempt: int) -> DataFrame:
+    """Give each task a compact area with somewhat less than a block of edges.
 
+    The areas lie along bands of the map. From pass to pass the bands turn and shift and the areas
+    change size, so what was cut by a border before is soon solved in one piece.
+    """
+    drift, blocks = attempt * _GOLDEN_RATIO % 1, n_edges / _block_rows(edges)
+    areas = 1 if blocks <= 1 else math.ceil(blocks / (0.9 - 0.45 * drift))
+    across, along = ("lon", "lat") if attempt % 2 else ("lat", "lon")
+    order = [F.floor(F.col(across) / _BAND_DEGREES + drift), along, across, "node"]
+    in_areas = edges.repartitionByRange(areas, *order)
+    return in_areas.sortWithinPartitions(*order).drop("lat", "lon")
 
-def settle(
-    edges: DataFrame, solver: Callable[[block_solvers.Block], np.ndarray], start: float
-) -> DataFrame:
-    """node and value at the fixed point of one of the equations in `block_solvers`.
 
-    `edges` has node, peer and weight, and the node's base, scale, lat and lon. Every node has an
-    edge from itself, with weight 0 if the equation has none.
-    """
-    edges = materialize(edges, "edges")
-    generations = Generations(edges.sparkSession, "values")
+def _solved(edges: DataFrame, solver: Solver, unit: str) -> DataFrame:
+    """One pass over edges that have their peer's `value`, in blocks that divide no `unit`."""
+    rows = _block_rows(edges)
+    solve = partial(block_solvers.solve_blocks, solver=solver, rows=rows, unit=unit, slack=_SETTLED)
+    return edges.mapInPandas(solve, "node bigint, value double, moved boolean, cut boolean")
+
+
+def _settled_in_passes(edges: DataFrame, solver: Solver, start: float) -> DataFrame:
+    generations, n_edges = Generations(edges.sparkSession, "values"), edges.count()
     known = edges.withColumn("value", F.lit(start))
     for attempt in itertools.count():
-        rows = _block_rows(edges, attempt)
-        solved = _by_area(known, attempt).mapInPandas(
-            partial(block_solvers.solve_blocks, solver=solver, rows=rows, slack=_SETTLED),
-            "node bigint, value double, moved boolean, cut boolean",
-        )
-        progress = Observation()
+        solved, progress = _solved(_by_area(known, n_edges, attempt), solver, "node"), Observation()
         unsettled = (F.count_if("moved") > 0) & (F.count_if("cut") > 0)
         observed = solved.observe(progress, unsettled.alias("unsettled"))
         values = generations.advance(observed.select("node", "value"))
         if not progress.get["unsettled"]:
             return values
+        _log.info("pass %d over %d edges has not settled them yet", attempt + 1, n_edges)
         known = edges.join(values.withColumnRenamed("node", "peer"), "peer")
 
 
+def _with_small_components(edges: DataFrame) -> DataFrame:
+    """Add each edge's connected `component` if that fits a block, and null otherwise."""
+    nodes = materialize(edges.groupBy("node").count().join(components(edges), "node"), "degrees")
+    sizes = nodes.groupBy("component").agg(F.sum("count").alias("n_edges"))
+    small = nodes.join(sizes.where(F.col("n_edges") <= _block_rows(edges)), "component", "semi")
+    return edges.join(small.drop("count"), "node", "left")
+
+
+def settle(edges: DataFrame, solver: Solver, start: float) -> DataFrame:
+    """node and value at the fixed point of one of the equations in `block_solvers`.
+
+    `edges` has node, peer and weight, and the node's base, scale, lat and lon. Every node has an
+    edge from itself, with weight 0 if the equation has none.
+    """
+    edges = materialize(edges, "edges")
+    if edges.count() <= _block_rows(edges):
+        return _settled_in_passes(edges, solver, start)
+    edges = materialize(_with_small_components(edges), "edges")
+    fits = F.col("component").isNotNull()
+    whole = edges.where(fits).withColumn("value", F.lit(start))
+    whole = whole.repartition("component").sortWithinPartitions("component", "node")
+    at_once = materialize(_solved(whole, solver, "component").select("node", "value"), "values")
+    return at_once.union(_settled_in_passes(edges.where(~fits).drop("component"), solver, start))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node and component, which is one of its nodes, for every node that has an edge.
 
-    `edges` has node, peer and the node's lat and lon. Each pass shrinks the connected parts of all
-    blocks to single nodes. Parts that share a node form the next, smaller graph, so the number of
-    passes is logarithmic even if blocks are tiny.
+    `edges` has node, peer and the node's lat and lon, and is read several times. Each pass shrinks
+    the connected parts of all blocks to single nodes. Parts that share a node form the next,
+    smaller graph, so the number of passes is logarithmic even if blocks are tiny.
     """
-    blocks = _by_area(edges, 0)
+    blocks = _by_area(edges, edges.count(), 0)
     both_ways = F.stack(F.lit(2), "label", "component", "component", "label")
     levels = []
     for attempt in itertools.count():
-        label = partial(block_solvers.label_blocks, rows=_block_rows(edges, attempt), seed=attempt)
+        label = partial(block_solvers.label_blocks, rows=_block_rows(edges), seed=attempt)
         parts = materialize(blocks.mapInPandas(label, "node bigint, label bigint"), "parts")
         chosen = parts.groupBy("node").agg(
             F.min("label").alias("component"), F.count("*").alias("n")

@@ -22,20 +22,23 @@ HALF_HOUR = timedelta(minutes=30)
 
 @pytest.fixture(scope="module")
 def road_data(tmp_path_factory):
-    """A long road with one clear end, and beside it a town that is hardly observed."""
+    """A long road with one clear end, a hardly observed town beside it, and remote villages."""
     rng = random.Random(5)
     road = [(f"Road {n}", 10 + n * 0.006, 20.0) for n in range(60)]
     corners = itertools.product(range(6), repeat=2)
     town = [(f"Town {x} {y}", 10 + y * 0.008, 20.008 + x * 0.008) for x, y in corners]
+    villages = [(f"Village {n}", 30 + n // 6 + n * 0.006, 40.0) for n in range(60)]
     rows = []
-    for name, _, _ in road + town[::9]:
+    for name, _, _ in road + town[::9] + villages[::3] + villages[1::3]:
         for step in range(24):
             level = rng.choice(["HIGH", "MEDIUM"]) if step < 23 else "HIGH"
             time = MONDAY + timedelta(minutes=20 * step + rng.randrange(10))
             values = dict(level=level, speed=rng.uniform(5, 60), ratio=rng.random())
             rows.append(reading(len(rows), name, time, **values))
-    rows.append(reading(len(rows), "Road 59", MONDAY + timedelta(days=1)))
-    return write_tables(tmp_path_factory.mktemp("road"), readings=rows, locations=road + town)
+    for name in ("Road 59", "Village 0"):
+        rows.append(reading(len(rows), name, MONDAY + timedelta(days=1)))
+    places = road + town + villages
+    return write_tables(tmp_path_factory.mktemp("road"), readings=rows, locations=places)
 
 
 @pytest.fixture(scope="module")
