@@ -53,7 +53,7 @@ def _suggestions(reported: DataFrame, locations: DataFrame) -> DataFrame:
     unmapped = unmapped.select("*", plain)
     mapped = locations.groupBy(plain).agg(F.min("location").alias("suggestion"))
     best = (
-        spelling.close_pairs(unmapped.select("text").distinct(), mapped.select("text"))
+        spelling.closest_pairs(unmapped.select("text").distinct(), mapped.select("text"))
         .join(mapped.withColumnRenamed("text", "known"), "known")
         .groupBy(F.col("unknown").alias("text"))
         .agg(F.min(F.struct("distance", "suggestion")).alias("best"))

@@ -1,88 +1,100 @@
-"""All pairs of texts within two edits of each other, without comparing every text with every other.
+"""The known texts closest to a misspelt one, without comparing every text with every other.
 
 A known text is cut into eight segments. Two edits touch at most two of them, so the other six
 appear unchanged in the misspelling, and they serve as a join key. Where many known texts share such
-a key, it is refined by what remains of the two open segments after deleting up to two characters.
+a key, it is refined by what remains of the open segments after deleting up to two characters. The
+search for a single edit works alike.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamgauge.session import ROWS_PER_BUCKET, tuning
+from jamgauge.session import PARALLEL_TASKS, ROWS_PER_BUCKET, tuning
+from jamgauge.sources.scratch import materialize
 
-MAX_EDITS = 2
 _SEGMENTS = 8
-_OPEN_SEGMENTS = list(itertools.combinations(range(_SEGMENTS), 2))
-# By how many characters two edits can lengthen or shorten the two open segments.
-_GROWTHS = [
-    (first, second)
-    for first, second in itertools.product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
-    if abs(first) + abs(second) <= MAX_EDITS
-]
 
 
-def _each(pairs: list[tuple[int, int]], *names: str) -> Column:
-    return F.expr(f"inline(array({', '.join(f'struct{pair}' for pair in pairs)}))").alias(*names)
+def _each(choices: Iterable[tuple[int, ...]]) -> Column:
+    arrays = (f"array({', '.join(map(str, choice))})" for choice in choices)
+    return F.expr(f"explode(array({', '.join(arrays)}))")
 
 
-def _segment_keys(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+def _growths(edits: int) -> list[tuple[int, ...]]:
+    """By how many characters so many edits can lengthen or shorten each of the open segments."""
+    choices = itertools.product(range(-edits, edits + 1), repeat=edits)
+    return [growth for growth in choices if sum(map(abs, growth)) <= edits]
+
+
+def _segment_keys(texts: DataFrame, edits: int, growths: list[tuple[int, ...]]) -> DataFrame:
     """For each choice of open segments, the `key` of the closed ones and the `open` text."""
-    text = F.col("text")
-    length = F.length(text) - F.col("growth_a") - F.col("growth_b")
+    text, opened, growth = F.col("text"), F.col("opened"), F.col("growth")
 
     def boundary(segment: Column) -> Column:
         return F.floor(segment * F.col("length") / _SEGMENTS).cast("int")
 
-    cuts = [
-        F.lit(0),
-        boundary(F.col("open_a")),
-        boundary(F.col("open_a") + 1) + F.col("growth_a"),
-        boundary(F.col("open_b")) + F.col("growth_a"),
-        boundary(F.col("open_b") + 1) + F.col("growth_a") + F.col("growth_b"),
-        F.length(text),
-    ]
+    cuts, grown, possible = [F.lit(0)], F.lit(0), F.col("length") >= 0
+    for edit in range(edits):
+        start = boundary(opened[edit]) + grown
+        grown += growth[edit]
+        end = boundary(opened[edit] + 1) + grown
+        cuts += [start, end]
+        possible &= start <= end
+    cuts.append(F.length(text))
     parts = [text.substr(start + 1, end - start) for start, end in itertools.pairwise(cuts)]
+    # A text gives hundreds of keys, so the tasks must not be sized by the texts.
     return (
-        texts.select("text", _each(growths, "growth_a", "growth_b"))
-        .withColumn("length", length)
-        .select("*", _each(_OPEN_SEGMENTS, "open_a", "open_b"))
-        .where((F.col("length") >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+        texts.repartition(tuning(texts.sparkSession, PARALLEL_TASKS))
+        .withColumn("growth", _each(growths))
+        .withColumn("length", F.length(text) - grown)
+        .withColumn("opened", _each(itertools.combinations(range(_SEGMENTS), edits)))
+        .where(possible)
         .select(
             "text",
-            F.xxhash64("length", "open_a", "open_b", *parts[0::2]).alias("key"),
+            F.xxhash64("length", opened, *parts[0::2]).alias("key"),
             F.concat(*parts[1::2]).alias("open"),
         )
     )
 
 
-def _refined(keys: DataFrame, crowded: DataFrame, name: str) -> DataFrame:
+def _refined(keys: DataFrame, crowded: DataFrame, edits: int, name: str) -> DataFrame:
     rest, gap = F.col("open"), F.col("gap")
-    keys = keys.join(crowded, "key", "left").withColumn(
-        "open", F.when(F.col("count").isNotNull(), rest).otherwise("")
+    keys = keys.join(crowded, "key", "left").withColumns(
+        {"open": F.when(F.col("count").isNotNull(), rest).otherwise(""), "gap": F.lit(0)}
     )
-    for _ in range(MAX_EDITS):
+    for _ in range(edits):
         # A gap just past the end deletes nothing.
-        keys = keys.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(rest)))).withColumn(
-            "open", F.concat(F.left(rest, gap), F.substr(rest, gap + 2))
-        )
+        keys = keys.withColumn("gap", F.explode(F.sequence(gap, F.length(rest))))
+        keys = keys.withColumn("open", F.concat(F.left(rest, gap), F.substr(rest, gap + 2)))
     return keys.select(F.col("text").alias(name), F.xxhash64("key", rest).alias("key"))
 
 
-def close_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """unknown, known and their edit `distance`, from two frames of distinct `text`."""
-    index = _segment_keys(known, [(0, 0)])
+def close_pairs(unknown: DataFrame, known: DataFrame, edits: int = 2) -> DataFrame:
+    """unknown, known and `distance` of all pairs within so many edits, from distinct `text`s."""
+    index = _segment_keys(known, edits, [(0,) * edits])
     crowded = index.groupBy("key").count()
     crowded = crowded.where(F.col("count") > tuning(known.sparkSession, ROWS_PER_BUCKET))
-    probes = _refined(_segment_keys(unknown, _GROWTHS), crowded, "unknown")
+    probes = _refined(_segment_keys(unknown, edits, _growths(edits)), crowded, edits, "unknown")
     # The planner doesn't see how far the keys multiply, so it must not pick a side to broadcast.
     return (
-        probes.join(_refined(index, crowded, "known").hint("merge"), "key")
+        probes.join(_refined(index, crowded, edits, "known").hint("merge"), "key")
         .select("unknown", "known")
         .distinct()
-        .withColumn("distance", F.levenshtein("unknown", "known", MAX_EDITS))
+        .withColumn("distance", F.levenshtein("unknown", "known", edits))
         .where(F.col("distance") >= 0)
     )
+
+
+def closest_pairs(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """As `close_pairs`, but two edits are tried only for texts with nothing within one.
+
+    Among numbered names each has thousands of others within two edits, and only dozens within one.
+    """
+    near = materialize(close_pairs(unknown, known, edits=1), "near-names")
+    unmatched = unknown.join(near.withColumnRenamed("unknown", "text"), "text", "anti")
+    return near.union(close_pairs(unmatched, known, edits=2))

@@ -8,6 +8,7 @@ then lists the subfolders that make up the table. A table has one writer at a ti
 from __future__ import annotations
 
 import json
+import logging
 from collections import deque
 from collections.abc import Callable, Iterable
 
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from jamgauge.sources.filesystem import Folder, literal_path
 
+_log = logging.getLogger(__name__)
+
 # How many of its own versions a long-running writer leaves for readers that are still at work.
 VERSIONS_KEPT = 60
 
@@ -127,6 +130,7 @@ class Table:
             "folders": survivors(current["folders"], written) + written,
         }
         self._folder.create_text(self._file_of(version), json.dumps(version))
+        _log.info("wrote version %d of %s", version["number"], self._folder.path)
         self._own_versions.append(version)
         if len(self._own_versions) > VERSIONS_KEPT:
             self._retire(self._own_versions.popleft())

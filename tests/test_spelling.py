@@ -26,7 +26,8 @@ def misspelt(rng, text):
 
 
 @pytest.mark.parametrize("rows_per_bucket", [1, 1000])
-def test_finds_exactly_the_close_pairs(spark, configure, rows_per_bucket):
+@pytest.mark.parametrize("edits", [1, 2])
+def test_finds_exactly_the_close_pairs(spark, configure, rows_per_bucket, edits):
     configure({ROWS_PER_BUCKET: rows_per_bucket})
     rng = random.Random(6)
     known = {"".join(rng.choices(LETTERS, k=rng.randrange(26))) for _ in range(150)}
@@ -36,7 +37,14 @@ def test_finds_exactly_the_close_pairs(spark, configure, rows_per_bucket):
         (a, b, distance)
         for a in unknown
         for b in known
-        if abs(len(a) - len(b)) <= 2 and (distance := edit_distance(a, b)) <= 2
+        if abs(len(a) - len(b)) <= edits and (distance := edit_distance(a, b)) <= edits
     ]
     frames = [spark.createDataFrame(list(zip(texts)), "text string") for texts in (unknown, known)]
-    assert_rows(spelling.close_pairs(*frames), expected)
+    assert_rows(spelling.close_pairs(*frames, edits), expected)
+
+
+def test_two_edits_are_tried_only_without_a_closer_match(spark):
+    unknown = spark.createDataFrame([("rood 1",), ("raod 2",), ("lane",)], "text string")
+    known = spark.createDataFrame([("road 1",), ("road 2",)], "text string")
+    expected = [("rood 1", "road 1", 1), ("raod 2", "road 2", 2)]
+    assert_rows(spelling.closest_pairs(unknown, known), expected)
