@@ -6,7 +6,7 @@ the changes are summed up over time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
@@ -47,8 +47,7 @@ def _contributions(vehicles: Column, level: Column, speed: Column) -> dict[str,
 def _changes(readings: DataFrame, tick_seconds: int) -> DataFrame:
     """Per `tick`, by how much its readings changed each of the network's totals.
 
-    A busy place is first reduced to the few readings per tick that count, so what one task sorts
-    is bounded by the length of the history and not by the number of readings.
+    A busy place is first reduced to the few readings per tick that count, and those are sliced.
     """
     tracked, order = ("vehicles", "level", "speed"), snapshot.STORED_ORDER
     usable = dated(displayable(readings)).select(
@@ -63,11 +62,8 @@ def _changes(readings: DataFrame, tick_seconds: int) -> DataFrame:
         sliced(usable, ["location"], clock.day_position("event_ts")),
         lambda busy: snapshot.candidates(busy, order, tracked, keys=["tick", "location"]),
     )
-    in_order = Window.partitionBy("location").orderBy(*order)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    updates = updates.withColumns(
-        {f"old_{name}": F.last(name, ignorenulls=True).over(earlier) for name in tracked}
-    )
+    earlier = {f"old_{name}": Running("last", name, "before") for name in tracked}
+    updates = running(updates, ["location"], order, **earlier)
     old = _contributions(*[F.col(f"old_{name}") for name in tracked])
     new = _contributions(*[F.coalesce(name, f"old_{name}") for name in tracked])
     return updates.groupBy("tick").agg(*[F.sum(new[n] - old[n]).alias(n) for n in new])

@@ -14,6 +14,7 @@ How a series is sliced never changes a result.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -57,7 +58,9 @@ def reduced_where_busy(series: DataFrame, reduce: Callable[[DataFrame], DataFram
     if not is_sliced(series):
         return series
     busy = F.col("slice").isNotNull()
-    return series.where(~busy).unionByName(reduce(series.where(busy)))
+    # The constant lets Spark skip this scan wherever only the busy keys are wanted.
+    ordinary = series.where(~busy).withColumn("slice", F.lit(None).cast("bigint"))
+    return ordinary.unionByName(reduce(series.where(busy)))
 
 
 def steps(series: DataFrame, keys: Sequence[str], order: str, where: Column) -> DataFrame:
@@ -157,9 +160,12 @@ def runs(
 
 
 class Running(NamedTuple):
-    """An aggregate of a column over the key's rows before, up to or after each row, or all."""
+    """An aggregate of a column over the key's rows before, up to or after each row, or all.
 
-    aggregate: Literal["sum", "min", "max"]
+    'last' is the last value that isn't null. It goes with the rows 'before' or 'through'.
+    """
+
+    aggregate: Literal["sum", "min", "max", "last"]
     column: str
     rows: Literal["before", "through", "after", "all"] = "through"
 
@@ -169,7 +175,12 @@ def _add(a: Column, b: Column) -> Column:
 
 
 # How to aggregate rows, and how to combine two partial results of which either may be null.
-_AGGREGATES = {"sum": (F.sum, _add), "min": (F.min, F.least), "max": (F.max, F.greatest)}
+_AGGREGATES = {
+    "sum": (F.sum, _add),
+    "min": (F.min, F.least),
+    "max": (F.max, F.greatest),
+    "last": (partial(F.last, ignorenulls=True), lambda earlier, later: F.coalesce(later, earlier)),
+}
 
 
 def _frame(keys: Sequence[str], order: Sequence[str], rows: str) -> WindowSpec:
@@ -180,13 +191,19 @@ def _frame(keys: Sequence[str], order: Sequence[str], rows: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, end)
 
 
-def _carried(series: DataFrame, keys: Sequence[str], wanted: Mapping[str, Running]) -> DataFrame:
+def _carried(
+    series: DataFrame, keys: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+) -> DataFrame:
     """Per slice, the struct `carried` with what the key's other slices add to each aggregate."""
     totals, carried = [], []
     for name, (kind, column, rows) in wanted.items():
         aggregate, _ = _AGGREGATES[kind]
         other_slices = _frame(keys, ["slice"], "before" if rows == "through" else rows)
-        totals.append(aggregate(column).alias(name))
+        if kind == "last":
+            total = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*order)))
+        else:
+            total = aggregate(column)
+        totals.append(total.alias(name))
         carried.append(aggregate(name).over(other_slices).alias(name))
     return (
         series.where(F.col("slice").isNotNull())
@@ -214,7 +231,7 @@ def running(
         return series.withColumns(within)
     return (
         series.withColumns(within)
-        .join(_carried(series, keys, wanted), [*keys, "slice"], "left")
+        .join(_carried(series, keys, order, wanted), [*keys, "slice"], "left")
         .withColumns(combined)
         .drop("carried")
     )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from jamgauge.session import side_by_side
 from jamgauge.sources import scratch, table
 from jamgauge.sources.filesystem import Folder
 from jamgauge.sources.table import Table
@@ -47,6 +48,13 @@ def test_a_failed_write_changes_nothing(spark, frame, tmp_path):
     assert_rows(stored.read(), [("a", 1)])
 
 
+def test_parallel_writes_all_end_before_a_failure_is_raised(spark, frame, tmp_path):
+    stored, unwritten = Table(spark, str(tmp_path / "a")), Table(spark, str(tmp_path / "b"))
+    with pytest.raises(FileNotFoundError):
+        side_by_side(spark, unwritten.read, lambda: stored.replace(frame(("a", 1))))
+    assert_rows(stored.read(), [("a", 1)])
+
+
 def test_a_reader_keeps_its_version(spark, frame, tmp_path):
     stored = Table(spark, str(tmp_path)).replace(frame(("a", 1)))
     before = stored.read()

@@ -248,3 +248,12 @@ def test_csv_jobs_read_each_real_file_once(
         assert all((tmp_path / "csv" / n).read_bytes() == text.encode() for n, _, text in files)
         write_files(tmp_path / "csv", [(n, time, "Read again,1") for n, time, _ in files])
     assert_as_stated(result, awkward_data, name)
+
+
+def test_many_small_files_are_compacted_to_one_per_day(spark, tmp_path, output):
+    folder = write_files(tmp_path / "csv", awkward()["csv_files"])
+    job = csv_intake.CsvArchive(spark, str(output))
+    job.run(csv_folder.stream_files(spark, folder))
+    assert len(job.readings.read().inputFiles()) == len(job.readings.partitions())
+    statuses = job.table("files").read().select("status").distinct()
+    assert_rows(statuses, [("read",), ("empty",), ("unreadable",), ("ignored",)])
