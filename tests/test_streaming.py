@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jamgauge import session
+from jamgauge.functions.csv_text import MISSING_TOKENS
 from jamgauge.plans.live.queries import approx_delivery_lag
 from jamgauge.sources import csv_folder
 from jamgauge.sources.filesystem import Folder
@@ -46,7 +47,10 @@ class Feed:
 
     def add(self, rows):
         file = self.folder / f"{self.table}.parquet" / f"{next(self.numbers)}.parquet"
-        write_rows(file, self.table, rows)
+        # A running stream must never see half a file.
+        draft = file.with_name("_draft")
+        write_rows(draft, self.table, rows)
+        draft.rename(file)
         return self.stream()
 
     def stream(self):
@@ -229,6 +233,28 @@ def test_the_whole_chain_over_restarts(spark, tmp_path, output, awkward_data):
     assert len(rows) == sum(location != "" for location, *_ in published)
 
 
+def test_the_three_jobs_run_on_in_whatever_order_they_start(spark, tmp_path, output, awkward_data):
+    feed, channel = Feed(spark, tmp_path, "flow_responses"), FolderTopic(str(output / "topic"))
+    csv, every = str(output / "csv"), "100 milliseconds"
+    board = csv_intake.LiveDashboard(spark, str(output / "board"), every)
+    queries = [
+        *board.start(csv_folder.stream_files(spark, csv)),
+        *ingest.Analyzer(spark, str(output), csv, every).start(channel.stream(spark)),
+        *ingest.Producer(spark, str(output), channel, every).start(feed.add([])),
+    ]
+    try:
+        for rows in thirds(awkward()["flow_responses"]):
+            feed.add(rows)
+            for query in reversed(queries):
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    published = {row[0] for row in stated_rows(awkward_data, "publish_flow_messages")}
+    shown = board.table("snapshot").read().select("location")
+    assert_rows(shown, zip(published - set(MISSING_TOKENS)))
+
+
 @pytest.mark.parametrize(
     "job, name",
     [
