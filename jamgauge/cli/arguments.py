@@ -39,6 +39,7 @@ OPTIONS = {
     "locations": dict(required=True, help="location, lat and lon, as Parquet or a *.csv file"),
     "data": dict(required=True, help="folder with the input tables, each called NAME.parquet"),
     "model": dict(required=True, help="the output folder of a run of train"),
+    "folder": dict(required=True, help="the output folder of a run of monitor"),
     "table": dict(required=True, help="the folder of a table that one of the jobs wrote"),
     "output": dict(required=True, help="folder to write to"),
     "checkpoint": dict(required=True, help="folder that lets the stream resume"),

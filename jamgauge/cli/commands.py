@@ -111,6 +111,13 @@ def monitor(run: Run) -> None:
     await_all(job(run.spark, run.args.output, run.args.every).start(run.messages(), *static))
 
 
+@command("folder", optional=["output"], names=_MONITORS)
+def result(run: Run) -> None:
+    """Print or export what a monitor has published so far, also while it is running."""
+    job, _ = _MONITORS[run.args.name]
+    run.deliver(job(run.spark, run.args.folder).result())
+
+
 @command("csv", "output", *STREAM)
 def compact(run: Run) -> None:
     """Take new CSV files into a typed archive."""
@@ -164,8 +171,9 @@ def rollup(run: Run) -> None:
 
 @command("readings", "output")
 def sketch(run: Run) -> None:
-    """Write or update the hourly sketches of reporting and congested places."""
-    derived.count_distinct_places(run.readings(), run.args.output)
+    """Update the hourly sketches of reporting and congested places and print the newest counts."""
+    estimates = derived.count_distinct_places(run.readings(), run.args.output)
+    estimates.orderBy("period_start", "period", ascending=False).show(SHOWN_ROWS)
 
 
 @command("readings", "output")

@@ -7,9 +7,8 @@ else, is removed when the application ends.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from jamgauge.sources.filesystem import Folder, literal_path
 
 # The folder that this process has made, by the checkpoint folder in which it lies.
 _own_folders: dict[str, str] = {}
-_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+_early_cleanup: ContextVar[ExitStack | None] = ContextVar("early_cleanup", default=None)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -41,21 +40,20 @@ def _application_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path on shared storage, for data that lives at most as long as the application."""
-    parent = _short_lived_folder.get() or _application_folder(spark)
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    parent = Folder(spark, _application_folder(spark))
+    name = parent.new_name(f"{purpose}-")
+    if cleanup := _early_cleanup.get():
+        cleanup.callback(parent.remove_if_own, name)
+    return f"{parent.path}/{name}"
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """What this thread puts in scratch folders within the block is removed at its end."""
-    folder = Folder(spark, _application_folder(spark))
-    name = folder.new_name("batch-")
-    token = _short_lived_folder.set(f"{folder.path}/{name}")
-    try:
+def short_lived_scratch() -> Iterator[None]:
+    """The scratch folders that this thread takes within the block are removed at its end."""
+    with ExitStack() as cleanup:
+        token = _early_cleanup.set(cleanup)
+        cleanup.callback(_early_cleanup.reset, token)
         yield
-    finally:
-        _short_lived_folder.reset(token)
-        folder.remove_if_own(name)
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

@@ -113,7 +113,7 @@ class StreamJob(ABC):
         """Hand each batch's new or changed rows to `apply`, which must tolerate a replay."""
 
         def apply_tidily(batch: DataFrame, batch_id: int) -> None:
-            with short_lived_scratch(self.spark):
+            with short_lived_scratch():
                 apply(batch, batch_id)
 
         return self._start(stream.writeStream.outputMode("update").foreachBatch(apply_tidily))

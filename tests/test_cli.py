@@ -90,6 +90,28 @@ def test_a_written_history_can_be_read_by_other_commands(spark, run, tmp_path, l
     assert not Table(spark, f"{tmp_path}/clean").read().isEmpty()
 
 
+def test_a_monitors_result_can_be_exported(spark, run, awkward_data, tmp_path):
+    run("monitor area-speed --messages {messages} --locations {locations} --output {out}", tmp_path)
+    run("result area-speed --folder {out} --output {out}/export", tmp_path)
+    assert_as_stated(Table(spark, f"{tmp_path}/export").read(), awkward_data, "stream_area_speed")
+
+
+def test_a_rerun_of_one_day_leaves_one_unused_folder(run, tmp_path, capsys):
+    run("rollup --readings {readings} --output {out}", tmp_path)
+    run("rollup --readings {readings} --output {out} --days 2025-03-05", tmp_path)
+    run("unused --table {out}", tmp_path)
+    (path,) = capsys.readouterr().out.splitlines()
+    assert path.endswith("/day=2025-03-05")
+
+
+@pytest.mark.parametrize(
+    "line, column", [("sketch --output {out}", "n_congested"), ("calibrate", "high_share_after")]
+)
+def test_a_command_prints_its_findings(run, tmp_path, capsys, line, column):
+    run(line + " --readings {readings}", tmp_path)
+    assert column in capsys.readouterr().out
+
+
 def test_a_replay_can_start_at_a_time(run, tmp_path):
     run("replay --readings {readings} --topic {out} --since 2025-03-09T23:00", tmp_path)
     times = [row[-1] for row in awkward()["readings"] if row[-1]]

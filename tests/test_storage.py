@@ -108,7 +108,7 @@ def test_scratch_lies_in_the_checkpoint_folder(spark):
 
 def test_short_lived_scratch_is_gone_after_its_block(spark):
     lasting = scratch.materialize(spark.range(3), "lasting")
-    with scratch.short_lived_scratch(spark):
+    with scratch.short_lived_scratch():
         folder = Folder(spark, scratch.scratch_folder(spark, "passing"))
         folder.create()
     assert not folder.exists() and lasting.count() == 3
