@@ -102,11 +102,14 @@ def settle(edges: DataFrame, solver: Solver, start: float) -> DataFrame:
 def components(edges: DataFrame) -> DataFrame:
     """node and component, which is one of its nodes, for every node that has an edge.
 
-    `edges` has node, peer and the node's lat and lon, and is read several times. Each pass shrinks
-    the connected parts of all blocks to single nodes. Parts that share a node form the next,
-    smaller graph, so the number of passes is logarithmic even if blocks are tiny.
+    `edges` has node and peer, perhaps the node's lat and lon, and is read several times. Each pass
+    shrinks the connected parts of all blocks to single nodes. Parts that share a node form the
+    next, smaller graph, so the number of passes is logarithmic even if blocks are tiny.
     """
-    blocks = _by_area(edges, edges.count(), 0)
+    if "lat" in edges.columns:
+        blocks = _by_area(edges, edges.count(), 0)
+    else:
+        blocks = edges.coalesce(edges.count() // _block_rows(edges) + 1).sortWithinPartitions("node")
     both_ways = F.stack(F.lit(2), "label", "component", "component", "label")
     levels = []
     for attempt in itertools.count():
