@@ -127,6 +127,16 @@ def solve_blocks(
         )
 
 
+def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each node from 0, the smallest that it reaches over the edges between `a` and `b`."""
+    label = np.arange(nodes)
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label != label[label]).any():
+            label = label[label]
+    return label
+
+
 def label_blocks(batches: Iterable[pd.DataFrame], rows: int, seed: int) -> Iterator[pd.DataFrame]:
     """For each node of each block, one node of its connected part within that block.
 
@@ -137,10 +147,5 @@ def label_blocks(batches: Iterable[pd.DataFrame], rows: int, seed: int) -> Itera
         _, first, codes = np.unique(
             pd.util.hash_array(ends + seed), return_index=True, return_inverse=True
         )
-        a, b = np.split(codes, 2)
-        label = np.arange(len(first))
-        while (label[a] != label[b]).any():
-            np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-            while (label != label[label]).any():
-                label = label[label]
+        label = smallest_connected(*np.split(codes, 2), len(first))
         yield pd.DataFrame({"node": ends[first], "label": ends[first][label]})
