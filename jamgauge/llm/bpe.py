@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from jamgauge.llm.arrays import from_binary, from_lists, portions, to_binary, to_lists
 from jamgauge.llm.merging import MergeCache, Vocabulary
 from jamgauge.llm.pretokenizer import Pretokenizer
+from jamgauge.llm.staging import Shared
 from jamgauge.llm.texts import BLOCK_BYTES, documents, text_blocks
 
 
@@ -40,7 +41,7 @@ def encode(
     in a piece, the left one merges first. The package's rules cover odd ids, extra columns and
     empty tables.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((Pretokenizer(), vocabulary))
+    tables = Shared(docs.sparkSession, (Pretokenizer(), vocabulary))
     per_document, kind = (to_binary, "binary") if packed else (to_lists, "array<int>")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +72,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids give no bytes. An id that isn't in the vocabulary is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = Shared(encoded.sparkSession, vocabulary)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from jamgauge.llm.arrays import bounds_of, mix, owners, portions, ranges, to_binary, to_lists
 from jamgauge.llm.spans import SPANS, covered, merged_spans, with_spans
-from jamgauge.llm.staging import workspace
+from jamgauge.llm.staging import Shared, workspace
 from jamgauge.llm.texts import ALPHANUMERIC, TextBlock, documents, map_blocks, total_bytes
 from jamgauge.sources.scratch import materialize
 
@@ -158,12 +158,12 @@ def _hits_in_block(block: TextBlock, windows: _Windows, prefixes: _Prefixes) ->
 
 def _hits(docs: DataFrame, items: DataFrame, window_words: int, containment: float) -> DataFrame:
     """doc_id, n_words, spans and item_ids of every document for one slice of the benchmark."""
-    context, rows = docs.sparkSession.sparkContext, items.collect()
+    spark, rows = docs.sparkSession, items.collect()
     texts = [row.text.encode() for row in rows]
     ids = np.array([row.item_id for row in rows], np.int64)
     block = TextBlock(ids, b"".join(texts), bounds_of(np.array([*map(len, texts)], np.int64)))
     windows = _Windows(block, window_words)
-    shared = context.broadcast(windows)
+    shared = Shared(spark, windows)
 
     def count_shingles(block: TextBlock) -> dict:
         _, shingle = shared.value.occurrences(shared.value.numbered_words(block)[0])
@@ -172,7 +172,7 @@ def _hits(docs: DataFrame, items: DataFrame, window_words: int, containment: flo
     counts = map_blocks(docs, count_shingles, "shingle long, n long").groupBy("shingle").sum("n")
     shingle, n = (column.to_numpy() for column in counts.toArrow().columns)
     frequency = np.bincount(shingle, n, len(windows.shingles))
-    prefixes = context.broadcast(_prefixes(windows, frequency, containment))
+    prefixes = Shared(spark, _prefixes(windows, frequency, containment))
     schema = f"doc_id long, n_words long, spans {SPANS}, item_ids array<long>"
     hits = map_blocks(docs, lambda block: _hits_in_block(block, shared.value, prefixes.value), schema)
     hits = materialize(hits, "hits")

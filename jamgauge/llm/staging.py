@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import Generic, TypeVar
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -20,6 +23,25 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HASH_ENTRY_BYTES = 32
 
+T = TypeVar("T")
+
+
+class Shared(Generic[T]):
+    """A broadcast object of a bounded size that, unlike a plain broadcast, brings its class."""
+
+    def __init__(self, spark: SparkSession, value: T) -> None:
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self._value: T | None = None
+
+    @property
+    def value(self) -> T:
+        if self._value is None:
+            self._value = pickle.loads(self._pickled.value)
+        return self._value
+
+    def unpersist(self) -> None:
+        self._pickled.unpersist()
+
 
 def _fixed_bytes(kind: DataType) -> int:
     if isinstance(kind, StructType):
@@ -56,6 +78,17 @@ def lookup_table(df: DataFrame, purpose: str) -> DataFrame:
     return _measured_table(df, scratch_folder(df.sparkSession, purpose))
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes a step's shuffle files as soon as the step has ended."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A block of steps whose tables go when it ends, and whose shuffle files go step by step.
@@ -63,10 +96,5 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame
     It gives a function that stores the block's one result as a `lookup_table` that stays.
     """
     keep = partial(_measured_table, path=scratch_folder(spark, purpose))
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with short_lived_scratch():
-            yield keep
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with prompt_shuffle_cleanup(spark), short_lived_scratch():
+        yield keep

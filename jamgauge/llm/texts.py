@@ -31,10 +31,10 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") == 1).select("row.*")
 
 
-def documents(docs: DataFrame) -> DataFrame:
-    """doc_id and text of each document, neither of them null."""
+def documents(docs: DataFrame, *more: Column) -> DataFrame:
+    """doc_id and text of each document, neither of them null, and any `more` columns."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return one_row_per_id(docs).select(F.col("doc_id").cast("long"), text.alias("text"))
+    return one_row_per_id(docs).select(F.col("doc_id").cast("long"), text.alias("text"), *more)
 
 
 def total_bytes(docs: DataFrame) -> int:

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row, SparkSession
 
-Texts = dict[int, "str | None"]
+from jamgauge.llm.arrays import bounds_of
+from jamgauge.llm.texts import TextBlock
+
+Texts = dict[int, str | None]
 
 ODD_TEXTS = [None, "", " ", "\n\n\n\n", "\t \r\n", "a", "A", "É", "é", "\x00", "日本語 🙂", "a b c d"]
 _SYLLABLES = "ka lo mi ne su ra to vi pe da gu fo ñe zü".split()
@@ -28,9 +32,14 @@ def numbered(texts: list) -> Texts:
     return dict(zip(ids, texts))
 
 
-def frame(spark: SparkSession, texts: Texts, id_name: str = "doc_id") -> DataFrame:
+def block_of(texts: list[str]) -> TextBlock:
+    data = [text.encode() for text in texts]
+    return TextBlock(np.arange(len(data)), b"".join(data), bounds_of([*map(len, data)]))
+
+
+def frame(spark: SparkSession, texts: Texts) -> DataFrame:
     columns = pa.array(texts.keys(), pa.int64()), pa.array(texts.values(), pa.string())
-    return spark.createDataFrame(pa.table(list(columns), [id_name, "text"])).repartition(3, id_name)
+    return spark.createDataFrame(pa.table(list(columns), ["doc_id", "text"])).repartition(3, "doc_id")
 
 
 def by_id(result: DataFrame) -> dict[int, Row]:

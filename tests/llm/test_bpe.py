@@ -12,11 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jamgauge.llm import bpe, queries
-from jamgauge.llm.arrays import bounds_of
 from jamgauge.llm.merging import Vocabulary
 from jamgauge.llm.pretokenizer import Pretokenizer
-from jamgauge.llm.texts import TextBlock
-from tests.llm.corpora import ODD_TEXTS, by_id, column, frame, numbered, prose
+from tests.llm.corpora import ODD_TEXTS, block_of, by_id, column, frame, numbered, prose
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = "'''strevmld S  \n\t\r\x1c\x85\xa0 !?.09²½éß日🙂́\x00"
@@ -38,8 +36,7 @@ def library():
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(st.text(TRICKY, max_size=14), min_size=1, max_size=4))
 def test_pieces_are_the_matches_of_the_pattern(texts):
-    data = [text.encode() for text in texts]
-    block = TextBlock(np.arange(len(data)), b"".join(data), bounds_of([*map(len, data)]))
+    block = block_of(texts)
     bounds = PRETOKENIZER.piece_bounds(block)
     pieces = [block.data[start:stop].decode() for start, stop in zip(bounds, bounds[1:])]
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
