@@ -8,18 +8,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamgauge.llm import bpe
+from jamgauge.llm import bpe, perplexity, pitman_yor
+from jamgauge.llm.chunk_dedup import dedupe_chunks
 from jamgauge.llm.decontamination import find_contamination
 from jamgauge.llm.exact_dedup import exact_duplicates
+from jamgauge.llm.jaccard_join import near_duplicates
 from jamgauge.llm.line_dedup import dedupe_lines
 from jamgauge.llm.merging import Vocabulary
+from jamgauge.llm.quality import score_quality
+from jamgauge.llm.suffix_dedup import remove_repeats
 from jamgauge.llm.texts import ascii_lower, documents
+from jamgauge.llm.toxicity import score_toxicity
 from jamgauge.sources.filesystem import literal_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+# A classifier predicts label 1 from this score up.
+DECISION_SCORE = 0.5
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +38,79 @@ def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
     return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _held_out_of_classifiers() -> Column:
+    return _in_fold(5, 0)
+
+
+def training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """doc_id and label from one column of `labels`, without the fifth that is held out."""
+    labels = load(spark, data_dir, "labels").where(~_held_out_of_classifiers())
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _with_decision(scores: DataFrame) -> DataFrame:
+    return scores.select(
+        "doc_id",
+        _held_out_of_classifiers().alias("held_out"),
+        "score",
+        (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted"),
+        *scores.drop("doc_id", "score").columns,
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are linked by sharing 75 % of their 5-word shingles."""
+    return near_duplicates(load(spark, data_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if all strings of 400 bytes that occur twice are removed."""
+    return remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages whose chunks occur earlier in the corpus."""
+    return dedupe_chunks(load(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be good, by both views together and by each alone."""
+    docs, labels = load(spark, data_dir, "documents"), training_labels(spark, data_dir, "quality")
+    return _with_decision(score_quality(docs, labels, metadata=("source", "lang")))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each text under a model that has learnt from six sevenths of them."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(7, 2)
+    model = pitman_yor.train(docs.where(~held_out))
+    return perplexity.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.samples[0].tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, with the labelled examples that say so."""
+    docs, labels = load(spark, data_dir, "documents"), training_labels(spark, data_dir, "toxic")
+    return _with_decision(score_toxicity(docs, labels))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs = load(spark, data_dir, "documents")
