@@ -2,29 +2,64 @@
 
 from __future__ import annotations
 
+import re
+import secrets
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A string literal, with its content as a group.
+STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+_SECRET = secrets.token_hex(8)
+
+
+def any_string_of(words: Iterable[str]) -> str:
+    """A pattern for the string literals that mean one of the words, however they are escaped."""
+
+    def spellings(character: str) -> str:
+        return rf"(?:{re.escape(character)}|\\u(?i:{ord(character):04x}))"
+
+    return '"(?:' + "|".join("".join(map(spellings, word)) for word in words) + ')"'
 
-def parse_object(text: Column, fields: str, allow_nan: bool) -> Column:
+
+def _has_foreign_infinity(text: Column) -> Column:
+    """Spark also takes +INF, -INF and +Infinity for numbers."""
+    suspect = text.contains("INF") | text.contains("+Infinity")
+    return suspect & F.regexp_replace(text, STRING, "").rlike(r"INF|\+Infinity")
+
+
+def parse_object(text: Column, fields: str | None, allow_nan: bool) -> Column:
     """A struct of these `fields`, mistyped ones null; null unless the text is one JSON object.
 
-    On its own `from_json` ignores trailing garbage, so the text is parsed inside an envelope whose
-    last key must be reached. It also treats a syntax error within a field like a wrong type, so the
-    few documents with a fault are gone over again, for their syntax alone.
+    Without `fields` it is a map of all keys to their values as text. With `allow_nan`, the tokens
+    NaN, Infinity and -Infinity are numbers.
+
+    On its own `from_json` ignores trailing garbage. So the text is parsed as the first element of
+    an array, whose second must be a seal with a random key that no text can supply. Spark also
+    treats a syntax error within a field like a wrong type, so the few documents with a fault are
+    gone over again, for their syntax alone.
     """
+    objects, seal = (f"{name}_{_SECRET}" for name in ("objects", "intact"))
+    element = f"struct<{fields}, {seal} string>" if fields else "map<string, string>"
     options = {
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": str(allow_nan).lower(),
         "columnNameOfCorruptRecord": "faulty",
     }
 
+    def in_envelope(own: Column) -> Column:
+        plain = F.when(~_has_foreign_infinity(own), own) if allow_nan else own
+        opening, closing = f'{{"{objects}":[', f',{{"{seal}":""}}],"{seal}":""}}'
+        sealed = F.concat(F.lit(opening), plain, F.lit(closing))
+        return F.from_json(sealed, f"{objects} array<{element}>, faulty string", options)
+
     def if_sound(parsed: Column) -> Column:
-        syntax = F.from_json(parsed["faulty"], "intact boolean", options)
-        intact = F.when(parsed["faulty"].isNull(), parsed["intact"]).otherwise(syntax["intact"])
-        return F.when(intact & (F.size(parsed["objects"]) == 1), F.get(parsed["objects"], 0))
-
-    envelope = F.concat(F.lit('{"objects":['), text, F.lit('],"intact":true}'))
-    schema = f"objects array<struct<{fields}>>, intact boolean, faulty string"
-    # Mapping over an array of one lets `if_sound` look at the result without parsing it again.
-    return F.transform(F.array(F.from_json(envelope, schema, options)), if_sound)[0]
+        found, faulty = parsed[objects], parsed["faulty"]
+        syntax = faulty.isNull() | F.from_json(faulty, f"{seal} string", options)[seal].isNotNull()
+        alone = (F.size(found) == 2) & F.get(found, 1)[seal].isNotNull()
+        return F.when(alone & syntax, F.get(found, 0))
+
+    # Mapping over an array of one lets each step look at its input without computing it again.
+    return F.transform(F.transform(F.array(text), in_envelope), if_sound)[0]

@@ -18,22 +18,34 @@ PARSED_FIELDS = tuple(name for name in schemas.FIELDS if name != "congestion_lev
 
 # Spark reads these quoted words as numbers, unlike every other quoted value.
 _QUOTED_NON_FINITE = (
-    rf'("(?:{"|".join(schemas.DOUBLE_FIELDS)})"\s*:\s*)"(?:NaN|[+-]?Infinity|[+-]INF)"'
+    rf"({json_text.any_string_of(schemas.DOUBLE_FIELDS)}\s*:\s*)"
+    + json_text.any_string_of(["NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF"])
 )
 
 
-def encode(readings: DataFrame) -> DataFrame:
-    """Add `value`, the reading as one line of JSON without its null and non-finite fields."""
+def encode(readings: DataFrame, *more: Column | str) -> DataFrame:
+    """Add `value`, the reading as one line of JSON without its null and non-finite fields.
+
+    `more` columns become further keys.
+    """
     fields = [
         finite(name).alias(name) if name in schemas.DOUBLE_FIELDS else name
         for name in schemas.FIELDS
     ]
-    return readings.withColumn("value", F.to_json(F.struct(*fields)))
+    return readings.withColumn("value", F.to_json(F.struct(*fields, *more)))
+
+
+def encode_exactly(readings: DataFrame, *more: Column | str) -> DataFrame:
+    """As `encode`, but NaN and infinities stay, as the bare tokens that `parse` accepts."""
+    quoted = rf'([{{,]"(?:{"|".join(schemas.DOUBLE_FIELDS)})":)"(NaN|-?Infinity)"'
+    text = F.to_json(F.struct(*schemas.FIELDS, *more))
+    return readings.withColumn("value", F.regexp_replace(text, quoted, "$1$2"))
 
 
 def _decoded(value: Column) -> Column:
     text = value.cast("string")
     suspect = text.contains('NaN"') | text.contains('Infinity"') | text.contains('INF"')
+    suspect |= text.contains("\\u00")
     return (
         F.when(~F.is_valid_utf8(text), None)
         .when(suspect, F.regexp_replace(text, _QUOTED_NON_FINITE, "$1null"))

@@ -130,3 +130,21 @@ def test_replayed_readings_survive_the_round_trip(spark, awkward_data, tmp_path)
         assert json.loads(value, object_pairs_hook=list) == expected
         assert timestamp == dict(expected).get("timestamp")
     assert_rows(topic.read(spark).select("value"), [(row[2].encode(),) for row in encoded])
+
+
+def test_crafted_messages_get_nothing_past_the_parser(spark):
+    """These deliberately malformed messages are made up for the test."""
+    start = '{"location":"INF","vehicles":1,'
+    good = start + '"ratio":0.5}'
+    cases = {
+        good: None,
+        good + '],"intact":true} junk': "unreadable",
+        good + ',{}],"more":[1': "unreadable",
+        '1],"objects":[' + good: "unreadable",
+        start + '"ratio":+INF}': "unreadable",
+        start + '"ratio":1,"unknown":+Infinity}': "unreadable",
+        start + '"ratio":"\\u004eaN"}': "no_ratio",
+        start + '"r\\u0061tio":"Na\\u004E"}': "no_ratio",
+    }
+    parsed = parsed_messages(spark, map(str.encode, cases))
+    assert_rows(parsed.select("id", "reason"), enumerate(cases.values()))
