@@ -34,3 +34,6 @@ FLOW_RESPONSES = (
 )
 CSV_FILES = "file_name string, modified_at timestamp_ntz, content string"
 LOCATIONS = "location string, lat double, lon double"
+INCIDENTS = (
+    "incident_id bigint, location string, start_ts timestamp_ntz, end_ts timestamp_ntz, kind string"
+)

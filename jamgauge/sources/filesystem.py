@@ -14,11 +14,18 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at this path; None for a folder or if nothing is there."""
+def as_pattern(path: str) -> str:
+    """A pattern that matches just this path."""
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    if name in ("", ".", ".."):
+        return f"{literal_path(path)}/*"
+    escaped = literal_path(name).replace(",", r"\,")
+    return f"{literal_path(parent)}{slash}{{{escaped}}}"
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
     file = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = file.getFileSystem(spark._jsc.hadoopConfiguration())
-    return system.getFileStatus(file).getLen() if system.isFile(file) else None
+    return file.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(file)
 
 
 def _visible_names(statuses: Iterable) -> list[str]:
@@ -44,6 +51,17 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.isDirectory(self._at())
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"can't move {name} to {new_name} in {self.path}")
+
     def create(self) -> None:
         self._fs.mkdirs(self._at())
 
@@ -71,9 +89,16 @@ class Folder:
         empty = (s for s in self._fs.listStatus(self._at()) if s.getLen() == 0 and s.isFile())
         return _visible_names(empty)
 
+    def _matching(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}")) or []
+
+    def matches(self, pattern: str) -> list[str]:
+        """The file names of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
-        """The file name of the last entry in order that matches a glob pattern."""
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal_path(self.path)}/{pattern}"))
+        """The last of the `matches`, without fetching the others."""
+        matches = self._matching(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:

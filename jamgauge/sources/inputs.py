@@ -1,11 +1,11 @@
-"""The five Parquet input tables, each a file or folder called NAME.parquet in a data folder."""
+"""The Parquet input tables, each a file or folder called NAME.parquet in a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jamgauge import schemas
-from jamgauge.sources.filesystem import file_size, literal_path
+from jamgauge.sources.filesystem import as_pattern, is_file, literal_path
 
 SCHEMAS = {
     "readings": schemas.READINGS,
@@ -13,48 +13,24 @@ SCHEMAS = {
     "flow_responses": schemas.FLOW_RESPONSES,
     "csv_files": schemas.CSV_FILES,
     "locations": schemas.LOCATIONS,
+    "incidents": schemas.INCIDENTS,
 }
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
-# The tables that hold text to be parsed, each with a column that spreads its rows evenly.
-_TEXT_TABLES = {
-    "topic_messages": "message_id",
-    "flow_responses": "fetched_at",
-    "csv_files": "file_name",
-}
-# Spark gives a task at least this much of a file, yet this little compressed text is worth one.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_TEXT_BYTES_PER_TASK = 128 * 2**10
-
-
-def _spread(table: DataFrame, path: str, name: str) -> DataFrame:
-    """Share the parsing of one small file among the cores that would otherwise sit idle.
-
-    Folders and large files have splits enough and are left as they are.
-    """
-    size = file_size(table.sparkSession, path) if name in _TEXT_TABLES else None
-    if size is None:
-        return table
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // _TEXT_BYTES_PER_TASK)
-    splits = size // _SMALLEST_SPLIT_BYTES + 1
-    return table.repartition(tasks, _TEXT_TABLES[name]) if tasks > 2 * splits else table
-
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet file or folder with the schema of the named input table."""
-    return _spread(spark.read.schema(SCHEMAS[name]).parquet(literal_path(path)), path, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
 
 
 def stream_table(spark: SparkSession, path: str, name: str, **options: object) -> DataFrame:
     """As `read_table`, but as a stream of the files. Options go to Spark's file source."""
-    source = literal_path(path)
-    if file_size(spark, path) is not None:
-        # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        source = f"{source[:-1]}[{source[-1]}]"
+    # The file source takes a folder or a pattern, so a single file is named by a pattern.
+    source = as_pattern(path) if is_file(spark, path) else literal_path(path)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE | options)
-    return _spread(reader.parquet(source), path, name)
+    return reader.parquet(source)
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist, so a reader or a crash
 can catch it empty. Here Spark writes each change to a fresh subfolder, and a small version file
-then lists the subfolders that make up the table. A table has one writer at a time.
+then lists the subfolders that make up the table. They are hidden from plain Parquet readers, which
+would mix the versions. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,11 @@ _log = logging.getLogger(__name__)
 # How many of its own versions a long-running writer leaves for readers that are still at work.
 VERSIONS_KEPT = 60
 
+# Once a partition has this many folders of less than this many bytes, an append merges them.
+MOST_SMALL_FOLDERS = 4
+_SMALL_FOLDER_BYTES = 32 * 2**20
+
+_DATA = "_data"
 _WRITE_PREFIX = "write=w"
 
 
@@ -38,13 +44,14 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
+        self._data = Folder(spark, f"{self._folder.path}/{_DATA}")
         self._partition_by = partition_by
         self._own_versions: deque[dict] = deque()
 
     def _current(self) -> dict:
         name = self._folder.last_match("_versions/[0-9]*.json")
         if name is None:
-            return {"number": 0, "batch_id": None, "schema": None, "folders": []}
+            return {"number": 0, "batch_id": None, "schema": None, "folders": [], "small": []}
         return json.loads(self._folder.read_text(f"_versions/{name}"))
 
     def exists(self) -> bool:
@@ -67,14 +74,17 @@ class Table:
         version = self._current()
         if not version["number"]:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
-        schema, folders = StructType.fromJson(version["schema"]), version["folders"]
+        folders = version["folders"]
         if partitions is not None:
             wanted = set(map(str, partitions))
             folders = [folder for folder in folders if _partition_of(folder) in wanted]
+        return self._rows(folders, StructType.fromJson(version["schema"]))
+
+    def _rows(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], schema).limit(0)
-        paths = [literal_path(f"{self._folder.path}/{folder}") for folder in folders]
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        paths = [literal_path(f"{self._data.path}/{folder}") for folder in folders]
+        reader = self._spark.read.schema(schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(*schema.names)
 
     def unused_paths(self) -> list[str]:
@@ -86,20 +96,43 @@ class Table:
         used_writes = {folder.partition("/")[0] for folder in used}
         unused = [
             name
-            for name in self._folder.names()
+            for name in self._data.names()
             if name.startswith(_WRITE_PREFIX) and name not in used_writes
         ]
         for write in sorted(used_writes - used):
-            parts = {f"{write}/{partition}" for partition in self._folder.names(write)}
+            parts = {f"{write}/{partition}" for partition in self._data.names(write)}
             unused += sorted(parts - used)
-        return [f"{self._folder.path}/{name}" for name in unused]
+        return [f"{self._data.path}/{name}" for name in unused]
 
     def plus(self, df: DataFrame, partitions: Iterable[object] | None = None) -> DataFrame:
         """The given rows together with the stored ones, if there are any."""
         return df.unionByName(self.read(partitions)) if self.exists() else df
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> Table:
-        return self._commit(df, batch_id, lambda old, new: old)
+    def append(
+        self, df: DataFrame, batch_id: int | None = None, replacing: Iterable[object] = ()
+    ) -> Table:
+        """Add rows, and in the same step drop the stored ones of the partitions in `replacing`.
+
+        Small additions are merged as they pile up, so the number of files follows the size of the
+        table and not the number of batches.
+        """
+        dropped = set(map(str, replacing))
+
+        def untouched(old: list[str], _: list[str]) -> list[str]:
+            return [folder for folder in old if _partition_of(folder) not in dropped]
+
+        self._commit(df, batch_id, untouched)
+        return self._merge_small_folders()
+
+    def _merge_small_folders(self) -> Table:
+        version, small = self._current(), defaultdict(list)
+        for folder in version["small"]:
+            small[_partition_of(folder) if self._partition_by else None].append(folder)
+        due = {f for some in small.values() if len(some) >= MOST_SMALL_FOLDERS for f in some}
+        if not due:
+            return self
+        rows = self._rows(sorted(due), StructType.fromJson(version["schema"])).hint("rebalance")
+        return self._commit(rows, None, lambda old, _: [f for f in old if f not in due])
 
     def replace(self, df: DataFrame, batch_id: int | None = None) -> Table:
         return self._commit(df, batch_id, lambda old, new: [])
@@ -123,11 +156,14 @@ class Table:
             if batch_id < current["batch_id"]:
                 raise ValueError(f"{self._folder.path} is ahead of this stream's checkpoint")
         written = self._write(df)
+        kept = survivors(current["folders"], written)
+        small = [folder for folder in written if self._data.size(folder) < _SMALL_FOLDER_BYTES]
         version = {
             "number": current["number"] + 1,
             "batch_id": current["batch_id"] if batch_id is None else batch_id,
             "schema": df.schema.jsonValue(),
-            "folders": survivors(current["folders"], written) + written,
+            "folders": kept + written,
+            "small": sorted(set(kept).intersection(current["small"])) + small,
         }
         self._folder.create_text(self._file_of(version), json.dumps(version))
         _log.info("wrote version %d of %s", version["number"], self._folder.path)
@@ -137,14 +173,14 @@ class Table:
         return self
 
     def _write(self, df: DataFrame) -> list[str]:
-        name = self._folder.new_name(_WRITE_PREFIX)
+        name = self._data.new_name(_WRITE_PREFIX)
         if not self._partition_by:
-            df.write.parquet(f"{self._folder.path}/{name}")
+            df.write.parquet(f"{self._data.path}/{name}")
             return [name]
         # Rebalancing gives few large files and still shares a big partition among many tasks.
         writer = df.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        writer.parquet(f"{self._folder.path}/{name}")
-        return [f"{name}/{partition}" for partition in self._folder.names(name)]
+        writer.parquet(f"{self._data.path}/{name}")
+        return [f"{name}/{partition}" for partition in self._data.names(name)]
 
     @staticmethod
     def _file_of(version: dict) -> str:
@@ -154,7 +190,7 @@ class Table:
         """Remove what only this version needed, as far as this very object wrote it."""
         self._folder.remove_if_own(self._file_of(version))
         for folder in set(version["folders"]) - set(self._own_versions[0]["folders"]):
-            self._folder.remove_if_own(folder)
+            self._data.remove_if_own(folder)
             write = folder.partition("/")[0]
-            if not self._folder.names(write):
-                self._folder.remove_if_own(write)
+            if not self._data.names(write):
+                self._data.remove_if_own(write)

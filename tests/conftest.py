@@ -12,6 +12,16 @@ from tests import sample_data
 # Tests run many small plans once each, which the optimizing compiler would only slow down.
 _SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=500m -XX:+UseParallelGC -Xmn1g"
 
+# Without its native library Hadoop starts a process for every local file, so fewer files save time.
+_FEWER_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # Makes small data take the paths of large data, in a time zone with daylight saving.
 _FINELY_DIVIDED = {
     session.PARALLEL_TASKS: 35,
@@ -36,6 +46,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
+            **_FEWER_FILES,
         },
     )
     yield spark
@@ -74,14 +85,20 @@ def divided_spark(spark: SparkSession) -> SparkSession:
     return divided
 
 
+def _data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -208,9 +208,20 @@ def _csv_files(rng: random.Random) -> list[tuple]:
     ]
 
 
+def _incidents(rng: random.Random) -> list[tuple]:
+    kinds = ["accident", "accident", "closure", "feed_fault", "roadworks", "Accident", None]
+    rows = []
+    for _ in range(200):
+        start = MONDAY + timedelta(days=rng.randrange(8), hours=22, minutes=5 * rng.randrange(72))
+        end = start + timedelta(minutes=rng.choice([-5, 0, 5, 30, 120, 10**7]))
+        times = [None if rng.random() < 0.05 else time for time in (start, end)]
+        rows.append((rng.choice([*_REPORTING, "Silent"]), *times, rng.choice(kinds)))
+    return [(number, *row) for number, row in enumerate(rows + rows[:20])]
+
+
 @cache
 def awkward() -> dict[str, list[tuple]]:
-    """All five tables, full of ties, limits, copies and broken values, with one dominant place."""
+    """All the tables, full of ties, limits, copies and broken values, with one dominant place."""
     rng = random.Random(7)
     return {
         "readings": _readings(rng),
@@ -218,4 +229,5 @@ def awkward() -> dict[str, list[tuple]]:
         "flow_responses": _responses(rng),
         "csv_files": _csv_files(rng),
         "locations": LOCATIONS,
+        "incidents": _incidents(rng),
     }

@@ -40,6 +40,21 @@ def test_a_replayed_batch_is_applied_once(spark, frame, tmp_path):
         Table(spark, str(tmp_path)).append(frame(("a", 0)), 0)
 
 
+@pytest.mark.parametrize("partition_by", [None, "part"])
+def test_small_appends_are_merged_and_replays_double_nothing(spark, frame, tmp_path, partition_by):
+    for batch_id in sorted([*range(11)] * 2):
+        stored = Table(spark, str(tmp_path), partition_by)
+        stored.append(frame(("a", batch_id)).coalesce(1), batch_id)
+        assert len(stored.read().inputFiles()) < table.MOST_SMALL_FOLDERS
+    assert_rows(stored.read(), [("a", n) for n in range(11)])
+
+
+def test_a_plain_reader_cannot_mix_versions(spark, frame, tmp_path):
+    Table(spark, str(tmp_path)).replace(frame(("a", 1))).replace(frame(("a", 2)))
+    with pytest.raises(PySparkException):
+        spark.read.parquet(str(tmp_path))
+
+
 def test_a_failed_write_changes_nothing(spark, frame, tmp_path):
     stored = Table(spark, str(tmp_path)).replace(frame(("a", 1)))
     failing = F.when(F.col("n") == 3, F.raise_error("stopped")).otherwise(F.col("n"))
@@ -77,7 +92,7 @@ def test_a_writer_clears_away_only_its_own_old_versions(spark, frame, tmp_path,
         stored.replace_partitions(frame(("a", n)))
     assert_rows(stored.read(), [("a", 6), ("b", 1)])
     assert earlier_run <= set(tmp_path.rglob("*"))
-    assert len(list(tmp_path.glob("write=*"))) == 4
+    assert len(list(tmp_path.rglob("write=*"))) == 4
 
 
 def test_a_table_can_do_without_its_unused_paths(spark, frame, tmp_path):
