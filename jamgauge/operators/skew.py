@@ -6,29 +6,48 @@ share a hash are treated alike, which changes how work is divided but never a re
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jamgauge.session import PARALLEL_TASKS, ROWS_PER_BUCKET, ROWS_PER_SLICE, tuning
 from jamgauge.sources.scratch import materialize
 
-# The longest list of keys that is collected and broadcast: 160 kB. A key that isn't among these
-# holds less than 1/10,000 of the rows and is processed like any small one.
-_MOST_KEYS = 10_000
+# A list of up to this many keys, 160 kB, is broadcast. A longer one is stored and joined.
+MOST_BROADCAST_KEYS = 10_000
+
+
+class KeySizes(NamedTuple):
+    """Rows of key_hash and key_size, ready to be joined, and the largest of the sizes."""
+
+    rows: DataFrame
+    largest: int
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return (F.xxhash64(*keys) if keys else F.lit(0)).alias("key_hash")
 
 
-def _largest(sizes: DataFrame, above: int) -> list:
-    return sizes.where(F.col("size") > above).orderBy(F.desc("size")).limit(_MOST_KEYS).collect()
+def _broadcast(spark: SparkSession, sizes: dict[int, int]) -> KeySizes | None:
+    if not sizes:
+        return None
+    listed = pa.table({"key_hash": list(sizes), "key_size": list(sizes.values())})
+    return KeySizes(F.broadcast(spark.createDataFrame(listed)), max(sizes.values()))
 
 
-def busy_keys(df: DataFrame, keys: Sequence[str], period: Column, size: Column) -> dict[int, int]:
+def _larger(sizes: DataFrame, than: int) -> KeySizes | None:
+    """All keys above a size, however many they are."""
+    large = sizes.toDF("key_hash", "key_size").where(F.col("key_size") > than)
+    top = large.orderBy(F.desc("key_size")).limit(MOST_BROADCAST_KEYS + 1).collect()
+    if len(top) <= MOST_BROADCAST_KEYS:
+        return _broadcast(sizes.sparkSession, dict(top))
+    return KeySizes(materialize(large, "key-sizes"), top[0].key_size)
+
+
+def busy_keys(df: DataFrame, keys: Sequence[str], period: Column, size: Column) -> KeySizes | None:
     """The keys that exceed a task's even share, each with the size of its fullest period.
 
     `size` is an aggregate, such as a count of rows. There are fewer such keys than tasks.
@@ -40,27 +59,23 @@ def busy_keys(df: DataFrame, keys: Sequence[str], period: Column, size: Column)
         .rollup("key_hash")
         .agg(F.sum("in_period").alias("size"), F.max("in_period").alias("peak"))
     )
-    largest = _largest(totals, tuning(spark, ROWS_PER_SLICE))
+    tasks, large = tuning(spark, PARALLEL_TASKS), F.col("size") > tuning(spark, ROWS_PER_SLICE)
     # The roll-up's grand total has no key and is the largest of all.
-    even_share = largest[0].size / tuning(spark, PARALLEL_TASKS) if largest else 0
-    return {key: peak for key, total, peak in largest if key is not None and total > even_share}
+    top = totals.where(large).orderBy(F.desc("size")).limit(tasks + 1).collect()
+    even_share = top[0].size / tasks if top else 0
+    busy = {key: peak for key, total, peak in top if key is not None and total > even_share}
+    return _broadcast(spark, busy)
 
 
-def crowded_keys(df: DataFrame, keys: Sequence[str], *period: Column) -> dict[int, int]:
+def crowded_keys(df: DataFrame, keys: Sequence[str], *period: Column) -> KeySizes | None:
     """The keys with too many rows, at least in one period, for work that is quadratic in them."""
-    sizes = df.groupBy(_key_hash(keys), *period).agg(F.count("*").alias("size"))
-    peaks = sizes.groupBy("key_hash").agg(F.max("size").alias("size"))
-    return dict(_largest(peaks, tuning(df.sparkSession, ROWS_PER_BUCKET)))
+    peaks = df.groupBy(_key_hash(keys), *period).count().groupBy("key_hash").max("count")
+    return _larger(peaks, tuning(df.sparkSession, ROWS_PER_BUCKET))
 
 
-def with_sizes(df: DataFrame, keys: Sequence[str], sizes: Mapping[int, int]) -> DataFrame:
-    """Add `key_size` to the rows of the listed keys, and null to all others. No shuffle."""
-    listed = pa.table({"key_hash": list(sizes), "key_size": list(sizes.values())})
-    return (
-        df.select("*", _key_hash(keys))
-        .join(F.broadcast(df.sparkSession.createDataFrame(listed)), "key_hash", "left")
-        .drop("key_hash")
-    )
+def with_sizes(df: DataFrame, keys: Sequence[str], sizes: KeySizes) -> DataFrame:
+    """Add `key_size` to the rows of the listed keys, and null to all others."""
+    return df.select("*", _key_hash(keys)).join(sizes.rows, "key_hash", "left").drop("key_hash")
 
 
 def slices_for(rows: Column, rows_per_slice: int) -> Column:
@@ -92,7 +107,7 @@ def salted_join(
     Spark broadcasts the table if it is small. If not, a large group's rows go to many tasks.
     """
     limit = tuning(rows.sparkSession, ROWS_PER_SLICE)
-    sizes = dict(_largest(groups.select(_key_hash(keys), F.col("n_readings").alias("size")), limit))
+    sizes = _larger(groups.select(_key_hash(keys), "n_readings"), limit)
     groups = groups.drop("n_readings")
     if not sizes:
         return rows.join(groups, list(keys), how)

@@ -93,7 +93,7 @@ def trailing_sums(readings: DataFrame, seconds: int) -> DataFrame:
     peaks = crowded_keys(rows, ["location"], clock.slot("event_ts", seconds))
     if not peaks:
         return _by_frame(rows, seconds)
-    fits = max(peaks.values()) <= _SLICES_PER_TASK * tuning(rows.sparkSession, ROWS_PER_SLICE)
+    fits = peaks.largest <= _SLICES_PER_TASK * tuning(rows.sparkSession, ROWS_PER_SLICE)
     linear = _by_periods if fits else _by_sliced_periods
     rows, dense = with_sizes(rows, ["location"], peaks), F.col("key_size").isNotNull()
     sparse_sums = _by_frame(rows.where(~dense), seconds).drop("key_size")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jamgauge import session
 from jamgauge.analytics import speeds
 from jamgauge.jobs import derived
-from jamgauge.operators import quantiles
+from jamgauge.operators import quantiles, skew
 from jamgauge.operators.readings import timeline
 from jamgauge.operators.series import is_sliced
 from jamgauge.operators.skew import salted_join
@@ -31,7 +31,7 @@ def operators(plan_text, name):
 @pytest.mark.parametrize("name", ["parse_messages", "classified_readings", "level_disagreement"])
 def test_documents_are_parsed_once(spark, small_data, name):
     """Apart from that, only a document with a fault is read again, for its syntax."""
-    first_fields = re.findall(r"from_json\(StructField\((\w+)", plan(spark, small_data, name))
+    first_fields = re.findall(r"from_json\(StructField\(([a-z]+)", plan(spark, small_data, name))
     assert first_fields == ["objects", "intact"]
 
 
@@ -112,11 +112,20 @@ def test_a_dominant_group_is_ranked_by_many_tasks(lopsided):
     assert_evenly_shared(quantiles.ranked(counts, ["location"]))
 
 
-def test_a_dominant_key_is_joined_by_many_tasks(lopsided):
+@pytest.mark.parametrize("listed_keys", [10_000, 0])
+def test_a_dominant_key_is_joined_by_many_tasks(lopsided, monkeypatch, listed_keys):
+    monkeypatch.setattr(skew, "MOST_BROADCAST_KEYS", listed_keys)
     places = lopsided.groupBy("location").agg(F.count("*").alias("n_readings"))
     assert_evenly_shared(salted_join(lopsided, places, ["location"], spread_by="reading_id"))
 
 
+def test_every_crowded_key_is_found(spark, configure):
+    configure({session.ROWS_PER_BUCKET: 1})
+    rows = spark.range(50_000).select((F.col("id") % 30_000).alias("key"))
+    sized = skew.with_sizes(rows, ["key"], skew.crowded_keys(rows, ["key"]))
+    assert_rows(sized.groupBy("key_size").count(), [(2, 40_000), (None, 10_000)])
+
+
 def test_a_dominant_place_is_smoothed_by_many_tasks(lopsided):
     assert_evenly_shared(speeds.rolling_mean(lopsided))
 
