@@ -144,7 +144,7 @@ def filled_ratios(readings: DataFrame, locations: DataFrame) -> DataFrame:
         )
         .where(F.col("weight") > 0)
     )
-    solved = graph.settle(edges, block_solvers.balanced_means, start=0.0)
+    solved = graph.balance(edges)
     estimates = points.join(solved.where(F.col("value") > 0.5), "node").select(
         *POINT, clamp(F.col("value") - 1, 0.0, 1.0).alias("estimate")
     )

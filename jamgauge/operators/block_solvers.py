@@ -5,7 +5,7 @@ This module imports nothing from the library and is shipped to the workers with
 
 from __future__ import annotations
 
-import heapq
+import io
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,72 +16,96 @@ _PRECISION = 1e-14
 
 
 class Block(NamedTuple):
-    """Edges from `peer` to `node`, sorted by node, as indexes into `values`.
+    """Edges from `peer` to `node`, as indexes into `ids`.
 
-    The block's own nodes come first in `values`, one per entry of `base` and `scale`. The others
-    belong to other blocks and are held fixed.
+    The block's own nodes come first, one per entry of `base` and `scale`. The others belong to
+    other blocks, and solvers hold their values fixed.
     """
 
+    ids: np.ndarray
     node: np.ndarray
     peer: np.ndarray
     weight: np.ndarray
     base: np.ndarray
     scale: np.ndarray
-    values: np.ndarray
+
+    @classmethod
+    def of(cls, edges: pd.DataFrame) -> Block:
+        codes, ids = pd.factorize(np.concatenate([edges["node"], edges["peer"]]))
+        own = edges.drop_duplicates("node")
+        numbers = (column.to_numpy() for column in (edges["weight"], own["base"], own["scale"]))
+        return cls(ids, *np.split(codes, 2), *numbers)
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Block:
+        return cls(**np.load(io.BytesIO(data)))
+
+    def to_bytes(self) -> bytes:
+        np.savez(buffer := io.BytesIO(), **self._asdict())
+        return buffer.getvalue()
+
+    @property
+    def own(self) -> int:
+        return len(self.base)
 
     def inflow(self, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self.node, self.weight * values[self.peer], len(self.base))
+        return np.bincount(self.node, self.weight * values[self.peer], self.own)
 
+    def imbalance(self, own_values: np.ndarray) -> np.ndarray:
+        """scale * value - inflow, with the other blocks' nodes at 0."""
+        values = np.append(own_values, np.zeros(len(self.ids) - self.own))
+        return self.scale * own_values - self.inflow(values)
 
-def least_costs(block: Block) -> np.ndarray:
-    """value = min(base, value of a peer + weight), by Dijkstra's algorithm."""
-    own = len(block.base)
-    costs = block.base.copy()
-    np.minimum.at(costs, block.node, block.values[block.peer] + block.weight)
-    by_peer = np.argsort(block.peer)
-    starts = np.searchsorted(block.peer[by_peer], np.arange(own + 1)).tolist()
-    nodes, weights = block.node[by_peer].tolist(), block.weight[by_peer].tolist()
-    costs = costs.tolist()
-    queue = sorted((cost, node) for node, cost in enumerate(costs) if cost < np.inf)
-    while queue:
-        cost, peer = heapq.heappop(queue)
-        if cost > costs[peer]:
-            continue
-        for edge in range(starts[peer], starts[peer + 1]):
-            if cost + weights[edge] < costs[nodes[edge]]:
-                costs[nodes[edge]] = cost + weights[edge]
-                heapq.heappush(queue, (cost + weights[edge], nodes[edge]))
-    return np.array(costs)
 
+# Gives the values of a block's own nodes, from guesses for them and fixed ones for the others.
+Solver = Callable[[Block, np.ndarray], np.ndarray]
 
-def damped_sums(block: Block) -> np.ndarray:
+
+def least_costs(block: Block, costs: np.ndarray) -> np.ndarray:
+    """value = min(base, value of a peer + weight). Each step follows all that the last improved."""
+    costs[: block.own] = np.minimum(costs[: block.own], block.base)
+    by_peer = np.argsort(block.peer)
+    starts = np.searchsorted(block.peer[by_peer], np.arange(len(costs) + 1))
+    improved = np.flatnonzero(costs < np.inf)
+    while len(improved):
+        counts = starts[improved + 1] - starts[improved]
+        shifts = np.repeat(starts[improved + 1] - np.cumsum(counts), counts)
+        edges = by_peer[shifts + np.arange(len(shifts))]
+        nodes, offers = block.node[edges], costs[block.peer[edges]] + block.weight[edges]
+        better = offers < costs[nodes]
+        np.minimum.at(costs, nodes[better], offers[better])
+        improved = np.unique(nodes[better])
+    return costs[: block.own]
+
+
+def damped_sums(block: Block, values: np.ndarray) -> np.ndarray:
     """value = base + inflow, by iteration. Each node must pass on less than it has."""
-    own, values = len(block.base), block.values.copy()
     while True:
         updated = block.base + block.inflow(values)
-        if np.allclose(updated, values[:own], rtol=_PRECISION, atol=0):
+        if np.allclose(updated, values[: block.own], rtol=_PRECISION, atol=0):
             return updated
-        values[:own] = updated
+        values[: block.own] = updated
 
 
-def balanced_means(block: Block) -> np.ndarray:
-    """scale * value = base + inflow with symmetric weights, by conjugate gradients."""
-    own = len(block.base)
-    solution = block.values[:own].copy()
-    residual = block.base + block.inflow(block.values) - block.scale * solution
-    direction = np.zeros_like(block.values)
-    last_size = np.inf
-    while np.abs(residual / block.scale).max() > _PRECISION:
+def _balancing(block: Block, residual: np.ndarray) -> np.ndarray:
+    """The values with this `imbalance`, by conjugate gradients. Weights must be symmetric."""
+    solution, direction, last_size = np.zeros(block.own), np.zeros(block.own), np.inf
+    good_enough = _PRECISION * np.abs(residual / block.scale).max()
+    while np.abs(residual / block.scale).max() > max(good_enough, 1e-100):
         size = np.sum(residual * residual / block.scale)
-        direction[:own] = residual / block.scale + size / last_size * direction[:own]
-        response = block.scale * direction[:own] - block.inflow(direction)
-        step = size / np.sum(direction[:own] * response)
-        solution += step * direction[:own]
-        residual -= step * response
+        direction = residual / block.scale + size / last_size * direction
+        response = block.imbalance(direction)
+        step = size / np.sum(direction * response)
+        solution, residual = solution + step * direction, residual - step * response
         last_size = size
     return solution
 
 
+def balanced_means(block: Block, _: np.ndarray) -> np.ndarray:
+    """scale * value = base + inflow, for a block without edges to others."""
+    return _balancing(block, block.base)
+
+
 def _blocks(batches: Iterable[pd.DataFrame], rows: int, unit: str) -> Iterator[pd.DataFrame]:
     """Regroup batches sorted by a column into blocks of about `rows` that divide no such unit."""
     pending, size = [], 0
@@ -101,30 +125,85 @@ def _blocks(batches: Iterable[pd.DataFrame], rows: int, unit: str) -> Iterator[p
         yield pd.concat(pending, ignore_index=True)
 
 
+def solve_components(
+    batches: Iterable[pd.DataFrame], solver: Solver, start: float, rows: int
+) -> Iterator[pd.DataFrame]:
+    """node and value, from edges sorted by connected components that each fit a block."""
+    for block in map(Block.of, _blocks(batches, rows, "component")):
+        values = solver(block, np.full(len(block.ids), start))
+        yield pd.DataFrame({"node": block.ids[: block.own], "value": values})
+
+
+def pack_blocks(batches: Iterable[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    """One row per block: its first node as its name, the `foreign` nodes it needs, its `edges`."""
+    for block in map(Block.of, _blocks(batches, rows, "node")):
+        foreign = block.ids[block.own :]
+        yield pd.DataFrame([{"block": block.ids[0], "foreign": foreign, "edges": block.to_bytes()}])
+
+
+def _with_inbox(batches: Iterable[pd.DataFrame], default: float) -> Iterator[tuple]:
+    """Each row, its block, and a value for each of the block's ids from the row's `inbox`."""
+    for row in (row for batch in batches for row in batch.itertuples()):
+        block = Block.from_bytes(row.edges)
+        inbox = {} if row.inbox is None else {item["node"]: item["value"] for item in row.inbox}
+        values = pd.Series(inbox, dtype=float).reindex(block.ids, fill_value=default)
+        yield row, block, values.to_numpy(copy=True)
+
+
 def solve_blocks(
-    batches: Iterable[pd.DataFrame],
-    solver: Callable[[Block], np.ndarray],
-    rows: int,
-    unit: str,
-    slack: float,
+    batches: Iterable[pd.DataFrame], solver: Solver, start: float
 ) -> Iterator[pd.DataFrame]:
-    """Each node's new value, and whether it moved in a block that depends on other blocks."""
-    for edges in _blocks(batches, rows, unit):
-        codes, ids = pd.factorize(np.concatenate([edges["node"], edges["peer"]]))
-        node, peer = np.split(codes, 2)
-        values = np.zeros(len(ids))
-        values[peer] = edges["value"]
-        own = edges.drop_duplicates("node")
-        weight, base, scale = (c.to_numpy() for c in (edges["weight"], own["base"], own["scale"]))
-        solved = solver(Block(node, peer, weight, base, scale, values))
-        yield pd.DataFrame(
-            {
-                "node": own["node"].to_numpy(),
-                "value": solved,
-                "moved": ~np.isclose(solved, values[: len(own)], rtol=slack, atol=slack),
-                "cut": len(ids) > len(own),
-            }
-        )
+    """node and value, from packed blocks that have the values of their foreign nodes."""
+    for _, block, values in _with_inbox(batches, start):
+        yield pd.DataFrame({"node": block.ids[: block.own], "value": solver(block, values)})
+
+
+def _border(block: Block, correction: np.ndarray) -> list[dict]:
+    """The correction at own nodes with a cut edge, and the inflow it causes at foreign ones."""
+    cut = block.peer >= block.own
+    flows = np.bincount(block.peer[cut], (block.weight * correction[block.node])[cut])
+    own = [{"node": block.ids[n], "own": correction[n]} for n in np.unique(block.node[cut])]
+    return own + [{"node": block.ids[n], "flow": flows[n]} for n in range(block.own, len(flows))]
+
+
+def gradient_step(
+    batches: Iterable[pd.DataFrame], step: float, momentum: float
+) -> Iterator[pd.DataFrame]:
+    """Each block's part of one step of conjugate gradients over all blocks.
+
+    The form is that of Chronopoulos and Gear (1989), which needs the global sums only once a step.
+    Solving the block on its own is the preconditioner. The inbox has the inflow that the other
+    blocks' last corrections cause.
+    """
+    for row, block, inflow in _with_inbox(batches, 0.0):
+        if row.vectors is None:
+            (solution, direction, response), residual = np.zeros((3, block.own)), block.base
+        else:
+            vectors = np.frombuffer(row.vectors).reshape(6, -1)
+            solution, residual, direction, response, correction, effect = vectors
+            direction = correction + momentum * direction
+            response = effect - inflow[: block.own] + momentum * response
+            solution, residual = solution + step * direction, residual - step * response
+        correction = _balancing(block, residual)
+        effect = block.imbalance(correction)
+        vectors = np.stack([solution, residual, direction, response, correction, effect])
+        state = {
+            "block": row.block,
+            "vectors": vectors.tobytes(),
+            "border": _border(block, correction),
+            "size": residual @ correction,
+            "curvature": effect @ correction,
+            "error": np.abs(residual / block.scale).max(),
+        }
+        yield pd.DataFrame([state])
+
+
+def solutions(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """node and value, from packed blocks with the `vectors` of their last `gradient_step`."""
+    for row in (row for batch in batches for row in batch.itertuples()):
+        block = Block.from_bytes(row.edges)
+        values = np.frombuffer(row.vectors)[: block.own]
+        yield pd.DataFrame({"node": block.ids[: block.own], "value": values})
 
 
 def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Passing messages one hop per Spark job takes as many jobs as the longest road has places. Road
 graphs are local, so here Spark divides the edges into blocks of a bounded size that tasks settle on
-their own. A town that fits a block is done in one pass. Larger ones are cut into compact areas, and
-passes carry results across the borders. There is no limit on the number of passes, and each is
+their own. A town that fits a block is done in one pass. Larger ones are cut into compact areas,
+and passes carry results across the borders. There is no limit on the number of passes, and each is
 written to the shared checkpoint folder.
 """
 
@@ -15,63 +15,108 @@ import math
 from collections.abc import Callable
 from functools import partial
 
-import numpy as np
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from jamgauge.operators import block_solvers
-from jamgauge.session import EDGES_PER_BLOCK, tuning
+from jamgauge.operators.block_solvers import Solver
+from jamgauge.session import EDGES_PER_BLOCK, PARALLEL_TASKS, tuning
 from jamgauge.sources.scratch import Generations, materialize
 
 cloudpickle.register_pickle_by_value(block_solvers)
 
-Solver = Callable[[block_solvers.Block], np.ndarray]
-
 _log = logging.getLogger(__name__)
 
 _BAND_DEGREES = 0.5
-_GOLDEN_RATIO = 0.6180339887498949
-_SETTLED = 1e-11
+_SETTLED = 1e-13
+_VALUES = "node bigint, value double"
+_GRADIENT_STATE = (
+    "block bigint, vectors binary, border array<struct<node bigint, own double, flow double>>, "
+    "size double, curvature double, error double"
+)
 
 
 def _block_rows(edges: DataFrame) -> int:
     return tuning(edges.sparkSession, EDGES_PER_BLOCK)
 
 
-def _by_area(edges: DataFrame, n_edges: int, attempt: int) -> DataFrame:
-    """Give each task a compact area with somewhat less than a block of edges.
-
-    The areas lie along bands of the map. From pass to pass the bands turn and shift and the areas
-    change size, so what was cut by a border before is soon solved in one piece.
-    """
-    drift, blocks = attempt * _GOLDEN_RATIO % 1, n_edges / _block_rows(edges)
-    areas = 1 if blocks <= 1 else math.ceil(blocks / (0.9 - 0.45 * drift))
-    across, along = ("lon", "lat") if attempt % 2 else ("lat", "lon")
-    order = [F.floor(F.col(across) / _BAND_DEGREES + drift), along, across, "node"]
-    in_areas = edges.repartitionByRange(areas, *order)
+def _by_area(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Give each task a compact area, along a band of the map, with somewhat less than a block."""
+    order = [F.floor(F.col("lat") / _BAND_DEGREES), "lon", "lat", "node"]
+    in_areas = edges.repartitionByRange(int(n_edges / (0.9 * _block_rows(edges))) + 1, *order)
     return in_areas.sortWithinPartitions(*order).drop("lat", "lon")
 
 
-def _solved(edges: DataFrame, solver: Solver, unit: str) -> DataFrame:
-    """One pass over edges that have their peer's `value`, in blocks that divide no `unit`."""
-    rows = _block_rows(edges)
-    solve = partial(block_solvers.solve_blocks, solver=solver, rows=rows, unit=unit, slack=_SETTLED)
-    return edges.mapInPandas(solve, "node bigint, value double, moved boolean, cut boolean")
-
-
-def _settled_in_passes(edges: DataFrame, solver: Solver, start: float) -> DataFrame:
-    generations, n_edges = Generations(edges.sparkSession, "values"), edges.count()
-    known = edges.withColumn("value", F.lit(start))
-    for attempt in itertools.count():
-        solved, progress = _solved(_by_area(known, n_edges, attempt), solver, "node"), Observation()
-        unsettled = (F.count_if("moved") > 0) & (F.count_if("cut") > 0)
-        observed = solved.observe(progress, unsettled.alias("unsettled"))
-        values = generations.advance(observed.select("node", "value"))
-        if not progress.get["unsettled"]:
-            return values
-        _log.info("pass %d over %d edges has not settled them yet", attempt + 1, n_edges)
-        known = edges.join(values.withColumnRenamed("node", "peer"), "peer")
+def _advance(generations: Generations, df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """The next state of a loop, and some aggregates that are taken while it is written."""
+    seen = Observation()
+    observed = df.observe(seen, *[total.alias(name) for name, total in totals.items()])
+    return generations.advance(observed), seen.get
+
+
+def _inbox() -> Column:
+    return F.collect_list(F.struct("node", "value")).alias("inbox")
+
+
+def _relaxed(blocks: DataFrame, solver: Solver, start: float) -> DataFrame:
+    """Exchange the values on the borders, and solve again only the blocks for which one moved."""
+    solve = partial(block_solvers.solve_blocks, solver=solver, start=start)
+    needs = blocks.select("block", F.explode("foreign").alias("node"))
+    unsettled = {"value": F.lit(start), "moved": F.lit(True)}
+    border = needs.select("node").distinct().withColumns(unsettled)
+    generations, blocks = Generations(blocks.sparkSession, "borders"), blocks.drop("foreign")
+    old, new = F.col("value"), F.col("new")
+    moved = (new != old) & (F.abs(new - old) > _SETTLED * F.abs(new))
+    due = F.bool_or("moved").alias("due")
+    for passes in itertools.count(1):
+        inboxes = needs.join(border, "node").groupBy("block").agg(_inbox(), due)
+        solved = blocks.join(inboxes.where("due"), "block").mapInPandas(solve, _VALUES)
+        border = border.join(solved.toDF("node", "new"), "node", "left").select(
+            "node", F.coalesce("new", "value").alias("value"), moved.eqNullSafe(True).alias("moved")
+        )
+        border, totals = _advance(generations, border, moved=F.count_if("moved"))
+        _log.info("pass %d moved %d values on the borders", passes, totals["moved"])
+        if not totals["moved"]:
+            break
+    inboxes = needs.join(border, "node").groupBy("block").agg(_inbox())
+    return blocks.join(inboxes, "block", "left").mapInPandas(solve, _VALUES)
+
+
+def _flows_across(state: DataFrame) -> DataFrame:
+    """Per block: the inflow that the others' corrections cause, and its product with its own."""
+    nodes = (
+        state.select("block", F.inline("border"))
+        .groupBy("node")
+        .agg(
+            F.max_by("block", "own").alias("block"),
+            F.max("own").alias("own"),
+            F.sum("flow").alias("value"),
+        )
+    )
+    across = F.sum(F.col("own") * F.col("value")).alias("across")
+    return nodes.groupBy("block").agg(_inbox(), across)
+
+
+def _by_conjugate_gradients(blocks: DataFrame) -> DataFrame:
+    """This needs about the root of the number of passes that exchanging borders would take."""
+    states, exchanges = (Generations(blocks.sparkSession, name) for name in ("vectors", "flows"))
+    blocks = blocks.drop("foreign")
+    inputs = blocks.withColumns(dict.fromkeys(("vectors", "inbox"), F.lit(None).cast("binary")))
+    step, momentum, last_size = 1.0, 0.0, math.inf
+    sums = {"size": F.sum("size"), "curvature": F.sum("curvature"), "error": F.max("error")}
+    for passes in itertools.count(1):
+        advance = partial(block_solvers.gradient_step, step=step, momentum=momentum)
+        state, totals = _advance(states, inputs.mapInPandas(advance, _GRADIENT_STATE), **sums)
+        inputs = blocks.join(state.select("block", "vectors"), "block")
+        _log.info("pass %d leaves a residual of %.1e", passes, totals["error"])
+        if totals["error"] <= _SETTLED:
+            return inputs.mapInPandas(block_solvers.solutions, _VALUES)
+        flows, exchanged = _advance(exchanges, _flows_across(state), across=F.sum("across"))
+        size, curvature = totals["size"], totals["curvature"] - exchanged["across"]
+        momentum, last_size = size / last_size, size
+        step = size / (curvature - momentum * size / step)
+        inputs = inputs.join(flows, "block")
 
 
 def _with_small_components(edges: DataFrame) -> DataFrame:
@@ -82,21 +127,38 @@ def _with_small_components(edges: DataFrame) -> DataFrame:
     return edges.join(small.drop("count"), "node", "left")
 
 
+def _fixed_point(
+    edges: DataFrame, solver: Solver, start: float, across_blocks: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    edges = materialize(_with_small_components(materialize(edges, "edges")), "edges")
+    fits, rows = F.col("component").isNotNull(), _block_rows(edges)
+    whole = edges.where(fits).repartition(tuning(edges.sparkSession, PARALLEL_TASKS), "component")
+    solve = partial(block_solvers.solve_components, solver=solver, start=start, rows=rows)
+    values = whole.sortWithinPartitions("component", "node").mapInPandas(solve, _VALUES)
+    if n_edges := edges.where(~fits).count():
+        pack = partial(block_solvers.pack_blocks, rows=rows)
+        schema = "block bigint, foreign array<bigint>, edges binary"
+        blocks = _by_area(edges.where(~fits), n_edges).mapInPandas(pack, schema)
+        values = values.union(across_blocks(materialize(blocks, "blocks")))
+    return materialize(values, "values")
+
+
 def settle(edges: DataFrame, solver: Solver, start: float) -> DataFrame:
-    """node and value at the fixed point of one of the equations in `block_solvers`.
+    """node and value at the fixed point of `least_costs` or `damped_sums` in `block_solvers`.
 
     `edges` has node, peer and weight, and the node's base, scale, lat and lon. Every node has an
     edge from itself, with weight 0 if the equation has none.
     """
-    edges = materialize(edges, "edges")
-    if edges.count() <= _block_rows(edges):
-        return _settled_in_passes(edges, solver, start)
-    edges = materialize(_with_small_components(edges), "edges")
-    fits = F.col("component").isNotNull()
-    whole = edges.where(fits).withColumn("value", F.lit(start))
-    whole = whole.repartition("component").sortWithinPartitions("component", "node")
-    at_once = materialize(_solved(whole, solver, "component").select("node", "value"), "values")
-    return at_once.union(_settled_in_passes(edges.where(~fits).drop("component"), solver, start))
+    return _fixed_point(edges, solver, start, partial(_relaxed, solver=solver, start=start))
+
+
+def balance(edges: DataFrame) -> DataFrame:
+    """node and value such that scale * value = base + the sum of weight * the peer's value.
+
+    The edges are as for `settle`, with the same weight in both directions. A connected part whose
+    bases are all 0 gets the value 0.
+    """
+    return _fixed_point(edges, block_solvers.balanced_means, 0.0, _by_conjugate_gradients)
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -107,9 +169,10 @@ def components(edges: DataFrame) -> DataFrame:
     next, smaller graph, so the number of passes is logarithmic even if blocks are tiny.
     """
     if "lat" in edges.columns:
-        blocks = _by_area(edges, edges.count(), 0)
+        blocks = _by_area(edges, edges.count())
     else:
-        blocks = edges.coalesce(edges.count() // _block_rows(edges) + 1).sortWithinPartitions("node")
+        tasks = edges.count() // _block_rows(edges) + 1
+        blocks = edges.coalesce(tasks).sortWithinPartitions("node")
     both_ways = F.stack(F.lit(2), "label", "component", "component", "label")
     levels = []
     for attempt in itertools.count():

@@ -1,6 +1,7 @@
 """The spatial and graph queries against brute force."""
 
 import itertools
+import logging
 import math
 import random
 from collections import Counter, defaultdict
@@ -9,7 +10,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from jamgauge import schemas
+from jamgauge import schemas, session
 from jamgauge.analytics import network
 from jamgauge.operators import graph
 from jamgauge.plans.spatial import queries
@@ -195,3 +196,24 @@ def test_many_places_on_one_point_form_no_pairs(spark):
     readings = template.drop("location").join(places.select("location"))
     areas = network.congested_areas(readings, places).drop("location").distinct()
     assert_rows(areas, [("Stall 0", 100_000, 5_000_000)])
+
+
+def test_a_wide_unobserved_area_settles_in_few_passes(spark, configure, caplog):
+    """A square grid in nine blocks or more, with known values beside two of its corners."""
+    side = 24
+    cells = list(itertools.product(range(side), repeat=2))
+    system, known, edges = np.zeros((side**2, side**2)), np.zeros(side**2), []
+    known[0], known[-1] = 1.0, 2.0
+    for node, (y, x) in enumerate(cells):
+        around = [(y + dy, x + dx) for dy, dx in ((0, 0), (0, 1), (1, 0), (0, -1), (-1, 0))]
+        peers = [b * side + a for b, a in around if 0 <= a < side and 0 <= b < side]
+        scale = float(len(peers) + (known[node] > 0))
+        system[node, peers] = -1
+        system[node, node] += scale
+        edges += [(node, peer, 1.0, float(known[node]), scale, y / 100, x / 100) for peer in peers]
+    configure({session.EDGES_PER_BLOCK: len(edges) // 8})
+    columns = ["node", "peer", "weight", "base", "scale", "lat", "lon"]
+    with caplog.at_level(logging.INFO, graph.__name__):
+        values = graph.balance(spark.createDataFrame(edges, columns))
+    assert_rows(values, enumerate(np.linalg.solve(system, known).tolist()))
+    assert 1 < len(caplog.records) < 80
