@@ -11,23 +11,37 @@ from pyspark.sql import functions as F
 
 from jamgauge.functions import clock
 from jamgauge.functions.congestion import level_code
-from jamgauge.functions.numbers import finite
+from jamgauge.functions.numbers import finite, is_finite
 from jamgauge.operators import snapshot
 from jamgauge.operators.readings import dated, displayable
 from jamgauge.operators.series import Running, reduced_where_busy, running, sliced
 from jamgauge.rules import LEVELS, TICK_SECONDS
 from jamgauge.sources.scratch import materialize
 
-_ABSURD_SPEED = 1e6
+# Speeds are summed apart by magnitude, in classes of this many digits.
+_DIGITS = 9
 
 
-def _contributions(vehicles: Column, level: Column, speed: Column) -> dict[str, Column]:
+def _magnitude(speed: Column) -> Column:
+    return F.when(F.abs(speed) < 10**_DIGITS, 0).otherwise(F.floor(F.log10(F.abs(speed)) / _DIGITS))
+
+
+def _absurd_magnitudes(readings: DataFrame) -> list[int]:
+    """The classes above the first that occur: usually none, and at most 34."""
+    speed = F.col("current_speed")
+    absurd = readings.where(((speed >= 10**_DIGITS) | (speed <= -(10**_DIGITS))) & is_finite(speed))
+    return sorted(row[0] for row in absurd.select(_magnitude(speed)).distinct().collect())
+
+
+def _contributions(
+    vehicles: Column, level: Column, speed: Column, magnitudes: list[int]
+) -> dict[str, Column]:
     """What one place's state adds to the network's totals.
 
     Totals are kept by adding and subtracting, which would let rounding errors pile up. So speeds
-    are summed as exact whole numbers, small remainders and, apart from both, absurd values.
+    are summed as exact whole numbers and small remainders, and absurd ones as exact decimals.
     """
-    absurd = F.abs(speed) >= _ABSURD_SPEED
+    absurd = _magnitude(speed) > 0
     parts = {
         "n_locations": vehicles.isNotNull().cast("bigint"),
         **{
@@ -38,13 +52,14 @@ def _contributions(vehicles: Column, level: Column, speed: Column) -> dict[str,
         "n_speeds": speed.isNotNull().cast("bigint"),
         "whole_speeds": F.when(~absurd, F.rint(speed).try_cast("bigint")),
         "speed_remainders": F.when(~absurd, speed - F.rint(speed)),
-        "n_absurd": absurd.cast("bigint"),
-        "absurd_speeds": F.when(absurd, speed),
     }
+    for n in magnitudes:
+        scaled = F.when(_magnitude(speed) == n, speed / 10.0 ** (n * _DIGITS))
+        parts[f"speeds_{n}"] = scaled.cast("decimal(28, 18)")
     return {name: F.coalesce(part, F.lit(0)) for name, part in parts.items()}
 
 
-def _changes(readings: DataFrame, tick_seconds: int) -> DataFrame:
+def _changes(readings: DataFrame, tick_seconds: int, magnitudes: list[int]) -> DataFrame:
     """Per `tick`, by how much its readings changed each of the network's totals.
 
     A busy place is first reduced to the few readings per tick that count, and those are sliced.
@@ -64,22 +79,22 @@ def _changes(readings: DataFrame, tick_seconds: int) -> DataFrame:
     )
     earlier = {f"old_{name}": Running("last", name, "before") for name in tracked}
     updates = running(updates, ["location"], order, **earlier)
-    old = _contributions(*[F.col(f"old_{name}") for name in tracked])
-    new = _contributions(*[F.coalesce(name, f"old_{name}") for name in tracked])
+    old = _contributions(*[F.col(f"old_{name}") for name in tracked], magnitudes)
+    new = _contributions(*[F.coalesce(name, f"old_{name}") for name in tracked], magnitudes)
     return updates.groupBy("tick").agg(*[F.sum(new[n] - old[n]).alias(n) for n in new])
 
 
 def key_figure_history(readings: DataFrame, tick_seconds: int = TICK_SECONDS) -> DataFrame:
     """The key figures at every tick at which some reading arrived."""
-    changes = materialize(_changes(readings, tick_seconds), "changes")
+    magnitudes = _absurd_magnitudes(readings)
+    changes = materialize(_changes(readings, tick_seconds, magnitudes), "changes")
     sums = {name: Running("sum", name) for name in changes.drop("tick").columns}
     by_day = changes.withColumn("slice", F.floor(F.col("tick") * tick_seconds / clock.DAY))
     totals = running(by_day, [], ["tick"], **sums)
-    speeds = (
-        F.col("whole_speeds")
-        + F.col("speed_remainders")
-        + F.when(F.col("n_absurd") > 0, F.col("absurd_speeds")).otherwise(0.0)
-    )
+    mean_speed = F.try_divide(F.col("whole_speeds") + F.col("speed_remainders"), "n_speeds")
+    for n in magnitudes:
+        share = F.try_divide(F.col(f"speeds_{n}").cast("double"), "n_speeds")
+        mean_speed += share * 10.0 ** (n * _DIGITS)
     return totals.select(
         clock.slot_start("tick", tick_seconds).alias("tick"),
         "n_locations",
@@ -87,5 +102,5 @@ def key_figure_history(readings: DataFrame, tick_seconds: int = TICK_SECONDS) ->
         "n_medium",
         "n_low",
         (F.col("all_vehicles") / F.col("n_locations")).alias("avg_vehicles"),
-        F.try_divide(speeds, F.col("n_speeds")).alias("avg_speed_kmh"),
+        mean_speed.alias("avg_speed_kmh"),
     )

@@ -62,7 +62,7 @@ def polling_plan(readings: DataFrame) -> DataFrame:
     `volatility` is the root mean square change of the speed ratio from one hour to the next. If
     ratios drift like random walks, rates in proportion to it leave the least squared error between
     polls. Every place first gets one poll an hour, so that none goes stale. A place that never
-    reported in two successive hours can't be judged and is left as it is, outside the plan.
+    reported in two successive hours can't be judged and keeps its present rate.
     """
     ratio = speed_ratio(F.col("current_speed"), F.col("freeflow_speed"))
     by_hour = Window.partitionBy("location").orderBy("hour_start")
@@ -75,10 +75,10 @@ def polling_plan(readings: DataFrame) -> DataFrame:
             F.avg("polls").alias("polls_per_hour"),
             F.sqrt(F.avg(F.col("change") ** 2)).alias("volatility"),
         )
-        .where(F.col("volatility").isNotNull())
     )
     places = materialize(places, "volatilities")
-    spare_per_unit = places.agg(
+    judged = places.where(F.col("volatility").isNotNull())
+    spare_per_unit = judged.agg(
         F.try_divide(F.sum(F.col("polls_per_hour") - 1), F.sum("volatility"))
     ).scalar()
     planned = F.coalesce(1 + spare_per_unit * F.col("volatility"), "polls_per_hour")

@@ -24,16 +24,18 @@ _PRIOR_READINGS = 100
 
 
 def _counted(readings: DataFrame) -> DataFrame:
-    """`n` readings of moving traffic per place, speed to 0.1 km/h and ratio to three decimals.
+    """The `count` of readings per place, speed to 0.1 km/h and ratio to three decimals.
 
     That bounds a place's rows however long its history is, so all the rest are plain windows.
+    Limits are fitted to the `n` readings in which traffic moves.
     """
     speed, ratio = F.rint(F.col("current_speed") * 10) / 10, F.rint(F.col("ratio") * 1000) / 1000
     return (
         named(readings)
-        .where(speed.between(*PLAUSIBLE_KMH) & (speed > 0) & ratio.between(0, 1))
+        .where(speed.between(*PLAUSIBLE_KMH) & ratio.between(0, 1))
         .groupBy("location", speed.alias("speed"), ratio.alias("ratio"))
-        .agg(F.count("*").alias("n"))
+        .count()
+        .withColumn("n", F.when(F.col("speed") > 0, F.col("count")).otherwise(0))
     )
 
 
@@ -42,7 +44,7 @@ def _with_flowing(counts: DataFrame, signal: str) -> DataFrame:
     place = Window.partitionBy("location")
     reached = F.sum("n").over(place.orderBy(signal)) >= _FLOWING_QUANTILE * F.col("n_readings")
     name = f"flowing_{signal}"
-    high_values = counts.withColumn(name, F.when(reached, F.col(signal)))
+    high_values = counts.withColumn(name, F.when(reached & (F.col("n") > 0), F.col(signal)))
     return high_values.withColumn(name, F.min(name).over(place))
 
 
@@ -56,7 +58,7 @@ def _with_split(counts: DataFrame) -> DataFrame:
     cuts = counts.withColumns(
         {
             "balance": slow * fast,
-            "slow_mean": slow_mass / slow,
+            "slow_mean": F.try_divide(slow_mass, slow),
             "fast_mean": F.try_divide(fast_mass, fast),
         }
     )
@@ -81,7 +83,7 @@ def _limits() -> dict[str, Column]:
 
 def _high_share(speed_limit: Column | float, ratio_limit: Column | float) -> Column:
     high = (F.col("speed") < speed_limit) | (F.col("ratio") < ratio_limit)
-    return F.sum(F.col("n") * high.cast("int")) / F.sum("n")
+    return F.sum(F.col("count") * high.cast("int")) / F.sum("count")
 
 
 def calibrate(readings: DataFrame, min_readings: int = 30) -> DataFrame:

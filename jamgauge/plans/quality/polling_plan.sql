@@ -4,11 +4,11 @@ WITH hours AS {{plausible_hours}}, places AS (
     FROM hours AS now LEFT JOIN hours AS before
         ON before.location = now.location AND before.hour_start = now.hour_start - INTERVAL 1 HOUR
     GROUP BY now.location
-    HAVING volatility IS NOT NULL
 ), planned AS (
     SELECT *,
-        CASE WHEN sum(volatility) OVER () = 0 THEN polls_per_hour
-            ELSE 1 + sum(polls_per_hour - 1) OVER () * volatility / sum(volatility) OVER ()
+        CASE WHEN volatility IS NULL OR sum(volatility) OVER () = 0 THEN polls_per_hour
+            ELSE 1 + sum(polls_per_hour - 1) FILTER (volatility IS NOT NULL) OVER ()
+                * volatility / sum(volatility) OVER ()
         END AS planned_per_hour
     FROM places
 )
