@@ -1,9 +1,9 @@
 """Telling accidents and closures from ordinary rush hours and from faults of the feed.
 
-Nobody has labelled the incidents, so the history supervises itself. Each place's typical speeds say
-whether a jam is usual. Whether an unusual drop is real shows in its lasting, and a logistic model
-learns to foresee that from what is known at its start: its depth, the service's confidence and how
-the neighbours are doing. That probability decides the drops that were seen only once.
+Feeds that repeat one answer for hours, or report impossible speeds, are set apart first. Of the
+rest, every spell in which a place is clearly slower than is typical for the hour is a candidate. A
+logistic model learns from the control room's log which of them are real, by their depth, length and
+suddenness, the service's confidence and how the neighbours are doing. Every third day is held out.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamgauge.analytics.distributions import typical_speeds
+from jamgauge.analytics.incident_log import BLOCKAGES, entries_of
+from jamgauge.analytics.quality import frozen_feeds
 from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp, finite
 from jamgauge.models.linear import fit_logistic
@@ -19,16 +21,20 @@ from jamgauge.operators.proximity import POINT, numbered_points, pairs_within
 from jamgauge.operators.readings import TIME_OF_WEEK, measured, with_time_of_week
 from jamgauge.rules import NEIGHBOUR_METRES, PLAUSIBLE_KMH, STALE_SECONDS, THRESHOLDS
 from jamgauge.sources.scratch import materialize
+from jamgauge.sources.table import Table
 
 _STEP_SECONDS = 15 * clock.MINUTE
-# Shares of the typical speed: below these a place has dropped, or all but stands still.
-_DROP_SHARE = 0.6
+# Shares of the typical speed: below these a place is slow, has collapsed, or all but stands still.
+_SLOW_SHARE = 0.75
+_COLLAPSED_SHARE = 0.4
 _CLOSED_SHARE = 0.15
-_SMALLEST_DROP_KMH = 5.0
+_SMALLEST_DROP_KMH = 3.0
 # The mean loss of speed among the neighbours that backs up a place's own report.
 _SUPPORTING_LOSS = 0.15
-_STUCK_STEPS = 6
-_AT_START = ("loss", "confidence", "neighbour_loss")
+_HOLD_OUT_ONE_DAY_IN = 3
+_DEPTHS = ("loss", "off_peak_loss", "lasting_loss")
+_FEATURES = (*_DEPTHS, "suddenness", "length", "confidence", "support")
+_BLOCKAGE, _FAULT = "blockage", "feed_fault"
 
 
 def _typical(readings: DataFrame) -> DataFrame:
@@ -38,22 +44,28 @@ def _typical(readings: DataFrame) -> DataFrame:
     return materialize(speeds.withColumn("lowest", F.min("typical_speed").over(around)), "typical")
 
 
-def _state() -> Column:
-    """A step is a 'drop' if it is far slower than usual, or jammed far from any rush hour."""
-    speed, usual = F.col("speed"), F.col("typical_speed")
-    jammed = F.col("ratio") < THRESHOLDS.high_ratio
-    off_peak = F.col("lowest") >= THRESHOLDS.medium_ratio * F.col("freeflow")
-    unusual = (speed <= _DROP_SHARE * usual) | (jammed & off_peak)
-    return (
-        F.when(speed.isNull(), "impossible")
-        .when(unusual & (usual - speed >= _SMALLEST_DROP_KMH), "drop")
-        .when(usual.isNotNull() & jammed & ~off_peak.eqNullSafe(True), "usual_jam")
-        .otherwise("normal")
-    )
+def _loss_against(usual: Column | str) -> Column:
+    return clamp(1 - F.try_divide("speed", usual), 0.0, 1.0)
 
 
-def _judged_steps(readings: DataFrame) -> DataFrame:
-    """Per place and quarter hour: the speed, its `loss` against the typical one, and a `state`."""
+def _overlaps(steps: DataFrame, periods: DataFrame) -> DataFrame:
+    """The steps with each period from start_ts to end_ts of their place that they touch.
+
+    Periods are cut to the days on which the place has steps, so a day's steps meet only its own.
+    """
+    extent = F.min("event_ts").alias("a"), F.max("last_ts").alias("b")
+    extents = steps.groupBy("location").agg(*extent)
+    first, last = F.greatest("start_ts", "a"), F.least("end_ts", "b")
+    by_day = periods.join(extents, "location").where(first <= last)
+    days = F.explode(clock.days_between(first, last)).alias("day")
+    by_day = by_day.select(*periods.columns, days)
+    touching = (F.col("last_ts") >= F.col("start_ts")) & (F.col("event_ts") <= F.col("end_ts"))
+    dated = steps.withColumn("day", clock.day_of("event_ts"))
+    return dated.join(by_day, ["location", "day"]).where(touching)
+
+
+def _steps(readings: DataFrame) -> DataFrame:
+    """Per place and quarter hour: the speed, and its `loss` against the typical one."""
     plausible = F.col("current_speed").between(*PLAUSIBLE_KMH)
     confidence = F.avg(clamp(finite("confidence"), 0.0, 1.0))
     steps = (
@@ -65,26 +77,39 @@ def _judged_steps(readings: DataFrame) -> DataFrame:
             F.count("*").alias("n_readings"),
             F.avg(F.when(plausible, F.col("current_speed"))).alias("speed"),
             F.avg(finite("ratio")).alias("ratio"),
-            F.avg(finite("freeflow_speed")).alias("freeflow"),
             F.coalesce(confidence, F.lit(1.0)).alias("confidence"),
         )
     )
-    loss = clamp(1 - F.try_divide("speed", "typical_speed"), 0.0, 1.0)
     return (
         with_time_of_week(steps)
         .join(_typical(readings.where(plausible)), TIME_OF_WEEK, "left")
-        .withColumns({"state": _state(), "loss": loss})
-        .drop("weekend", "hour_of_day", "ratio", "freeflow", "lowest")
+        .withColumn("loss", _loss_against("typical_speed"))
+        .drop("weekend", "hour_of_day")
     )
 
 
-def _with_spell(steps: DataFrame) -> DataFrame:
-    """Number the runs of a place's quarter hours in the same state."""
+def _with_spell(steps: DataFrame, frozen: DataFrame) -> DataFrame:
+    """Give each step a `state`, and number the runs of a place's steps in the same state."""
+    speed, usual = F.col("speed"), F.col("typical_speed")
+    stuck = _overlaps(steps, frozen.select("location", "start_ts", "end_ts"))
+    stuck = stuck.select("location", "step", F.lit(True).alias("stuck")).distinct()
+    state = (
+        F.when(F.col("stuck") | speed.isNull(), "faulty")
+        .when((speed <= _SLOW_SHARE * usual) & (usual - speed >= _SMALLEST_DROP_KMH), "drop")
+        .when(usual.isNotNull() & (F.col("ratio") < THRESHOLDS.high_ratio), "usual_jam")
+        .otherwise("normal")
+    )
     order = Window.partitionBy("location").orderBy("step")
     soon = F.col("step") - F.lag("step").over(order) <= STALE_SECONDS // _STEP_SECONDS
     continues = soon & (F.lag("state").over(order) == F.col("state"))
-    marked = steps.withColumn("spell", ~continues.eqNullSafe(True))
-    return marked.withColumn("spell", F.count_if("spell").over(order))
+    return (
+        steps.join(stuck, ["location", "step"], "left")
+        .withColumn("state", state)
+        .withColumn("loss", F.when(F.col("state") != "faulty", F.col("loss")))
+        .withColumn("suddenness", F.col("loss") - F.zeroifnull(F.lag("loss").over(order)))
+        .withColumn("spell", ~continues.eqNullSafe(True))
+        .withColumn("spell", F.count_if("spell").over(order))
+    )
 
 
 def _abnormal_steps(steps: DataFrame, locations: DataFrame) -> DataFrame:
@@ -119,52 +144,88 @@ def _abnormal_steps(steps: DataFrame, locations: DataFrame) -> DataFrame:
 
 
 def _spells(abnormal: DataFrame) -> DataFrame:
+    n_steps = F.count("*")
+    return abnormal.groupBy("location", "spell", "state").agg(
+        F.min("event_ts").alias("start_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("n_readings").alias("n_readings"),
+        F.avg("speed").alias("avg_speed"),
+        F.avg("typical_speed").alias("typical_speed"),
+        (F.min("ratio") < THRESHOLDS.high_ratio).alias("jammed"),
+        F.max("loss").alias("loss"),
+        F.zeroifnull(F.max(_loss_against("lowest"))).alias("off_peak_loss"),
+        F.max("suddenness").alias("suddenness"),
+        F.log(n_steps).alias("length"),
+        ((F.sum("loss") - F.max("loss")) / F.greatest(n_steps - 1, F.lit(1))).alias("lasting_loss"),
+        F.avg("confidence").alias("confidence"),
+        F.avg("neighbour_loss").alias("support"),
+    )
+
+
+def _held_out() -> Column:
+    return clock.slot("start_ts", clock.DAY) % _HOLD_OUT_ONE_DAY_IN == 0
+
+
+def _topic_of(kind: Column) -> Column:
+    """Accidents and closures look alike in the speeds, so they are scored together."""
+    return F.when(kind.isin(*BLOCKAGES), _BLOCKAGE).when(kind == _FAULT, _FAULT).alias("topic")
+
+
+def _kind() -> Column:
+    """Null for a slow spell that is no blockage, no jam and no lone collapse."""
+    real, speed, usual = F.col("probability") >= 0.5, F.col("avg_speed"), F.col("typical_speed")
+    alone = (F.col("length") == 0) & (F.col("support") < _SUPPORTING_LOSS)
     return (
-        abnormal.groupBy("location", "spell", "state")
-        .agg(
-            F.min("event_ts").alias("start_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("n_readings").alias("n_readings"),
-            F.count("*").alias("n_steps"),
-            F.avg("speed").alias("avg_speed"),
-            F.avg("typical_speed").alias("typical_speed"),
-            (F.min("speed") == F.max("speed")).alias("constant"),
-            F.avg("neighbour_loss").alias("support"),
-            *[F.min_by(name, "step").alias(name) for name in _AT_START],
-        )
-        .withColumn("standstill", (F.col("loss") == 1).cast("double"))
+        F.when(F.col("state") == "faulty", _FAULT)
+        .when(real, F.when(speed <= _CLOSED_SHARE * usual, "closure").otherwise("accident"))
+        .when((F.col("state") == "drop") & alone & (speed <= _COLLAPSED_SHARE * usual), _FAULT)
+        .when(F.col("jammed"), "rush_hour")
     )
 
 
-def detect(readings: DataFrame, locations: DataFrame, output: str) -> DataFrame:
+def _report(found: DataFrame, logged: DataFrame) -> DataFrame:
+    """Precision and recall on the held-out days. Entries count if their place reported then."""
+    key = ["location", "spell", "topic"]
+    found = found.select("location", "spell", "start_ts", _topic_of(F.col("kind"))).dropna()
+
+    def agreement(own: DataFrame, other: DataFrame, unit: list, n: str, share: str) -> DataFrame:
+        agreeing = other.select(*key, F.lit(1).alias("agrees")).distinct()
+        units = own.where(_held_out()).join(agreeing, key, "left").groupBy("topic", *unit)
+        each = units.agg(F.zeroifnull(F.max("agrees")).alias("agrees"))
+        return each.groupBy("topic").agg(F.count("*").alias(n), F.avg("agrees").alias(share))
+
+    precision = agreement(found, logged, ["location", "spell"], "n_detected", "precision")
+    recall = agreement(logged, found, ["incident_id"], "n_logged", "recall")
+    return precision.join(recall, "topic", "full")
+
+
+def detect(
+    readings: DataFrame, locations: DataFrame, incidents: DataFrame, output: str
+) -> DataFrame:
     """Every abnormal spell with its kind: accident, closure, rush_hour or feed_fault.
 
-    Drops also have the `probability` that they are real and their neighbours' mean loss of speed.
-    The model is written to `weights` under `output`.
+    Drops also have the `probability` that the road was blocked and their neighbours' mean loss of
+    speed. The model is written to `weights` under `output`, and its scores to `report`.
     """
-    steps = materialize(_with_spell(_judged_steps(readings)), "steps")
-    spells = materialize(_spells(_abnormal_steps(steps, locations)), "spells")
-    drop, lasted = F.col("state") == "drop", F.col("n_steps") > 1
-    stuck = (
-        F.col("constant")
-        & (F.col("n_steps") >= _STUCK_STEPS)
-        & (F.col("support") < _SUPPORTING_LOSS)
-    )
-    model = fit_logistic(spells.where(drop), [*_AT_START, "standstill"], lasted & ~stuck)
+    steps = materialize(_steps(readings), "steps")
+    steps = materialize(_with_spell(steps, frozen_feeds(readings)), "steps")
+    logged = _overlaps(steps, entries_of(incidents, *BLOCKAGES, _FAULT))
+    logged = logged.select("location", "spell", "incident_id", "start_ts", _topic_of(F.col("kind")))
+    logged = materialize(logged.distinct(), "logged")
+    blocked = logged.where(F.col("topic") == _BLOCKAGE).drop("incident_id", "start_ts").distinct()
+    spells = _spells(_abnormal_steps(steps, locations)).join(blocked, ["location", "spell"], "left")
+    spells, drop = materialize(spells, "spells"), F.col("state") == "drop"
+
+    model = fit_logistic(spells.where(drop & ~_held_out()), _FEATURES, F.col("topic").isNotNull())
     model.save(readings.sparkSession, f"{output}/weights")
-
-    real = drop & ~stuck & (lasted | (F.col("probability") >= 0.5))
-    kind = (
-        F.when(F.col("state") == "usual_jam", "rush_hour")
-        .when(~real, "feed_fault")
-        .when(F.col("avg_speed") <= _CLOSED_SHARE * F.col("typical_speed"), "closure")
-        .otherwise("accident")
-    )
-    return spells.withColumn("probability", F.when(drop, model.probability())).select(
+    found = spells.withColumn("probability", F.when(drop, model.probability()))
+    found = found.withColumn("kind", _kind()).where(F.col("kind").isNotNull())
+    Table(readings.sparkSession, f"{output}/report").replace(_report(found, logged))
+    return found.select(
         "location",
         "start_ts",
         "last_ts",
-        kind.alias("kind"),
+        "kind",
         "probability",
         "n_readings",
         "avg_speed",

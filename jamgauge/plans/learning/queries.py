@@ -44,6 +44,7 @@ def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.detect(
         load(spark, data_dir, "readings"),
         load(spark, data_dir, "locations"),
+        load(spark, data_dir, "incidents"),
         scratch_folder(spark, "incidents"),
     )
 

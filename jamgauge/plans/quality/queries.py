@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamgauge.analytics import cleaning, feeds, polling, quality
+from jamgauge.analytics import cleaning, feeds, incident_log, polling, quality
 from jamgauge.operators.csv_records import split_files
 from jamgauge.sources.inputs import load
 
@@ -74,3 +74,9 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def frozen_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spells of hours in which a place's speed never changed."""
     return quality.frozen_feeds(load(spark, data_dir, "readings"))
+
+
+def incident_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each logged accident or closure, whether and how soon its place showed HIGH."""
+    incidents = load(spark, data_dir, "incidents")
+    return incident_log.warning_times(incidents, load(spark, data_dir, "readings"))

@@ -215,12 +215,14 @@ def test_planted_day_types_are_found(spark, tmp_path):
 def test_planted_incidents_are_told_from_rush_hours_and_faults(spark, tmp_path):
     rng = random.Random(9)
     places, days, steps_per_day = range(30), range(5), 96
-    shares, planted = defaultdict(lambda: 1.0), {}
+    shares, planted, log = defaultdict(lambda: 1.0), {}, []
     for place in places[1::3]:
         kinds = ["accident", "closure", "feed_fault", "feed_fault"]
         for day, hour, kind in zip(rng.sample(days, 4), (11, 14, 17, 20), kinds):
             first = day * steps_per_day + 4 * hour
-            planted[f"Road {place}", MONDAY + timedelta(minutes=15 * first)] = kind
+            start = MONDAY + timedelta(minutes=15 * first)
+            planted[f"Road {place}", start] = kind
+            log.append((len(log), f"Road {place}", start, start + timedelta(minutes=10), kind))
             if kind == "feed_fault":
                 shares[place, first] = rng.choice([0.0, 0.3, 5.0])
                 continue
@@ -232,16 +234,23 @@ def test_planted_incidents_are_told_from_rush_hours_and_faults(spark, tmp_path):
         for step in range(len(days) * steps_per_day):
             time = MONDAY + timedelta(minutes=15 * step)
             speed = shares[place, step] * (20 if time.hour == 8 else 50) * rng.uniform(0.95, 1.05)
+            if place == 0 and time.hour in range(1, 6):
+                planted["Road 0", time.replace(hour=1, minute=0)], speed = "feed_fault", 49.0
             rows.append(reading(len(rows), f"Road {place}", time, speed=speed, ratio=speed / 50))
     locations = [(f"Road {place}", place * 0.007, 0.0) for place in places]
     found = incidents.detect(
         spark.createDataFrame(rows + rows[::7] + UNUSABLE, schemas.READINGS),
         spark.createDataFrame(locations, schemas.LOCATIONS),
+        spark.createDataFrame(log, schemas.INCIDENTS),
         str(tmp_path),
     ).collect()
     assert {(r.location, r.start_ts): r.kind for r in found if r.kind != "rush_hour"} == planted
     rush_hours = [row.start_ts.hour for row in found if row.kind == "rush_hour"]
     assert rush_hours == [8] * len(places) * len(days)
+    report = {row.topic: row for row in Table(spark, str(tmp_path / "report")).read().collect()}
+    assert report["blockage"].n_logged > 0
+    assert report["blockage"].precision == report["blockage"].recall == 1
+    assert report["feed_fault"].recall == 1
 
 
 def test_calibration_frees_slow_lanes_and_catches_fast_roads(spark):
@@ -260,6 +269,16 @@ def test_calibration_frees_slow_lanes_and_catches_fast_roads(spark):
     assert limits.where("high_speed >= medium_speed OR high_ratio >= medium_ratio").isEmpty()
 
 
+def test_calibration_counts_a_standstill_as_high_without_fitting_to_it(spark):
+    rows = [reading(n, "Road", MONDAY) for n in range(30)]
+    rows += [reading(30, name, MONDAY, speed=0.0, ratio=0.0) for name in ["Road"] * 10 + ["Shut"]]
+    limits = calibration.calibrate(spark.createDataFrame(rows, schemas.READINGS))
+    assert_rows(
+        limits.select("location", "n_readings", "high_speed", limits.colRegex("`high_share.*`")),
+        [("Road", 30, 30.0, 0.25, 0.25), ("Shut", 0, 12.0, 1.0, 1.0)],
+    )
+
+
 def limits_by_trying_every_cut(speeds, ratios):
     n = len(speeds)
     flowing = [sorted(values)[math.ceil(0.85 * n) - 1] for values in (speeds, ratios)]
