@@ -78,16 +78,13 @@ def offset_gaps(raw: DataFrame) -> DataFrame:
 
 def csv_file_audit(csv: CsvFiles) -> DataFrame:
     """Per file: its status and, if it is read, its layout and how many records count."""
-    counts = (
-        csv.typed_records()
-        .groupBy("file_name")
-        .agg(F.count("*").alias("n_records"), F.count("vehicles").alias("n_kept"))
-    )
+    is_record = F.col("record_no") > 0
+    figures = {
+        "has_header": F.bool_or("has_header"),
+        "n_fields": F.max(F.size("columns")),
+        "n_records": F.count_if(is_record),
+        "n_kept": F.count_if(is_record & F.col("vehicles").isNotNull()),
+    }
     read = F.col("status") == "read"
-    return csv.files.join(counts, "file_name", "left").select(
-        "file_name",
-        "status",
-        F.when(read, F.col("has_header")).alias("has_header"),
-        F.when(read, F.size("columns")).alias("n_fields"),
-        *[F.when(read, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_records", "n_kept")],
-    )
+    files = csv.typed_lines().groupBy("file_name", "status")
+    return files.agg(*[F.when(read, figure).alias(name) for name, figure in figures.items()])

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from jamgauge import schemas
 from jamgauge.session import WHOLE_FILE_BYTES, tuning
-from jamgauge.sources.filesystem import Folder, literal_path
+from jamgauge.sources.filesystem import Folder, as_pattern, literal_path
 from jamgauge.sources.inputs import ANY_FILE_AGE
 
+_log = logging.getLogger(__name__)
+
 _TEXTS = "file_name string, modified_at timestamp_ntz, content string, block bigint"
-_BYTE_ORDER_MARK = "\ufeff"
+_BYTE_ORDER_MARK = "﻿"
+# The name of a file that Spark's own streaming sink writes, and that sink's log of finished files.
+_SINK_FILE = r"\Apart-\d+-[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}[-.]c\d+\.csv\z"
+_SINK_LOG = "_spark_metadata"
 
 # Standard CSV. Spark's defaults would escape quotes with a backslash and trim the text.
 _DIALECT = {
@@ -27,59 +32,126 @@ _DIALECT = {
 }
 # A file that may hold line breaks inside quotes is read by one task, so files stay moderate.
 _ROWS_PER_FILE = 1_000_000
+_WRITTEN_PREFIX = "readings-"
+_STAGING = "_staging"
+
 
+class CsvAppender:
+    """Adds batches of classified readings to a folder, as CSV files with a header.
+
+    A batch is written out of sight and its files are then moved in. Any reader therefore sees only
+    whole files, and the folder may hold other files too. Readings with a line feed in their text
+    get files of their own, because a reader that goes by lines must skip such a file.
+    """
 
-def csv_writer(readings: DataFrame, folder: str) -> DataStreamWriter:
-    """Appends a stream of classified readings to a folder, as CSV files with a header."""
-    writer = readings.select(*schemas.FIELDS).writeStream.format("csv")
-    return writer.options(path=folder, maxRecordsPerFile=_ROWS_PER_FILE, emptyValue="", **_DIALECT)
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder, self._staging = Folder(spark, folder), Folder(spark, f"{folder}/{_STAGING}")
+        self._leftovers: tuple[str, ...] = ()
+        self._folder.create()
+
+    def _draft(self, readings: DataFrame) -> str:
+        name = self._staging.new_name("draft-")
+        broken = F.concat_ws("", "location", "timestamp").contains("\n")
+        kind = F.when(broken, "multiline").otherwise("plain").alias("kind")
+        writer = readings.select(*schemas.FIELDS, kind).write.partitionBy("kind")
+        writer = writer.options(maxRecordsPerFile=_ROWS_PER_FILE, emptyValue="", **_DIALECT)
+        writer.csv(f"{self._staging.path}/{name}")
+        return name
+
+    def append(self, readings: DataFrame, batch: str) -> None:
+        """Replaying the newest batch under its name only finishes what a stop left undone."""
+        note = f"{batch}.written"
+        if not self._staging.has(note):
+            self._staging.create_text(note, self._draft(readings))
+            for name in self._leftovers:
+                self._staging.remove_if_own(name)
+        draft = self._staging.read_text(note)
+        for part in self._staging.names(draft):
+            for file in self._staging.names(f"{draft}/{part}"):
+                name = f"{_WRITTEN_PREFIX}{batch}-{part.removeprefix('kind=')}-{file}"
+                self._folder.move(f"{_STAGING}/{draft}/{part}/{file}", name)
+        self._leftovers = (draft, note)
 
 
 def read_standard_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Well-formed CSV whose header names the columns of `schema`, in that order."""
     reader = spark.read.schema(schema).options(multiLine="true", enforceSchema="false", **options)
-    return reader.options(**_DIALECT).csv(literal_path(path))
+    return reader.options(**_DIALECT).csv(as_pattern(path))
 
 
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Exactly the rows that `csv_writer` has committed to a folder."""
-    return read_standard_csv(spark, folder, schemas.MESSAGE, lineSep="\n")
+    """Exactly the rows that `CsvAppender` has added to a folder."""
+    own = f"{_WRITTEN_PREFIX}*-part-*.csv"
+    return read_standard_csv(spark, folder, schemas.MESSAGE, lineSep="\n", pathGlobFilter=own)
 
 
-def _texts(spark: SparkSession, read_text: Callable[..., DataFrame]) -> DataFrame:
-    """Spark checks the sizes against its listing, so each scan opens only its own files."""
-    small = F.col("_metadata.file_size") <= tuning(spark, WHOLE_FILE_BYTES)
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+def _texts(
+    spark: SparkSession, folder: str, read_text: Callable[..., DataFrame], whole: bool
+) -> DataFrame:
+    """Whole files or their lines, with the `size` of each file.
+
+    If the folder has a sink's log, Spark reads only the files listed there. The files that are not
+    the sink's are then added by a pattern, to which the log doesn't apply.
+    """
+    value = F.col("value")
     # Spark drops a byte order mark only when it reads by lines.
-    unmarked = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
-    files, lines = read_text(wholetext=True).where(small), read_text(wholetext=False).where(~small)
-    return (
-        files.select(name, modified_at, unmarked, F.lit(None))
-        .union(lines.select(name, modified_at, "value", "_metadata.file_block_start"))
-        .toDF("file_name", "modified_at", "content", "block")
-    )
+    marked = value.startswith(_BYTE_ORDER_MARK)
+    unmarked = F.when(marked, F.substr(value, F.lit(2))).otherwise(value)
+    columns = {
+        "file_name": F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
+        "modified_at": F.col("_metadata.file_modification_time").cast("timestamp_ntz"),
+        "content": unmarked if whole else value,
+        "block": F.lit(None).cast("bigint") if whole else F.col("_metadata.file_block_start"),
+        "size": F.col("_metadata.file_size"),
+    }
+
+    def read(path: str) -> DataFrame:
+        return read_text(path, wholetext=whole, lineSep="\n").withColumns(columns).select(*columns)
+
+    texts = read(literal_path(folder))
+    if not Folder(spark, folder).has(_SINK_LOG):
+        return texts
+    of_sink = F.col("file_name").rlike(_SINK_FILE)
+    return texts.where(of_sink).union(read(as_pattern(folder)).where(~of_sink))
+
+
+def _named(spark: SparkSession, names: list[str], content: str | None) -> DataFrame:
+    listed = spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return listed.withColumn("content", F.lit(content).cast("string"))
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files that Spark won't open, as their names begin with a dot or an underscore."""
+    return Folder(spark, folder).matches("[._]*.csv")
 
 
 def read_files(spark: SparkSession, folder: str, with_empty: bool = False) -> DataFrame:
     """The text of every file in a folder; none if the folder is missing.
 
     A small file is one row with its whole `content`. A large one is read by several tasks and has a
-    row per line, with the position of the line's `block` in the file. Spark skips files of zero
-    bytes; asking for them takes a second listing.
+    row per line feed, with the position of the line's `block` in the file. Spark checks the sizes
+    against its listing, so each of the two scans opens only its own files. `hidden_files` have no
+    content. Spark skips files of zero bytes; asking for them takes a second listing.
     """
     if not Folder(spark, folder).exists():
         return spark.createDataFrame([], _TEXTS).limit(0)
-    texts = _texts(spark, partial(spark.read.text, literal_path(folder)))
-    names = Folder(spark, folder).empty_files() if with_empty else []
-    if not names:
-        return texts
-    empty = spark.createDataFrame(pa.table({"file_name": names})).withColumn("content", F.lit(""))
-    return texts.unionByName(empty, allowMissingColumns=True)
+    scan = partial(_texts, spark, folder, spark.read.text)
+    small = F.col("size") <= tuning(spark, WHOLE_FILE_BYTES)
+    texts = scan(whole=True).where(small).union(scan(whole=False).where(~small)).drop("size")
+    empty = Folder(spark, folder).empty_files() if with_empty else []
+    for names, content in ((hidden_files(spark, folder), None), (empty, "")):
+        if names:
+            texts = texts.unionByName(_named(spark, names, content), allowMissingColumns=True)
+    return texts
 
 
 def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
-    """As `read_files`, for each file once, when it appears. A missing folder is created."""
+    """The lines of each file once, when it appears, as `read_files` gives those of a large one.
+
+    A missing folder is created. Files must appear whole, as by a rename, or be in a sink's log.
+    """
     Folder(spark, folder).create()
+    for name in hidden_files(spark, folder):
+        _log.warning("%s/%s is skipped: Spark doesn't read files with such names", folder, name)
     reader = spark.readStream.options(**ANY_FILE_AGE | options)
-    return _texts(spark, partial(reader.text, literal_path(folder)))
+    return _texts(spark, folder, reader.text, whole=False).drop("size")

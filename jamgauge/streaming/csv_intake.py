@@ -5,6 +5,7 @@ Their input is a stream of anything that `split_files` takes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamgauge.functions import clock
 from jamgauge.operators import dashboard, snapshot
-from jamgauge.operators.csv_records import split_files
+from jamgauge.operators.csv_records import CsvFiles, split_files
 from jamgauge.operators.readings import with_event_time
 from jamgauge.operators.trend import Trend
 from jamgauge.schemas import FIELDS
@@ -23,32 +24,60 @@ from jamgauge.streaming.base import StreamJob, cached
 
 
 class LiveDashboard(StreamJob):
-    """Publishes `snapshot`, `key_figures` and `trend`, and `map_layer` if given the locations.
+    """Publishes `snapshot`, `display`, `key_figures`, `trend` and `skipped_files` after each batch,
+    and `map_layer` if given the locations.
 
-    All come from the table `state`, which has at most one row per place and trend point, so a
-    refresh costs the same on the first day as after years.
+    The figures come from the table `state`, which has at most one row per place and trend point, so
+    a refresh costs the same on the first day as after years.
     """
 
     def start(
-        self, csv_files: DataFrame, locations: DataFrame | None = None, trend: Trend = Trend()
+        self,
+        csv_files: DataFrame,
+        locations: DataFrame | None = None,
+        trend: Trend = Trend(),
+        order: Sequence[str] = snapshot.CSV_ORDER,
     ) -> list[StreamingQuery]:
-        return [self._each_batch(csv_files, partial(self._apply, locations, trend))]
+        """`order` says which of two readings is the newer. If it ties, the greater value wins."""
+        return [self._each_batch(csv_files, partial(self._apply, locations, trend, order))]
 
-    def _apply(
-        self, locations: DataFrame | None, trend: Trend, batch: DataFrame, batch_id: int
-    ) -> None:
+    def _advance_state(
+        self, readings: DataFrame, trend: Trend, order: Sequence[str], batch_id: int
+    ) -> tuple[DataFrame, int | None]:
         state = self.table("state")
-        readings = snapshot.placed_csv_readings(split_files(batch).readings())
         with cached(readings.withColumn("tick", trend.tick_of("event_ts"))) as ticked:
             ticks = ticked.select("tick")
             if state.exists():
                 ticks = ticks.union(state.read().select("tick"))
             last_tick = ticks.agg(F.max("tick")).first()[0]
-            known = state.plus(trend.stamp(ticked, snapshot.CSV_ORDER, FIELDS[1:], last_tick))
-            folded = state.replace(trend.fold(known, last_tick), batch_id).read()
+            known = state.plus(trend.stamp(ticked, order, FIELDS[1:], last_tick))
+            return state.replace(trend.fold(known, last_tick), batch_id).read(), last_tick
+
+    def _fields_so_far(self, csv: CsvFiles, batch_id: int) -> set[str]:
+        table = self.table("fields")
+        table.replace(table.plus(csv.fields()).distinct(), batch_id)
+        return {row.field for row in table.read().collect()}
+
+    def _apply(
+        self,
+        locations: DataFrame | None,
+        trend: Trend,
+        order: Sequence[str],
+        batch: DataFrame,
+        batch_id: int,
+    ) -> None:
+        csv = split_files(batch).stored()
+        readings = snapshot.placed_csv_readings(csv.readings())
+        (folded, last_tick), present, _ = side_by_side(
+            self.spark,
+            partial(self._advance_state, readings, trend, order, batch_id),
+            partial(self._fields_so_far, csv, batch_id),
+            partial(self.table("skipped_files").append, csv.unreadable(), batch_id),
+        )
         places = snapshot.values(snapshot.newest(folded))
         places = self.table("snapshot").replace(places, batch_id).read()
         views = {
+            "display": dashboard.as_shown(dashboard.display_table(places), present),
             "key_figures": dashboard.key_figures(places),
             "trend": trend.chart(folded, last_tick),
         }
@@ -75,7 +104,7 @@ class CsvArchive(StreamJob):
         return [self._each_batch(csv_files, self._apply)]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        csv = split_files(batch)
+        csv = split_files(batch).stored()
         rows = with_event_time(csv.readings())
         self.readings.append(rows.withColumn("day", clock.day_label("event_ts")), batch_id)
         self.table("files").append(csv.files.select("file_name", "modified_at", "status"), batch_id)

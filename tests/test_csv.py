@@ -4,17 +4,20 @@ import pytest
 
 from jamgauge import schemas, session
 from jamgauge.analytics.feeds import csv_file_audit
+from jamgauge.jobs.dashboard import refresh
 from jamgauge.operators.csv_records import split_files
 from jamgauge.sources import csv_folder
+from jamgauge.sources.inputs import load
+from jamgauge.streaming.csv_intake import CsvArchive
 from tests.comparing import assert_as_stated, assert_rows, plan_of
 from tests.sample_data import HEADER, INF, MONDAY, awkward, write_files
 
 
-@pytest.fixture(params=["table", "folder", "table in blocks", "folder in blocks"])
+@pytest.fixture(params=["table", "folder", "folder in blocks"])
 def files(request, spark, tmp_path, configure):
     """Loads {name: content} in both forms that the loader takes, as small and as large files."""
     if request.param.endswith("blocks"):
-        configure({session.WHOLE_FILE_BYTES: 1, session.ROWS_PER_SLICE: 2})
+        configure({session.WHOLE_FILE_BYTES: 1})
 
     def load(contents):
         rows = [(name, MONDAY, content) for name, content in contents.items()]
@@ -97,3 +100,53 @@ def test_a_folder_is_loaded_without_shuffling_lines(spark, configure, tmp_path,
     readings = split_files(csv_folder.read_files(spark, str(tmp_path))).readings()
     assert "hashpartitioning" not in plan_of(readings)
     assert_rows(readings.select("record_no", "location", "vehicles"), [(1, "A", 1.0)])
+
+
+def test_only_a_line_feed_ends_a_line(files):
+    csv = files({"a.csv": '"A\rB",1\r\nC\rD,2\n\r\n', "blank.csv": " \n\r\n"})
+    assert_rows(csv.readings().select("record_no", "location"), [(1, "A\rB"), (2, "C\rD")])
+    statuses = csv.files.select("file_name", "status")
+    assert_rows(statuses, [("a.csv", "read"), ("blank.csv", "empty")])
+
+
+def test_no_row_is_lost_when_the_cluster_changes_its_size(spark, configure, tmp_path):
+    cores = "spark.sql.leafNodeDefaultParallelism"
+    configure({session.WHOLE_FILE_BYTES: 1000, "spark.sql.files.openCostInBytes": 0, cores: 4})
+    (tmp_path / "large.csv").write_text("".join(f"A,{n}\n\n" for n in range(1, 20_001)))
+    lines = csv_folder.read_files(spark, str(tmp_path))
+    assert lines.select("block").distinct().count() >= 4
+    readings = split_files(lines).readings()
+    configure({cores: 7})
+    assert_rows(readings.select("record_no", "vehicles"), [(n, n * 1.0) for n in range(1, 20_001)])
+
+
+def test_files_beside_a_sink_are_loaded_but_its_unfinished_ones_are_not(spark, tmp_path):
+    source, folder = write_files(tmp_path / "in", [("x", MONDAY, "Sunk,1")]), tmp_path / "csv"
+    sink = spark.readStream.schema("a string, b int").csv(source).writeStream.format("csv")
+    sink = sink.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "sink"))
+    sink.start(str(folder)).awaitTermination()
+    unfinished = "part-00009-00000000-0000-0000-0000-000000000000-c000.csv"
+    others = {"old.csv": "Old,2", unfinished: "Torn,3", "_hidden.csv": "Hidden,4"}
+    write_files(folder, [(name, MONDAY, text) for name, text in others.items()])
+
+    csv = split_files(csv_folder.read_files(spark, str(folder)))
+    assert_rows(csv.readings().select("location"), [("Sunk",), ("Old",)])
+    assert_rows(csv.unreadable(), [("_hidden.csv",)])
+    archive = CsvArchive(spark, str(tmp_path / "archive"))
+    archive.run(csv_folder.stream_files(spark, str(folder)))
+    assert_rows(archive.readings.read().select("location"), [("Sunk",), ("Old",)])
+
+
+def test_a_refresh_and_an_audit_scan_the_text_once(spark, awkward_data, tmp_path):
+    stored, scanned = load(spark, awkward_data, "csv_files"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    counted = stored.mapInArrow(counting, stored.schema)
+    refresh(counted, load(spark, awkward_data, "locations"), str(tmp_path)).collect()
+    assert scanned.value == stored.count()
+    csv_file_audit(split_files(counted)).collect()
+    assert scanned.value == 2 * stored.count()
