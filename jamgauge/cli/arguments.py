@@ -37,6 +37,7 @@ OPTIONS = {
     "csv": dict(required=True, help="folder of CSV files"),
     "readings": dict(required=True, help="the stored history: Parquet, or a table of these jobs"),
     "locations": dict(required=True, help="location, lat and lon, as Parquet or a *.csv file"),
+    "incidents": dict(required=True, help="the control room's log of incidents, as Parquet"),
     "data": dict(required=True, help="folder with the input tables, each called NAME.parquet"),
     "model": dict(required=True, help="the output folder of a run of train"),
     "folder": dict(required=True, help="the output folder of a run of monitor"),
@@ -114,6 +115,9 @@ class Run:
             return csv_folder.read_standard_csv(self.spark, path, schemas.LOCATIONS)
         return inputs.read_table(self.spark, path, "locations")
 
+    def incidents(self) -> DataFrame:
+        return inputs.read_table(self.spark, self._path("incidents"), "incidents")
+
     def limits(self) -> Thresholds:
         return Thresholds(**{name: getattr(self.args, name) for name in asdict(THRESHOLDS)})
 

@@ -15,8 +15,18 @@ from jamgauge.operators.csv_records import split_files
 from jamgauge.plans import catalog
 from jamgauge.sources.table import Table
 from jamgauge.sources.topic import open_topic
-from jamgauge.streaming import alerts, csv_intake, delivery, ingest, latest, sessions, windows
+from jamgauge.streaming import (
+    alerts,
+    chains,
+    csv_intake,
+    delivery,
+    ingest,
+    latest,
+    sessions,
+    windows,
+)
 from jamgauge.streaming.base import await_all
+from jamgauge.streaming.replay import QuarantineReplay
 
 # Jobs on the message stream, with the static input that each needs besides.
 _MONITORS = {
@@ -72,15 +82,16 @@ def command(
 def produce(run: Run) -> None:
     """Turn landed service responses into messages on a topic."""
     topic = open_topic(run.args.topic)
-    job = ingest.Producer(run.spark, run.args.checkpoint, topic, run.args.every)
-    await_all(job.start(run.responses(), run.limits()))
+    job = ingest.Producer(run.spark, run.args.checkpoint, topic, run.args.every, run.limits())
+    await_all(job.start(run.responses()))
 
 
 @command("messages", "output", "checkpoint", *STREAM, *LIMITS)
 def analyze(run: Run) -> None:
     """Validate and classify messages, and append them to a CSV folder."""
-    job = ingest.Analyzer(run.spark, run.args.checkpoint, run.args.output, run.args.every)
-    await_all(job.start(run.messages(), run.limits()))
+    args = run.args
+    job = ingest.Analyzer(run.spark, args.checkpoint, args.output, args.every, run.limits())
+    await_all(job.start(run.messages()))
 
 
 @command("csv", "locations", "output", *TREND)
@@ -97,18 +108,43 @@ def live_dashboard(run: Run) -> None:
     await_all(job.start(run.csv_stream(), locations, run.trend()))
 
 
-@command("responses", "locations", "output", "source-option")
+@command("messages", "csv", "locations", "output", *STREAM, *LIMITS, *TREND)
+def shared_dashboard(run: Run) -> None:
+    """Run analyzer and live dashboard on one folder, which may hold other CSV files too."""
+    args, inputs = run.args, (run.messages(), run.locations())
+    chains.messages_to_dashboard(
+        *inputs, args.csv, args.output, args.every, run.limits(), run.trend()
+    )
+
+
+@command("responses", "locations", "output", "source-option", *LIMITS)
 def flow_to_map(run: Run) -> None:
     """Run producer, analyzer and map one after the other."""
-    ingest.responses_to_map(run.responses(), run.locations(), run.args.output)
+    chains.responses_to_map(run.responses(), run.locations(), run.args.output, run.limits())
+
 
+@command("responses", "locations", "output", "source-option", *LIMITS)
+def flow_to_alerts(run: Run) -> None:
+    """Run producer, analyzer, level alerts and map under the same limits."""
+    chains.responses_to_alerts(run.responses(), run.locations(), run.args.output, run.limits())
 
-@command("messages", "output", *STREAM, optional=["readings", "locations"], names=_MONITORS)
+
+@command(
+    "messages", "output", *STREAM, *LIMITS, optional=["readings", "locations"], names=_MONITORS
+)
 def monitor(run: Run) -> None:
     """Run one of the jobs on the message stream."""
     job, needs = _MONITORS[run.args.name]
     static = [getattr(run, needs)()] if needs else []
-    await_all(job(run.spark, run.args.output, run.args.every).start(run.messages(), *static))
+    job = job(run.spark, run.args.output, run.args.every, run.limits())
+    await_all(job.start(run.messages(), *static))
+
+
+@command("folder", "topic", "output", *LIMITS)
+def replay_quarantine(run: Run) -> None:
+    """Mend what the monitor quarantine has set aside, and publish it to a topic once."""
+    job = QuarantineReplay(run.spark, run.args.output, open_topic(run.args.topic), run.limits())
+    await_all(job.start(ingest.Quarantine(run.spark, run.args.folder).result()))
 
 
 @command("folder", optional=["output"], names=_MONITORS)
@@ -194,7 +230,7 @@ def trend(run: Run) -> None:
     run.deliver(run.trend().of_history(run.readings()))
 
 
-@command("readings", "output", "since", optional=["locations"], names=_ALL_MODELS)
+@command("readings", "output", "since", optional=["locations", "incidents"], names=_ALL_MODELS)
 def train(run: Run) -> None:
     """Fit a model and save it together with its report and its table `predictions`."""
     name, output = run.args.name, run.args.output
@@ -203,7 +239,7 @@ def train(run: Run) -> None:
     elif name in _OTHER_MODELS:
         predictions = _OTHER_MODELS[name](run.readings(), output)
     else:
-        predictions = incidents.detect(run.readings(), run.locations(), output)
+        predictions = incidents.detect(run.readings(), run.locations(), run.incidents(), output)
     Table(run.spark, f"{output}/predictions").replace(predictions)
 
 

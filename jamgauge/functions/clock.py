@@ -17,7 +17,6 @@ _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d(\.\d{1,6})?\z"
 # Before every valid time, so truncating a distance from it rounds down.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def _column(value: Column | str) -> Column:
@@ -104,14 +103,3 @@ def day_label(time: Column | str) -> Column:
 def is_weekend(time: Column | str) -> Column:
     """True on Saturdays and Sundays."""
     return F.weekday(time) >= 5
-
-
-def as_instant(time: Column | str) -> Column:
-    """The zoneless time read as UTC, because watermarks accept only instants."""
-    since_epoch = _column(time) - F.expr(_EPOCH)
-    return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
-
-
-def as_zoneless(instant: Column | str) -> Column:
-    """The inverse of `as_instant`."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)

@@ -39,11 +39,15 @@ def all_queries() -> dict[str, Query]:
     return {name: query for area in AREAS for name, query in queries_of(area).items()}
 
 
+def expanded(sql: str) -> str:
+    """The SQL with each {{name}} replaced by that `statement` as a subquery."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", sql)
+
+
 def statement(name: str) -> str | None:
-    """The DuckDB SQL in NAME.sql, if there is one, with each {{other}} replaced by a subquery."""
+    """The `expanded` DuckDB SQL in NAME.sql, if there is one."""
     for area in AREAS:
         file = resources.files(f"{__package__}.{area}") / f"{name}.sql"
         if file.is_file():
-            text = file.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda other: f"(\n{statement(other[1])})", text)
+            return expanded(file.read_text(encoding="utf-8"))
     return None

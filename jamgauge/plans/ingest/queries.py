@@ -2,18 +2,31 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jamgauge.jobs import derived
 from jamgauge.operators import messages, responses
 from jamgauge.operators.csv_records import split_files
+from jamgauge.rules import THRESHOLDS, Thresholds
 from jamgauge.schemas import FIELDS
+from jamgauge.session import side_by_side
 from jamgauge.sources import csv_folder
 from jamgauge.sources.inputs import load, stream
 from jamgauge.sources.scratch import scratch_folder
 from jamgauge.sources.topic import FolderTopic
 from jamgauge.streaming.base import await_all
-from jamgauge.streaming.ingest import Analyzer, Producer, Quarantine, responses_to_map
+from jamgauge.streaming.chains import responses_to_alerts, responses_to_map
+from jamgauge.streaming.ingest import Analyzer, Producer, Quarantine
+from jamgauge.streaming.replay import QuarantineReplay
+
+# The usual limits, and more lenient ones to compare them with.
+_SETTINGS = {
+    "standard": THRESHOLDS,
+    "custom": Thresholds(high_speed=10, high_ratio=0.5, medium_speed=16, medium_ratio=0.7),
+}
 
 
 def parse_flow_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +93,13 @@ def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(stream(spark, data_dir, "topic_messages"))
 
 
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend and replay the quarantined messages, and return what became of each."""
+    folder = scratch_folder(spark, "replay")
+    job = QuarantineReplay(spark, folder, FolderTopic(f"{folder}/messages"))
+    return job.run(quarantine_messages(spark, data_dir))
+
+
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in CSV files of any supported layout, with their file and record number."""
     return split_files(load(spark, data_dir, "csv_files")).readings().drop("modified_at")
@@ -92,3 +112,19 @@ def flow_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, "locations"),
         scratch_folder(spark, "flow-to-map"),
     )
+
+
+def flow_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The level alerts of the whole chain, under the standard limits and under custom ones."""
+
+    def under(setting: str) -> DataFrame:
+        alerts = responses_to_alerts(
+            stream(spark, data_dir, "flow_responses"),
+            load(spark, data_dir, "locations"),
+            f"{folder}/{setting}",
+            _SETTINGS[setting],
+        )
+        return alerts.select(F.lit(setting).alias("setting"), "*")
+
+    folder = scratch_folder(spark, "flow-to-alerts")
+    return reduce(DataFrame.union, side_by_side(spark, *[partial(under, s) for s in _SETTINGS]))

@@ -26,8 +26,10 @@ class LevelAlerts(StreamJob):
     """
 
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
-        readings = messages.analyze(raw).where(F.col("event_ts") <= F.col("arrived_at"))
-        arrival = F.struct("arrived_at", "message_id", F.col("congestion_level").alias("level"))
+        readings = messages.analyze(raw, self.limits)
+        readings = readings.where(F.col("event_ts") <= F.col("arrived_at"))
+        level = F.col("congestion_level").alias("level")
+        arrival = F.struct("arrived_at", "message_id", level, "sent_level")
         needed = readings.select("location", "event_ts", arrival.alias("arrival"))
         return [self._each_batch(needed, self._apply)]
 
@@ -49,16 +51,15 @@ class LevelAlerts(StreamJob):
             alerts = F.when(before.isNull(), level == HIGH).otherwise(
                 (F.col("event_ts") > F.col("newest.event_ts")) & (level != before)
             )
-            self.table("alerts").append(
-                judged.where(alerts & F.col("message_id").isNotNull()).select(
-                    "message_id", "location", "event_ts", before.alias("previous_level"), "level"
-                ),
-                batch_id,
-            )
+            raised = judged.where(alerts & F.col("message_id").isNotNull())
+            levels = before.alias("previous_level"), "level", "sent_level"
+            raised = raised.select("message_id", "location", "event_ts", *levels)
+            self.table("alerts").append(raised, batch_id)
             remembered = F.struct(
                 F.lit(None).cast("timestamp_ntz").alias("arrived_at"),
                 F.lit(None).cast("bigint").alias("message_id"),
                 F.max_by("level", "event_ts").alias("level"),
+                F.lit(None).cast("string").alias("sent_level"),
             )
             accepted.replace(
                 arrivals.groupBy("location").agg(
@@ -68,7 +69,8 @@ class LevelAlerts(StreamJob):
             )
 
     def result(self) -> DataFrame:
-        return self.table("alerts").read()
+        """The alerts. Their table also has `sent_level`, the level that the sender claimed."""
+        return self.table("alerts").read().drop("sent_level")
 
 
 class BaselineAlerts(StreamJob):
@@ -84,7 +86,7 @@ class BaselineAlerts(StreamJob):
         if not baselines.exists():
             baselines.replace(typical_speeds(readings))
         speed = F.col("current_speed")
-        live = with_time_of_week(messages.analyze(raw).where(is_finite(speed)))
+        live = with_time_of_week(messages.analyze(raw, self.limits).where(is_finite(speed)))
         compared = salted_join(live, baselines.read(), TIME_OF_WEEK, spread_by="message_id")
         alerts = compared.where(speed < share * F.col("typical_speed")).select(
             "message_id", "location", "event_ts", "congestion_level", speed, "typical_speed"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import json
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -11,19 +11,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from jamgauge.functions import clock
-from jamgauge.sources.filesystem import literal_path
+from jamgauge.rules import THRESHOLDS, Thresholds
+from jamgauge.sources.filesystem import Folder, literal_path
 from jamgauge.sources.scratch import short_lived_scratch
 from jamgauge.sources.table import Table
 
-_log = logging.getLogger(__name__)
 _starting = threading.Lock()
 
-# How far a source may deliver messages out of arrival order, as when one partition lags behind.
-MAX_DISORDER_SECONDS = 6 * clock.HOUR
-
-# State lives on disk instead of the heap, and only its changes are checkpointed. No job emits rows
-# when the watermark moves, so a batch without data would have nothing to do.
+# State lives on disk instead of the heap, and only its changes are checkpointed. No job has a
+# watermark, so a batch without data would have nothing to do.
 _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,23 +60,27 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
     finally:
         for query in waiting:
             query.stop()
-    for query in queries:
-        operators = [op for progress in query.recentProgress for op in progress.stateOperators]
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            _log.warning("query %s got input too far out of order; raise max_disorder", query.id)
 
 
 class StreamJob(ABC):
     """A job that keeps its tables and checkpoints together in one folder.
 
     With `every`, such as "10 seconds", it runs until it is stopped. Without, it works off the input
-    that is there and ends, and the next run carries on from that point.
+    that is there and ends, and the next run carries on from that point. Wherever it classifies
+    readings it does so by `limits`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, every: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        every: str | None = None,
+        limits: Thresholds = THRESHOLDS,
+    ) -> None:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.every = every
+        self.limits = limits
         self._tables: dict[str, Table] = {}
 
     @abstractmethod
@@ -108,7 +108,7 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
     def _each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, int], object]
+        self, stream: DataFrame, apply: Callable[[DataFrame, int], object], name: str = "main"
     ) -> StreamingQuery:
         """Hand each batch's new or changed rows to `apply`, which must tolerate a replay."""
 
@@ -116,7 +116,13 @@ class StreamJob(ABC):
             with short_lived_scratch():
                 apply(batch, batch_id)
 
-        return self._start(stream.writeStream.outputMode("update").foreachBatch(apply_tidily))
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_tidily)
+        return self._start(writer, name)
+
+    def _query_id(self, name: str) -> str:
+        """The id of a started query, which lasts as long as its checkpoint."""
+        checkpoint = Folder(self.spark, f"{self.folder}/checkpoints/{name}")
+        return json.loads(checkpoint.read_text("metadata"))["id"]
 
     def _append_files(self, stream: DataFrame, name: str) -> StreamingQuery:
         """Append to a Parquet folder through Spark's exactly-once file sink."""

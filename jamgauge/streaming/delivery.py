@@ -1,85 +1,83 @@
-"""Watching the topic itself, minute by minute of arrival. The open minute is published too."""
+"""Watching the topic itself, minute by minute of arrival. The open minute is published too.
 
-from __future__ import annotations
+The figures are sums kept in tables that are split by hour, so batches may come in any order.
+"""
 
-from abc import abstractmethod
-from functools import partial
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from jamgauge.analytics.distributions import SKETCH_ACCURACY
 from jamgauge.functions import clock
-from jamgauge.operators import messages
+from jamgauge.operators import messages, quantiles
 from jamgauge.operators.readings import with_event_time
 from jamgauge.rules import ON_TIME_SECONDS
 from jamgauge.sources.table import Table
-from jamgauge.streaming.base import MAX_DISORDER_SECONDS, StreamJob
-from jamgauge.streaming.merging import upsert
-
+from jamgauge.streaming.base import StreamJob
+from jamgauge.streaming.merging import accumulate
 
-def _by_minute(stream: DataFrame, max_disorder: int, *keys: str) -> GroupedData:
-    timed = stream.withColumn("time", clock.as_instant("arrived_at"))
-    watermarked = timed.withWatermark("time", f"{max_disorder} seconds")
-    return watermarked.groupBy(F.window("time", "1 minute"), *keys)
+_PERIODS = ["minute_start", "hour"]
 
 
-class _MinuteFigures(StreamJob):
-    """Keeps a streaming aggregation by minute and `_keys` current in the table `minutes`."""
-
-    _keys: tuple[str, ...] = ()
+def _periods() -> list[Column]:
+    minute = clock.slot_start(clock.slot("arrived_at", clock.MINUTE), clock.MINUTE)
+    return [minute.alias("minute_start"), clock.slot("arrived_at", clock.HOUR).alias("hour")]
 
-    @abstractmethod
-    def _figures(self, raw: DataFrame, max_disorder: int) -> DataFrame: ...
 
+class _MinuteFigures(StreamJob):
     @property
     def minutes(self) -> Table:
-        return self.table("minutes", partition_by="day")
-
-    def start(
-        self, raw: DataFrame, max_disorder: int = MAX_DISORDER_SECONDS
-    ) -> list[StreamingQuery]:
-        figures = (
-            self._figures(raw, max_disorder)
-            .select(clock.as_zoneless("window.start").alias("minute_start"), "*")
-            .drop("window")
-            .withColumn("day", clock.day_of("minute_start"))
-        )
-        key = ["minute_start", *self._keys]
-        return [self._each_batch(figures, partial(upsert, self.minutes, key))]
+        return self.table("minutes", partition_by="hour")
 
     def result(self) -> DataFrame:
-        return self.minutes.read().drop("day")
+        return self.minutes.read().drop("hour")
 
 
 class DeliveryLag(_MinuteFigures):
-    """How old readings are when they reach the topic."""
+    """How old readings are when they reach the topic.
 
-    def _figures(self, raw: DataFrame, max_disorder: int) -> DataFrame:
+    The table `lags` counts the readings per minute and lag, from which the quantiles are exact.
+    """
+
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
         dated = messages.analyze(raw).where(F.col("event_ts").isNotNull())
-        lags = dated.withColumn("lag", clock.seconds_between("event_ts", "arrived_at"))
-        lag = F.col("lag")
-        quantiles = F.percentile_approx(lag, [0.5, 0.95], SKETCH_ACCURACY)
-        return _by_minute(lags, max_disorder).agg(
-            F.count("*").alias("n_readings"),
-            F.count_if(lag > ON_TIME_SECONDS).alias("n_late"),
-            F.count_if(lag < 0).alias("n_ahead"),
-            F.max(lag).alias("max_lag"),
-            quantiles[0].alias("p50_lag"),
-            quantiles[1].alias("p95_lag"),
+        lag = clock.seconds_between("event_ts", "arrived_at").alias("lag")
+        return [self._each_batch(dated.select(*_periods(), lag), self._apply)]
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(*_PERIODS, "lag").count()
+        lags = accumulate(self.table("lags", partition_by="hour"), parts, batch_id, count=F.sum)
+        counts = quantiles.histogram(lags, _PERIODS, F.col("lag"), n=F.sum("count"))
+        lag, n = F.col("value"), F.col("n")
+        figures = (
+            quantiles.ranked(counts, _PERIODS)
+            .groupBy(*_PERIODS)
+            .agg(
+                F.sum(n).alias("n_readings"),
+                F.sum(F.when(lag > ON_TIME_SECONDS, n).otherwise(0)).alias("n_late"),
+                F.sum(F.when(lag < 0, n).otherwise(0)).alias("n_ahead"),
+                F.max(lag).alias("max_lag"),
+                quantiles.quantile(0.5).alias("p50_lag"),
+                quantiles.quantile(0.95).alias("p95_lag"),
+            )
         )
+        self.minutes.replace_partitions(figures, batch_id)
 
 
 class TopicHealth(_MinuteFigures):
     """Messages and bytes by `outcome`: the reason for rejection, a timing fault, or 'on_time'."""
 
-    _keys = ("outcome",)
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+        judged = with_event_time(messages.parse(raw)).select(
+            *_periods(),
+            F.coalesce("reason", messages.timing_fault(), F.lit("on_time")).alias("outcome"),
+            F.zeroifnull(F.octet_length("value")).alias("size"),
+        )
+        return [self._each_batch(judged, self._apply)]
 
-    def _figures(self, raw: DataFrame, max_disorder: int) -> DataFrame:
-        outcome = F.coalesce("reason", messages.timing_fault(), F.lit("on_time"))
-        judged = with_event_time(messages.parse(raw)).withColumn("outcome", outcome)
-        return _by_minute(judged, max_disorder, *self._keys).agg(
-            F.count("*").alias("n_messages"),
-            F.sum(F.zeroifnull(F.octet_length("value"))).alias("n_bytes"),
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        parts = batch.groupBy(*_PERIODS, "outcome").agg(
+            F.count("*").alias("n_messages"), F.sum("size").alias("n_bytes")
         )
+        accumulate(self.minutes, parts, batch_id, n_messages=F.sum, n_bytes=F.sum)

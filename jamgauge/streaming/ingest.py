@@ -7,29 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamgauge.functions import clock
-from jamgauge.operators import dashboard, messages, responses
+from jamgauge.operators import messages, responses
 from jamgauge.operators.readings import with_event_time
 from jamgauge.rules import THRESHOLDS, Thresholds
 from jamgauge.schemas import FIELDS, MESSAGE
 from jamgauge.sources import csv_folder
-from jamgauge.sources.table import Table
-from jamgauge.sources.topic import FolderTopic, Topic
-from jamgauge.streaming.base import StreamJob, await_all, cached
+from jamgauge.sources.topic import Topic
+from jamgauge.streaming.base import StreamJob, cached
+
+
+def in_order_of_fetching(raw: DataFrame) -> DataFrame:
+    """Traced messages with the id and time of their response as message_id and arrived_at."""
+    trace = F.from_json(F.col("value").cast("string"), "response_id bigint, fetched_at string")
+    return raw.select("value", F.inline(F.array(trace))).select(
+        F.col("response_id").alias("message_id"),
+        F.col("fetched_at").try_cast("timestamp_ntz").alias("arrived_at"),
+        "value",
+    )
 
 
 class Producer(StreamJob):
     """Publishes one JSON message per usable response. `folder` holds only the checkpoint."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, topic: Topic, every: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        topic: Topic,
+        every: str | None = None,
+        limits: Thresholds = THRESHOLDS,
     ) -> None:
-        super().__init__(spark, folder, every)
+        super().__init__(spark, folder, every, limits)
         self.topic = topic
 
-    def start(
-        self, flow_responses: DataFrame, limits: Thresholds = THRESHOLDS
-    ) -> list[StreamingQuery]:
-        encoded = messages.encode(responses.derive(responses.parse(flow_responses), limits))
+    def start(self, flow_responses: DataFrame, traced: bool = False) -> list[StreamingQuery]:
+        """`traced` messages also carry the response_id and fetched_at of their response."""
+        trace = ["response_id", clock.iso_text("fetched_at").alias("fetched_at")] if traced else []
+        readings = responses.derive(responses.parse(flow_responses), self.limits)
+        encoded = messages.encode(readings, *trace)
         return [self._start(self.topic.stream_writer(encoded), "producer")]
 
     def result(self) -> DataFrame:
@@ -42,14 +57,24 @@ class Analyzer(StreamJob):
     """Appends valid, classified messages to a CSV folder. `folder` holds only the checkpoint."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, csv_path: str, every: str | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        csv_path: str,
+        every: str | None = None,
+        limits: Thresholds = THRESHOLDS,
     ) -> None:
-        super().__init__(spark, folder, every)
+        super().__init__(spark, folder, every, limits)
         self.csv_path = csv_path
 
-    def start(self, raw: DataFrame, limits: Thresholds = THRESHOLDS) -> list[StreamingQuery]:
-        readings = messages.classified(raw.select("value"), limits)
-        return [self._start(csv_folder.csv_writer(readings, self.csv_path), "analyzer")]
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+        files = csv_folder.CsvAppender(self.spark, self.csv_path)
+
+        def append(batch: DataFrame, batch_id: int) -> None:
+            files.append(batch, f"{batch_id:012d}-{self._query_id('analyzer')}")
+
+        readings = messages.classified(raw.select("value"), self.limits).select(*FIELDS)
+        return [self._each_batch(readings, append, "analyzer")]
 
     def result(self) -> DataFrame:
         return csv_folder.read_written_csv(self.spark, self.csv_path)
@@ -65,28 +90,10 @@ class Quarantine(StreamJob):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            readings = with_event_time(messages.classify(messages.valid(batch)))
+            readings = with_event_time(messages.classify(messages.valid(batch), self.limits))
             valid = readings.select("message_id", "arrived_at", *FIELDS, "event_ts")
             self.table("valid").append(valid, batch_id)
             self.table("quarantine").append(messages.rejected(batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.table("quarantine").read()
-
-
-def responses_to_map(flow_responses: DataFrame, locations: DataFrame, output: str) -> DataFrame:
-    """Run producer, analyzer and map in turn, through `messages`, `csv` and `map_layer`.
-
-    A place shows its newest reading and, of several at one time, the most congested.
-    """
-    spark = flow_responses.sparkSession
-    topic = FolderTopic(f"{output}/messages")
-    await_all(Producer(spark, output, topic).start(flow_responses))
-    rows = Analyzer(spark, output, f"{output}/csv").run(topic.stream(spark))
-    order = F.struct(
-        clock.parse_iso("timestamp"), -F.col("current_speed"), -F.col("ratio"), "vehicles"
-    )
-    shown = F.max_by(F.struct("congestion_level", "vehicles", "current_speed"), "order")
-    state = rows.withColumn("order", order).groupBy("location").agg(shown.alias("shown"))
-    layer = dashboard.map_layer(state.select("location", "shown.*"), locations)
-    return Table(spark, f"{output}/map_layer").replace(layer).read()

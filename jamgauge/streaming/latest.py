@@ -31,7 +31,8 @@ class LatestState(StreamJob):
 
     def start(self, raw: DataFrame, compact_every: int = 100) -> list[StreamingQuery]:
         order = ("event_ts", "message_id")
-        stamped = snapshot.stamp(messages.analyze(raw), order, snapshot.STATE_COLUMNS)
+        readings = messages.analyze(raw, self.limits)
+        stamped = snapshot.stamp(readings, order, snapshot.STATE_COLUMNS)
         state = snapshot.values(snapshot.newest(stamped))
         return [self._each_batch(state, partial(self._apply, compact_every))]
 
@@ -68,7 +69,7 @@ class StoredSnapshot(StreamJob):
             stored = snapshot.candidates(stored, snapshot.STORED_ORDER, snapshot.STATE_COLUMNS)
             history = _stamped(stored, "reading_id", live=False)
             self.table("snapshot").replace(snapshot.newest(history))
-        updates = _stamped(messages.analyze(raw), "message_id", live=True)
+        updates = _stamped(messages.analyze(raw, self.limits), "message_id", live=True)
         return [self._each_batch(updates, self._apply)]
 
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
@@ -104,7 +105,7 @@ class Deduplicator(StreamJob):
     def start(self, raw: DataFrame) -> list[StreamingQuery]:
         # The state compares bytes, and adding zero turns -0.0 into 0.0.
         comparable = {name: F.col(name) + 0.0 for name in DOUBLE_FIELDS}
-        readings = messages.classified(raw).select(*FIELDS).withColumns(comparable)
+        readings = messages.classified(raw, self.limits).select(*FIELDS).withColumns(comparable)
         return [self._append_files(_thinned(readings).dropDuplicates(), "readings")]
 
     def result(self) -> DataFrame:

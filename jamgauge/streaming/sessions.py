@@ -59,7 +59,7 @@ class JamSessions(StreamJob):
         return self.table("sessions", partition_by="hour")
 
     def start(self, raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> list[StreamingQuery]:
-        jams = messages.on_time(messages.analyze(raw)).where(is_high())
+        jams = messages.on_time(messages.analyze(raw, self.limits)).where(is_high())
         needed = jams.select("location", "event_ts", "current_speed", "vehicles")
         return [self._each_batch(needed, partial(self._apply, gap_seconds))]
 
@@ -97,7 +97,7 @@ class SilenceAlerts(StreamJob):
 
     @property
     def alerts(self) -> Table:
-        return self.table("alerts", partition_by="closed_by")
+        return self.table("alerts", partition_by="status")
 
     def start(self, raw: DataFrame, gap_seconds: int = GAP_SECONDS) -> list[StreamingQuery]:
         arrivals = messages.valid(messages.parse(raw)).select("location", "arrived_at")
@@ -115,10 +115,10 @@ class SilenceAlerts(StreamJob):
                 "location",
                 F.col("last_ts").alias("silent_since"),
                 "resumed_at",
-                F.when(closed, f"batch{batch_id}").otherwise("open").alias("closed_by"),
+                F.when(closed, "closed").otherwise("open").alias("status"),
             )
-            self.alerts.replace_partitions(alerts, batch_id, also=["open"])
+            self.alerts.append(alerts, batch_id, replacing=["open"])
             last_heard.replace(spells.where(~closed).drop("resumed_at"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("closed_by")
+        return self.alerts.read().drop("status")

@@ -17,18 +17,21 @@ from jamgauge.functions.numbers import finite, is_finite
 from jamgauge.operators import messages
 from jamgauge.operators.proximity import pairs_within
 from jamgauge.operators.ranking import top_per_group
-from jamgauge.rules import NEIGHBOUR_METRES, ON_TIME_SECONDS
+from jamgauge.rules import NEIGHBOUR_METRES, Thresholds
 from jamgauge.sources.table import Table
-from jamgauge.streaming.base import MAX_DISORDER_SECONDS, StreamJob, cached
-from jamgauge.streaming.merging import accumulate, upsert
+from jamgauge.streaming.base import StreamJob, cached
+from jamgauge.streaming.merging import accumulate
 
 WINDOW_SECONDS = 5 * clock.MINUTE
 
 
-def _windowed(raw: DataFrame) -> DataFrame:
+def _window() -> Column:
+    return clock.slot("event_ts", WINDOW_SECONDS).alias("window")
+
+
+def _windowed(raw: DataFrame, limits: Thresholds) -> DataFrame:
     """On-time readings with the number of their event-time `window`."""
-    readings = messages.on_time(messages.analyze(raw))
-    return readings.withColumn("window", clock.slot("event_ts", WINDOW_SECONDS))
+    return messages.on_time(messages.analyze(raw, limits)).select("*", _window())
 
 
 def _window_start() -> Column:
@@ -36,45 +39,52 @@ def _window_start() -> Column:
 
 
 class WindowLevels(StreamJob):
-    """Levels and means per place and five minutes, in `windows`.
+    """Levels and means per place and five minutes, from the sums in `windows`.
 
-    Late, ahead-stamped and undated readings go to the Parquet folder `set_aside`.
+    Late, ahead-stamped and undated readings go to the table `set_aside`. Every valid reading ends
+    up in one of the two, in whatever order batches come.
     """
 
     @property
     def windows(self) -> Table:
         return self.table("windows", partition_by="window")
 
-    def start(
-        self, raw: DataFrame, max_disorder: int = MAX_DISORDER_SECONDS
-    ) -> list[StreamingQuery]:
-        readings = messages.analyze(raw)
-        figures = (
-            messages.on_time(readings)
-            .withColumn("time", clock.as_instant("event_ts"))
-            .withWatermark("time", f"{ON_TIME_SECONDS + max_disorder} seconds")
-            .groupBy("location", F.window("time", f"{WINDOW_SECONDS} seconds"))
+    def start(self, raw: DataFrame) -> list[StreamingQuery]:
+        readings = messages.analyze(raw, self.limits).withColumn("reason", messages.timing_fault())
+        return [self._each_batch(readings, self._apply)]
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        mistimed = F.col("reason").isNotNull()
+        parts = (
+            batch.where(~mistimed)
+            .groupBy("location", _window())
             .agg(
                 F.count("*").alias("n_readings"),
                 *level_counts(),
-                F.avg("vehicles").alias("avg_vehicles"),
-                F.avg(finite("current_speed")).alias("avg_speed"),
+                F.sum("vehicles").alias("vehicles"),
+                F.sum(finite("current_speed")).alias("speeds"),
+                F.count(finite("current_speed")).alias("n_speeds"),
             )
-            .withColumn("window", clock.slot(clock.as_zoneless("window.start"), WINDOW_SECONDS))
         )
-        mistimed = readings.withColumn("reason", messages.timing_fault()).dropna(subset="reason")
-        return [
-            self._each_batch(figures, partial(upsert, self.windows, ["location", "window"])),
-            self._append_files(mistimed, "set_aside"),
-        ]
+        sums = dict.fromkeys(parts.drop("location", "window").columns, F.sum)
+        with cached(batch):
+            accumulate(self.windows, parts, batch_id, **sums)
+            self.table("set_aside").append(batch.where(mistimed), batch_id)
 
     def result(self) -> DataFrame:
-        figures = self.windows.read()
-        others = figures.drop("location", "window").columns
-        return figures.select("location", _window_start(), *others)
+        return self.windows.read().select(
+            "location",
+            _window_start(),
+            "n_readings",
+            "n_high",
+            "n_medium",
+            "n_low",
+            (F.col("vehicles") / F.col("n_readings")).alias("avg_vehicles"),
+            F.try_divide("speeds", "n_speeds").alias("avg_speed"),
+        )
 
     def set_aside(self) -> DataFrame:
-        return self._read_files("set_aside")
+        return self.table("set_aside").read()
 
 
 class AreaSpeeds(StreamJob):
@@ -91,7 +101,7 @@ class AreaSpeeds(StreamJob):
         return self.table("areas", partition_by="window")
 
     def start(self, raw: DataFrame, locations: DataFrame) -> list[StreamingQuery]:
-        readings = _windowed(raw).where(is_finite("current_speed"))
+        readings = _windowed(raw, self.limits).where(is_finite("current_speed"))
         needed = readings.select("location", "window", "congestion_level", "current_speed")
         return [self._each_batch(needed, partial(self._apply, locations))]
 
@@ -134,7 +144,7 @@ class WorstLocations(StreamJob):
         return self.table("lists", partition_by="window")
 
     def start(self, raw: DataFrame, places: int = 10) -> list[StreamingQuery]:
-        readings = _windowed(raw).select("window", "location", "vehicles")
+        readings = _windowed(raw, self.limits).select("window", "location", "vehicles")
         return [self._each_batch(readings, partial(self._apply, places))]
 
     def _apply(self, places: int, batch: DataFrame, batch_id: int) -> None:
@@ -164,7 +174,8 @@ class NeighbourJams(StreamJob):
         return self.table("pairs", partition_by="window")
 
     def start(self, raw: DataFrame, locations: DataFrame) -> list[StreamingQuery]:
-        readings = _windowed(raw).where(is_high()).select("window", "location", "event_ts")
+        jams = _windowed(raw, self.limits).where(is_high())
+        readings = jams.select("window", "location", "event_ts")
         return [self._each_batch(readings, partial(self._apply, locations))]
 
     def _apply(self, locations: DataFrame, batch: DataFrame, batch_id: int) -> None:

@@ -105,11 +105,10 @@ def test_clock_ignores_the_session_time_zone(spark, configure):
     ]
     results = F.struct(
         clock.iso_text("t"),
-        clock.as_zoneless(clock.as_instant("t")),
         clock.slot_start(clock.slot("t", clock.HOUR), clock.HOUR),
     )
     assert evaluate(spark, "t timestamp_ntz", times, results) == [
-        (time.isoformat(), time, time.replace(minute=0, second=0, microsecond=0)) for time in times
+        (time.isoformat(), time.replace(minute=0, second=0, microsecond=0)) for time in times
     ]
 
 

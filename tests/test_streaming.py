@@ -9,12 +9,24 @@ from pyspark.errors import StreamingQueryException
 
 from jamgauge import session
 from jamgauge.functions.csv_text import MISSING_TOKENS
+from jamgauge.plans.ingest.queries import replay_quarantine
 from jamgauge.plans.live.queries import approx_delivery_lag
 from jamgauge.sources import csv_folder
 from jamgauge.sources.filesystem import Folder
 from jamgauge.sources.inputs import load, stream
+from jamgauge.sources.table import MOST_SMALL_FOLDERS
 from jamgauge.sources.topic import FolderTopic
-from jamgauge.streaming import alerts, csv_intake, delivery, ingest, latest, sessions, windows
+from jamgauge.streaming import (
+    alerts,
+    chains,
+    csv_intake,
+    delivery,
+    ingest,
+    latest,
+    sessions,
+    windows,
+)
+from jamgauge.streaming.replay import QuarantineReplay
 from tests.comparing import assert_as_stated, assert_rows, rows_of, stated_rows
 from tests.pooling import started_for_each_test
 from tests.sample_data import HEADER, MONDAY, awkward, captured, message, write_files, write_rows
@@ -36,6 +48,7 @@ JOBS = {
     "stream_baseline_alerts": (alerts.BaselineAlerts, "readings"),
 }
 DEFINED_BY_ARRIVAL = {"stream_silence_alerts", "stream_level_alerts"}
+WITH_SIDE_TABLES = ["quarantine_messages", "stream_worst_locations", "stream_window_levels"]
 
 
 class Feed:
@@ -53,8 +66,8 @@ class Feed:
         draft.rename(file)
         return self.stream()
 
-    def stream(self):
-        return stream(self.spark, str(self.folder), self.table)
+    def stream(self, **options):
+        return stream(self.spark, str(self.folder), self.table, **options)
 
 
 @pytest.fixture
@@ -116,7 +129,7 @@ def test_batches_restarts_and_replays_change_nothing(restarted, awkward_data, na
 
 
 @pytest.mark.parametrize(
-    "name", [*sorted(DEFINED_BY_ARRIVAL), "quarantine_messages", "stream_worst_locations"]
+    "name", [*sorted(DEFINED_BY_ARRIVAL), *WITH_SIDE_TABLES]
 )
 def test_a_crash_between_two_tables_heals(spark, topic, output, awkward_data, monkeypatch, name):
     job, _ = JOBS[name]
@@ -222,7 +235,7 @@ def test_producer_over_restarts(spark, tmp_path, output, awkward_data):
 def test_the_whole_chain_over_restarts(spark, tmp_path, output, awkward_data):
     locations = load(spark, awkward_data, "locations")
     result = run_with_restarts(
-        lambda responses: ingest.responses_to_map(responses, locations, str(output)),
+        lambda responses: chains.responses_to_map(responses, locations, str(output)),
         Feed(spark, tmp_path, "flow_responses"),
         thirds(awkward()["flow_responses"]),
         output,
@@ -283,3 +296,101 @@ def test_many_small_files_are_compacted_to_one_per_day(spark, tmp_path, output):
     assert len(job.readings.read().inputFiles()) == len(job.readings.partitions())
     statuses = job.table("files").read().select("status").distinct()
     assert_rows(statuses, [("read",), ("empty",), ("unreadable",), ("ignored",)])
+
+
+def test_batches_that_are_days_out_of_order_lose_nothing(spark, topic, output):
+    times = [MONDAY + timedelta(hours=hours) for hours in (100, 101, 7)]
+    for n, time in enumerate(times):
+        topic.add([captured(n, time, message("A", time))])
+    for job, count in [
+        (windows.WindowLevels, ["window_start", "n_readings"]),
+        (delivery.DeliveryLag, ["minute_start", "n_readings"]),
+        (delivery.TopicHealth, ["minute_start", "n_messages"]),
+    ]:
+        result = job(spark, str(output / job.__name__)).run(topic.stream(maxFilesPerTrigger=1))
+        assert_rows(result.select(*count), [(time, 1) for time in times])
+
+
+@pytest.mark.parametrize(
+    "job, rows", [(ingest.Quarantine, 8), (alerts.LevelAlerts, 8), (sessions.SilenceAlerts, 7)]
+)
+def test_many_small_batches_leave_few_files(spark, topic, output, job, rows):
+    for n in range(8):
+        time = MONDAY + timedelta(hours=n)
+        topic.add([captured(n, time, message("A", time, ratio=n % 2)), captured(-n - 1, time, b"")])
+    result = job(spark, str(output)).run(topic.stream(maxFilesPerTrigger=1))
+    assert result.count() == rows and len(result.inputFiles()) < MOST_SMALL_FOLDERS
+
+
+def test_the_archive_merges_the_files_of_a_day(spark, tmp_path, output):
+    line = f"A,1,LOW,1,1,1,1,{MONDAY.isoformat()}"
+    folder = write_files(tmp_path / "csv", [(f"{n}.csv", MONDAY, line) for n in range(5)])
+    job = csv_intake.CsvArchive(spark, str(output))
+    job.run(csv_folder.stream_files(spark, folder, maxFilesPerTrigger=1))
+    assert (job.readings.read().count(), len(job.readings.read().inputFiles())) == (5, 2)
+
+
+def test_the_analyzer_finishes_a_batch_that_was_half_moved_in(spark, topic, output, monkeypatch):
+    names, move, moves = ["A", "B\nC"], Folder.move, itertools.count()
+    raw = topic.add([captured(n, MONDAY, message(name, MONDAY)) for n, name in enumerate(names)])
+
+    def only_once(*arguments):
+        if next(moves):
+            raise OSError("storage is gone")
+        move(*arguments)
+
+    job = ingest.Analyzer(spark, str(output), str(output / "csv"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "move", only_once)
+        job.run(raw)
+    assert_rows(job.run(raw).select("location"), zip(names))
+
+
+def test_analyzer_and_dashboard_share_a_folder_with_older_files(
+    spark, topic, tmp_path, output, awkward_data
+):
+    def run(first_id, *sent):
+        raw = topic.add([captured(n, MONDAY, value) for n, value in enumerate(sent, first_id)])
+        return chains.messages_to_dashboard(raw, locations, folder, str(output))
+
+    locations = load(spark, awkward_data, "locations")
+    folder = write_files(tmp_path / "csv", [("old.csv", MONDAY, "Old,3"), ("bad.csv", MONDAY, '"')])
+    board = run(0)
+    assert_rows(board.table("display").read(), [(1, "Old", 3.0)])
+    assert_rows(board.table("skipped_files").read(), [("bad.csv",)])
+
+    run(0, message("Hub", MONDAY, vehicles=9), message("Two\nlines", MONDAY))
+    forget_last_commit(output)
+    board = run(2, message("Hub", MONDAY, vehicles=8, ratio=0.125))
+    shown = board.table("display").read().select("position", "location", "vehicles", "ratio")
+    assert_rows(shown, [(1, "Hub", 9.0, "1.00"), (2, "Old", 3.0, "")])
+    assert_rows(board.table("map_layer").read().select("location"), [("Hub",)])
+    assert board.table("skipped_files").read().count() == 2
+    assert csv_folder.read_written_csv(spark, folder).count() == 3
+
+
+def test_the_chain_of_alerts_over_restarts(spark, tmp_path, output, awkward_data):
+    locations = load(spark, awkward_data, "locations")
+    result = run_with_restarts(
+        lambda responses: chains.responses_to_alerts(responses, locations, str(output)),
+        Feed(spark, tmp_path, "flow_responses"),
+        thirds(sorted(awkward()["flow_responses"], key=lambda row: (row[3], row[0]))),
+        output,
+    )
+    stated = stated_rows(awkward_data, "flow_to_alerts")
+    assert_rows(result, [tuple(alert) for setting, *alert in stated if setting == "standard"])
+
+
+def test_quarantined_messages_are_replayed_once(spark, topic, output, awkward_data):
+    channel = FolderTopic(str(output / "topic"))
+    job = QuarantineReplay(spark, str(output), channel)
+    quarantine = ingest.Quarantine(spark, str(output / "monitor"))
+    result = run_with_restarts(
+        lambda raw: job.run(quarantine.run(raw)), topic, thirds(in_arrival_order()), output
+    )
+    assert_rows(result, rows_of(replay_quarantine(spark, awkward_data)))
+    recovered = {row.message_id for row in result.where("recovered").collect()}
+    assert channel.read(spark).count() == len(recovered) > 0
+    rejected = stated_rows(awkward_data, "quarantine_messages")
+    left = [row for row in rejected if row[0] not in recovered]
+    assert_rows(job.table("quarantine").read(), left)
