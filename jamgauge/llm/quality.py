@@ -19,7 +19,6 @@ from jamgauge.llm.arrays import (
     distinct_per_segment,
     from_binary,
     from_lists,
-    owners,
     segment_sums,
     to_binary,
 )
@@ -55,7 +54,8 @@ def _histograms(classes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarr
 
 def _content_view(block: TextBlock) -> np.ndarray:
     words, bounds = block.word_hashes(NON_SPACE)
-    n_words, (_, counts, distinct) = np.maximum(np.diff(bounds), 1), distinct_per_segment(words, bounds)
+    n_words = np.maximum(np.diff(bounds), 1)
+    _, counts, distinct = distinct_per_segment(words, bounds)
     stutters = np.append(words == np.roll(words, 1), False)
     stutters[bounds] = False
     return np.column_stack(
@@ -118,15 +118,26 @@ class _Examples(NamedTuple):
     training: pa.Table
     calibration: pa.Table
 
+    @classmethod
+    def split(cls, rows: pa.Table) -> _Examples:
+        calibrates = np.random.default_rng(0).permutation(len(rows)) % _CALIBRATE_ONE_IN == 0
+        return cls(rows.filter(~calibrates), rows.filter(calibrates))
+
     def classifier(self, view: str, taught: pa.Table | None = None) -> Logistic:
-        """One view's classifier with its calibration folded in. `taught` has pseudo-labels."""
-        tables = [self.training] if taught is None else [self.training, taught]
-        features = np.vstack([_features(rows, view) for rows in tables])
-        labels = np.concatenate([rows["label"].to_numpy() for rows in tables])
+        """One view's classifier with its calibration folded in.
+
+        The pseudo-labels in `taught` enter both steps, or calibrating would undo their lesson.
+        """
+        both = [self] if taught is None else [self, self.split(taught)]
+
+        def stacked(tables: Sequence[pa.Table]) -> tuple[np.ndarray, np.ndarray]:
+            labels = np.concatenate([rows["label"].to_numpy() for rows in tables])
+            return np.vstack([_features(rows, view) for rows in tables]), labels
+
+        (features, labels), (unseen, unseen_labels) = map(stacked, zip(*both))
         weights = np.where(np.arange(len(labels)) < len(self.training), 1, _PSEUDO_LABEL_WEIGHT)
         raw = fit(features, labels, _RIDGE, weights)
-        scores = raw.log_odds(_features(self.calibration, view))
-        (slope,), shift = calibrate(scores[:, None], self.calibration["label"].to_numpy())
+        (slope,), shift = calibrate(raw.log_odds(unseen)[:, None], unseen_labels)
         return Logistic(slope * raw.weights, slope * raw.intercept + shift)
 
     def combination(self, classifiers: dict[str, Logistic]) -> Logistic:
@@ -183,8 +194,7 @@ def score_quality(
         views = materialize(_views(docs, metadata), "views")
         sample = lookup_table(labelled_sample(views, labels, max_examples), "sample")
         known = views.join(sample, "doc_id").toArrow().sort_by("doc_id")
-        calibrates = np.random.default_rng(0).permutation(len(known)) % _CALIBRATE_ONE_IN == 0
-        examples = _Examples(known.filter(~calibrates), known.filter(calibrates))
+        examples = _Examples.split(known)
         good_share = (known["label"].to_numpy().sum() + 1) / (len(known) + 2)
         labelled = labels.where(F.col("label").isNotNull()).select("doc_id").distinct()
 
