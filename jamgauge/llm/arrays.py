@@ -107,7 +107,9 @@ def to_binary(values: np.ndarray | bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(data)])
 
 
-def from_binary(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def from_binary(
+    column: pa.Array | pa.ChunkedArray, dtype=np.uint8
+) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a binary column without nulls; the inverse of `to_binary`."""
     column = column.cast(pa.large_binary())
     if isinstance(column, pa.ChunkedArray):

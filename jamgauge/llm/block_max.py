@@ -61,7 +61,8 @@ class BlockMaxIndex:
             len(rows) * self._block_size,
         ).reshape(len(rows), self._block_size)
         position = blocks[:, None] * self._block_size + np.arange(self._block_size)
-        return np.rint(scores * _UNIT).astype(np.int64) << _POSITION_BITS | _LAST_POSITION - position
+        fixed_point = np.rint(scores * _UNIT).astype(np.int64)
+        return (fixed_point << _POSITION_BITS) | (_LAST_POSITION - position)
 
     def _best(self, queries: Vectors, rows: np.ndarray, k: int) -> np.ndarray:
         query, term, weight = queries.entries(rows)

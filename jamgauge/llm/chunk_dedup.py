@@ -24,7 +24,7 @@ GEAR = mix(np.arange(256)).astype(np.uint16)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """`h = (h << 1) + GEAR[byte]` after each byte, by doubling the number of bytes that h covers."""
+    """`h = (h << 1) + GEAR[byte]` after each byte, by doubling the bytes that h covers."""
     hashes, reach = GEAR.take(data), 1
     while reach < HASH_BITS:
         hashes[reach:] += hashes[:-reach] << reach

@@ -68,14 +68,15 @@ class _Windows:
             cells = np.flatnonzero(exists & (self.widths == width)[:, None])
             hashes[cells] = _shingle_hashes(self.rows.ravel(), cells, width)
         self.shingles = pd.Index(np.unique(hashes[exists.ravel()]))
-        self.shingle_at = np.where(exists, self.shingles.get_indexer(hashes).reshape(exists.shape), -1)
+        numbers = self.shingles.get_indexer(hashes).reshape(exists.shape)
+        self.shingle_at = np.where(exists, numbers, -1)
 
     def numbered_words(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         spelt, bounds = _words(block)
         return pc.index_in(spelt, self.vocabulary).fill_null(_NO_WORD).to_numpy(), bounds
 
     def occurrences(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The positions in numbered words at which shingles of windows start, and those shingles."""
+        """Where in some numbered words shingles of windows start, and which shingles those are."""
         found, at = [(np.zeros(0, int), np.zeros(0, int))], np.flatnonzero(words != _NO_WORD)
         padded = np.append(words, _NO_WORD)
         for width in range(1, _SHINGLE_WORDS + 1):
@@ -174,7 +175,7 @@ def _hits(docs: DataFrame, items: DataFrame, window_words: int, containment: flo
     frequency = np.bincount(shingle, n, len(windows.shingles))
     prefixes = Shared(spark, _prefixes(windows, frequency, containment))
     schema = f"doc_id long, n_words long, spans {SPANS}, item_ids array<long>"
-    hits = map_blocks(docs, lambda block: _hits_in_block(block, shared.value, prefixes.value), schema)
+    hits = map_blocks(docs, lambda some: _hits_in_block(some, shared.value, prefixes.value), schema)
     hits = materialize(hits, "hits")
     shared.unpersist()
     prefixes.unpersist()

@@ -30,7 +30,7 @@ def _hashed_lines(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
-    """doc_id, fingerprint, the lines `around` it that a run could reach, and its place `at` there."""
+    """doc_id, fingerprint, the lines `around` it that a run could reach, and its place `at`."""
     lines = F.col("lines")
 
     def minimum_from(first: Column) -> Column:

@@ -89,7 +89,7 @@ class Pretokenizer:
             functions.extend(sorted(longer.difference(functions)))
         self._function_of = np.array([functions.index(f) for f in of_symbols], np.uint8)
         self._composed = np.array(
-            [[functions.index(tuple(g[state] for state in f)) for g in functions] for f in functions],
+            [[functions.index(tuple(g[s] for s in f)) for g in functions] for f in functions],
             np.uint8,
         )
         self._opens = np.array([[opens for _, opens in row] for row in steps])

@@ -90,7 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log10 probability of each text under a model that has learnt from six sevenths of them."""
+    """The log10 probability of each text under a model learnt from six sevenths of them."""
     docs, held_out = load(spark, data_dir, "documents"), _in_fold(7, 2)
     model = pitman_yor.train(docs.where(~held_out))
     return perplexity.score(docs, model).select(
@@ -136,8 +136,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
-    found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    """How many words of each document lie in 13-word windows of benchmark items, and of which."""
+    docs = load(spark, data_dir, "documents")
+    found = find_contamination(docs, load(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",

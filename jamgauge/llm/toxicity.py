@@ -48,7 +48,8 @@ def _terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each word and of its stem, and the documents' bounds in them."""
     (starts, stops, bounds), data = block.words(ALPHANUMERIC), block.data.lower()
     stems = ~hash_slices(data, starts, np.minimum(stops, starts + _STEM_BYTES))
-    return np.column_stack([hash_slices(data, starts, stops), stems]).ravel().view(np.int64), 2 * bounds
+    terms = np.column_stack([hash_slices(data, starts, stops), stems])
+    return terms.ravel().view(np.int64), 2 * bounds
 
 
 def _distinct_examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
@@ -74,7 +75,8 @@ def _cues(examples: DataFrame, most: int) -> pd.Index:
     counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     total, n = sizes[0] + sizes[1], F.col("n")
     rate = sizes[1] / total
-    chi_square = F.try_divide((F.col("toxic") - n * rate) ** 2, n * (1 - n / total) * rate * (1 - rate))
+    variance = n * (1 - n / total) * rate * (1 - rate)
+    chi_square = F.try_divide((F.col("toxic") - n * rate) ** 2, variance)
     telling = (chi_square >= _LEAST_CHI_SQUARE) & (F.col("toxic") >= _LEAST_TOXIC_SHARE * n)
     best = counts.where(telling).orderBy(chi_square.desc(), "term").limit(most)
     return pd.Index(best.toArrow()["term"].to_numpy())
@@ -168,7 +170,8 @@ def score_toxicity(
 
     The evidence lists those examples, nearest first. A text without cues, such as a null or empty
     one, has none and scores as such texts do among the examples. If there are too few examples to
-    yield a cue, all scores are 0. The package's rules cover odd ids, extra columns and empty tables.
+    yield a cue, all scores are 0. The package's rules cover odd ids, extra columns and empty
+    tables.
     """
     docs = documents(docs)
     for_calibration = F.pmod("digest", F.lit(_CALIBRATE_ONE_IN)) == 0

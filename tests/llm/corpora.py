@@ -39,7 +39,8 @@ def block_of(texts: list[str]) -> TextBlock:
 
 def frame(spark: SparkSession, texts: Texts) -> DataFrame:
     columns = pa.array(texts.keys(), pa.int64()), pa.array(texts.values(), pa.string())
-    return spark.createDataFrame(pa.table(list(columns), ["doc_id", "text"])).repartition(3, "doc_id")
+    table = pa.table(list(columns), ["doc_id", "text"])
+    return spark.createDataFrame(table).repartition(3, "doc_id")
 
 
 def by_id(result: DataFrame) -> dict[int, Row]:

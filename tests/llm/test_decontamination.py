@@ -47,7 +47,7 @@ def test_equals_brute_force(spark, containment, slice_bytes):
     rng = random.Random(10)
 
     def text(count):
-        return "".join(rng.choice(["a", "A", "b", "é", "7"]) + rng.choice(" ,_\n") for _ in range(count))
+        return "".join(rng.choice("aAbé7") + rng.choice(" ,_\n") for _ in range(count))
 
     items = [(n, text(rng.randint(4, 12))) for n in range(12)]
     items += [items[0], (1, "c d"), (20, "日本語"), (21, "?!"), (22, None), (None, "a")]

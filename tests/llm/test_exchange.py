@@ -13,7 +13,7 @@ def test_repeated_keys_are_found_whether_crowded_or_not(spark):
         kinds = np.repeat([0, 1, 2], len(ids))
         return mix(keys), {"doc_id": np.tile(ids, 3), "kind": kinds}
 
-    docs = spark.range(8000, numPartitions=3).select(F.col("id").alias("doc_id"), F.lit("").alias("text"))
+    docs = spark.range(8000, numPartitions=3).selectExpr("id AS doc_id", "'' AS text")
     found = repeated_entries(docs, entries, {"kind": "i1"}, expected_entries=5e6)
     summary = found.groupBy("kind").agg(
         F.count_distinct("doc_id"),
