@@ -2,9 +2,9 @@
 
 Each stage takes (spark, docs, sf_dir) and works on all that the one before it kept. `sf_dir` holds
 the tables `labels` and `benchmark`. All stages but the last return the columns of `docs`, whatever
-those are, with nulls left as they are. The rules of `jamgauge.llm` hold: rows without an id go, rows
-with one id become one, and an empty table stays empty. Null and empty texts pass every stage and get
-no tokens.
+those are, with nulls left as they are. The rules of `jamgauge.llm` hold: rows without an id go,
+rows with one id become one, and an empty table stays empty. Null and empty texts pass every stage
+and get no tokens.
 """
 
 from __future__ import annotations
