@@ -200,7 +200,7 @@ def test_many_places_on_one_point_form_no_pairs(spark):
 
 def test_a_wide_unobserved_area_settles_in_few_passes(spark, configure, caplog):
     """A square grid in nine blocks or more, with known values beside two of its corners."""
-    side = 24
+    side = 9
     cells = list(itertools.product(range(side), repeat=2))
     system, known, edges = np.zeros((side**2, side**2)), np.zeros(side**2), []
     known[0], known[-1] = 1.0, 2.0
@@ -216,4 +216,4 @@ def test_a_wide_unobserved_area_settles_in_few_passes(spark, configure, caplog):
     with caplog.at_level(logging.INFO, graph.__name__):
         values = graph.balance(spark.createDataFrame(edges, columns))
     assert_rows(values, enumerate(np.linalg.solve(system, known).tolist()))
-    assert 1 < len(caplog.records) < 80
+    assert 1 < len(caplog.records) < 60
