@@ -22,36 +22,59 @@ from jamgauge.llm.arrays import (
     bounds_of,
     digest_slices,
     from_binary,
-    owners,
+    mix,
     ranges,
+    runs,
     to_binary,
 )
 from jamgauge.llm.texts import TextBlock
 
 TRIGGER_BYTES = 8
+_KEY_SAMPLES = 8
+_POSITION = np.uint64(2**32 - 1)
 _BYTES_COMPARED_AT_ONCE = 8 * 2**20
 
 
 def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The inverse suffix array of some strings: ranks from 1, and equal for equal suffixes.
 
-    This is prefix doubling, except that a round packs as many ranks into a key as will fit.
+    This is prefix doubling, except that a round packs as many ranks into a key as will fit. Each
+    round sorts only the suffixes that are still tied, within the places that they occupy.
     """
     remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(symbols))
-    ranks, reach, classes = symbols.astype(np.int64) + 1, 1, 0
-    while reach < remaining.max(initial=0):
-        bits = int(ranks.max()).bit_length()
-        keys = ranks.copy()
+    ranks, reach = symbols.astype(np.int64) + 1, 1
+    tied = places = np.arange(len(symbols))
+    while len(tied):
+        bits, keys, left = int(ranks.max()).bit_length(), ranks[tied], remaining[tied]
         for ahead in range(reach, 63 // bits * reach, reach):
-            keys <<= bits
-            keys[:-ahead] |= ranks[ahead:] * (remaining[:-ahead] > ahead)
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        if len(distinct) == classes:
-            break
-        ranks, reach, classes = inverse + 1, 63 // bits * reach, len(distinct)
+            keys = keys << bits | ranks.take(tied + ahead, mode="clip") * (left > ahead)
+        order, reach = np.argsort(keys), 63 // bits * reach
+        starts, counts = runs(keys[order])
+        ranks[tied[order]] = np.repeat(places[starts] + 1, counts)
+        still = np.repeat(counts > 1, counts) & (left[order] >= reach)
+        tied, places = tied[order[still]], places[still]
     return ranks
 
 
+def _rolling_hashes(data: bytes) -> np.ndarray:
+    """For each position, the next `TRIGGER_BYTES` as a number in base 256, times a constant."""
+    return np.ndarray(len(data), "<u8", data + bytes(TRIGGER_BYTES), strides=(1,)) * GOLDEN
+
+
+def _minimizers(
+    hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray, span: int
+) -> np.ndarray:
+    """For each position in some ranges, where the first least of the next `span` hashes is."""
+    at = ranges(starts, counts + span - 1)
+    least, covered = hashes[at] & ~_POSITION | at.astype(np.uint64), 1
+    while covered < span:
+        step = min(covered, span - covered)
+        least[:-step] = np.minimum(least[:-step], least[step:])
+        covered += step
+    wanted = ranges(bounds_of(counts + span - 1)[:-1], counts)
+    return (least[wanted] & _POSITION).astype(np.int64)
+
+
 class Parse(NamedTuple):
     """Texts as numbers of dictionary entries. Text i has phrases `bounds[i]` to `bounds[i + 1]`."""
 
@@ -84,36 +107,44 @@ class Parser:
     mean_phrase_bytes: int
 
     def __post_init__(self) -> None:
-        if self.window <= TRIGGER_BYTES or self.mean_phrase_bytes < 2:
-            raise ValueError(f"windows need more than {TRIGGER_BYTES} bytes and phrases at least 2")
+        if self.window < 2 * TRIGGER_BYTES or self.mean_phrase_bytes < 2:
+            raise ValueError(f"windows need at least {2 * TRIGGER_BYTES} bytes and phrases 2")
 
-    def _triggers(self, data: bytes) -> np.ndarray:
-        """The rolling hash is the bytes as a number in base 256, times an odd constant."""
-        numbers = np.ndarray(len(data), "<u8", data + bytes(TRIGGER_BYTES), strides=(1,))
-        return np.flatnonzero(numbers * GOLDEN < np.uint64(2**64 // self.mean_phrase_bytes))
+    def _triggers(self, hashes: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(hashes < np.uint64(2**64 // self.mean_phrase_bytes))
 
-    def stretches(self, block: TextBlock) -> tuple[np.ndarray, dict]:
-        """Divide the starts of all windows into stretches, each within one phrase.
-
-        Stretches are measured back from the phrase's closing trigger, and their key is a hash of
-        bytes that all their windows contain. Equal windows see the same trigger and thus get the
-        same key. A window that reaches no trigger is a stretch of its own.
-        """
-        longest = self.window // 3
-        cuts = np.sort(np.append(self._triggers(block.data), block.bounds))
+    def _anchored(self, hashes: np.ndarray, cuts: np.ndarray, longest: int) -> list[np.ndarray]:
+        """The first and last position of each stretch, and its anchor less than `longest` ahead."""
         in_reach = np.minimum(np.diff(cuts), self.window - TRIGGER_BYTES)
         counts = -(-in_reach // longest)
         last = np.repeat(cuts[1:], counts) - 1 - longest * ranges(0, counts)
         first = np.maximum(last - longest + 1, np.repeat(cuts[1:] - in_reach, counts))
-        alone = ranges(cuts[:-1], np.diff(cuts) - in_reach)
-        first, last = np.append(first, alone), np.append(last, alone)
 
+        long = np.flatnonzero(np.diff(cuts) > in_reach)
+        beyond = cuts[long], (np.diff(cuts) - in_reach)[long]
+        far, anchors = ranges(*beyond), _minimizers(hashes, *beyond, longest)
+        starts, counts = runs(anchors)
+        others = far[starts], far[starts] + counts - 1, anchors[starts]
+        return [np.append(*both) for both in zip((first, last, last), others)]
+
+    def stretches(self, block: TextBlock) -> tuple[np.ndarray, dict]:
+        """Divide the starts of all windows into stretches, each within one phrase.
+
+        Stretches are measured back from the phrase's closing trigger or, where windows don't reach
+        that, from the least hash that they begin with. The key is a hash of bytes that all windows
+        of a stretch contain. Equal windows see the same anchor and thus get the same key.
+        """
+        hashes, longest = _rolling_hashes(block.data), self.window // 3
+        cuts = np.sort(np.append(self._triggers(hashes), block.bounds))
+        first, last, anchor = self._anchored(hashes, cuts, longest)
         doc = block.document_at(first)
         stop = np.minimum(last + self.window, block.bounds[doc + 1])
         fits = stop - first >= self.window
-        doc, first, last, stop = doc[fits], first[fits], last[fits], stop[fits]
-        key, _ = digest_slices(block.data, last, last + self.window - longest + 1)
-        return key.view(np.uint64), {
+        doc, first, anchor, stop = doc[fits], first[fits], anchor[fits], stop[fits]
+        key = np.zeros(len(anchor), np.uint64)
+        for offset in np.linspace(0, self.window - longest + 1 - TRIGGER_BYTES, _KEY_SAMPLES):
+            key = mix(key + hashes[anchor + int(offset)])
+        return key, {
             "doc_id": block.ids[doc],
             "start": first - block.bounds[doc],
             "length": stop - first,
@@ -122,7 +153,7 @@ class Parser:
 
     def parse(self, data: np.ndarray, bounds: np.ndarray) -> Parse:
         """The sorted dictionary and the parse of some texts, none of which is empty."""
-        triggers = self._triggers(data.tobytes())
+        triggers = self._triggers(_rolling_hashes(data.tobytes()))
         text = np.searchsorted(bounds, triggers, "right") - 1
         inside = (triggers > bounds[text]) & (triggers + TRIGGER_BYTES <= bounds[text + 1])
         cuts = np.sort(np.append(triggers[inside], bounds))
@@ -130,7 +161,8 @@ class Parser:
         overlap = np.full(len(cuts) - 1, TRIGGER_BYTES)
         overlap[parse_bounds[1:] - 1] = 0
         closing = to_binary(data[ranges(cuts[1:], overlap)], bounds_of(overlap))
-        phrases = pc.binary_join_element_wise(to_binary(data, cuts), closing, b"").dictionary_encode()
+        phrases = pc.binary_join_element_wise(to_binary(data, cuts), closing, b"")
+        phrases = phrases.dictionary_encode()
         order = pc.sort_indices(phrases.dictionary)
         ranks = np.argsort(order.to_numpy())[phrases.indices.to_numpy()]
         return Parse(phrases.dictionary.take(order), ranks, parse_bounds, cuts)
@@ -146,15 +178,22 @@ class Parser:
         return np.concatenate(common)[inverse]
 
     def repeated_starts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The positions, in order, whose window equals that of a neighbour in suffix order."""
-        parse, starts = self.parse(data, bounds), ranges(bounds[:-1], np.diff(bounds) - self.window + 1)
+        """The positions, in order, whose window equals that of a neighbour in suffix order.
+
+        Windows that hold the end of their phrase are equal only if their dictionary suffixes are,
+        which leaves just the parse suffixes to compare, once for each two phrases.
+        """
+        parse = self.parse(data, bounds)
+        starts = ranges(bounds[:-1], np.diff(bounds) - self.window + 1)
         in_dictionary, in_parse = parse.sort_keys(starts)
         order = np.argsort(in_dictionary << 32 | in_parse)
-        alike = np.flatnonzero(np.diff(in_dictionary[order]) == 0)
+
+        known = parse.cuts[parse.phrase_at(starts) + 1] - starts
+        known[known + TRIGGER_BYTES > self.window] = 0
+        alike = np.flatnonzero(np.diff((in_dictionary * (known > 0))[order]) == 0)
         left, right = order[alike], order[alike + 1]
-        next_cut = parse.cuts[parse.phrase_at(starts) + 1]
-        beyond = self._common_bytes(data, next_cut[left], next_cut[right])
-        equal = next_cut[left] - starts[left] + beyond >= self.window
+        beyond = self._common_bytes(data, (starts + known)[left], (starts + known)[right])
+        equal = known[left] + beyond >= self.window
         repeated = np.zeros(len(starts), bool)
         repeated[left[equal]] = repeated[right[equal]] = True
         return starts[repeated]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamgauge.llm.arrays import from_binary, runs
@@ -40,6 +40,19 @@ def _undecided(variants: DataFrame, shard_stretches: int) -> DataFrame:
     return variants.join(lookup_table(keys, "keys"), "key").select("key", "crowded", "first.*")
 
 
+def _joined_up(stretches: DataFrame, window: int) -> DataFrame:
+    """Consecutive stretches with one key become one. Periodic text has many short ones."""
+    in_order = Window.partitionBy("doc_id", "key").orderBy("start")
+    start, stop = F.col("start"), F.col("start") + F.col("length")
+    opens = ~start.eqNullSafe(F.lag(stop).over(in_order) - window + 1)
+    return (
+        stretches.withColumn("opens", opens)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "key", "crowded", "run")
+        .agg(F.min(start).alias("start"), (F.max(stop) - F.min(start)).alias("length"))
+    )
+
+
 def _with_bytes(stretches: DataFrame, docs: DataFrame) -> DataFrame:
     """key, doc_id, start and `bytes`. Each text meets all its stretches in one row."""
 
@@ -102,7 +115,8 @@ def remove_repeats(
         stretches = repeated_entries(docs, parser.stretches, fields, expected).drop("n", "holders")
         stretches = materialize(stretches, "stretches")
         variants = stretches.groupBy("key", "digest").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "length")).alias("first")
+            F.count("*").alias("copies"),
+            F.min(F.struct("doc_id", "start", "length")).alias("first"),
         )
         variants = materialize(variants, "variants")
         copied = lookup_table(variants.where(F.col("copies") > 1).select("key", "digest"), "copied")
@@ -110,7 +124,8 @@ def remove_repeats(
             "doc_id", "start", (F.col("start") + F.col("length")).alias("stop")
         )
 
-        undecided = materialize(_undecided(variants, shard_stretches), "undecided")
+        undecided = _joined_up(_undecided(variants, shard_stretches), window)
+        undecided = materialize(undecided, "undecided")
         for crowded, count in undecided.groupBy("crowded").count().collect():
             fetched = _with_bytes(undecided.where(F.col("crowded") == crowded), docs)
             repeats = repeats.union(

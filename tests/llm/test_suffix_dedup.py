@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from jamgauge.llm import queries
+from jamgauge.llm.arrays import bounds_of
 from jamgauge.llm.prefix_free import Parser
 from jamgauge.llm.suffix_dedup import remove_repeats
 from tests.llm.corpora import ODD_TEXTS, block_of, by_id, column, frame, numbered, prose, spans_of
@@ -13,7 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, block_of, by_id, column, frame, numbere
 
 def brute_force(texts, window):
     data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
-    counts = Counter(d[at : at + window] for d in data.values() for at in range(len(d) - window + 1))
+    counts = Counter(d[i : i + window] for d in data.values() for i in range(len(d) - window + 1))
     result = {}
     for doc_id, text in data.items():
         gone = np.zeros(len(text), bool)
@@ -28,7 +29,7 @@ def brute_force(texts, window):
 def patchwork(rng, source, window):
     """Parts of a source that are about a window long, with something new between them."""
     starts = (rng.randrange(len(source)) for _ in range(rng.randint(1, 3)))
-    return prose(rng, 1).join(source[at : at + rng.randint(window // 2, 2 * window)] for at in starts)
+    return prose(rng, 1).join(source[i : i + rng.randint(window // 2, 2 * window)] for i in starts)
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -45,6 +46,26 @@ def test_dictionary_and_parse_give_the_true_order_of_suffixes(seed):
     assert suffixes == sorted(suffixes)
 
 
+@pytest.mark.parametrize("phrase", [2, 8, 1000])
+def test_equal_windows_get_one_key_and_are_found_within_it(phrase):
+    rng, parser = random.Random(phrase), Parser(24, phrase)
+    source = "".join(rng.choice(["a", "ab", "abc", "xyzw"]) * rng.randint(1, 12) for _ in range(60))
+    block = block_of([patchwork(rng, source, 24) for _ in range(80)])
+    keys, fields = parser.stretches(block)
+    starts, windows = block.bounds[fields["doc_id"]] + fields["start"], Counter()
+    for key in np.unique(keys):
+        own = zip(starts[keys == key], fields["length"][keys == key])
+        parts = [block.data[start : start + length] for start, length in own]
+        counts = Counter(part[at : at + 24] for part in parts for at in range(len(part) - 23))
+        assert windows.keys().isdisjoint(counts)
+        windows += counts
+        data = b"".join(parts)
+        found = parser.repeated_starts(np.frombuffer(data, np.uint8), bounds_of([*map(len, parts)]))
+        repeated = {window: count for window, count in counts.items() if count > 1}
+        assert Counter(data[at : at + 24] for at in found) == repeated
+    assert windows.total() == np.maximum(np.diff(block.bounds) - 23, 0).sum()
+
+
 @pytest.mark.parametrize("window, phrase, shard", [(400, 64, 6000), (24, 8, 40), (30, 100, 5)])
 def test_equals_brute_force(spark, no_broadcasts, window, phrase, shard):
     rng = random.Random(window)
