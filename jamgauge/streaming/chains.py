@@ -78,5 +78,5 @@ def messages_to_dashboard(
     if not every:
         await_all(running)
     board, files = LiveDashboard(spark, output, every), csv_folder.stream_files(spark, csv_path)
-    await_all([*running, *board.start(files, locations, trend, order=["event_ts"])])
+    await_all([*running, *board.start(files, locations, trend, greatest_wins=True)])
     return board

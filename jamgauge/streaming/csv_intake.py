@@ -5,7 +5,6 @@ Their input is a stream of anything that `split_files` takes.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -36,13 +35,13 @@ class LiveDashboard(StreamJob):
         csv_files: DataFrame,
         locations: DataFrame | None = None,
         trend: Trend = Trend(),
-        order: Sequence[str] = snapshot.CSV_ORDER,
+        greatest_wins: bool = False,
     ) -> list[StreamingQuery]:
-        """`order` says which of two readings is the newer. If it ties, the greater value wins."""
-        return [self._each_batch(csv_files, partial(self._apply, locations, trend, order))]
+        """Of values with one timestamp that of the last file and line counts, or the greatest."""
+        return [self._each_batch(csv_files, partial(self._apply, locations, trend, greatest_wins))]
 
     def _advance_state(
-        self, readings: DataFrame, trend: Trend, order: Sequence[str], batch_id: int
+        self, readings: DataFrame, trend: Trend, greatest_wins: bool, batch_id: int
     ) -> tuple[DataFrame, int | None]:
         state = self.table("state")
         with cached(readings.withColumn("tick", trend.tick_of("event_ts"))) as ticked:
@@ -50,8 +49,12 @@ class LiveDashboard(StreamJob):
             if state.exists():
                 ticks = ticks.union(state.read().select("tick"))
             last_tick = ticks.agg(F.max("tick")).first()[0]
-            known = state.plus(trend.stamp(ticked, order, FIELDS[1:], last_tick))
-            return state.replace(trend.fold(known, last_tick), batch_id).read(), last_tick
+            if greatest_wins:
+                stamped = snapshot.stamp(ticked, ["event_ts"], FIELDS[1:], keep=["tick"])
+            else:
+                stamped = trend.stamp(ticked, snapshot.CSV_ORDER, FIELDS[1:], last_tick)
+            folded = trend.fold(state.plus(stamped), last_tick)
+            return state.replace(folded, batch_id).read(), last_tick
 
     def _fields_so_far(self, csv: CsvFiles, batch_id: int) -> set[str]:
         table = self.table("fields")
@@ -62,7 +65,7 @@ class LiveDashboard(StreamJob):
         self,
         locations: DataFrame | None,
         trend: Trend,
-        order: Sequence[str],
+        greatest_wins: bool,
         batch: DataFrame,
         batch_id: int,
     ) -> None:
@@ -70,7 +73,7 @@ class LiveDashboard(StreamJob):
         readings = snapshot.placed_csv_readings(csv.readings())
         (folded, last_tick), present, _ = side_by_side(
             self.spark,
-            partial(self._advance_state, readings, trend, order, batch_id),
+            partial(self._advance_state, readings, trend, greatest_wins, batch_id),
             partial(self._fields_so_far, csv, batch_id),
             partial(self.table("skipped_files").append, csv.unreadable(), batch_id),
         )

@@ -359,14 +359,14 @@ def test_analyzer_and_dashboard_share_a_folder_with_older_files(
     assert_rows(board.table("display").read(), [(1, "Old", 3.0)])
     assert_rows(board.table("skipped_files").read(), [("bad.csv",)])
 
-    run(0, message("Hub", MONDAY, vehicles=9), message("Two\nlines", MONDAY))
+    run(3, *[message("Hub", MONDAY, vehicles=n) for n in (7, 9, 6)], message("Two\nlines", MONDAY))
     forget_last_commit(output)
     board = run(2, message("Hub", MONDAY, vehicles=8, ratio=0.125))
     shown = board.table("display").read().select("position", "location", "vehicles", "ratio")
     assert_rows(shown, [(1, "Hub", 9.0, "1.00"), (2, "Old", 3.0, "")])
     assert_rows(board.table("map_layer").read().select("location"), [("Hub",)])
     assert board.table("skipped_files").read().count() == 2
-    assert csv_folder.read_written_csv(spark, folder).count() == 3
+    assert csv_folder.read_written_csv(spark, folder).count() == 5
 
 
 def test_the_chain_of_alerts_over_restarts(spark, tmp_path, output, awkward_data):
