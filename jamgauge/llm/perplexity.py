@@ -5,7 +5,6 @@ The word pairs of the texts go to the cells of the model, and partial sums go ba
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from functools import reduce
 
@@ -20,14 +19,14 @@ from jamgauge.llm.exchange import PARCELS, parcels
 from jamgauge.llm.pitman_yor import Model, Sweep, pair_numbers, tokens_of
 from jamgauge.llm.staging import Shared, workspace
 from jamgauge.llm.texts import TextBlock, documents, map_blocks, total_bytes
-from jamgauge.llm.word_grid import Arrays, Grid, from_rows, named, per_bucket
+from jamgauge.llm.word_grid import Arrays, from_rows, named, per_bucket
 from jamgauge.sources.scratch import materialize
 
 _TOKENS = np.dtype([("context", "i8"), ("word", "i8"), ("doc_id", "i8")])
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score long, score long"
 # Logarithms are added in fixed point, so that the order of the parts doesn't matter.
 _UNIT = 2.0**32
-_TOKENS_AT_ONCE = 500_000
+_TOKENS_AT_ONCE = 250_000
 _BYTES_PER_TOKEN = 6
 
 
@@ -40,7 +39,7 @@ class _Cell:
         self._words = pd.Index(self._arrays["word hashes"])
         self._pairs = pd.Index(np.cumsum(self._arrays.pop("pairs", []), dtype=np.int64))
         shared = self._arrays["customers"] > 1
-        self._seat = np.append(np.where(shared, np.cumsum(shared) - 1, -1), -1)
+        self._seat = np.append(np.where(shared, np.cumsum(shared) - 1, -1), -1).astype(np.int32)
 
     def _at(self, name: str, places: np.ndarray) -> np.ndarray:
         values = self._arrays[name]
@@ -57,7 +56,8 @@ class _Cell:
         for sweep in samples:
             (discount, strength), n = sweep.contexts, sweep.number
             parent = sweep.parent_probability(
-                self._at(f"word parent customers {n}", word), self._at(f"word parent tables {n}", word)
+                self._at(f"word parent customers {n}", word),
+                self._at(f"word parent tables {n}", word),
             )
             tables = self._at(f"seats {n}", seat) + (customers == 1)
             new_table = strength + discount * self._at(f"context tables {n}", context)
@@ -96,7 +96,8 @@ def _replicated(model: Model, replicas: np.ndarray) -> DataFrame:
     arrays = model.cells.union(model.grid.to_cells(contexts, "context"))
     arrays = arrays.union(model.grid.to_cells(words, "word"))
     busy = np.flatnonzero(replicas > 1)
-    busy = arrays.sparkSession.createDataFrame(pa.table({"bucket": busy, "more": replicas[busy] - 1}))
+    listed = pa.table({"bucket": busy, "more": replicas[busy] - 1})
+    busy = arrays.sparkSession.createDataFrame(listed)
     replica = F.explode(F.sequence(F.lit(0), F.zeroifnull("more")))
     copies = arrays.join(busy, "bucket", "left").withColumn("replica", replica)
     bucket = F.col("bucket") + F.col("replica") * len(replicas)
@@ -104,50 +105,54 @@ def _replicated(model: Model, replicas: np.ndarray) -> DataFrame:
 
 
 def _partial_sums(
-    docs: DataFrame, arrays: DataFrame, grid: Grid, replicas: Shared, samples: list[Sweep]
+    docs: DataFrame, arrays: DataFrame, model: Model, replicas: Shared, wave: int
 ) -> DataFrame:
+    """What the cells of one wave add to the documents' figures."""
+    grid, samples = model.grid, model.samples
+
     def scatter(block: TextBlock) -> dict:
         contexts, words, bounds = tokens_of(block)
-        cells, lengths = grid.cell_of(contexts, words), np.diff(bounds)
+        cells = grid.cell_of(contexts, words)
+        due = np.flatnonzero(cells % grid.waves == wave)
+        cells, lengths = cells[due], np.diff(np.searchsorted(due, bounds))
         lot = np.repeat((mix(block.ids) >> np.uint64(32)).view(np.int64), lengths)
         buckets = cells + (lot * replicas.value[cells] >> 32) * grid.side**2
         ids = np.repeat(block.ids, lengths)
-        return parcels(buckets, _TOKENS, context=contexts, word=words, doc_id=ids)
+        return parcels(buckets, _TOKENS, context=contexts[due], word=words[due], doc_id=ids)
 
     def gather(rows: pa.Table) -> pa.Table:
-        tokens, _ = from_binary(rows["records"].filter(rows["name"].is_null()), _TOKENS)
         cell = _Cell(from_rows(rows.drop_null(), widen=False))
-        parts = np.array_split(tokens, len(tokens) // _TOKENS_AT_ONCE + 1)
-        sums = pd.concat(_sums(cell, part, samples) for part in parts)
-        return pa.Table.from_pandas(sums.reset_index(names="doc_id"), preserve_index=False)
-
+        sums = []
+        for batch in rows.to_batches():
+            tokens, _ = from_binary(batch["records"].filter(batch["name"].is_null()), _TOKENS)
+            parts = np.array_split(tokens, len(tokens) // _TOKENS_AT_ONCE + 1)
+            sums += [_sums(cell, part, samples) for part in parts]
+        return pa.Table.from_pandas(pd.concat(sums).reset_index(names="doc_id"))
+
+    arrays = arrays.where(F.col("bucket") % grid.side**2 % grid.waves == wave)
     inputs = map_blocks(docs, scatter, PARCELS).unionByName(arrays, allowMissingColumns=True)
-    return inputs.groupBy("bucket").applyInArrow(gather, _SUMS)
+    return _added_up(inputs.groupBy("bucket").applyInArrow(gather, _SUMS))
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("doc_id").agg(*[F.sum(name).alias(name) for name in sums.columns[1:]])
 
 
-def score(docs: DataFrame, model: Model, waves: int = 3, tokens_per_task: int = 2_000_000) -> DataFrame:
+def score(docs: DataFrame, model: Model, tokens_per_task: int = 2_500_000) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score, score and perplexity of every document.
 
     `score` is log10 of the text's probability, with each token's predictive probability averaged
     over the model's samples. `base_score` is the same under add-one word frequencies, and `n_known`
     counts the tokens seen in training. A null or empty text is one token, the end.
 
-    Hashed word pairs take more room than text, so the documents are scored in up to `waves` parts
-    that are shuffled one after the other. That and `tokens_per_task` only divide the work. The
-    package's rules cover odd ids, extra columns and empty tables.
+    `tokens_per_task` only divides the work. The package's rules cover odd ids, extra columns and
+    empty tables.
     """
     docs, spark = documents(docs), docs.sparkSession
-    scored_bytes = total_bytes(docs)
-    waves = min(waves, math.ceil((scored_bytes + 1) / _BYTES_PER_TOKEN / tokens_per_task))
-    replicas = _replicas(model, scored_bytes // waves, tokens_per_task)
+    replicas = _replicas(model, total_bytes(docs), tokens_per_task)
     arrays, shared = _replicated(model, replicas), Shared(spark, replicas)
-    counts = [F.sum(name).alias(name) for name in ("n_tokens", "n_known")]
-    logarithms = [(F.sum(name) / _UNIT).alias(name) for name in ("base_score", "score")]
     with workspace(spark, "perplexity") as result:
-        scored = []
-        for wave in range(waves):
-            some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            sums = _partial_sums(some, arrays, model.grid, shared, model.samples)
-            scored.append(materialize(sums.groupBy("doc_id").agg(*counts, *logarithms), "scores"))
-        perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-        return result(reduce(DataFrame.union, scored).withColumn("perplexity", perplexity))
+        waves = (_partial_sums(docs, arrays, model, shared, n) for n in range(model.grid.waves))
+        sums = _added_up(reduce(DataFrame.union, (materialize(wave, "sums") for wave in waves)))
+        scores = sums.withColumns({name: F.col(name) / _UNIT for name in ("base_score", "score")})
+        return result(scores.withColumn("perplexity", F.pow(10, -scores.score / scores.n_tokens)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from jamgauge.llm.arrays import bounds_of, mix, ranges, runs
 from jamgauge.llm.exchange import PARCELS, parcels
 from jamgauge.llm.seating import STRENGTHS, draw_strength, draw_tables, strength_evidence
-from jamgauge.llm.staging import prompt_shuffle_cleanup
+from jamgauge.llm.staging import frugal_steps
 from jamgauge.llm.texts import NON_SPACE, TextBlock, documents, map_blocks, total_bytes
 from jamgauge.llm.word_grid import (
     ARRAYS,
@@ -47,6 +47,10 @@ _WORDS = np.dtype([("word", "i8"), ("count", "i8")])
 _PAIRS = np.dtype([("context", "i8"), ("word", "i8"), ("count", "i8")])
 _AUXILIARY, _PARENT, _SEATS, _PARENT_SEATS, _STRENGTHS = range(5)
 
+# By these annotations Spark hands a function its group batch by batch instead of all at once.
+_Key = tuple[pa.Scalar, ...]
+_Batches = Iterator[pa.RecordBatch]
+
 
 class Level(NamedTuple):
     discount: float
@@ -118,7 +122,7 @@ def _count_words(docs: DataFrame, grid: Grid) -> DataFrame:
         words, counts = np.unique(tokens_of(block)[1], return_counts=True)
         return parcels(grid.slice_of(words), _WORDS, word=words, count=counts)
 
-    def gather(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(key: _Key, rows: _Batches) -> _Batches:
         words = tally(rows, _WORDS, lambda records: records["word"].copy())
         arrays = {"hashes": words["word"], "counts": words["count"]}
         yield from to_rows(key[0].as_py(), arrays).to_batches()
@@ -126,16 +130,18 @@ def _count_words(docs: DataFrame, grid: Grid) -> DataFrame:
     return map_blocks(docs, scatter, PARCELS).groupBy("bucket").applyInArrow(gather, ARRAYS)
 
 
-def _count_pairs(docs: DataFrame, grid: Grid, vocabulary: DataFrame) -> DataFrame:
+def _count_pairs(docs: DataFrame, grid: Grid, vocabulary: DataFrame, wave: int) -> DataFrame:
     def scatter(block: TextBlock) -> dict:
         contexts, words, _ = tokens_of(block)
+        due = np.flatnonzero(grid.cell_of(contexts, words) % grid.waves == wave)
+        contexts, words = contexts[due], words[due]
         order = np.argsort(hashes := pair_hashes(contexts, words))
         starts, counts = runs(hashes[order])
         contexts, words = contexts[order[starts]], words[order[starts]]
         cells = grid.cell_of(contexts, words)
         return parcels(cells, _PAIRS, context=contexts, word=words, count=counts)
 
-    def gather(key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gather(key: _Key, rows: _Batches) -> _Batches:
         known: Arrays = {}
 
         def counts() -> Iterator[pa.RecordBatch]:
@@ -148,13 +154,16 @@ def _count_pairs(docs: DataFrame, grid: Grid, vocabulary: DataFrame) -> DataFram
             pd.Index(known.get(f"{role} hashes", [])).get_indexer(pairs[role])
             for role in ("context", "word")
         )
-        order = np.argsort(numbers := pair_numbers(context, word, len(known.get("word hashes", []))))
+        numbers = pair_numbers(context, word, len(known.get("word hashes", [])))
+        order = np.argsort(numbers)
         arrays = {"pairs": np.diff(numbers[order], prepend=0), "customers": pairs["count"][order]}
         yield from to_rows(key[0].as_py(), arrays).to_batches()
 
     inputs = map_blocks(docs, scatter, PARCELS)
     for role in ("context", "word"):
-        inputs = inputs.unionByName(grid.to_cells(named(vocabulary, "hashes"), role), True)
+        hashes = grid.to_cells(named(vocabulary, "hashes"), role)
+        hashes = hashes.where(F.col("bucket") % grid.waves == wave)
+        inputs = inputs.unionByName(hashes, allowMissingColumns=True)
     return inputs.groupBy("bucket").applyInArrow(gather, ARRAYS)
 
 
@@ -242,7 +251,11 @@ class _Sampler:
             evidence = strength_evidence(own["counts"], own["tables"], self.discount)
             sums = [customers.sum(), tables.sum(), len(tables), own["counts"].sum(), weight]
             totals = np.append(sums, evidence)
-            state = {"tables": own["tables"], "parent customers": customers, "parent tables": tables}
+            state = {
+                "tables": own["tables"],
+                "parent customers": customers,
+                "parent tables": tables,
+            }
             numbered = {f"{name} {n}": values for name, values in state.items()}
             return to_rows(part, numbered | {"totals": totals.view(np.uint64)})
 
@@ -280,9 +293,10 @@ def train(
     docs = documents(docs)
     text_bytes = total_bytes(docs)
     grid = Grid(math.isqrt(text_bytes // cell_bytes) + 1)
-    with prompt_shuffle_cleanup(docs.sparkSession):
+    with frugal_steps(docs.sparkSession):
         vocabulary = materialize(_count_words(docs, grid), "vocabulary")
-        pairs = materialize(_count_pairs(docs, grid, vocabulary), "pairs")
+        waves = (_count_pairs(docs, grid, vocabulary, wave) for wave in range(grid.waves))
+        pairs = reduce(DataFrame.union, (materialize(counted, "pairs") for counted in waves))
         counts = named(vocabulary, "counts")
         sampler = _Sampler(grid, seed, _discount(pairs, "customers"), _discount(counts, "counts"))
         slices, cells, kept, state, last = [vocabulary], [pairs], [], counts, None

@@ -20,7 +20,10 @@ from jamgauge.sources.scratch import scratch_folder, short_lived_scratch
 BROADCAST_BYTES = "spark.jamgauge.llm.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _HASH_ENTRY_BYTES = 32
 
 T = TypeVar("T")
@@ -79,22 +82,24 @@ def lookup_table(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark removes a step's shuffle files as soon as the step has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal_steps(spark: SparkSession) -> Iterator[None]:
+    """Within the block, shuffle files go when their step ends, and tasks get small batches."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    for key, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 @contextmanager
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A block of steps whose tables go when it ends, and whose shuffle files go step by step.
+    """A block of `frugal_steps` whose tables go when it ends.
 
     It gives a function that stores the block's one result as a `lookup_table` that stays.
     """
     keep = partial(_measured_table, path=scratch_folder(spark, purpose))
-    with prompt_shuffle_cleanup(spark), short_lived_scratch():
+    with frugal_steps(spark), short_lived_scratch():
         yield keep

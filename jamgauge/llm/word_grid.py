@@ -25,7 +25,8 @@ ARRAYS = "bucket long, name string, records binary"
 
 Arrays = dict[str, np.ndarray]
 
-_RECORDS_PER_MERGE = 1_000_000
+_RECORDS_PER_MERGE = 400_000
+_MOST_WAVES = 3
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -93,7 +94,7 @@ def tally(batches: Iterable[pa.RecordBatch], layout: np.dtype, key_of: Callable)
     for batch in batches:
         parts.append(from_binary(batch["records"], layout)[0])
         waiting += len(parts[-1])
-        if waiting > max(_RECORDS_PER_MERGE, len(parts[0])):
+        if waiting > max(_RECORDS_PER_MERGE, len(parts[0]) // 2):
             parts, waiting = [merged(parts)], 0
     return merged(parts) if waiting else parts[0]
 
@@ -109,6 +110,11 @@ class Grid:
     def cell_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         return self.slice_of(contexts) * self.side + self.slice_of(words)
 
+    @property
+    def waves(self) -> int:
+        """Hashed pairs take more room than text, so cell c gets its pairs in wave c % waves."""
+        return min(_MOST_WAVES, (self.side + 1) // 2)
+
     def slices_of(self, cell: int) -> tuple[int, int]:
         return divmod(cell, self.side)
 
@@ -116,6 +122,7 @@ class Grid:
         """Each array of a slice for the cells where that has the role "context" or "word"."""
         other, own = F.col("other"), F.col("bucket")
         cell = own * self.side + other if role == "context" else other * self.side + own
-        return slices.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(self.side - 1)))).select(
+        others = F.explode(F.sequence(F.lit(0), F.lit(self.side - 1)))
+        return slices.withColumn("other", others).select(
             cell.alias("bucket"), F.concat(F.lit(f"{role} "), "name").alias("name"), "records"
         )

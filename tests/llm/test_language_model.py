@@ -36,7 +36,8 @@ def law_of_tables(customers, pull, discount):
     weights = np.array([-np.inf, 0.0])
     for seated in range(1, customers):
         joins = weights + np.log(seated - discount * np.arange(seated + 1))
-        weights = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, weights + np.log(pull)))
+        opens = weights + np.log(pull)
+        weights = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, opens))
     return np.exp(weights - np.logaddexp.reduce(weights))
 
 
@@ -44,7 +45,8 @@ def law_of_tables(customers, pull, discount):
 @pytest.mark.parametrize("pull", [0.01, 1.5, 40, 900, 1e5])
 def test_tables_are_drawn_by_their_law(customers, pull):
     draws = 20_000
-    tables = draw_tables(np.full(draws, customers), np.full(draws, pull), 0.7, np.random.default_rng(0))
+    rng = np.random.default_rng(0)
+    tables = draw_tables(np.full(draws, customers), np.full(draws, pull), 0.7, rng)
     observed = np.bincount(tables, minlength=customers + 1) / draws
     gap = np.abs(np.cumsum(observed - law_of_tables(customers, pull, 0.7)))
     if customers <= 256:
@@ -77,7 +79,7 @@ def test_a_model_in_many_cells(spark):
     natural = chain(rng, 500)
     scrambled = " ".join(rng.sample(natural.split(), 500))
     texts = dict(enumerate([None, natural, scrambled, "w3 unseen words", *ODD_TEXTS]))
-    found = by_id(perplexity.score(frame(spark, texts), model, waves=2, tokens_per_task=30))
+    found = by_id(perplexity.score(frame(spark, texts), model, tokens_per_task=30))
     counts = {n: (row.n_tokens, row.n_known, row.base_score) for n, row in found.items()}
     assert counts == counted(texts, training)
     assert found[1].perplexity < 2.5 and found[2].perplexity > 100
