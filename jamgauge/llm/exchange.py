@@ -24,7 +24,7 @@ PARCELS = "bucket long, records binary"
 Entries = Callable[[TextBlock], tuple[np.ndarray, dict[str, np.ndarray]]]
 
 _SQL_TYPES = {"i1": "tinyint", "i4": "int", "i8": "bigint"}
-_ENTRIES_PER_BUCKET = 500_000
+_BUCKET_BYTES = 12 * 2**20
 _SAMPLE_ONE_IN = 64
 _CROWDED_FROM = 4096
 _MOST_CROWDED_KEYS = 200_000
@@ -50,7 +50,8 @@ def _crowded_keys(docs: DataFrame, entries_of: Entries) -> pd.Series:
         return {"key": keys[counts > 1].view(np.int64), "n": counts[counts > 1] * _SAMPLE_ONE_IN}
 
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0)
-    counts = map_blocks(sample, counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = map_blocks(sample, counted, "key long, n long")
+    counts = counts.groupBy("key").agg(F.sum("n").alias("n"))
     top = counts.where(F.col("n") >= _CROWDED_FROM).orderBy(F.desc("n")).limit(_MOST_CROWDED_KEYS)
     keys, counts = (column.to_numpy() for column in top.toArrow().columns)
     return pd.Series(counts, keys.view(np.uint64))
@@ -71,7 +72,7 @@ def repeated_entries(
     """
     fields = {"doc_id": "i8", **fields}
     layout = np.dtype([("key", "u4"), *fields.items()])
-    buckets = max(1, math.ceil(expected_entries / _ENTRIES_PER_BUCKET))
+    buckets = max(1, math.ceil(expected_entries * layout.itemsize / _BUCKET_BYTES))
     crowded = _crowded_keys(docs, entries_of)
 
     def scatter(block: TextBlock) -> dict:
@@ -86,7 +87,8 @@ def repeated_entries(
 
     def gather(group: tuple, rows: pa.Table) -> pa.Table:
         bucket, (records, _) = group[0].as_py(), from_binary(rows["records"], layout)
-        tagged = records["key"].astype(np.uint64) << _HALF | np.arange(len(records), dtype=np.uint64)
+        tagged = records["key"].astype(np.uint64) << _HALF
+        tagged |= np.arange(len(records), dtype=np.uint64)
         tagged.sort()
         starts, counts = runs(tagged >> _HALF)
         if bucket < buckets:

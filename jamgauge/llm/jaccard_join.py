@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from jamgauge.llm.arrays import digest_slices, from_lists, to_lists
 from jamgauge.llm.exchange import repeated_entries
-from jamgauge.llm.partenum import SIGNATURE_FIELDS, Scheme, overlaps
+from jamgauge.llm.partenum import Scheme, overlaps
 from jamgauge.llm.staging import lookup_table, workspace
 from jamgauge.llm.texts import TextBlock, documents, map_blocks
 from jamgauge.operators import graph
@@ -30,18 +30,24 @@ from jamgauge.operators.block_solvers import smallest_connected
 from jamgauge.sources.scratch import materialize
 
 _SETS_PER_TILE = 500
+_DIGESTS = (
+    "doc_id long, n_shingles long, high long, low long, "
+    "bands array<struct<band: long, signatures: long, shared: long>>"
+)
 
 
 def _equal_sets(docs: DataFrame, scheme: Scheme) -> DataFrame:
-    """doc_id, n_shingles and `first`, the smallest id with the same set if that isn't empty."""
+    """doc_id, n_shingles, its `bands`, and the `first` id with its set, unless that is empty."""
 
     def digests(block: TextBlock) -> dict:
         shingles, bounds = scheme.sets(block)
         high, low = digest_slices(shingles.tobytes(), 8 * bounds[:-1], 8 * bounds[1:])
-        return {"doc_id": block.ids, "n_shingles": np.diff(bounds), "high": high, "low": low}
+        doc, *figures, _ = scheme.signatures(shingles, bounds)
+        bands = pa.StructArray.from_arrays(figures, ["band", "signatures", "shared"])
+        bands = to_lists(bands, np.searchsorted(doc, np.arange(len(bounds))))
+        return dict(doc_id=block.ids, n_shingles=np.diff(bounds), high=high, low=low, bands=bands)
 
-    sets = map_blocks(docs, digests, "doc_id long, n_shingles long, high long, low long")
-    sets = materialize(sets, "digests")
+    sets = materialize(map_blocks(docs, digests, _DIGESTS), "digests")
     copied = (
         sets.where(F.col("n_shingles") > 0)
         .groupBy("high", "low")
@@ -49,29 +55,31 @@ def _equal_sets(docs: DataFrame, scheme: Scheme) -> DataFrame:
         .where(F.col("copies") > 1)
     )
     return sets.join(lookup_table(copied, "copied"), ["high", "low"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("first")
+        "doc_id", "n_shingles", "bands", F.coalesce("first", "doc_id").alias("first")
     )
 
 
-def _bucket_members(docs: DataFrame, scheme: Scheme, shingles: int) -> DataFrame:
+def _bucket_members(docs: DataFrame, sizes: DataFrame, scheme: Scheme) -> DataFrame:
     """bucket, doc_id, the `weight` in signatures, and how `central` the set is among its like.
 
     Signatures of the same documents are one bucket. A set that surely shares s signatures with a
     link leaves out its s - 1 most frequent ones; the rarest shared one stays on both sides.
     """
-    entries = repeated_entries(
-        docs, scheme.signatures, SIGNATURE_FIELDS, shingles * scheme.signatures_per_word
-    )
+    bands = sizes.select("doc_id", F.inline("bands"))
+    expected = bands.agg(F.sum("signatures")).first()[0] or 0
+    entries = repeated_entries(docs, scheme.entries, {"band": "i1"}, expected)
     of_set = Window.partitionBy("doc_id", "band")
     frequent_first = of_set.orderBy(F.desc("n"), F.desc("holders"))
     centrality = F.sum(F.col("count") * F.log2("n").cast("decimal(9, 6)")).over(of_set)
     return (
-        entries.groupBy("doc_id", *SIGNATURE_FIELDS, "holders", "n")
+        entries.groupBy("doc_id", F.col("band").cast("long").alias("band"), "holders", "n")
         .count()
+        .join(bands, ["doc_id", "band"])
         .withColumn("central", centrality.cast("double") / F.col("signatures"))
         .withColumn("passed", F.sum("count").over(frequent_first))
         .where(F.col("passed") >= F.col("shared"))
-        .select(F.col("holders").alias("bucket"), "doc_id", F.col("count").alias("weight"), "central")
+        .select("holders", "doc_id", "count", "central")
+        .toDF("bucket", "doc_id", "weight", "central")
     )
 
 
@@ -106,8 +114,8 @@ def _links_to_leaders(leaders: DataFrame, sets: DataFrame, scheme: Scheme) -> Da
     pairs = leaders.select(F.col("doc_id").alias("node"), F.explode(peers).alias("peer"))
     sizes = (F.size(column).cast("long") for column in (F.array_intersect("a", "b"), "a", "b"))
     return (
-        pairs.where(F.col("node") != F.col("peer"))
-        .join(sets.toDF("node", "a"), "node")
+        sets.toDF("node", "a")
+        .join(lookup_table(pairs.where(F.col("node") != F.col("peer")), "pairs"), "node")
         .join(sets.toDF("peer", "b"), "peer")
         .where(scheme.links(*sizes))
         .select("node", "peer")
@@ -132,13 +140,9 @@ def _across_components(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(lookup_table(mixed.where("mixed").select(key), "mixed"), key, "semi")
 
 
-def _hopeful(open_members: DataFrame, sets: DataFrame, scheme: Scheme) -> DataFrame:
+def _hopeful(sets: DataFrame, scheme: Scheme) -> DataFrame:
     """doc_id, component and size of the sets that have enough shingles in other components."""
-    open_sets = sets.join(open_members.select("doc_id", "component").distinct(), "doc_id")
-    size = F.size("shingles").cast("long").alias("size")
-    shingles = materialize(open_sets.select("*", size), "open-sets").select(
-        "doc_id", "component", "size", F.explode("shingles").alias("shingle")
-    )
+    shingles = sets.select("doc_id", "component", "size", F.explode("shingles").alias("shingle"))
     counts = _across_components(shingles, "shingle").groupBy("doc_id", "component", "size").count()
     return counts.where(scheme.links(F.col("count"), F.col("count"), F.col("size"))).drop("count")
 
@@ -190,9 +194,9 @@ def _links_in_tiles(tiles: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _components_of_distinct_sets(
-    docs: DataFrame, scheme: Scheme, shingles: int, tile_shingles: int
+    docs: DataFrame, sizes: DataFrame, scheme: Scheme, tile_shingles: int
 ) -> DataFrame:
-    members = materialize(_bucket_members(docs, scheme, shingles), "buckets")
+    members = materialize(_bucket_members(docs, sizes, scheme), "buckets")
     leaders = lookup_table(_leaders(members), "leaders")
     sets = materialize(_shingle_sets(docs.join(leaders, "doc_id", "semi"), scheme), "sets")
     links = materialize(_links_to_leaders(leaders, sets, scheme), "links")
@@ -202,12 +206,15 @@ def _components_of_distinct_sets(
     members = materialize(_across_components(members, "bucket"), "open-buckets")
     if members.isEmpty():
         return components
-    hopeful = _hopeful(members, sets, scheme).join(leaders, "doc_id")
+    sets = sets.join(lookup_table(members.drop("bucket").distinct(), "open"), "doc_id")
+    sets = materialize(sets.withColumn("size", F.size("shingles").cast("long")), "open-sets")
+    hopeful = _hopeful(sets, scheme).join(leaders, "doc_id")
     hopeful = lookup_table(_with_component(hopeful, components, "anchor", "home"), "hopeful")
     if hopeful.isEmpty():
         return components
     tiles = _tiles(members.drop("component").join(hopeful, "doc_id"), tile_shingles)
-    further = materialize(_links_in_tiles(tiles.join(sets, "doc_id"), scheme), "links")
+    tiles = tiles.join(sets.select("doc_id", "shingles"), "doc_id")
+    further = materialize(_links_in_tiles(tiles, scheme), "links")
     return components if further.isEmpty() else _components(links.union(further))
 
 
@@ -229,7 +236,6 @@ def near_duplicates(
         sizes = materialize(_equal_sets(docs, scheme), "sizes")
         copies = sizes.where(F.col("doc_id") != F.col("first")).select("doc_id")
         distinct = docs.join(lookup_table(copies, "copies"), "doc_id", "anti")
-        shingles = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-        components = _components_of_distinct_sets(distinct, scheme, shingles, tile_shingles)
+        components = _components_of_distinct_sets(distinct, sizes, scheme, tile_shingles)
         labelled = _with_component(sizes, components, "first", "component_id")
         return result(labelled.select("doc_id", "n_shingles", "component_id"))

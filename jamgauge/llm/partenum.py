@@ -9,10 +9,10 @@ share one.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -27,8 +27,6 @@ from jamgauge.llm.arrays import (
 )
 from jamgauge.llm.texts import NON_SPACE, TextBlock
 
-SIGNATURE_FIELDS = {"band": "i1", "signatures": "i4", "shared": "i4"}
-
 _PARTS, _TOLERATED = 3, 1
 _SUBSETS = tuple(combinations(range(_PARTS), _PARTS - _TOLERATED))
 # With more groups than needed, similar sets share many signatures and can skip frequent ones.
@@ -42,6 +40,16 @@ def _band_of(sizes: np.ndarray) -> np.ndarray:
     return np.frexp(np.maximum(sizes - 1, 0))[1].astype(np.int64)
 
 
+class Signatures(NamedTuple):
+    """For each set `doc` and `band`: its number of `keys`, and how many it shares with any link."""
+
+    doc: np.ndarray
+    band: np.ndarray
+    counts: np.ndarray
+    shared: np.ndarray
+    keys: np.ndarray
+
+
 @dataclass(frozen=True)
 class Scheme:
     shingle_words: int
@@ -78,14 +86,12 @@ class Scheme:
         largest_partner = np.where(size <= 1 << band, size * q // p, 1 << band)
         return (size + largest_partner) * (q - p) // (q + p)
 
-    def signatures(self, block: TextBlock) -> tuple[np.ndarray, dict]:
+    def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> Signatures:
         """Each set's signatures for its own band and for the bands of its smaller partners.
 
-        With them come their number and how many are surely `shared` with any link. Signatures of
-        empty parts would bring unrelated sets together. They are left out by every set whose other
-        signatures can't all be spoilt by the differences allowed, and kept by the few others.
+        Signatures of empty parts would bring unrelated sets together. They are left out by any set
+        whose other signatures can't all be spoilt by the differences allowed, and kept by the rest.
         """
-        shingles, bounds = self.sets(block)
         sizes, (p, q) = np.diff(bounds), self.threshold.as_integer_ratio()
         lowest = _band_of(-(-sizes * p // q))
         n_bands = np.where(sizes > 0, _band_of(sizes) - lowest + 1, 0)
@@ -98,7 +104,8 @@ class Scheme:
         members = shingles[ranges(bounds[doc], size)]
         part = (members >> _HALF) * np.repeat((_PARTS * groups).astype(np.uint64), size) >> _HALF
         contents = np.zeros(_PARTS * group_bounds[-1], np.uint64)
-        np.add.at(contents, part.view(np.int64) + np.repeat(_PARTS * group_bounds[:-1], size), members)
+        part = part.view(np.int64) + np.repeat(_PARTS * group_bounds[:-1], size)
+        np.add.at(contents, part, members)
         parts = contents.reshape(-1, _PARTS).T
 
         to_spoil = np.minimum(sum(content != 0 for content in parts), _TOLERATED + 1)
@@ -108,21 +115,15 @@ class Scheme:
         wanted = (subsets != 0) | np.repeat(shared < 1, slots)
         subsets += ranges(band << 40, slots).view(np.uint64) * GOLDEN
         counts = segment_sums(wanted, bounds_of(slots))
-        per_set = {"band": band, "signatures": counts, "shared": np.maximum(shared, 1)}
-        columns = {
-            name: np.repeat(per_set[name].astype(kind), counts)
-            for name, kind in SIGNATURE_FIELDS.items()
-        }
-        return mix(subsets[wanted]), columns | {"doc_id": np.repeat(block.ids[doc], counts)}
+        return Signatures(doc, band, counts, np.maximum(shared, 1), mix(subsets[wanted]))
 
-    @property
-    def signatures_per_word(self) -> float:
-        """A rough figure for sizing shuffles."""
-        differences = max(float(1 / self.threshold - 1), 0.05)
-        return math.sqrt(2) * differences * _SPARE_GROUPS * len(_SUBSETS) / (_TOLERATED + 1)
+    def entries(self, block: TextBlock) -> tuple[np.ndarray, dict]:
+        """The block's signatures, each with its doc_id and band."""
+        doc, band, counts, _, keys = self.signatures(*self.sets(block))
+        return keys, {"doc_id": np.repeat(block.ids[doc], counts), "band": np.repeat(band, counts)}
 
 
-def overlaps(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def overlaps(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> np.ndarray:
     """The sizes of the intersections of two bounded lists of sets, as a product of 0/1 matrices."""
     common = np.intersect1d(left[0], right[0])
 

@@ -52,17 +52,19 @@ def families(rng):
         yield from map(" ".join, family)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 4), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [*map(Fraction, ("1/3", "3/4", "9/10", "1"))])
 @pytest.mark.parametrize("width", [1, 5])
 def test_linked_sets_share_as_many_signatures_as_promised(width, threshold):
     texts = [text for seed in range(3) for text in families(random.Random(seed))]
-    keys, fields = Scheme(width, threshold).signatures(block_of(texts))
-    own = [np.flatnonzero(fields["doc_id"] == n) for n in range(len(texts))]
+    scheme = Scheme(width, threshold)
+    signed = scheme.signatures(*scheme.sets(block_of(texts)))
+    places = {key: n for n, key in enumerate(zip(signed.doc, signed.band))}
+    keys = np.split(signed.keys, np.cumsum(signed.counts))
     sets = dict(enumerate(shingles(text, width) for text in texts))
     for pair in links(sets, threshold):
         band = (min(len(sets[n]) for n in pair) - 1).bit_length()
-        a, b = (own[n][fields["band"][own[n]] == band] for n in pair)
-        assert len(np.intersect1d(keys[a], keys[b])) >= fields["shared"][[a[0], b[0]]].max()
+        a, b = (places[n, band] for n in pair)
+        assert len(np.intersect1d(keys[a], keys[b])) >= signed.shared[[a, b]].max()
 
 
 @pytest.mark.parametrize("width, threshold", [(5, Fraction(3, 4)), (2, Fraction(4, 5))])
