@@ -12,7 +12,10 @@ from jamgauge.llm.arrays import from_binary, from_lists, portions, to_binary, to
 from jamgauge.llm.merging import MergeCache, Vocabulary
 from jamgauge.llm.pretokenizer import Pretokenizer
 from jamgauge.llm.staging import Shared
-from jamgauge.llm.texts import BLOCK_BYTES, documents, text_blocks
+from jamgauge.llm.texts import documents, text_blocks
+
+# Encoding takes about sixty times a block's size in memory.
+_BLOCK_BYTES = 2**20
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -47,7 +50,7 @@ def encode(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pretokenizer, tokens = tables.value
         cache = MergeCache(tokens, cached_pieces)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             piece_bounds = pretokenizer.piece_bounds(block)
             ids, id_bounds = cache.encode(to_binary(block.data, piece_bounds))
             bounds = id_bounds[np.searchsorted(piece_bounds, block.bounds)]
@@ -80,7 +83,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids, bounds = from_lists(batch["ids"].fill_null([]))
             else:
                 ids, bounds = from_binary(batch["ids"].fill_null(b""), "<u4")
-            for first, stop in portions(bounds, BLOCK_BYTES):
+            for first, stop in portions(bounds, _BLOCK_BYTES):
                 own = bounds[first : stop + 1]
                 spelt, starts = shared.value.spell(ids[own[0] : own[-1]])
                 texts = to_binary(spelt, starts[own - own[0]])

@@ -93,6 +93,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> I
         for first, stop in portions(bounds, size):
             own = bounds[first : stop + 1]
             yield TextBlock(ids[first:stop], data[own[0] : own[-1]].tobytes(), own - own[0])
+        # Workers outlive their tasks, and Arrow would keep the peak of each for the next.
+        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(docs: DataFrame, columns_of: Callable[[TextBlock], dict], schema: str) -> DataFrame:
