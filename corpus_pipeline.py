@@ -52,7 +52,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, n_tokens, and the `ids` and byte `offsets` as little-endian 32-bit integers."""
+    """doc_id, n_tokens, and the `ids` and byte `offsets` as little-endian 32-bit integers.
+
+    The result is computed when the caller writes it, so the session is left with small batches.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
     return bpe.encode(docs, multilingual_vocabulary(), packed=True)
 
 
