@@ -23,6 +23,9 @@ from jamgauge.llm.word_grid import Arrays, from_rows, named, per_bucket
 from jamgauge.sources.scratch import materialize
 
 _TOKENS = np.dtype([("context", "i8"), ("word", "i8"), ("doc_id", "i8")])
+_PARTIAL_SUMS = np.dtype(
+    [("doc_id", "i8"), ("n_tokens", "i4"), ("n_known", "i4"), ("base_score", "i8"), ("score", "i8")]
+)
 _SUMS = "doc_id long, n_tokens long, n_known long, base_score long, score long"
 # Logarithms are added in fixed point, so that the order of the parts doesn't matter.
 _UNIT = 2.0**32
@@ -107,7 +110,10 @@ def _replicated(model: Model, replicas: np.ndarray) -> DataFrame:
 def _partial_sums(
     docs: DataFrame, arrays: DataFrame, model: Model, replicas: Shared, wave: int
 ) -> DataFrame:
-    """What the cells of one wave add to the documents' figures."""
+    """What the cells of one wave add to the documents' figures.
+
+    In a large grid nearly every token has a partial sum of its own, so those are packed as well.
+    """
     grid, samples = model.grid, model.samples
 
     def scatter(block: TextBlock) -> dict:
@@ -127,11 +133,18 @@ def _partial_sums(
             tokens, _ = from_binary(batch["records"].filter(batch["name"].is_null()), _TOKENS)
             parts = np.array_split(tokens, len(tokens) // _TOKENS_AT_ONCE + 1)
             sums += [_sums(cell, part, samples) for part in parts]
-        return pa.Table.from_pandas(pd.concat(sums).reset_index(names="doc_id"))
+        sums = pd.concat(sums)
+        homes = mix(sums.index.to_numpy()) % np.uint64(replicas.value.sum() // grid.waves)
+        return pa.table(parcels(homes, _PARTIAL_SUMS, doc_id=sums.index, **sums))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        sums = pd.DataFrame(from_binary(rows["records"], _PARTIAL_SUMS)[0]).astype(np.int64)
+        return pa.Table.from_pandas(sums.groupby("doc_id").sum().reset_index())
 
     arrays = arrays.where(F.col("bucket") % grid.side**2 % grid.waves == wave)
     inputs = map_blocks(docs, scatter, PARCELS).unionByName(arrays, allowMissingColumns=True)
-    return _added_up(inputs.groupBy("bucket").applyInArrow(gather, _SUMS))
+    by_document = inputs.groupBy("bucket").applyInArrow(gather, PARCELS)
+    return by_document.groupBy("bucket").applyInArrow(add_up, _SUMS)
 
 
 def _added_up(sums: DataFrame) -> DataFrame:
