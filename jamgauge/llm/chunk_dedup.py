@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jamgauge.llm.arrays import digest_slices, mix, ranges
 from jamgauge.llm.exchange import repeated_entries
+from jamgauge.llm.run_growth import grown_runs
 from jamgauge.llm.spans import merged_spans, without_bytes
 from jamgauge.llm.staging import lookup_table, workspace
 from jamgauge.llm.texts import TextBlock, documents, total_bytes
@@ -36,8 +37,9 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 class Chunker:
     """A chunk may end where the top `mask_bits` of the hash are zero.
 
-    It does unless it could have ended less than `min_bytes` before. Stretches without an end are
-    cut every `max_bytes`, and an end inside a character moves to the end of that character.
+    It does unless it could have ended less than `min_bytes` before, or less than that is left of
+    the text. Stretches without an end are cut every `max_bytes`, and an end inside a character
+    moves to the end of that character.
     """
 
     mask_bits: int = 4
@@ -49,14 +51,20 @@ class Chunker:
         chance = 2.0**-self.mask_bits
         return min(self.max_bytes, 1 / (chance * (1 - chance) ** (self.min_bytes - 1)))
 
+    @property
+    def reach(self) -> int:
+        """The longest chunk, together with the bytes before it that decide where it starts."""
+        return self.max_bytes + self.min_bytes + HASH_BITS
+
     def bounds(self, block: TextBlock) -> np.ndarray:
         """Where the block's chunks start, followed by its end. Texts don't affect each other."""
         data = np.frombuffer(block.data, np.uint8)
         offers = np.flatnonzero(gear_hashes(data) >> (HASH_BITS - self.mask_bits) == 0) + 1
         offers = offers[offers - block.bounds[block.document_at(offers - 1)] >= HASH_BITS]
-        text_start = block.bounds[block.document_at(offers - 1)]
-        since = np.minimum(np.diff(offers, prepend=0), offers - text_start)
-        cuts = _merged(offers[since >= self.min_bytes], block.bounds)
+        doc = block.document_at(offers - 1)
+        since = np.minimum(np.diff(offers, prepend=0), offers - block.bounds[doc])
+        left = block.bounds[doc + 1] - offers
+        cuts = _merged(offers[np.minimum(since, left) >= self.min_bytes], block.bounds)
         extra = (np.diff(cuts) - 1) // self.max_bytes
         cuts = np.append(cuts, np.repeat(cuts[:-1], extra) + self.max_bytes * ranges(1, extra))
         inside_character = np.append(data & 0xC0 == 0x80, False)
@@ -82,14 +90,17 @@ def _merged(*positions: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
-def dedupe_chunks(docs: DataFrame, min_span: int = 160, chunker: Chunker = Chunker()) -> DataFrame:
+def dedupe_chunks(
+    docs: DataFrame, min_span: int = 200, min_run: int = 40, chunker: Chunker = Chunker()
+) -> DataFrame:
     """doc_id, n_bytes, n_removed, the removed `spans` of UTF-8 bytes and the remaining `text`.
 
     A chunk is a duplicate if one with its digest (96 bits or more) starts earlier: in a document
-    with a smaller id, or further up in its own. Unbroken runs of duplicates go if they have at
-    least `min_span` bytes, so a passage's first occurrence stays, and so do common phrases. Null
-    and empty texts have no chunks. The package's rules cover odd ids, extra columns and empty
-    tables.
+    with a smaller id, or further up in its own. Unbroken runs of duplicates of at least `min_run`
+    bytes grow into the chunks beside them, as far as the text agrees with the earlier place. What
+    then has at least `min_span` bytes goes, so a passage's first occurrence stays, and so do common
+    phrases. Null and empty texts have no chunks. The package's rules cover odd ids, extra columns
+    and empty tables.
     """
     docs, place = documents(docs), F.struct("doc_id", "start")
     fields = {"start": "i4", "length": "i4", "digest": "i8"}
@@ -100,5 +111,5 @@ def dedupe_chunks(docs: DataFrame, min_span: int = 160, chunker: Chunker = Chunk
         firsts = chunks.groupBy("key", "digest").agg(F.min(place).alias("first"))
         later = chunks.join(lookup_table(firsts, "firsts"), ["key", "digest"])
         later = later.where(place > F.col("first")).withColumn("stop", F.expr("start + length"))
-        spans = result(merged_spans(later, min_span))
+        spans = result(merged_spans(grown_runs(docs, later, min_run, chunker.reach), min_span))
     return without_bytes(docs, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")

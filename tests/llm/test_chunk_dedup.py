@@ -12,13 +12,40 @@ def chunks(text):
     return [block.data[start:stop] for start, stop in pairwise(Chunker().bounds(block))]
 
 
-def brute_force(texts, min_span):
-    seen, result = set(), {}
+def agreeing(own, source, room):
+    """The bytes of the leading characters that two texts share, up to `room`."""
+    size = 0
+    for a, b in zip(own, source):
+        if a != b or size + len(a.encode()) > room:
+            break
+        size += len(a.encode())
+    return size
+
+
+def repeated_bytes(data, firsts, min_run):
+    """The positions in one text's grown runs. `firsts` has the text and start of each chunk seen."""
+    marks, before, after, reach = [], {}, {}, Chunker().reach
+    for chunk in chunks(data.decode()):
+        start = len(marks)
+        marks += [chunk in firsts] * len(chunk)
+        source, at = before[start] = firsts.setdefault(chunk, (data, start))
+        after[len(marks)] = source, at + len(chunk)
+    runs = [(start, stop) for start, stop in spans_of(marks) if stop - start >= min_run]
+    fenced = [(0, 0), *runs, (len(data), len(data))]
+    for (_, low), (start, stop), (high, _) in zip(fenced, runs, fenced[2:]):
+        (source, at), room = before[start], min(reach, start - low)
+        back = agreeing(data[:start].decode()[::-1], source[:at].decode()[::-1], room)
+        (source, at), room = after[stop], min(reach, high - stop)
+        forth = agreeing(data[stop:].decode(), source[at:].decode(), room)
+        yield from range(start - back, stop + forth)
+
+
+def brute_force(texts, min_span, min_run=40):
+    firsts, result = {}, {}
     for doc_id in sorted(texts):
-        data, repeated = bytearray((texts[doc_id] or "").encode()), []
-        for chunk in chunks(texts[doc_id]):
-            repeated += [chunk in seen] * len(chunk)
-            seen.add(chunk)
+        data = bytearray((texts[doc_id] or "").encode())
+        marked = set(repeated_bytes(bytes(data), firsts, min_run))
+        repeated = [at in marked for at in range(len(data))]
         spans = [(start, stop) for start, stop in spans_of(repeated) if stop - start >= min_span]
         for start, stop in reversed(spans):
             del data[start:stop]
@@ -52,6 +79,17 @@ def test_equals_brute_force_and_finds_shifted_passages(spark, no_broadcasts):
     texts |= {n: f"{prose(rng, n % 50)} {passage} {prose(rng, 20)}" for n in hosts}
     texts[-1000] = prose(rng, 400_000)
     found = by_id(dedupe_chunks(frame(spark, texts)))
-    assert found == brute_force(texts, 160)
+    assert found == brute_force(texts, 200)
     assert found[-1000].n_removed == found[hosts[0]].n_removed == 0
-    assert all(found[n].n_removed > len(passage) / 2 for n in hosts[1:])
+    assert all(found[n].n_removed >= len(passage) for n in hosts[1:])
+
+
+def test_passages_of_just_over_fifty_words_go_to_the_byte(spark):
+    rng, texts, expected = random.Random(4), {}, {}
+    for n in range(200):
+        passage, head, tail = prose(rng, 51), prose(rng, n % 30), prose(rng, n % 7)
+        # The letters around the passage differ, but share a byte with their counterparts.
+        texts[n] = expected[n] = f"{prose(rng, 20)}é{passage}é{prose(rng, 20)}"
+        texts[1000 + n], expected[1000 + n] = f"{head}ĩ{passage}è{tail}", f"{head}ĩè{tail}"
+    found = by_id(dedupe_chunks(frame(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == expected
