@@ -9,10 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamgauge.llm.arrays import digest_slices, mix, ranges
+from jamgauge.llm.arrays import digest_slices, mix, ranges, runs
 from jamgauge.llm.exchange import repeated_entries
 from jamgauge.llm.run_growth import grown_runs
 from jamgauge.llm.spans import merged_spans, without_bytes
@@ -23,6 +24,12 @@ from jamgauge.sources.scratch import materialize
 HASH_BITS = 16
 GEAR = mix(np.arange(256)).astype(np.uint16)
 
+_FIELDS = {"start": "i4", "length": "i4", "digest": "i8"}
+_CHUNKS = (
+    "key long, digest long, doc_id long, start int, length int,"
+    " first struct<doc_id: long, start: int>"
+)
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """`h = (h << 1) + GEAR[byte]` after each byte, by doubling the bytes that h covers."""
@@ -90,6 +97,36 @@ def _merged(*positions: np.ndarray) -> np.ndarray:
     return ordered[np.diff(ordered, prepend=-1) > 0]
 
 
+def _with_first_in_bucket(chunks: pa.Table) -> pa.Table:
+    """Adds each chunk's first place in the bucket. Chunks that are surely the first drop out."""
+    order = ["key", "digest", "doc_id", "start"]
+    chunks = chunks.select([*order, "length"]).sort_by([(name, "ascending") for name in order])
+    key, digest, doc_id, start = (chunks[name].to_numpy() for name in order)
+    first = np.repeat(*runs(key, digest))
+    place = pa.StructArray.from_arrays([doc_id[first], start[first]], ["doc_id", "start"])
+    return chunks.append_column("first", place).filter((first < np.arange(len(key))) | (key < 0))
+
+
+def _duplicates(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """doc_id, start, stop and the `first` place of each chunk that has occurred before.
+
+    Equal chunks meet in one bucket. Only very frequent ones, which are spread, need a join.
+    """
+    expected = total_bytes(docs) / chunker.mean_bytes
+    found = repeated_entries(
+        docs, chunker.entries, _FIELDS, expected, _with_first_in_bucket, _CHUNKS
+    )
+    chunks, spread = materialize(found, "chunks"), F.col("key") < 0
+    firsts = chunks.where(spread).groupBy("key", "digest").agg(F.min("first").alias("first"))
+    firsts = lookup_table(firsts, "firsts")
+    return (
+        chunks.where(~spread)
+        .unionByName(chunks.where(spread).drop("first").join(firsts, ["key", "digest"]))
+        .where(F.struct("doc_id", "start") > F.col("first"))
+        .select("doc_id", "start", F.expr("start + length").alias("stop"), "first")
+    )
+
+
 def dedupe_chunks(
     docs: DataFrame, min_span: int = 200, min_run: int = 40, chunker: Chunker = Chunker()
 ) -> DataFrame:
@@ -102,14 +139,8 @@ def dedupe_chunks(
     phrases. Null and empty texts have no chunks. The package's rules cover odd ids, extra columns
     and empty tables.
     """
-    docs, place = documents(docs), F.struct("doc_id", "start")
-    fields = {"start": "i4", "length": "i4", "digest": "i8"}
+    docs = documents(docs)
     with workspace(docs.sparkSession, "repeated-chunks") as result:
-        expected = total_bytes(docs) / chunker.mean_bytes
-        chunks = repeated_entries(docs, chunker.entries, fields, expected).drop("n", "holders")
-        chunks = materialize(chunks, "chunks")
-        firsts = chunks.groupBy("key", "digest").agg(F.min(place).alias("first"))
-        later = chunks.join(lookup_table(firsts, "firsts"), ["key", "digest"])
-        later = later.where(place > F.col("first")).withColumn("stop", F.expr("start + length"))
-        spans = result(merged_spans(grown_runs(docs, later, min_run, chunker.reach), min_span))
+        grown = grown_runs(docs, _duplicates(docs, chunker), min_run, chunker.reach)
+        spans = result(merged_spans(grown, min_span))
     return without_bytes(docs, spans).withColumn("text", F.col("kept").cast("string")).drop("kept")

@@ -58,7 +58,12 @@ def _crowded_keys(docs: DataFrame, entries_of: Entries) -> pd.Series:
 
 
 def repeated_entries(
-    docs: DataFrame, entries_of: Entries, fields: dict[str, str], expected_entries: float
+    docs: DataFrame,
+    entries_of: Entries,
+    fields: dict[str, str],
+    expected_entries: float,
+    finish: Callable[[pa.Table], pa.Table] = lambda entries: entries,
+    schema: str | None = None,
 ) -> DataFrame:
     """The entries whose key occurs more than once in all the documents, and a few others.
 
@@ -67,8 +72,10 @@ def repeated_entries(
     keys stay equal; about one in ten thousand comes to equal another.
 
     The entries of very frequent keys are known to repeat, so they are spread by document instead of
-    meeting in one task. A sample names those keys, and their `n` is its estimate. It decides only
-    which way entries travel.
+    meeting in one task. A sample names those keys; their `key` is negative and their `n` is its
+    estimate. It decides only which way entries travel.
+
+    `finish` may turn the entries of each bucket into rows of another `schema`.
     """
     fields = {"doc_id": "i8", **fields}
     layout = np.dtype([("key", "u4"), *fields.items()])
@@ -101,9 +108,10 @@ def repeated_entries(
         else:
             per_key = {"key": ~short, "n": crowded.to_numpy()[short], "holders": ~short}
         columns = {name: np.repeat(values, counts) for name, values in per_key.items()}
-        return pa.table(columns | {name: np.ascontiguousarray(found[name]) for name in fields})
+        columns |= {name: np.ascontiguousarray(found[name]) for name in fields}
+        return finish(pa.table(columns))
 
-    schema = "key long, n long, holders long, " + ", ".join(
+    schema = schema or "key long, n long, holders long, " + ", ".join(
         f"{name} {_SQL_TYPES[kind]}" for name, kind in fields.items()
     )
     return map_blocks(docs, scatter, PARCELS).groupBy("bucket").applyInArrow(gather, schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from os.path import commonprefix
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from jamgauge.llm.staging import lookup_table
 from jamgauge.sources.scratch import materialize
 
 _BACKWARDS, _FORWARDS = -1, 1
+# A place to read is one integer: its position in this unit, twice its room, and 1 if forwards.
+_AT_UNIT = 2**32
 
 
 def _runs(duplicates: DataFrame, min_run: int) -> DataFrame:
@@ -60,27 +63,37 @@ def _ends(runs: DataFrame, reach: int) -> DataFrame:
     return runs.withColumn("ends", both).select("doc_id", "start", "stop", F.inline("ends"))
 
 
+def _margin(text: bytes, at: int, step: int, room: int) -> bytes:
+    return text[at : at + room] if step == _FORWARDS else text[max(at - room, 0) : at]
+
+
 def _read_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, owner = batch["data"].to_pylist(), batch["places"].value_parent_indices()
-        places = batch["places"].flatten().flatten()
-        margins = [
-            texts[n][at : at + room] if step == _FORWARDS else texts[n][max(at - room, 0) : at]
-            for n, at, step, room in zip(*(column.to_pylist() for column in (owner, *places)))
-        ]
-        columns = [batch["doc_id"].take(owner), *places[:2], pa.array(margins, pa.binary())]
-        yield pa.record_batch(columns, ["doc_id", "at", "step", "margin"])
+        at, rest = np.divmod(batch["places"].flatten().to_numpy(), _AT_UNIT)
+        step, room = np.where(rest % 2, _FORWARDS, _BACKWARDS), rest // 2
+        owning = map(texts.__getitem__, owner.to_pylist())
+        margins = map(_margin, owning, at.tolist(), step.tolist(), room.tolist())
+        yield pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(owner),
+                "at": at.astype(np.int32),
+                "step": step.astype(np.int32),
+                "margin": pa.array(margins, pa.binary()),
+            }
+        )
 
 
 def _margins(docs: DataFrame, ends: DataFrame) -> DataFrame:
     """doc_id, at, step and the bytes of the `margin`, for every end and every source."""
+    place = F.col("at") * _AT_UNIT + F.col("room") * 2 + (F.col("step") == _FORWARDS).cast("int")
     places = (
         ends.select("doc_id", "at", "step", "room")
         .union(ends.select("source_id", "source_at", "step", "room"))
         .groupBy("doc_id", "at", "step")
         .agg(F.max("room").alias("room"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("at", "step", "room")).alias("places"))
+        .agg(F.collect_list(place).alias("places"))
     )
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("data"))
     wanted = texts.join(lookup_table(places, "places"), "doc_id")

@@ -3,6 +3,7 @@ from itertools import pairwise
 
 import numpy as np
 
+from jamgauge.llm import exchange
 from jamgauge.llm.chunk_dedup import GEAR, HASH_BITS, Chunker, dedupe_chunks, gear_hashes
 from tests.llm.corpora import ODD_TEXTS, block_of, by_id, frame, numbered, prose, spans_of
 
@@ -93,3 +94,14 @@ def test_passages_of_just_over_fifty_words_go_to_the_byte(spark):
         texts[1000 + n], expected[1000 + n] = f"{head}ĩ{passage}è{tail}", f"{head}ĩè{tail}"
     found = by_id(dedupe_chunks(frame(spark, texts)))
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
+
+
+def test_frequent_chunks_keep_one_first_occurrence_over_many_buckets(spark, monkeypatch):
+    for name, value in {"_SAMPLE_ONE_IN": 1, "_CROWDED_FROM": 20, "_BUCKET_BYTES": 20_000}.items():
+        monkeypatch.setattr(exchange, name, value)
+    rng = random.Random(5)
+    passage = prose(rng, 70)
+    texts = numbered([f"{prose(rng, n % 9)} {passage} {prose(rng, n % 5)}" for n in range(300)])
+    found = by_id(dedupe_chunks(frame(spark, texts)))
+    assert found == brute_force(texts, 200)
+    assert [doc_id for doc_id, row in found.items() if not row.n_removed] == [min(texts)]
