@@ -92,7 +92,8 @@ def folders(tmp_path_factory, medium_data, awkward_data):
     for name, days in (("dull_day", 1), ("dull_days", 2)):
         times = [MONDAY + timedelta(hours=hour) for hour in range(24 * days)]
         rows = [reading(n, "A", time, level=("HIGH", "LOW")[n % 2]) for n, time in enumerate(times)]
-        named[name] = write_tables(tmp_path_factory.mktemp(name), readings=rows, locations=[])
+        folder = tmp_path_factory.mktemp(name)
+        named[name] = write_tables(folder, readings=rows, locations=[], incidents=[])
     return named
 
 
@@ -115,8 +116,12 @@ def test_every_case_gets_a_finite_prediction(learnt, folders, name, source):
 @pytest.mark.parametrize("source", ["dull_day", "dull_days"])
 def test_models_cope_with_a_history_that_teaches_nothing(learnt, name, source):
     result = rows_of(learnt(name, source))
-    assert bool(result) == (name != "detect_incidents")
-    assert np.isfinite([row[-1] for row in result]).all()
+    if name == "detect_incidents":
+        # The speed never changes, so there is no blockage, but the feed is stuck throughout.
+        last = MONDAY + timedelta(hours={"dull_day": 23, "dull_days": 47}[source])
+        assert [row[:4] for row in result] == [("A", MONDAY, last, "feed_fault")]
+    else:
+        assert result and np.isfinite([row[-1] for row in result]).all()
 
 
 def test_forecast_beats_the_previous_hour(spark, readings, tmp_path):
