@@ -99,12 +99,18 @@ def _merged(*positions: np.ndarray) -> np.ndarray:
 
 def _with_first_in_bucket(chunks: pa.Table) -> pa.Table:
     """Adds each chunk's first place in the bucket. Chunks that are surely the first drop out."""
-    order = ["key", "digest", "doc_id", "start"]
-    chunks = chunks.select([*order, "length"]).sort_by([(name, "ascending") for name in order])
-    key, digest, doc_id, start = (chunks[name].to_numpy() for name in order)
-    first = np.repeat(*runs(key, digest))
-    place = pa.StructArray.from_arrays([doc_id[first], start[first]], ["doc_id", "start"])
-    return chunks.append_column("first", place).filter((first < np.arange(len(key))) | (key < 0))
+    columns = {name: chunks[name].to_numpy() for name in ("key", "digest", "doc_id", "start")}
+    order = np.lexsort(list(columns.values())[::-1])
+    key, digest = columns["key"][order], columns["digest"][order]
+    first = order[np.repeat(*runs(key, digest))]
+    open_case = (first != order) | (key < 0)
+    order, first = order[open_case], first[open_case]
+    place = {name: columns[name][first] for name in ("doc_id", "start")}
+    return pa.table(
+        {name: values[order] for name, values in columns.items()}
+        | {"length": chunks["length"].to_numpy()[order]}
+        | {"first": pa.record_batch(place).to_struct_array()}
+    )
 
 
 def _duplicates(docs: DataFrame, chunker: Chunker) -> DataFrame:

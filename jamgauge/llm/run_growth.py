@@ -82,6 +82,7 @@ def _read_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 "margin": pa.array(margins, pa.binary()),
             }
         )
+        pa.default_memory_pool().release_unused()
 
 
 def _margins(docs: DataFrame, ends: DataFrame) -> DataFrame:
@@ -111,6 +112,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch[name].to_pylist() for name in ("margin", "source", "step", "room"))
         growth = pa.array(map(_agreeing_bytes, *columns), pa.int32())
         yield batch.select(["doc_id", "start", "stop", "step"]).append_column("growth", growth)
+        pa.default_memory_pool().release_unused()
 
 
 def grown_runs(docs: DataFrame, duplicates: DataFrame, min_run: int, reach: int) -> DataFrame:
@@ -121,7 +123,8 @@ def grown_runs(docs: DataFrame, duplicates: DataFrame, min_run: int, reach: int)
     that agree, up to the next such run and by at most `reach` bytes.
     """
     ends = materialize(_ends(_runs(duplicates, min_run), reach), "run-ends")
-    margins = lookup_table(_margins(docs, ends), "margins")
+    # There are more margins than ends, so broadcasting them would cost memory and save nothing.
+    margins = materialize(_margins(docs, ends), "margins").hint("merge")
     sources = margins.toDF("source_id", "source_at", "step", "source")
     compared = ends.join(sources, sources.columns[:3]).join(margins, margins.columns[:3])
     grown = compared.mapInArrow(_grow, "doc_id long, start int, stop int, step int, growth int")
