@@ -1,8 +1,9 @@
 """Repeated runs of lines, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
-Of every `min_run` consecutive lines, the one with the smallest hash is a fingerprint. Equal runs
-choose the same line, so no repeat is missed although most lines are never shuffled as keys. Only
-DataFrame functions are used.
+A run is `min_run` consecutive lines, or fewer that hold `min_words` words, since one line can be a
+whole paragraph. Of every run, the line with the smallest hash is a fingerprint. Equal runs choose
+the same line, so no repeat is missed although only the runs around shared fingerprints are
+compared. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -18,25 +19,43 @@ from jamgauge.sources.scratch import materialize
 
 MIN_RUN = 3
 
+_BLANKS = " \t\r"
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id and `lines`: the number and the hash of each line that isn't blank."""
+
+def _hashed_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """doc_id and `lines`: number, hash and words, up to `min_words`, of each that isn't blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        words = F.size(F.split(line, f"[{_BLANKS}]+", min_words)).alias("words")
+        described = F.struct(number.alias("number"), F.xxhash64(line).alias("hash"), words)
+        return F.when(line != "", described)
 
-    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r")))
+    trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     return evaluated_once(docs, lines=F.array_compact(F.transform(trimmed, hashed))).drop("text")
 
 
-def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
+def _runs(lines: Column, min_run: int, min_words: int) -> Column:
+    """Of each run in the lines: its `first` place, its `width` and its fingerprint's `place`."""
+
+    def of_width(width: Column) -> Column:
+        def starting(first: Column) -> Column:
+            window = F.slice(lines, first, width)
+            hashes = window.getField("hash")
+            words = F.aggregate(window.getField("words"), F.lit(0), lambda total, n: total + n)
+            place = first - 1 + F.array_position(hashes, F.array_min(hashes)).cast("int")
+            run = F.struct(first.alias("first"), width.alias("width"), place.alias("place"))
+            return F.when((width == min_run) | (words >= min_words), run)
+
+        return F.transform(F.sequence(F.lit(1), F.size(lines) - width + 1), starting)
+
+    widths = F.sequence(F.lit(1), F.least(F.size(lines), F.lit(min_run)))
+    return F.array_compact(F.flatten(F.transform(widths, of_width)))
+
+
+def _fingerprints(docs: DataFrame, min_run: int, min_words: int) -> DataFrame:
     """doc_id, fingerprint, the lines `around` it that a run could reach, and its place `at`."""
     lines = F.col("lines")
 
-    def minimum_from(first: Column) -> Column:
-        window = F.slice(lines, first, min_run).getField("hash")
-        return first - 1 + F.array_position(window, F.array_min(window)).cast("int")
-
     def described(place: Column) -> Column:
         first = F.greatest(place - min_run + 1, F.lit(1))
         return F.struct(
@@ -45,16 +64,17 @@ def _fingerprints(docs: DataFrame, min_run: int) -> DataFrame:
             (place - first + 1).alias("at"),
         )
 
-    minima = F.transform(F.sequence(F.lit(1), F.size(lines) - min_run + 1), minimum_from)
-    long_enough = _hashed_lines(docs).where(F.size(lines) >= min_run)
-    return long_enough.select("doc_id", F.inline(F.transform(F.array_distinct(minima), described)))
+    minima = F.array_distinct(_runs(lines, min_run, min_words).getField("place"))
+    with_lines = _hashed_lines(docs, min_words).where(F.size(lines) > 0)
+    return with_lines.select("doc_id", F.inline(F.transform(minima, described)))
 
 
-def _extensions(matches: DataFrame, min_run: int) -> DataFrame:
-    """Each way to extend a fingerprint backwards and forwards to a `run` of `min_run` lines."""
-    firsts = F.sequence(F.lit(1), F.least("at", F.size("around") - min_run + 1))
-    run = F.slice("around", F.col("first"), min_run)
-    return matches.withColumn("first", F.explode(firsts)).select(
+def _extensions(matches: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """Each way to extend a fingerprint backwards and forwards to a `run` that chooses it."""
+    runs = _runs(F.col("around"), min_run, min_words)
+    own = F.filter(runs, lambda run: run.getField("place") == F.col("at"))
+    run = F.slice("around", F.col("first"), F.col("width"))
+    return matches.select("*", F.inline(own)).select(
         "fingerprint",
         F.xxhash64(run.getField("hash")).alias("run"),
         "doc_id",
@@ -63,16 +83,17 @@ def _extensions(matches: DataFrame, min_run: int) -> DataFrame:
     )
 
 
-def _later_runs(docs: DataFrame, min_run: int) -> DataFrame:
+def _later_runs(docs: DataFrame, min_run: int, min_words: int | None) -> DataFrame:
     """doc_id and the `spans` of lines to delete. Each match meets only the first of its kind."""
-    if min_run < 1:
-        raise ValueError("a run has at least one line")
+    min_words = min_run if min_words is None else min_words
+    if min_run < 1 or min_words < 1:
+        raise ValueError("a run has at least one line and one word")
     place, repeats = F.struct("doc_id", "start"), F.col("count") > 1
     with workspace(docs.sparkSession, "repeated-lines") as result:
-        prints = materialize(_fingerprints(docs, min_run), "fingerprints")
+        prints = materialize(_fingerprints(docs, min_run, min_words), "fingerprints")
         shared = prints.groupBy("fingerprint").count().where(repeats).drop("count")
         matches = prints.join(lookup_table(shared, "shared"), "fingerprint", "semi")
-        extended = materialize(_extensions(matches, min_run), "extensions")
+        extended = materialize(_extensions(matches, min_run, min_words), "extensions")
         firsts = extended.groupBy("fingerprint", "run").agg(
             F.min(place).alias("first"), F.count("*").alias("count")
         )
@@ -90,17 +111,22 @@ def _with_remaining_text(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return split.withColumn("text", shortened.otherwise(F.col("text")))
 
 
-def dedupe_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int | None = None
+) -> DataFrame:
     """doc_id, n_lines, n_removed, the deleted `spans` of lines and the remaining `text`.
 
-    A line is deleted if it lies in `min_run` consecutive lines that also start earlier: in a
-    document with a smaller id, or further up in its own. Lines end at line feeds and are compared
-    without blanks, tabs and carriage returns at their ends. Blank lines neither count towards a run
-    nor break it, and go only from within a deleted run. A null text is one empty line. The
-    package's rules cover odd ids, extra columns and empty tables.
+    A line is deleted if it lies in a run that also starts earlier: in a document with a smaller id,
+    or further up in its own. A run is `min_run` consecutive lines, or fewer, even one, that hold
+    `min_words` words. By default those are `min_run` words, the least that so many lines can hold.
+
+    Lines end at line feeds and are compared without blanks, tabs and carriage returns at their
+    ends; the same characters separate words. Blank lines neither count towards a run nor break it,
+    and go only from within a deleted run. A null text is one empty line. The package's rules cover
+    odd ids, extra columns and empty tables.
     """
     docs = documents(docs)
-    return _with_remaining_text(docs, _later_runs(docs, min_run)).select(
+    return _with_remaining_text(docs, _later_runs(docs, min_run, min_words)).select(
         "doc_id",
         F.size("lines").cast("long").alias("n_lines"),
         covered(F.col("spans")).alias("n_removed"),
@@ -109,7 +135,9 @@ def dedupe_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, min_run: int = MIN_RUN, min_words: int | None = None
+) -> DataFrame:
     """The documents with all their columns and the text that `dedupe_lines` leaves.
 
     A document of which only white space is left goes. Untouched ones stay, even null or blank ones.
@@ -120,7 +148,7 @@ def without_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("text").cast(dict(docs.dtypes)["n_chars"]))
     return (
-        _with_remaining_text(rows, _later_runs(rows.drop("row"), min_run))
+        _with_remaining_text(rows, _later_runs(rows.drop("row"), min_run, min_words))
         .where(untouched | F.col("text").rlike(r"\S"))
         .select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(changed))))
     )

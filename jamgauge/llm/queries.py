@@ -124,7 +124,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier in the corpus."""
+    """Each document without the lines and runs of lines, from three words up, that occur earlier."""
     return dedupe_lines(load(spark, data_dir, "documents"))
 
 

@@ -3,20 +3,22 @@ import random
 import pytest
 
 from jamgauge.llm.line_dedup import dedupe_lines, without_repeated_lines
-from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, spans_of
+from tests.llm.corpora import ODD_TEXTS, by_id, frame, numbered, prose, spans_of
 
 
-def brute_force(texts, min_run):
+def brute_force(texts, min_run, min_words=None):
     seen, result = set(), {}
     for doc_id in sorted(texts):
         lines = (texts[doc_id] or "").split("\n")
         content = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
         gone = [False] * len(lines)
-        for first in range(len(content) - min_run + 1):
-            numbers, run = zip(*content[first : first + min_run])
-            if run in seen:
-                gone[numbers[0] : numbers[-1] + 1] = [True] * (numbers[-1] + 1 - numbers[0])
-            seen.add(run)
+        for width in range(1, min_run + 1):
+            for first in range(len(content) - width + 1):
+                numbers, run = zip(*content[first : first + width])
+                if run in seen:
+                    gone[numbers[0] : numbers[-1] + 1] = [True] * (numbers[-1] + 1 - numbers[0])
+                if width == min_run or len(" ".join(run).split()) >= (min_words or min_run):
+                    seen.add(run)
         text = "\n".join(line for line, deleted in zip(lines, gone) if not deleted)
         result[doc_id] = (doc_id, len(lines), sum(gone), spans_of(gone), text)
     return result
@@ -32,6 +34,26 @@ def test_equals_brute_force(spark, no_broadcasts, min_run):
     assert by_id(dedupe_lines(frame(spark, texts), min_run)) == brute_force(texts, min_run)
 
 
+@pytest.mark.parametrize("min_run, min_words", [(3, None), (4, 7)])
+def test_lines_of_mixed_sizes_equal_brute_force(spark, min_run, min_words):
+    rng = random.Random(min_run)
+    lines = ["", " ", "two \t words\r", *(prose(rng, 1 + n % 8) for n in range(24))]
+    texts = ["\n".join(rng.choices(lines, k=rng.randint(1, 12))) for _ in range(300)]
+    texts = numbered([*ODD_TEXTS, *texts])
+    found = by_id(dedupe_lines(frame(spark, texts), min_run, min_words))
+    assert found == brute_force(texts, min_run, min_words)
+
+
+def test_passages_of_one_and_two_lines_go(spark):
+    rng = random.Random(6)
+    one, two = prose(rng, 51), f"{prose(rng, 50)}\n\nend"
+    firsts = {1: one, 2: f"head\n{two}"}
+    docs = frame(spark, firsts | {3: f"a\n{one}\nb", 4: f"c\n{two}\nd", 5: one, 6: two, 7: "end"})
+    kept = firsts | {3: "a\nb", 4: "c\nd", 7: "end"}
+    assert {n: row.text for n, row in by_id(dedupe_lines(docs)).items()} == kept | {5: "", 6: ""}
+    assert dict(without_repeated_lines(docs).collect()) == kept
+
+
 def test_rewriting_keeps_other_columns_and_drops_emptied_copies(spark):
     rows = [
         (1, "a\nb\nc", 5, "first"),
