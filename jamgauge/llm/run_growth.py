@@ -1,8 +1,9 @@
 """Growing runs of duplicate chunks to the exact ends of the passage that repeats.
 
 A repeated passage rarely starts or ends where a chunk does. Each end of a run is therefore compared
-byte by byte with the text beside the first occurrence of its chunk. Only these margins travel, and
-the margin of a first occurrence is read once, however many copies it has.
+byte by byte with the text beside its source. A short chunk at the edge may have come first in an
+unrelated text, so the end also grows from chunks further in, on whose source more of the run
+agrees. Only these margins travel, and that of a source is read once, however many copies it has.
 """
 
 from __future__ import annotations
@@ -23,44 +24,72 @@ _BACKWARDS, _FORWARDS = -1, 1
 _AT_UNIT = 2**32
 
 
-def _runs(duplicates: DataFrame, min_run: int) -> DataFrame:
-    """doc_id, start and stop of each run, and the places where its `head` and `tail` came first."""
+def _alignments(duplicates: DataFrame) -> DataFrame:
+    """The chunks of each `run` that came first in one source, all at one `shift` from their place.
+
+    Their `size` is their bytes, and they lie between start and stop.
+    """
     in_order = Window.partitionBy("doc_id").orderBy("start")
     follows = F.col("start").eqNullSafe(F.lag("stop").over(in_order))
-    first_stop = F.col("first.start") + F.col("stop") - F.col("start")
+    shift = F.col("first.start") - F.col("start")
     return (
         duplicates.withColumn("opening", F.when(~follows, F.col("start")))
         .withColumn("run", F.max("opening").over(in_order))
-        .groupBy("doc_id", "run")
+        .groupBy("doc_id", "run", F.col("first.doc_id").alias("source_id"), shift.alias("shift"))
         .agg(
+            F.sum(F.col("stop") - F.col("start")).alias("size"),
+            F.min("start").alias("start"),
             F.max("stop").alias("stop"),
-            F.min_by("first.doc_id", "start").alias("head_id"),
-            F.min_by("first.start", "start").alias("head_at"),
-            F.max_by("first.doc_id", "start").alias("tail_id"),
-            F.max_by(first_stop, "start").alias("tail_at"),
         )
+    )
+
+
+def _runs(duplicates: DataFrame, min_run: int) -> DataFrame:
+    """doc_id, start and stop of each run, and its `alignments`."""
+    alignment = F.struct("source_id", "shift", "size", "start", "stop")
+    return (
+        _alignments(duplicates)
+        .groupBy("doc_id", "run")
+        .agg(F.max("stop").alias("stop"), F.collect_list(alignment).alias("alignments"))
         .withColumnRenamed("run", "start")
         .where(F.col("stop") - F.col("start") >= min_run)
     )
 
 
-def _ends(runs: DataFrame, reach: int) -> DataFrame:
-    """Both ends of each run: where it is `at`, its outward `step`, its `room`, and its source."""
-    in_order = Window.partitionBy("doc_id").orderBy("start")
+def _ends(runs: DataFrame, min_run: int, reach: int) -> DataFrame:
+    """The places `at` which each run grows, with their outward `step`, `room` and source.
 
-    def end(at: str, step: int, gap: Column, source: str) -> Column:
-        return F.struct(
-            F.col(at).alias("at"),
-            F.lit(step).alias("step"),
-            F.least(gap, F.lit(reach)).alias("room"),
-            F.col(f"{source}_id").alias("source_id"),
-            F.col(f"{source}_at").alias("source_at"),
-        )
-
-    before = F.col("start") - F.lag("stop", default=0).over(in_order)
-    after = F.lead("start").over(in_order) - F.col("stop")
-    both = F.array(end("start", _BACKWARDS, before, "head"), end("stop", _FORWARDS, after, "tail"))
-    return runs.withColumn("ends", both).select("doc_id", "start", "stop", F.inline("ends"))
+    Each end has up to three: the outermost alignment, the outermost of `min_run` bytes, and the
+    outermost of the largest size.
+    """
+    in_order = Window.partitionBy("doc_id").orderBy("start")
+    largest = F.col("largest")
+    sizes = F.array(F.lit(0), F.least(largest, F.lit(min_run)), largest)
+
+    def places(side: str, step: int, gap: str) -> Column:
+        def place(alignment: Column) -> Column:
+            at = alignment[side]
+            return F.struct(
+                at.alias("at"),
+                F.lit(step).alias("step"),
+                (F.abs(at - F.col(side)) + F.least(gap, F.lit(reach))).alias("room"),
+                alignment["source_id"].alias("source_id"),
+                (at + alignment["shift"]).alias("source_at"),
+            )
+
+        def outermost(size: Column) -> Column:
+            found = F.transform(F.filter("alignments", lambda some: some["size"] >= size), place)
+            return F.array_max(found) if step == _FORWARDS else F.array_min(found)
+
+        return F.array_distinct(F.transform(sizes, outermost))
+
+    measures = {
+        "before": F.col("start") - F.lag("stop", default=0).over(in_order),
+        "after": F.lead("start").over(in_order) - F.col("stop"),
+        "largest": F.array_max("alignments.size"),
+    }
+    both = F.concat(places("start", _BACKWARDS, "before"), places("stop", _FORWARDS, "after"))
+    return runs.withColumns(measures).select("doc_id", "start", "stop", F.inline(both))
 
 
 def _margin(text: bytes, at: int, step: int, room: int) -> bytes:
@@ -111,7 +140,8 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("margin", "source", "step", "room"))
         growth = pa.array(map(_agreeing_bytes, *columns), pa.int32())
-        yield batch.select(["doc_id", "start", "stop", "step"]).append_column("growth", growth)
+        ends = batch.select(["doc_id", "start", "stop", "at", "step"])
+        yield ends.append_column("growth", growth)
         pa.default_memory_pool().release_unused()
 
 
@@ -122,15 +152,15 @@ def grown_runs(docs: DataFrame, duplicates: DataFrame, min_run: int, reach: int)
     `first` occurrence. Unbroken runs of at least `min_run` bytes grow outwards by the characters
     that agree, up to the next such run and by at most `reach` bytes.
     """
-    ends = materialize(_ends(_runs(duplicates, min_run), reach), "run-ends")
+    ends = materialize(_ends(_runs(duplicates, min_run), min_run, reach), "run-ends")
     # There are more margins than ends, so broadcasting them would cost memory and save nothing.
     margins = materialize(_margins(docs, ends), "margins").hint("merge")
     sources = margins.toDF("source_id", "source_at", "step", "source")
     compared = ends.join(sources, sources.columns[:3]).join(margins, margins.columns[:3])
-    grown = compared.mapInArrow(_grow, "doc_id long, start int, stop int, step int, growth int")
-    shift = F.col("step") * F.col("growth")
-    return grown.select(
+    schema = "doc_id long, start int, stop int, at int, step int, growth int"
+    reached = F.col("at") + F.col("step") * F.col("growth")
+    return compared.mapInArrow(_grow, schema).select(
         "doc_id",
-        F.least("start", F.col("start") + shift).alias("start"),
-        F.greatest("stop", F.col("stop") + shift).alias("stop"),
+        F.least("start", reached).alias("start"),
+        F.greatest("stop", reached).alias("stop"),
     )

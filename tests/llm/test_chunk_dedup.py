@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -25,20 +26,27 @@ def agreeing(own, source, room):
 
 def repeated_bytes(data, firsts, min_run):
     """The positions in one text's grown runs. `firsts` has the text and start of each chunk seen."""
-    marks, before, after, reach = [], {}, {}, Chunker().reach
+    marks, placed, reach = [], [], Chunker().reach
     for chunk in chunks(data.decode()):
         start = len(marks)
         marks += [chunk in firsts] * len(chunk)
-        source, at = before[start] = firsts.setdefault(chunk, (data, start))
-        after[len(marks)] = source, at + len(chunk)
+        source, at = firsts.setdefault(chunk, (data, start))
+        placed.append((start, len(marks), (source, at - start)))
     runs = [(start, stop) for start, stop in spans_of(marks) if stop - start >= min_run]
     fenced = [(0, 0), *runs, (len(data), len(data))]
     for (_, low), (start, stop), (high, _) in zip(fenced, runs, fenced[2:]):
-        (source, at), room = before[start], min(reach, start - low)
-        back = agreeing(data[:start].decode()[::-1], source[:at].decode()[::-1], room)
-        (source, at), room = after[stop], min(reach, high - stop)
-        forth = agreeing(data[stop:].decode(), source[at:].decode(), room)
-        yield from range(start - back, stop + forth)
+        inside = [chunk for chunk in placed if start <= chunk[0] < stop]
+        sizes = Counter(origin for a, b, origin in inside for _ in range(a, b))
+        largest = max(sizes.values())
+        for size in (0, min(min_run, largest), largest):
+            trusted = [chunk for chunk in inside if sizes[chunk[2]] >= size]
+            a, _, (source, shift) = trusted[0]
+            room = a - start + min(reach, start - low)
+            back = agreeing(data[:a].decode()[::-1], source[: a + shift].decode()[::-1], room)
+            _, b, (source, shift) = trusted[-1]
+            room = stop - b + min(reach, high - stop)
+            forth = agreeing(data[b:].decode(), source[b + shift :].decode(), room)
+            yield from range(a - back, b + forth)
 
 
 def brute_force(texts, min_span, min_run=40):
@@ -96,6 +104,22 @@ def test_passages_of_just_over_fifty_words_go_to_the_byte(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == expected
 
 
+def test_passages_go_whole_if_their_edge_chunks_came_first_in_an_unrelated_text(spark):
+    rng, texts, expected = random.Random(6), {}, {}
+    for n in range(60):
+        passage, head, tail = prose(rng, 51), prose(rng, n % 30), prose(rng, n % 7)
+        source, copy = f"{prose(rng, 20)}é{passage}é{prose(rng, 20)}", f"{head}ĩ{passage}è{tail}"
+        shared = [chunk.decode() for chunk in chunks(copy) if chunk in chunks(source)]
+        for k, edge in enumerate((shared[0], shared[-1])):
+            lead = copy[: copy.index(edge)][-4:]
+            decoys = (f"{prose(rng, 6)}#{lead}{edge}#{prose(rng, 6)}" for _ in range(300))
+            texts[2 * n + k] = next((text for text in decoys if edge.encode() in chunks(text)), "")
+        texts[1000 + n], texts[2000 + n], expected[2000 + n] = source, copy, f"{head}ĩè{tail}"
+    assert sum(bool(texts[n]) for n in range(120)) > 100
+    found = by_id(dedupe_chunks(frame(spark, texts)))
+    assert [n for n, text in expected.items() if found[n].text != text] == []
+
+
 def test_frequent_chunks_keep_one_first_occurrence_over_many_buckets(spark, monkeypatch):
     for name, value in {"_SAMPLE_ONE_IN": 1, "_CROWDED_FROM": 20, "_BUCKET_BYTES": 20_000}.items():
         monkeypatch.setattr(exchange, name, value)
