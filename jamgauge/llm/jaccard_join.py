@@ -1,7 +1,7 @@
 """Groups of near duplicates: the connected components of an exact Jaccard self-join.
 
-Documents with one PartEnum signature form a bucket, and every link lies within a bucket. Buckets
-are never expanded into pairs:
+Documents with one PartEnum signature form a bucket, and every link lies within a bucket. To find
+the groups, buckets are never expanded into pairs:
 
 1. Of equal sets only one takes part.
 2. Each set stays only in the buckets of its rarest signatures, which loses no link.
@@ -9,11 +9,14 @@ are never expanded into pairs:
    large, with work in proportion to their size.
 4. Buckets that still hold several components are settled in tiles of a bounded size, which report
    only enough links to span what they connect.
+
+`near_duplicate_pairs` lists every link instead: after step 2, all that share a bucket meet in tiles.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +62,11 @@ def _equal_sets(docs: DataFrame, scheme: Scheme) -> DataFrame:
     )
 
 
+def _without_copies(docs: DataFrame, sizes: DataFrame) -> DataFrame:
+    copies = sizes.where(F.col("doc_id") != F.col("first")).select("doc_id")
+    return docs.join(lookup_table(copies, "copies"), "doc_id", "anti")
+
+
 def _bucket_members(docs: DataFrame, sizes: DataFrame, scheme: Scheme) -> DataFrame:
     """bucket, doc_id, the `weight` in signatures, and how `central` the set is among its like.
 
@@ -180,14 +188,29 @@ def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     )
 
 
+def _linked_rows(tile: pa.Table, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+    """For each link between the tile's sides, the row on the left and the row on the right."""
+    on_left, on_right = tile["left"].to_numpy(), tile["right"].to_numpy()
+    left, right = (from_lists(tile["shingles"].filter(side)) for side in (on_left, on_right))
+    linked = scheme.links(overlaps(left, right), np.diff(left[1])[:, None], np.diff(right[1]))
+    a, b = np.nonzero(linked)
+    return np.flatnonzero(on_left)[a], np.flatnonzero(on_right)[b]
+
+
+def _pairs_in_tiles(tiles: DataFrame, scheme: Scheme) -> DataFrame:
+    def all_links(tile: pa.Table) -> pa.Table:
+        ends = tile["doc_id"].to_numpy()[np.stack(_linked_rows(tile, scheme))]
+        a, b = np.unique(np.sort(ends, axis=0), axis=1)
+        return pa.table({"doc_id": a[a < b], "peer_id": b[a < b]})
+
+    return tiles.groupBy("tile").applyInArrow(all_links, "doc_id long, peer_id long")
+
+
 def _links_in_tiles(tiles: DataFrame, scheme: Scheme) -> DataFrame:
     def spanning_links(tile: pa.Table) -> pa.Table:
         names, component = np.unique(tile["component"].to_numpy(), return_inverse=True)
-        on_left, on_right = tile["left"].to_numpy(), tile["right"].to_numpy()
-        left, right = (from_lists(tile["shingles"].filter(side)) for side in (on_left, on_right))
-        linked = scheme.links(overlaps(left, right), np.diff(left[1])[:, None], np.diff(right[1]))
-        a, b = np.nonzero(linked)
-        roots = names[smallest_connected(component[on_left][a], component[on_right][b], len(names))]
+        a, b = _linked_rows(tile, scheme)
+        roots = names[smallest_connected(component[a], component[b], len(names))]
         return pa.table({"node": names[roots != names], "peer": roots[roots != names]})
 
     return tiles.groupBy("tile").applyInArrow(spanning_links, "node long, peer long")
@@ -234,8 +257,41 @@ def near_duplicates(
     scheme = Scheme(shingle_words, Fraction(threshold).limit_denominator(10**6))
     with workspace(docs.sparkSession, "near-duplicates") as result:
         sizes = materialize(_equal_sets(docs, scheme), "sizes")
-        copies = sizes.where(F.col("doc_id") != F.col("first")).select("doc_id")
-        distinct = docs.join(lookup_table(copies, "copies"), "doc_id", "anti")
+        distinct = _without_copies(docs, sizes)
         components = _components_of_distinct_sets(distinct, sizes, scheme, tile_shingles)
         labelled = _with_component(sizes, components, "first", "component_id")
         return result(labelled.select("doc_id", "n_shingles", "component_id"))
+
+
+class Pairs(NamedTuple):
+    """A whole self-join, in which the smallest id with a set stands for all that have it."""
+
+    links: DataFrame
+    membership: DataFrame
+
+
+def near_duplicate_pairs(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.75, tile_shingles: int = 400_000
+) -> Pairs:
+    """Every verified link, as `near_duplicates` defines it.
+
+    `membership` has doc_id and representative_id of every document. `links` has doc_id and the
+    greater peer_id, once for each two representatives that link. Two documents link if their
+    representatives are the same or link. The links of a group of near copies, and so the work, grow
+    with the square of its size.
+    """
+    docs = documents(docs)
+    scheme = Scheme(shingle_words, Fraction(threshold).limit_denominator(10**6))
+    with workspace(docs.sparkSession, "equal-sets") as result:
+        sizes = result(_equal_sets(docs, scheme))
+    with workspace(docs.sparkSession, "near-duplicate-pairs") as result:
+        distinct = _without_copies(docs, sizes)
+        members = materialize(_bucket_members(distinct, sizes, scheme), "buckets")
+        leaders = lookup_table(_leaders(members), "leaders")
+        sets = materialize(_shingle_sets(distinct.join(leaders, "doc_id", "semi"), scheme), "sets")
+        # With each set a component of its own, the tiles take no link for granted.
+        alone = members.join(leaders, "doc_id").join(sizes, "doc_id").selectExpr(
+            "bucket", "doc_id", "doc_id AS component", "anchor AS home", "n_shingles AS size"
+        )
+        links = result(_pairs_in_tiles(_tiles(alone, tile_shingles).join(sets, "doc_id"), scheme))
+    return Pairs(links, sizes.select("doc_id", F.col("first").alias("representative_id")))

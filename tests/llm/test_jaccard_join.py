@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from jamgauge.llm import queries
-from jamgauge.llm.jaccard_join import near_duplicates
+from jamgauge.llm.jaccard_join import near_duplicate_pairs, near_duplicates
 from jamgauge.llm.partenum import Scheme
 from tests.llm.corpora import ODD_TEXTS, block_of, by_id, column, frame, numbered, words
 
@@ -90,3 +90,16 @@ def test_exactly_the_threshold_links(spark):
 def test_query_equals_brute_force(spark, small_data):
     expected = brute_force(column(small_data, "documents", "text"), 5, Fraction(3, 4))
     assert by_id(queries.near_copies(spark, small_data)) == expected
+
+
+def test_pairs_are_all_links_between_distinct_sets_each_once(spark):
+    rng = random.Random(9)
+    base = words(rng, 80)
+    crowd = [" ".join(edited(rng, base, 1)) for _ in range(40)]
+    texts = numbered([*ODD_TEXTS, *families(rng), *crowd])
+    sets, firsts = {n: frozenset(shingles(texts[n], 5)) for n in sorted(texts)}, {}
+    membership = {n: firsts.setdefault(own, n) if own else n for n, own in sets.items()}
+    expected = links({n: own for own, n in firsts.items()}, Fraction(3, 4))
+    found = near_duplicate_pairs(frame(spark, texts), tile_shingles=1000)
+    assert len(expected) > 500 and sorted(found.links.collect()) == expected
+    assert sorted(found.membership.collect()) == list(membership.items())
