@@ -48,6 +48,12 @@ def _by_area(edges: DataFrame, n_edges: int) -> DataFrame:
     return in_areas.sortWithinPartitions(*order).drop("lat", "lon")
 
 
+def _by_node(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Deal the edges over all parallel tasks, or over more if each would get more than a block."""
+    tasks = max(tuning(edges.sparkSession, PARALLEL_TASKS), n_edges // _block_rows(edges) + 1)
+    return edges.repartition(tasks, "node").sortWithinPartitions("node")
+
+
 def _advance(generations: Generations, df: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     """The next state of a loop, and some aggregates that are taken while it is written."""
     seen = Observation()
@@ -171,8 +177,7 @@ def components(edges: DataFrame) -> DataFrame:
     if "lat" in edges.columns:
         blocks = _by_area(edges, edges.count())
     else:
-        tasks = edges.count() // _block_rows(edges) + 1
-        blocks = edges.coalesce(tasks).sortWithinPartitions("node")
+        blocks = _by_node(edges, edges.count())
     both_ways = F.stack(F.lit(2), "label", "component", "component", "label")
     levels = []
     for attempt in itertools.count():

@@ -94,6 +94,24 @@ def test_components_need_no_locality(spark, finely_divided):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, chains))
 
 
+def test_few_links_without_positions_are_shared_among_the_tasks(spark, configure, monkeypatch):
+    configure({session.PARALLEL_TASKS: 5})
+    tasks, materialize = [], graph.materialize
+
+    def counting_tasks(df, purpose):
+        if purpose == "parts":
+            tasks.append(df.rdd.getNumPartitions())
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(graph, "materialize", counting_tasks)
+    chains = spark.range(300).where("id % 100 < 99").selectExpr("id AS node", "id + 1 AS peer")
+    found = defaultdict(list)
+    for node, component in rows_of(graph.components(chains)):
+        found[component].append(node)
+    assert sorted(map(sorted, found.values())) == [[*range(n, n + 100)] for n in (0, 100, 200)]
+    assert tasks[0] == 5
+
+
 def events_by_flooding(data):
     near = neighbours_in(data)
     cells = sql_rows(
