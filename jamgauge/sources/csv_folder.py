@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from functools import partial
 
@@ -35,6 +36,12 @@ _ROWS_PER_FILE = 1_000_000
 _WRITTEN_PREFIX = "readings-"
 _STAGING = "_staging"
 
+# Spark weighs every file as megabytes, which gives each handful of small ones a task of its own.
+_OPEN_COST = "32k"
+_LISTING_TASKS_PER_CORE = 2
+# The plan of a batch holds a list of its files, so a longer backlog is worked off in several.
+_FILES_PER_BATCH = 250_000
+
 
 class CsvAppender:
     """Adds batches of classified readings to a folder, as CSV files with a header.
@@ -145,6 +152,29 @@ def read_files(spark: SparkSession, folder: str, with_empty: bool = False) -> Da
     return texts
 
 
+def _session_for_small_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which one task lists, or reads, thousands of small files."""
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = spark.conf.getAll | {
+        "spark.sql.files.openCostInBytes": _OPEN_COST,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+    }
+    copy = spark.newSession()
+    for key in filter(copy.conf.isModifiable, settings):
+        copy.conf.set(key, settings[key])
+    return copy
+
+
+def _handed_to(spark: SparkSession, stream: DataFrame) -> DataFrame:
+    """Another session's stream, whose queries are to run in this one. Its source stays as it is."""
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return spark.readStream.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFrame:
     """The lines of each file once, when it appears, as `read_files` gives those of a large one.
 
@@ -153,5 +183,7 @@ def stream_files(spark: SparkSession, folder: str, **options: object) -> DataFra
     Folder(spark, folder).create()
     for name in hidden_files(spark, folder):
         _log.warning("%s/%s is skipped: Spark doesn't read files with such names", folder, name)
-    reader = spark.readStream.options(**ANY_FILE_AGE | options)
-    return _texts(spark, folder, reader.text, whole=False).drop("size")
+    if not any(option.lower().endswith("pertrigger") for option in options):
+        options["maxFilesPerTrigger"] = _FILES_PER_BATCH
+    reader = _session_for_small_files(spark).readStream.options(**ANY_FILE_AGE | options)
+    return _handed_to(spark, _texts(spark, folder, reader.text, whole=False).drop("size"))

@@ -150,3 +150,30 @@ def test_a_refresh_and_an_audit_scan_the_text_once(spark, awkward_data, tmp_path
     assert scanned.value == stored.count()
     csv_file_audit(split_files(counted)).collect()
     assert scanned.value == 2 * stored.count()
+
+
+def streamed_batches(spark, folder, n_files, **options):
+    """The numbers of tasks and of lines in each batch of a stream of so many one-line files."""
+    files = write_files(folder / "csv", [(f"{n}.csv", MONDAY, "A,1") for n in range(n_files)])
+    lines, batches = csv_folder.stream_files(spark, files, **options), []
+    assert lines.sparkSession is spark
+
+    def record(batch, _):
+        batches.append((batch.rdd.getNumPartitions(), batch.count()))
+
+    writer = lines.writeStream.foreachBatch(record).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(folder / "checkpoint")).awaitTermination()
+    return batches
+
+
+def test_many_small_files_are_streamed_by_few_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.minPartitionNum": 1})
+    open_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    assert streamed_batches(spark, tmp_path, 200) == [(1, 200)]
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == open_cost
+
+
+@pytest.mark.parametrize("options, sizes", [({}, [3, 2]), ({"maxBytesPerTrigger": 1000}, [5])])
+def test_a_backlog_of_files_is_worked_off_in_batches(spark, monkeypatch, tmp_path, options, sizes):
+    monkeypatch.setattr(csv_folder, "_FILES_PER_BATCH", 3)
+    assert [lines for _, lines in streamed_batches(spark, tmp_path, 5, **options)] == sizes
