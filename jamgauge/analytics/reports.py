@@ -13,6 +13,8 @@ from jamgauge.functions.congestion import congestion_level, is_high, level_count
 from jamgauge.functions.numbers import finite
 from jamgauge.operators.ranking import top_per_group
 from jamgauge.operators.readings import classifiable, dated, graded
+from jamgauge.operators.series import reduced_where_busy, sliced
+from jamgauge.operators.skew import tasks_for
 from jamgauge.rules import HIGH, LOW, THRESHOLDS, Thresholds
 
 RATIO_CUTS = (0.5, 0.55, 0.6, 0.65, 0.7)
@@ -185,14 +187,28 @@ def threshold_sensitivity(
 
 
 def peak_hours(readings: DataFrame) -> DataFrame:
-    """Per place and half day, the sixty minutes from a quarter hour on with the most vehicles."""
+    """Per place and half day, the sixty minutes from a quarter hour on with the most vehicles.
+
+    Only a busy place is summed up before the shuffle. The others have about as many quarter hours
+    as readings, so a scan that summed them would hold all of its rows in memory.
+    """
     quarter = F.col("quarter")
-    quarters = (
+    sums = [F.sum(name).alias(name) for name in ("n_readings", "vehicles")]
+    rows = (
         dated(readings)
         .where(F.col("vehicles") > 0)
-        .groupBy("location", clock.slot("event_ts", _QUARTER).alias("quarter"))
-        .agg(F.count("*").alias("n_readings"), F.sum("vehicles").alias("vehicles"))
-        .withColumn("half_day", F.floor(quarter / _QUARTERS_PER_HALF_DAY))
+        .withColumns({"quarter": clock.slot("event_ts", _QUARTER), "n_readings": F.lit(1)})
+        .select("location", "quarter", "n_readings", "vehicles")
+    )
+    rows = reduced_where_busy(
+        sliced(rows, ["location"], position=F.lit(0)),
+        lambda busy: busy.groupBy("location", "slice", "quarter").agg(*sums),
+    )
+    quarters = (
+        rows.withColumn("half_day", F.floor(quarter / _QUARTERS_PER_HALF_DAY))
+        .repartition(tasks_for(readings), "location", "half_day")
+        .groupBy("location", "half_day", "quarter")
+        .agg(*sums)
     )
     opening = F.col("half_day") * _QUARTERS_PER_HALF_DAY
     starts = F.sequence(
@@ -200,10 +216,9 @@ def peak_hours(readings: DataFrame) -> DataFrame:
         F.least(quarter, opening + _QUARTERS_PER_HALF_DAY - _QUARTERS_PER_HOUR),
     )
     candidates = (
-        quarters.repartition("location", "half_day")
-        .withColumn("start", F.explode(starts))
+        quarters.withColumn("start", F.explode(starts))
         .groupBy("location", "half_day", "start")
-        .agg(F.sum("n_readings").alias("n_readings"), F.sum("vehicles").alias("vehicles"))
+        .agg(*sums)
         .where(F.col("n_readings") >= 2)
         .withColumn("avg_vehicles", F.col("vehicles") / F.col("n_readings"))
     )

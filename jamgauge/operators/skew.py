@@ -6,6 +6,7 @@ share a hash are treated alike, which changes how work is divided but never a re
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamgauge.session import PARALLEL_TASKS, ROWS_PER_BUCKET, ROWS_PER_SLICE, tuning
+from jamgauge.session import PARALLEL_TASKS, ROWS_PER_BUCKET, ROWS_PER_SLICE, ROWS_PER_TASK, tuning
 from jamgauge.sources.scratch import materialize
 
 # A list of up to this many keys, 160 kB, is broadcast. A longer one is stored and joined.
@@ -86,6 +87,16 @@ def slices_for(rows: Column, rows_per_slice: int) -> Column:
     return F.ceil(F.least(rows / rows_per_slice, F.sqrt(rows)))
 
 
+def tasks_for(df: DataFrame) -> int:
+    """How many tasks share these rows so that none needs more memory as the table grows.
+
+    Spark sizes tasks by compressed bytes, of which millions of narrow rows take very few.
+    """
+    spark = df.sparkSession
+    needed = math.ceil(df.count() / tuning(spark, ROWS_PER_TASK))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def with_one_salt(df: DataFrame, salts: Column, spread_by: str) -> DataFrame:
     """Replace `key_size` by one of so many salts, chosen by a column that tells rows apart."""
     salt = F.pmod(F.xxhash64(spread_by), F.coalesce(salts, F.lit(1)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jamgauge import session
-from jamgauge.analytics import speeds
+from jamgauge.analytics import reports, speeds
 from jamgauge.jobs import derived
 from jamgauge.operators import quantiles, skew
 from jamgauge.operators.readings import timeline
@@ -49,6 +49,7 @@ def test_documents_are_parsed_once(spark, small_data, name):
         ("sudden_slowdowns", 1),
         ("frozen_feeds", 1),
         ("rolling_speed", 1),
+        ("peak_hours", 1),
     ],
 )
 def test_one_scan_and_no_needless_shuffle(spark, small_data, name, shuffles):
@@ -135,3 +136,12 @@ def test_dense_places_are_smoothed_period_by_period(spark, configure, awkward_da
     smoothed = speeds.rolling_mean(load(spark, awkward_data, "readings"))
     assert operators(plan_of(smoothed), "Union") == 1
     assert_as_stated(smoothed, awkward_data, "rolling_speed")
+
+
+def test_more_readings_give_peak_hours_more_tasks_instead_of_larger_ones(lopsided, configure):
+    readings = lopsided.withColumn("vehicles", F.col("reading_id") % 7)
+    expected = rows_of(reports.peak_hours(readings))
+    configure({session.ROWS_PER_TASK: ROWS // 100, session.ROWS_PER_SLICE: ROWS})
+    peaks = reports.peak_hours(readings)
+    assert peaks.rdd.getNumPartitions() >= 100
+    assert_rows(peaks, expected)
