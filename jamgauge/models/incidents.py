@@ -18,7 +18,9 @@ from jamgauge.functions import clock
 from jamgauge.functions.numbers import clamp, finite
 from jamgauge.models.linear import fit_logistic
 from jamgauge.operators.proximity import POINT, numbered_points, pairs_within
-from jamgauge.operators.readings import TIME_OF_WEEK, measured, with_time_of_week
+from jamgauge.operators.readings import measured, with_time_of_week
+from jamgauge.operators.series import reduced_where_busy, sliced
+from jamgauge.operators.skew import tasks_for
 from jamgauge.rules import NEIGHBOUR_METRES, PLAUSIBLE_KMH, STALE_SECONDS, THRESHOLDS
 from jamgauge.sources.scratch import materialize
 from jamgauge.sources.table import Table
@@ -35,13 +37,24 @@ _HOLD_OUT_ONE_DAY_IN = 3
 _DEPTHS = ("loss", "off_peak_loss", "lasting_loss")
 _FEATURES = (*_DEPTHS, "suddenness", "length", "confidence", "support")
 _BLOCKAGE, _FAULT = "blockage", "feed_fault"
+_AVERAGED = ("speed", "ratio", "confidence")
 
 
-def _typical(readings: DataFrame) -> DataFrame:
-    """typical_speed per place and time of week, and the lowest of that and the adjoining hours."""
+def _hour_of_week() -> Column:
+    return F.col("hour_of_day") + 24 * F.col("weekend").cast("int")
+
+
+def _typical(readings: DataFrame, tasks: int) -> DataFrame:
+    """Per place, `usual` maps a time of week to its typical_speed and the `lowest` around it."""
     around = Window.partitionBy("location", "weekend").orderBy("hour_of_day").rangeBetween(-1, 1)
-    speeds = typical_speeds(readings, min_readings=3).drop("n_readings")
-    return materialize(speeds.withColumn("lowest", F.min("typical_speed").over(around)), "typical")
+    entry = F.struct(_hour_of_week(), F.struct("typical_speed", "lowest"))
+    return (
+        typical_speeds(readings, min_readings=3)
+        .repartition(tasks, "location")
+        .withColumn("lowest", F.min("typical_speed").over(around))
+        .groupBy("location")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("usual"))
+    )
 
 
 def _loss_against(usual: Column | str) -> Column:
@@ -64,35 +77,75 @@ def _overlaps(steps: DataFrame, periods: DataFrame) -> DataFrame:
     return dated.join(by_day, ["location", "day"]).where(touching)
 
 
-def _steps(readings: DataFrame) -> DataFrame:
-    """Per place and quarter hour: the speed, and its `loss` against the typical one."""
+def _marks(periods: DataFrame, name: str) -> DataFrame:
+    """A row at the first `step` of each period, with its last step in the named column."""
+    first, last = (clock.slot(end, _STEP_SECONDS) for end in ("start_ts", "end_ts"))
+    return periods.select("location", first.alias("step"), last.alias(name))
+
+
+def _totals() -> list[Column]:
+    summed = ["n_readings", *_AVERAGED, *[f"n_{name}" for name in _AVERAGED]]
+    extent = F.min("event_ts").alias("event_ts"), F.max("last_ts").alias("last_ts")
+    return [*extent, *[F.sum(name).alias(name) for name in summed]]
+
+
+def _parts_of_steps(readings: DataFrame, plausible: Column) -> DataFrame:
+    """Rows for `_totals`: single readings, except that a busy place's are added up already."""
+    values = {
+        "speed": F.when(plausible, F.col("current_speed")),
+        "ratio": finite("ratio"),
+        "confidence": clamp(finite("confidence"), 0.0, 1.0),
+    }
+    rows = measured(readings).select(
+        "location",
+        clock.slot("event_ts", _STEP_SECONDS).alias("step"),
+        "event_ts",
+        F.col("event_ts").alias("last_ts"),
+        *[value.alias(name) for name, value in values.items()],
+        *[value.isNotNull().cast("int").alias(f"n_{name}") for name, value in values.items()],
+        F.lit(1).alias("n_readings"),
+    )
+    return reduced_where_busy(
+        sliced(rows, ["location"], position=F.lit(0)),
+        lambda busy: busy.groupBy("location", "slice", "step").agg(*_totals()),
+    )
+
+
+def _steps(readings: DataFrame, entries: DataFrame, tasks: int) -> DataFrame:
+    """Per place and quarter hour: the speed, and its `loss` against the typical one.
+
+    A step is `stuck` if a frozen feed reaches into its quarter hour, and `near_entry` if one of the
+    log's entries does. These periods are filed among the readings and all else is looked up by
+    place, so one shuffle serves from here to the numbering of spells.
+    """
     plausible = F.col("current_speed").between(*PLAUSIBLE_KMH)
-    confidence = F.avg(clamp(finite("confidence"), 0.0, 1.0))
+    periods = {"stuck": frozen_feeds(readings), "near_entry": entries}
+    rows = _parts_of_steps(readings, plausible)
+    for name, of_kind in periods.items():
+        rows = rows.unionByName(_marks(of_kind, name), allowMissingColumns=True)
+    so_far = Window.partitionBy("location").orderBy("step")
     steps = (
-        measured(readings)
-        .groupBy("location", clock.slot("event_ts", _STEP_SECONDS).alias("step"))
-        .agg(
-            F.min("event_ts").alias("event_ts"),
-            F.max("event_ts").alias("last_ts"),
-            F.count("*").alias("n_readings"),
-            F.avg(F.when(plausible, F.col("current_speed"))).alias("speed"),
-            F.avg(finite("ratio")).alias("ratio"),
-            F.coalesce(confidence, F.lit(1.0)).alias("confidence"),
-        )
+        rows.repartition(tasks, "location")
+        .groupBy("location", "step")
+        .agg(*_totals(), *[F.max(name).alias(name) for name in periods])
+        .withColumns({name: F.max(name).over(so_far) >= F.col("step") for name in periods})
+        .where(F.col("n_readings").isNotNull())
+        .withColumns({name: F.try_divide(name, f"n_{name}") for name in _AVERAGED})
+        .withColumn("confidence", F.coalesce("confidence", F.lit(1.0)))
     )
+    usual = F.try_element_at("usual", _hour_of_week())
     return (
         with_time_of_week(steps)
-        .join(_typical(readings.where(plausible)), TIME_OF_WEEK, "left")
+        .join(_typical(readings.where(plausible), tasks), "location", "left")
+        .withColumns({name: usual[name] for name in ("typical_speed", "lowest")})
         .withColumn("loss", _loss_against("typical_speed"))
-        .drop("weekend", "hour_of_day")
+        .drop("weekend", "hour_of_day", "usual", *[f"n_{name}" for name in _AVERAGED])
     )
 
 
-def _with_spell(steps: DataFrame, frozen: DataFrame) -> DataFrame:
+def _with_spell(steps: DataFrame) -> DataFrame:
     """Give each step a `state`, and number the runs of a place's steps in the same state."""
     speed, usual = F.col("speed"), F.col("typical_speed")
-    stuck = _overlaps(steps, frozen.select("location", "start_ts", "end_ts"))
-    stuck = stuck.select("location", "step", F.lit(True).alias("stuck")).distinct()
     state = (
         F.when(F.col("stuck") | speed.isNull(), "faulty")
         .when((speed <= _SLOW_SHARE * usual) & (usual - speed >= _SMALLEST_DROP_KMH), "drop")
@@ -103,30 +156,39 @@ def _with_spell(steps: DataFrame, frozen: DataFrame) -> DataFrame:
     soon = F.col("step") - F.lag("step").over(order) <= STALE_SECONDS // _STEP_SECONDS
     continues = soon & (F.lag("state").over(order) == F.col("state"))
     return (
-        steps.join(stuck, ["location", "step"], "left")
-        .withColumn("state", state)
+        steps.withColumn("state", state)
         .withColumn("loss", F.when(F.col("state") != "faulty", F.col("loss")))
         .withColumn("suddenness", F.col("loss") - F.zeroifnull(F.lag("loss").over(order)))
         .withColumn("spell", ~continues.eqNullSafe(True))
         .withColumn("spell", F.count_if("spell").over(order))
+        .drop("stuck")
     )
 
 
-def _abnormal_steps(steps: DataFrame, locations: DataFrame) -> DataFrame:
+def _stored(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The node, step and loss of all steps, and in full those abnormal or near a log entry."""
+    brief = ["node", "step", "loss"]
+    notable = (F.col("state") != "normal") | F.col("near_entry")
+    details = F.when(notable, F.struct(*steps.drop(*brief).columns)).alias("details")
+    stored = materialize(steps.select(*brief, details), "steps")
+    return stored.select(*brief), stored.dropna(subset="details").select(*brief, "details.*")
+
+
+def _with_neighbour_loss(
+    abnormal: DataFrame, losses: DataFrame, points: DataFrame, tasks: int
+) -> DataFrame:
     """With each drop, the mean `neighbour_loss` of the other places nearby.
 
     Losses are summed up point by point first, so places that share one form no pairs.
     """
-    points = numbered_points(locations, F.count("*").alias("size"))
-    nodes = materialize(locations.join(points, POINT).select("location", "node"), "nodes")
     near = pairs_within(points, points, NEIGHBOUR_METRES).select("a.node", "b.node")
     per_point = (
-        steps.where(F.col("loss").isNotNull())
-        .join(nodes, "location")
-        .groupBy(F.col("node").alias("peer"), "step")
+        losses.where(F.col("node").isNotNull() & F.col("loss").isNotNull())
+        .withColumnRenamed("node", "peer")
+        .repartition(tasks, "peer", "step")
+        .groupBy("peer", "step")
         .agg(F.sum("loss").alias("losses"), F.count("*").alias("places"))
     )
-    abnormal = steps.where(F.col("state") != "normal").join(nodes, "location", "left")
     drop = F.col("state") == "drop"
     around = (
         abnormal.where(drop)
@@ -207,13 +269,17 @@ def detect(
     Drops also have the `probability` that the road was blocked and their neighbours' mean loss of
     speed. The model is written to `weights` under `output`, and its scores to `report`.
     """
-    steps = materialize(_steps(readings), "steps")
-    steps = materialize(_with_spell(steps, frozen_feeds(readings)), "steps")
-    logged = _overlaps(steps, entries_of(incidents, *BLOCKAGES, _FAULT))
+    entries, tasks = entries_of(incidents, *BLOCKAGES, _FAULT), tasks_for(readings)
+    points = numbered_points(locations, F.count("*").alias("size"))
+    nodes = locations.join(points, POINT).select("location", "node")
+    steps = _with_spell(_steps(readings, entries, tasks))
+    losses, notable = _stored(steps.join(nodes, "location", "left"))
+    logged = _overlaps(notable.where("near_entry"), entries)
     logged = logged.select("location", "spell", "incident_id", "start_ts", _topic_of(F.col("kind")))
     logged = materialize(logged.distinct(), "logged")
     blocked = logged.where(F.col("topic") == _BLOCKAGE).drop("incident_id", "start_ts").distinct()
-    spells = _spells(_abnormal_steps(steps, locations)).join(blocked, ["location", "spell"], "left")
+    abnormal = _with_neighbour_loss(notable.where("state <> 'normal'"), losses, points, tasks)
+    spells = _spells(abnormal).join(blocked, ["location", "spell"], "left")
     spells, drop = materialize(spells, "spells"), F.col("state") == "drop"
 
     model = fit_logistic(spells.where(drop & ~_held_out()), _FEATURES, F.col("topic").isNotNull())

@@ -3,6 +3,8 @@
 import itertools
 import math
 import random
+import re
+import threading
 from collections import defaultdict
 from datetime import timedelta
 
@@ -16,7 +18,7 @@ from jamgauge.models.next_hour import OnsetRisk, SpeedForecast
 from jamgauge.plans import catalog
 from jamgauge.sources.inputs import load
 from jamgauge.sources.table import Table
-from tests.comparing import assert_rows, rows_of, sql_rows
+from tests.comparing import assert_rows, plan_of, rows_of, sql_rows
 from tests.pooling import started_for_each_test
 from tests.sample_data import INF, MONDAY, NAN, awkward, reading, write_tables
 
@@ -258,6 +260,36 @@ def test_planted_incidents_are_told_from_rush_hours_and_faults(spark, tmp_path):
     assert report["feed_fault"].recall == 1
 
 
+def test_quarter_hours_are_shuffled_and_stored_once(spark, configure, monkeypatch, tmp_path):
+    """A feed freezes within a quarter hour, and its log entry begins in one without readings."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 20})
+    plans, materialize = [], incidents.materialize
+
+    def recording(df, purpose):
+        if purpose == "steps" and threading.current_thread() is threading.main_thread():
+            plans.append(plan_of(df))
+        return materialize(df, purpose)
+
+    def at(minutes):
+        return MONDAY + timedelta(minutes=minutes)
+
+    monkeypatch.setattr(incidents, "materialize", recording)
+    speeds = {0: 51.0, 60: 52.0, **dict.fromkeys(range(65, 300, 30), 50.0), 280: 53.0, 290: 54.0}
+    days = range(0, 3 * 1440, 1440)
+    rows = [reading(d + m, "A", at(d + m), speed=v) for d in days for m, v in speeds.items()]
+    log = [(d, "A", at(d + 20), at(d + 61), "feed_fault") for d in days]
+    found = incidents.detect(
+        spark.createDataFrame(rows, schemas.READINGS),
+        spark.createDataFrame([("A", 0.0, 0.0)], schemas.LOCATIONS),
+        spark.createDataFrame(log, schemas.INCIDENTS),
+        str(tmp_path),
+    )
+    spells = found.select("start_ts", "last_ts", "kind", "n_readings")
+    assert_rows(spells, [(at(d + 60), at(d + 280), "feed_fault", 10) for d in days])
+    assert_rows(Table(spark, str(tmp_path / "report")).read(), [("feed_fault", 1, 1.0, 1, 1.0)])
+    assert [len(re.findall(r"\) Exchange\nInput .*\bstep#", plan)) for plan in plans] == [1]
+
+
 def test_calibration_frees_slow_lanes_and_catches_fast_roads(spark):
     rng = random.Random(10)
     roads = {"Lane": (11, 4, 1000), "Motorway": (110, 75, 1000), "New": (50, 20, 5)}
