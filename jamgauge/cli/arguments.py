@@ -53,6 +53,7 @@ OPTIONS = {
         help="option of Spark's streaming source, such as startingOffsets=earliest",
     ),
     "since": dict(type=datetime.fromisoformat, help="use only readings from this day or time on"),
+    "compress": dict(action="store_true", help="compress the messages with gzip"),
     "days": dict(nargs="+", type=date.fromisoformat, default=[], help="replace only these days"),
     "keep-hours": dict(type=int, default=48, help="how many hours of readings stay"),
     "tick-seconds": dict(type=int, default=TICK_SECONDS, help="distance between trend points"),

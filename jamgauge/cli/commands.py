@@ -218,10 +218,10 @@ def freeflow(run: Run) -> None:
     derived.version_freeflow_speeds(run.readings(), run.args.output)
 
 
-@command("readings", "topic", "since")
+@command("readings", "topic", "since", "compress")
 def replay(run: Run) -> None:
     """Publish the history as messages."""
-    derived.replay(run.readings(), open_topic(run.args.topic))
+    derived.replay(run.readings(), open_topic(run.args.topic), run.args.compress)
 
 
 @command("readings", *TREND, optional=["output"])

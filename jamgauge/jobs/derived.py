@@ -53,8 +53,11 @@ def version_freeflow_speeds(readings: DataFrame, output: str) -> DataFrame:
     return Table(readings.sparkSession, output).replace(speeds.freeflow_versions(readings)).read()
 
 
-def replay(readings: DataFrame, topic: Topic) -> DataFrame:
-    """Publish stored readings as messages and return reading_id, timestamp and value."""
+def replay(readings: DataFrame, topic: Topic, compress: bool = True) -> DataFrame:
+    """Publish stored readings as messages and return reading_id, timestamp and value.
+
+    As JSON a history takes many times its stored size, so by default it is sent compressed.
+    """
     encoded = messages.encode(readings.withColumn("timestamp", clock.iso_text("event_ts")))
-    topic.publish(encoded)
+    topic.publish(encoded, compress)
     return encoded.select("reading_id", "timestamp", "value")

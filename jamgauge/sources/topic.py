@@ -17,6 +17,8 @@ from jamgauge.sources.inputs import ANY_FILE_AGE
 
 _KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
+# A gzip file is read by one task, so files stay moderate.
+_GZIP_FILES = {"compression": "gzip", "maxRecordsPerFile": 500_000}
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -54,8 +56,9 @@ class KafkaTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return self._connect(messages.select("value").writeStream).option("topic", self.name)
 
-    def publish(self, messages: DataFrame) -> None:
-        self._connect(messages.select("value").write).option("topic", self.name).save()
+    def publish(self, messages: DataFrame, compress: bool = False) -> None:
+        options = {"kafka.compression.type": "gzip"} if compress else {}
+        self._connect(messages.select("value").write).options(topic=self.name, **options).save()
 
 
 @dataclass(frozen=True)
@@ -87,10 +90,12 @@ class FolderTopic:
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select("value").writeStream.format("text").option("path", self.path)
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, compress: bool = False) -> None:
+        """With `compress` the lines go into gzip files, which `read` and `stream` unpack."""
         if Folder(messages.sparkSession, f"{self.path}/_spark_metadata").exists():
             raise ValueError(f"{self.path} belongs to a stream, whose readers ignore other files")
-        messages.select("value").write.mode("append").text(self.path)
+        options = _GZIP_FILES if compress else {}
+        messages.select("value").write.mode("append").options(**options).text(self.path)
 
 
 Topic = KafkaTopic | FolderTopic

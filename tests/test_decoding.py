@@ -1,5 +1,6 @@
 """Messages and responses. All corrupted documents here are made up for the tests."""
 
+import gzip
 import json
 import math
 import random
@@ -132,6 +133,20 @@ def test_replayed_readings_survive_the_round_trip(spark, awkward_data, tmp_path)
     assert_rows(topic.read(spark).select("value"), [(row[2].encode(),) for row in encoded])
 
 
+def test_a_replay_takes_a_fraction_of_its_messages_size(spark, small_data, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"))
+    encoded = derived.replay(load(spark, small_data, "readings"), topic)
+    values = sorted(value.encode() for *_, value in rows_of(encoded))
+    stored = b"".join(file.read_bytes() for file in (tmp_path / "topic").glob("part-*"))
+    assert len(stored) < sum(map(len, values)) / 4
+    assert sorted(gzip.decompress(stored).splitlines()) == values
+
+    consumer = topic.stream(spark).select("value").writeStream.trigger(availableNow=True)
+    received = str(tmp_path / "received")
+    consumer.start(received, checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert_rows(spark.read.parquet(received), [(value,) for value in values])
+
+
 def test_crafted_messages_get_nothing_past_the_parser(spark):
     """These deliberately malformed messages are made up for the test."""
     start = '{"location":"INF","vehicles":1,'
