@@ -30,7 +30,6 @@ from jamgauge.llm.arrays import (
 from jamgauge.llm.texts import TextBlock
 
 TRIGGER_BYTES = 8
-_KEY_SAMPLES = 8
 _POSITION = np.uint64(2**32 - 1)
 _BYTES_COMPARED_AT_ONCE = 8 * 2**20
 
@@ -105,6 +104,7 @@ class Parser:
 
     window: int
     mean_phrase_bytes: int
+    key_samples: int = 8
 
     def __post_init__(self) -> None:
         if self.window < 2 * TRIGGER_BYTES or self.mean_phrase_bytes < 2:
@@ -142,7 +142,7 @@ class Parser:
         fits = stop - first >= self.window
         doc, first, anchor, stop = doc[fits], first[fits], anchor[fits], stop[fits]
         key = np.zeros(len(anchor), np.uint64)
-        for offset in np.linspace(0, self.window - longest + 1 - TRIGGER_BYTES, _KEY_SAMPLES):
+        for offset in np.linspace(0, self.window - longest + 1 - TRIGGER_BYTES, self.key_samples):
             key = mix(key + hashes[anchor + int(offset)])
         return key, {
             "doc_id": block.ids[doc],

@@ -19,7 +19,7 @@ from jamgauge.llm.jaccard_join import near_duplicates
 from jamgauge.llm.line_dedup import dedupe_lines
 from jamgauge.llm.merging import Vocabulary
 from jamgauge.llm.quality import score_quality
-from jamgauge.llm.suffix_dedup import remove_repeats
+from jamgauge.llm.suffix_dedup import remove_passages, remove_repeats
 from jamgauge.llm.texts import ascii_lower, documents
 from jamgauge.llm.toxicity import score_toxicity
 from jamgauge.sources.filesystem import literal_path
@@ -68,14 +68,25 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses if all strings of 400 bytes that occur twice are removed."""
-    return remove_repeats(load(spark, data_dir, "documents")).select(
+    """What each document loses if all strings of 400 bytes that occur twice are removed.
+
+    Over 50 words often take fewer bytes than that. n_passage_bytes and n_passages therefore tell
+    what the whole document loses if, instead, all repeated passages of over 50 words are removed.
+    """
+    docs = load(spark, data_dir, "documents")
+    strings = remove_repeats(docs).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+    passages = remove_passages(docs).select(
+        "doc_id",
+        F.col("n_removed").alias("n_passage_bytes"),
+        F.size("spans").cast("long").alias("n_passages"),
+    )
+    return strings.join(passages, "doc_id")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

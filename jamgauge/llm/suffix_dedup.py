@@ -9,24 +9,32 @@ independent shards, and most of it never has to be built:
    highly repetitive corpora cheap.
 3. Only the rest is fetched from the documents. For each shard a task sorts the suffixes of its
    dictionary and its parse, combines them, and compares neighbours.
+
+Passages that are measured in words take the same way, with a hash of fixed size for each word.
+The hashes are larger than the texts, so tasks make them as needed and no table holds them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamgauge.llm.arrays import from_binary, runs
-from jamgauge.llm.exchange import repeated_entries
+from jamgauge.llm.arrays import from_binary, owners, runs
+from jamgauge.llm.exchange import Entries, repeated_entries
 from jamgauge.llm.prefix_free import Parser
 from jamgauge.llm.spans import merged_spans, without_bytes
 from jamgauge.llm.staging import lookup_table, workspace
-from jamgauge.llm.texts import documents, total_bytes
+from jamgauge.llm.texts import NON_SPACE, TextBlock, documents, text_blocks, total_bytes
 from jamgauge.sources.scratch import materialize
 
 _RANGES = "doc_id long, start long, stop long"
+_HASH_BYTES = 8
+_SHORT_WORD_BYTES = 4
 
 
 def _undecided(variants: DataFrame, shard_stretches: int) -> DataFrame:
@@ -97,6 +105,100 @@ def _repeats_under_crowded_keys(stretches: DataFrame, window: int) -> DataFrame:
     return found.select("doc_id", "start", (F.col("start") + window).alias("stop"))
 
 
+def _stretches_sharing_keys(docs: DataFrame, stretches_of: Entries, bytes_each: int) -> DataFrame:
+    fields = {"start": "i4", "length": "i4", "digest": "i8"}
+    stretches = repeated_entries(docs, stretches_of, fields, total_bytes(docs) / bytes_each)
+    return materialize(stretches.drop("n", "holders"), "stretches")
+
+
+def _repeated_ranges(
+    stretches: DataFrame, fetch: Callable, parser: Parser, shard_stretches: int
+) -> DataFrame:
+    """Ranges that cover just the repeated windows. `fetch` adds the `bytes` to some stretches."""
+    variants = stretches.groupBy("key", "digest").agg(
+        F.count("*").alias("copies"),
+        F.min(F.struct("doc_id", "start", "length")).alias("first"),
+    )
+    variants = materialize(variants, "variants")
+    copied = lookup_table(variants.where(F.col("copies") > 1).select("key", "digest"), "copied")
+    repeats = stretches.join(copied, ["key", "digest"], "semi").select(
+        "doc_id", "start", (F.col("start") + F.col("length")).alias("stop")
+    )
+
+    undecided = _joined_up(_undecided(variants, shard_stretches), parser.window)
+    undecided = materialize(undecided, "undecided")
+    for crowded, count in undecided.groupBy("crowded").count().collect():
+        fetched = fetch(undecided.where(F.col("crowded") == crowded))
+        repeats = repeats.union(
+            _repeats_under_crowded_keys(fetched, parser.window)
+            if crowded
+            else _repeats_in_suffix_order(fetched, parser, count // shard_stretches + 1)
+        )
+    return repeats
+
+
+def _map_places(places: DataFrame, docs: DataFrame, columns_of: Callable, schema: str) -> DataFrame:
+    """The rows of `columns_of(block, doc, **columns)` for the `places` in each block of documents.
+
+    `doc` is the index of each place's document. Each text meets all its places in one row.
+    """
+    names = places.drop("doc_id").columns
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting = batch["places"]
+            for block in text_blocks([batch]):
+                own, waiting = waiting[: len(block.ids)], waiting[len(block.ids) :]
+                doc, flat = owners(own.value_lengths().to_numpy()), own.flatten()
+                found = columns_of(block, doc, **{n: flat.field(n).to_numpy() for n in names})
+                yield pa.record_batch({"doc_id": block.ids[doc], **found})
+
+    wanted = places.groupBy("doc_id").agg(F.collect_list(F.struct(*names)).alias("places"))
+    texts = docs.join(lookup_table(wanted, "places"), "doc_id")
+    return texts.mapInArrow(apply, f"doc_id long, {schema}")
+
+
+def _as_word_hashes(block: TextBlock) -> TextBlock:
+    hashes, bounds = block.word_hashes(NON_SPACE)
+    return TextBlock(block.ids, hashes.tobytes(), bounds * _HASH_BYTES)
+
+
+def _with_word_hashes(stretches: DataFrame, docs: DataFrame) -> DataFrame:
+    """Like `_with_bytes`, for stretches of the hashes of the texts' words."""
+
+    def cut(block: TextBlock, doc, key, start, length) -> dict:
+        hashed = _as_word_hashes(block)
+        places = zip((hashed.bounds[doc] + start).tolist(), length.tolist())
+        parts = pa.array([hashed.data[at : at + size] for at, size in places], pa.binary())
+        return {"key": key, "start": start, "bytes": parts}
+
+    places = stretches.select("doc_id", "key", "start", "length")
+    return _map_places(places, docs, cut, "key long, start int, bytes binary")
+
+
+def _whole_words(ranges: DataFrame) -> DataFrame:
+    """Ranges of hash bytes as ranges of words. A match may reach into the hash of another word."""
+    return ranges.select(
+        "doc_id",
+        F.ceil(F.col("start") / _HASH_BYTES).alias("start"),
+        F.floor(F.col("stop") / _HASH_BYTES).alias("stop"),
+    )
+
+
+def _in_bytes(word_spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The range of bytes from the start of each span's first word to the end of its last."""
+
+    def locate(block: TextBlock, doc, start, stop) -> dict:
+        words = block.words(NON_SPACE)
+        return {
+            "start": words.starts[words.bounds[doc] + start] - block.bounds[doc],
+            "stop": words.stops[words.bounds[doc] + stop - 1] - block.bounds[doc],
+        }
+
+    places = word_spans.select("doc_id", F.inline("spans"))
+    return _map_places(places, docs, locate, "start long, stop long")
+
+
 def remove_repeats(
     docs: DataFrame, window: int = 400, mean_phrase_bytes: int = 64, shard_stretches: int = 6000
 ) -> DataFrame:
@@ -109,29 +211,34 @@ def remove_repeats(
     divide the work, and the package's rules cover odd ids, extra columns and empty tables.
     """
     docs, parser = documents(docs), Parser(window, mean_phrase_bytes)
-    fields = {"start": "i4", "length": "i4", "digest": "i8"}
     with workspace(docs.sparkSession, "repeated-strings") as result:
-        expected = total_bytes(docs) / mean_phrase_bytes
-        stretches = repeated_entries(docs, parser.stretches, fields, expected).drop("n", "holders")
-        stretches = materialize(stretches, "stretches")
-        variants = stretches.groupBy("key", "digest").agg(
-            F.count("*").alias("copies"),
-            F.min(F.struct("doc_id", "start", "length")).alias("first"),
-        )
-        variants = materialize(variants, "variants")
-        copied = lookup_table(variants.where(F.col("copies") > 1).select("key", "digest"), "copied")
-        repeats = stretches.join(copied, ["key", "digest"], "semi").select(
-            "doc_id", "start", (F.col("start") + F.col("length")).alias("stop")
-        )
+        stretches = _stretches_sharing_keys(docs, parser.stretches, mean_phrase_bytes)
+        fetch = partial(_with_bytes, docs=docs)
+        spans = result(merged_spans(_repeated_ranges(stretches, fetch, parser, shard_stretches)))
+    return without_bytes(docs, spans)
 
-        undecided = _joined_up(_undecided(variants, shard_stretches), window)
-        undecided = materialize(undecided, "undecided")
-        for crowded, count in undecided.groupBy("crowded").count().collect():
-            fetched = _with_bytes(undecided.where(F.col("crowded") == crowded), docs)
-            repeats = repeats.union(
-                _repeats_under_crowded_keys(fetched, window)
-                if crowded
-                else _repeats_in_suffix_order(fetched, parser, count // shard_stretches + 1)
-            )
-        spans = result(merged_spans(repeats))
+
+def remove_passages(
+    docs: DataFrame, min_words: int = 51, mean_phrase_words: int = 16, shard_stretches: int = 3000
+) -> DataFrame:
+    """Like `remove_repeats`, but for passages of `min_words` words, however few bytes they take.
+
+    A word goes if it lies in `min_words` consecutive words that also start anywhere else, and so
+    does the white space between two such words. Words end at ASCII white space, whose kind and
+    amount don't matter, and are compared with A to Z in lower case.
+    """
+    if min_words < 2 or mean_phrase_words < 1:
+        raise ValueError("passages need at least 2 words and phrases 1")
+    docs = documents(docs)
+    # A changed word doesn't shift the hashes after it, so keys have to sample every word.
+    parser = Parser(min_words * _HASH_BYTES, mean_phrase_words * _HASH_BYTES, key_samples=min_words)
+    with workspace(docs.sparkSession, "repeated-words") as result:
+        stretches = _stretches_sharing_keys(
+            docs,
+            lambda block: parser.stretches(_as_word_hashes(block)),
+            mean_phrase_words * _SHORT_WORD_BYTES,
+        )
+        fetch = partial(_with_word_hashes, docs=docs)
+        repeats = _whole_words(_repeated_ranges(stretches, fetch, parser, shard_stretches))
+        spans = result(merged_spans(_in_bytes(merged_spans(repeats), docs)))
     return without_bytes(docs, spans)

@@ -11,7 +11,7 @@ from jamgauge.llm.exact_dedup import exact_duplicates
 from jamgauge.llm.jaccard_join import near_duplicates
 from jamgauge.llm.line_dedup import dedupe_lines
 from jamgauge.llm.quality import score_quality
-from jamgauge.llm.suffix_dedup import remove_repeats
+from jamgauge.llm.suffix_dedup import remove_passages, remove_repeats
 from jamgauge.llm.toxicity import score_toxicity
 from tests.pooling import started_for_each_test
 
@@ -34,6 +34,7 @@ def contamination(docs):
 OPERATORS = {
     "near duplicates": (near_duplicates, "n_shingles", [1, 0, 0, 1]),
     "repeated strings": (remove_repeats, "kept", [b"b c", b"", b"", b"z\ny x"]),
+    "repeated passages": (remove_passages, "kept", [b"b c", b"", b"", b"z\ny x"]),
     "repeated chunks": (dedupe_chunks, "text", ["b c", "", "", "z\ny x"]),
     "repeated lines": (dedupe_lines, "n_lines", [1, 1, 1, 2]),
     "exact duplicates": (exact_duplicates, "keep_id", [1, 3, 3, 4]),

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 from jamgauge.llm import queries
 from jamgauge.llm.arrays import bounds_of
 from jamgauge.llm.prefix_free import Parser
-from jamgauge.llm.suffix_dedup import remove_repeats
+from jamgauge.llm.suffix_dedup import remove_passages, remove_repeats
+from jamgauge.llm.texts import BLOCK_BYTES
 from tests.llm.corpora import ODD_TEXTS, block_of, by_id, column, frame, numbered, prose, spans_of
 
 
@@ -26,6 +28,24 @@ def brute_force(texts, window):
     return result
 
 
+def brute_force_by_words(texts, size):
+    data = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
+    words = {doc_id: tuple(text.lower().split()) for doc_id, text in data.items()}
+    counts = Counter(w[i : i + size] for w in words.values() for i in range(len(w) - size + 1))
+    result = {}
+    for doc_id, text in data.items():
+        places = [word.span() for word in re.finditer(rb"\S+", text)]
+        repeated, gone = np.zeros(len(places), bool), np.zeros(len(text), bool)
+        for at in range(len(places) - size + 1):
+            if counts[words[doc_id][at : at + size]] > 1:
+                repeated[at : at + size] = True
+        for start, stop in spans_of(repeated):
+            gone[places[start][0] : places[stop - 1][1]] = True
+        kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
+        result[doc_id] = (doc_id, len(text), gone.sum(), spans_of(gone), kept)
+    return result
+
+
 def patchwork(rng, source, window):
     """Parts of a source that are about a window long, with something new between them."""
     starts = (rng.randrange(len(source)) for _ in range(rng.randint(1, 3)))
@@ -82,9 +102,44 @@ def test_equals_brute_force(spark, no_broadcasts, window, phrase, shard):
     assert by_id(found) == brute_force(texts, window)
 
 
+@pytest.mark.parametrize("size, phrase, shard", [(51, 16, 3000), (51, 10, 6000), (4, 12, 5)])
+def test_passages_equal_brute_force(spark, no_broadcasts, size, phrase, shard):
+    rng = random.Random(size)
+    source, enough, too_few = (prose(rng, count) for count in (30 * size, size, size - 1))
+    texts = numbered(
+        [*ODD_TEXTS, "x " * size, "y " * (size + 1), "né \x00 " * 3 * size]
+        + [patchwork(rng, source, 8 * size) for _ in range(30)]
+        + [f"{prose(rng, 3)} {passage} {prose(rng, 3)}" for passage in [enough, too_few] * 60]
+        + [enough.replace(" ", "\r\n\t"), enough.encode().upper().decode()]
+        + [prose(rng, 2 * size)] * 40
+        + [f"{'z' * BLOCK_BYTES} {enough}"]
+    )
+    found = remove_passages(frame(spark, texts), size, phrase, shard)
+    assert by_id(found) == brute_force_by_words(texts, size)
+
+
+def test_query_shows_passages_of_over_50_words_in_under_400_bytes(spark, tmp_path):
+    enough, too_few = " ".join(map(str, range(100, 151))), " ".join(map(str, range(200, 250)))
+    texts = {1: f"a {enough} b", 2: f"c d {enough}", 3: f"e {too_few} f", 4: f"g {too_few} h"}
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.repeated_strings(spark, str(tmp_path))).values()
+    assert {row.doc_id: (row.n_removed, row.n_passage_bytes, row.n_passages) for row in found} == {
+        1: (0, 203, 1),
+        2: (0, 203, 1),
+        3: (0, 0, 0),
+        4: (0, 0, 0),
+    }
+
+
 def test_query_equals_brute_force(spark, small_data):
-    expected = brute_force(column(small_data, "documents", "text"), 400).values()
+    texts = column(small_data, "documents", "text")
+    expected = brute_force(texts, 400).values()
+    passages = {
+        doc_id: (removed, len(spans))
+        for doc_id, _, removed, spans, _ in brute_force_by_words(texts, 51).values()
+    }
     assert by_id(queries.repeated_strings(spark, small_data)) == {
         doc_id: (doc_id, size, removed, len(spans), hashlib.sha256(kept).hexdigest())
+        + passages[doc_id]
         for doc_id, size, removed, spans, kept in expected
     }
